@@ -1,0 +1,100 @@
+"""The JSON wire form of records and awards: compact, in a fixed order, with explicit nulls."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pacemark.sources.schemas import ENTITIES, Feed, Field
+
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+
+# The only accepted text forms of a date and of a zoneless time.
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = _DATE + "T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?"
+
+# JSON's name for each variant type that is not a number.
+_JSON_KINDS = (
+    "map('string', 'string', 'boolean', 'boolean', 'void', 'null', 'array', 'array',"
+    " 'object', 'object')"
+)
+
+
+def record_payload(feed: Feed) -> Column:
+    """Encode the columns of one of ``feed``'s records."""
+    return F.to_json(F.expr(_record(feed)), _KEEP_NULLS)
+
+
+def award_payload(policy_payload: str, activity_type: str) -> Column:
+    """Encode an award from its columns, its person's, and its policy's ``record_payload``.
+
+    A policy can list thousands of people, so it is encoded once and spliced into each award.
+    """
+    rest = F.struct(
+        F.expr(f"{_record(ENTITIES)} AS customer"),
+        F.lit(activity_type).alias("activityType"),
+        F.expr("string(activity_date) AS date"),
+        "steps",
+        "points",
+        "reason",
+    )
+    members = F.substr(F.to_json(rest, _KEEP_NULLS), F.lit(2))
+    return F.concat(F.lit('{"policy":'), policy_payload, F.lit(","), members)
+
+
+def is_blank(payload: str) -> Column:
+    """True for a tombstone: no text, only white space, or the literal ``null``."""
+    return F.expr(rf"{payload} IS NULL OR {payload} RLIKE r'\A[ \t\n\r]*+(null)?[ \t\n\r]*+\z'")
+
+
+def sealed_json(payload: str) -> Column:
+    """Parse ``[payload, hash of payload]``, for ``object_members``.
+
+    Spark's parser stops after the first value and ignores what follows. The hash is the second
+    element only if the payload was exactly one value.
+    """
+    return F.expr(f"try_parse_json(concat('[', {payload}, ',', xxhash64({payload}), ']'))")
+
+
+def object_members(sealed: str, payload: str) -> Column:
+    """The payload's members by name, or null unless it is exactly one standard JSON object."""
+    return F.expr(
+        f"IF(try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({payload}),"
+        f" try_variant_get({sealed}, '$[0]', 'map<string, variant>'), NULL)"
+    )
+
+
+def member_value(members: str, field: Field) -> Column:
+    """The member as ``field``'s type, or null. Nothing is coerced: ``"7"`` and ``7.0`` are no int."""
+    value = f"{members}['{field.member}']"
+    kind = f"schema_of_variant({value})"
+    text = f"try_cast({value} AS STRING)"
+    if field.type in ("date", "timestamp_ntz"):
+        form = _DATE if field.type == "date" else _TIME
+        return F.expr(rf"try_cast(regexp_extract({text}, r'\A{form}\z', 0) AS {field.type})")
+    kinds = {
+        "string": "'STRING'",
+        "int": "'BIGINT'",
+        "array<string>": "'ARRAY<STRING>', 'ARRAY<VOID>'",
+    }[field.type]
+    return F.expr(f"IF({kind} IN ({kinds}), try_cast({value} AS {field.type}), NULL)")
+
+
+def json_kind(value: Column) -> Column:
+    """Which of JSON's six kinds a variant is."""
+    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    return F.coalesce(F.expr(_JSON_KINDS)[kind], F.lit("number"))
+
+
+def _record(feed: Feed) -> str:
+    return _object({field.member: _wire_value(field) for field in feed.fields})
+
+
+def _object(members: Mapping[str, str]) -> str:
+    return "named_struct({})".format(", ".join(f"'{name}', {v}" for name, v in members.items()))
+
+
+def _wire_value(field: Field) -> str:
+    if field.type == "timestamp_ntz":
+        return f"replace(string({field.column}), ' ', 'T')"
+    return f"string({field.column})" if field.type == "date" else field.column

@@ -1,0 +1,112 @@
+"""Awards from the step stream, with the metadata loaded first, and two consumers of them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pacemark.functions.labels import worth
+from pacemark.functions.times import month_of
+from pacemark.operators.customers import last_per_key
+from pacemark.operators.gates import AWARD_DAY, mark_gates, nonzero
+from pacemark.operators.messages import incomplete_records
+from pacemark.operators.skew import union
+from pacemark.operators.state import KeyedTable, OpenDays
+from pacemark.operators.totals import DAY
+from pacemark.programme import AWARD
+from pacemark.settings import DEFAULTS, Settings
+from pacemark.sources.files import materialize
+from pacemark.sources.schemas import STEPS
+from pacemark.sources.store import Change
+from pacemark.streaming.job import replay
+from pacemark.streaming.totals import CountingJob
+
+GATE_STATE = KeyedTable("gate_state", AWARD_DAY)
+AWARDED_DAYS = KeyedTable("awarded_days", DAY)
+BALANCES = KeyedTable("balances", ("policy_id", "month"))
+
+
+class Awards(CountingJob):
+    """Appends an award per counted reading that scores, and quarantines incomplete readings."""
+
+    def apply(self, batch: DataFrame, change: Change) -> None:
+        change.append("quarantine", incomplete_records(batch, STEPS))
+        days = self.open_days(batch, change, "entity_id", "policy_id")
+        self.consume(nonzero(self.tiers.score(days.running_totals())).select(*AWARD), days, change)
+
+    def consume(self, awards: DataFrame, days: OpenDays, change: Change) -> None:
+        change.append("awards", awards)
+
+    def result(self) -> DataFrame:
+        return self.store.read("awards")
+
+
+class GatedAwards(Awards):
+    """Appends the awards that pass the ``capped`` gate and those that pass ``on_change``."""
+
+    def consume(self, awards: DataFrame, days: OpenDays, change: Change) -> None:
+        sent = GATE_STATE.read(change.base, awards)
+        passed = materialize(mark_gates(awards, self.settings.daily_cap, sent).where("capped"))
+        days.remember(GATE_STATE, last_per_key(passed, AWARD_DAY).select(*AWARD_DAY, "points"))
+        gates = "explode(IF(on_change, array('capped', 'on_change'), array('capped'))) AS gate"
+        change.append("awards", passed.selectExpr(gates, *AWARD))
+
+
+class PolicyBalances(Awards):
+    """Upserts monthly balances per policy, in which an award replaces its day's earlier ones."""
+
+    def consume(self, awards: DataFrame, days: OpenDays, change: Change) -> None:
+        days.remember(AWARDED_DAYS, post_awards(awards, change))
+
+    def result(self) -> DataFrame:
+        return BALANCES.read(self.store)
+
+
+def post_awards(awards: DataFrame, change: Change) -> DataFrame:
+    """Move the balances by what ``awards`` change, and return the new rows of ``AWARDED_DAYS``.
+
+    An award that is no newer than the one held for its day changes nothing.
+    """
+    offered = awards.where("policy_id IS NOT NULL").select(*DAY, "policy_id", "seq", worth().alias("points"))
+    held = AWARDED_DAYS.read(change.base, offered)
+    replaced = materialize(
+        union(offered.selectExpr("*", "true AS offered"), held)
+        .groupBy(*DAY, "policy_id")
+        .agg(
+            F.expr("max(seq) AS seq"),
+            F.expr("max_by(points, seq) AS points"),
+            F.expr("max(seq) FILTER (WHERE offered IS NULL) AS held_seq"),
+            F.expr("max(points) FILTER (WHERE offered IS NULL) AS held_points"),
+        )
+        .where("NOT seq <=> held_seq")
+    )
+    moves = replaced.withColumn("month", month_of("activity_date")).selectExpr(
+        *BALANCES.key,
+        "bigint(points) - nvl(held_points, 0) AS points",
+        "bigint(held_seq IS NULL) AS awarded_days",
+        "seq AS last_seq",
+    )
+    balances = (
+        union(moves, BALANCES.read(change.base, moves))
+        .groupBy(*BALANCES.key)
+        .agg(
+            F.expr("sum(points) AS points"),
+            F.expr("sum(awarded_days) AS awarded_days"),
+            F.expr("max(last_seq) AS last_seq"),
+        )
+    )
+    BALANCES.upsert(change, balances)
+    return replaced.select(*offered.columns)
+
+
+def awards_stream(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Load rules, policies and entities, then award points continuously as steps arrive."""
+    return replay(Awards, spark, source, settings)
+
+
+def stream_gate_awards(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Apply the daily cap and the on-change gate to awards as they stream."""
+    return replay(GatedAwards, spark, source, settings)
+
+
+def stream_policy_balances(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Consume the cumulative awards into monthly balances per policy, counting each day once."""
+    return replay(PolicyBalances, spark, source, settings)

@@ -1,0 +1,115 @@
+"""Keeping the customer table current, and holding the steps of people who are not in it yet."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pacemark.functions.times import epoch_micros
+from pacemark.operators.customers import PERSON, POLICY, latest_parties, only_customers, party_changes
+from pacemark.operators.skew import lookup, union
+from pacemark.operators.state import KeyedTable
+from pacemark.operators.totals import DAY
+from pacemark.programme import Programme
+from pacemark.settings import DEFAULTS, Settings
+from pacemark.sources.files import materialize
+from pacemark.sources.schemas import ENTITIES, POLICIES, STEPS, Feed
+from pacemark.sources.store import Change
+from pacemark.streaming.aligned import AlignedJob
+from pacemark.streaming.job import StreamJob, replay
+
+PERSONS = KeyedTable("persons", ("person_key",))
+MEMBER_POLICIES = KeyedTable("member_policies", ("person_key",))
+CUSTOMERS = KeyedTable("customers", ("person_key",))
+ENROLMENTS = KeyedTable("enrolments", ("person_key",))
+
+
+class Customers(StreamJob):
+    """Upserts persons, member policies and customers, in whatever order their records come.
+
+    It is the batch aggregation run in update mode, so Spark's state store finds the changed keys.
+    """
+
+    streamed = (ENTITIES, POLICIES)
+    output_mode = "update"
+
+    def stream(self) -> DataFrame:
+        return latest_parties(party_changes(self.inbox(ENTITIES), self.inbox(POLICIES), self.settings.person_type))
+
+    def apply(self, batch: DataFrame, change: Change) -> None:
+        parties = materialize(batch)
+        PERSONS.upsert(change, parties.where("entity_seq IS NOT NULL").select("person_key", *PERSON))
+        MEMBER_POLICIES.upsert(change, parties.where("policy_seq IS NOT NULL").select("person_key", *POLICY))
+        CUSTOMERS.upsert(change, only_customers(parties))
+
+    def result(self) -> DataFrame:
+        return CUSTOMERS.read(self.store)
+
+
+class ParkedSteps(AlignedJob):
+    """Parks the readings of keys that are not customers yet.
+
+    They are appended to ``released`` when the key becomes one within ``patience``, and otherwise
+    to ``expired``.
+    """
+
+    streamed = (STEPS, ENTITIES, POLICIES)
+    patience = "INTERVAL 720 HOURS"
+
+    def advance(self, feed: Callable[[Feed], DataFrame], until: int, change: Change) -> None:
+        news = Programme(feed, self.settings)
+        enrolled = materialize(_enrol(news.party_changes, ENROLMENTS.read(change.base, news.party_changes)))
+        ENROLMENTS.upsert(change, enrolled)
+        readings = union(news.readings, change.base.find("parked"))
+        customers = ENROLMENTS.merged(change, enrolled, readings).select("person_key", "released_at", "policy_id")
+        early = materialize(
+            lookup(readings, customers, ["person_key"], ["seq"], "left").where("nvl(arrival_ts < released_at, true)")
+        )
+        deadline = f"(arrival_ts + {self.patience})"
+        released = F.expr(f"nvl(released_at <= {deadline}, false)")
+        overdue = epoch_micros(deadline) < until
+        change.append("released", early.where(released))
+        change.append("expired", early.where(~released & overdue).select(*readings.columns))
+        change.replace("parked", early.where(~released & ~overdue).select(*readings.columns))
+
+    def result(self) -> DataFrame:
+        return self.store.read("released").select("seq", *DAY, "steps_count", "released_at", "policy_id")
+
+
+def _enrol(changes: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Per key, when it was first a person and first listed, and its policy when it became both."""
+    events = union(
+        changes.selectExpr(
+            "person_key",
+            "arrival_ts",
+            "seq",
+            "policy_id",
+            "IF(entity_seq IS NULL, NULL, arrival_ts) AS person_at",
+            "IF(policy_seq IS NULL, NULL, arrival_ts) AS listed_at",
+        ),
+        known,
+    ).drop("released_at")
+    is_both = "count(person_at) > 0 AND count(listed_at) > 0"
+    released = events.groupBy("person_key").agg(
+        F.expr(f"IF({is_both}, greatest(min(person_at), min(listed_at)), NULL) AS released_at")
+    )
+    listed_by_then = "listed_at IS NOT NULL AND nvl(arrival_ts <= released_at, true)"
+    return (
+        lookup(events, released, ["person_key"], ["seq"])
+        .groupBy("person_key", "released_at")
+        .agg(
+            F.expr("min(person_at) AS person_at"),
+            F.expr("min(listed_at) AS listed_at"),
+            F.expr(f"max_by(policy_id, struct(arrival_ts, seq)) FILTER (WHERE {listed_by_then}) AS policy_id"),
+        )
+    )
+
+
+def stream_customers(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep the stored customer table current from the entity and policy streams."""
+    return replay(Customers, spark, source, settings)
+
+
+def stream_parked_steps(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Hold steps that arrive before their person or policy, and release them with the customer."""
+    return replay(ParkedSteps, spark, source, settings)
