@@ -16,19 +16,19 @@ from pacemark.operators.skew import lookup, tiled_join, union
 from pacemark.sources.files import materialize, stash
 
 PAIR = ("key_a", "key_b")
-_READING = ["recorded_at", "steps_count"]
+READING = ["recorded_at", "steps_count"]
 
 
 def distinct_readings(steps: DataFrame) -> DataFrame:
     """Each key's distinct positive readings."""
     usable = steps.where("record_key IS NOT NULL AND recorded_at IS NOT NULL AND steps_count > 0")
-    return usable.select("record_key", *_READING).distinct()
+    return usable.select("record_key", *READING).distinct()
 
 
 def sharing_pairs(readings: DataFrame, at_least: int) -> DataFrame:
     """The pairs of keys with ``at_least`` of their ``distinct_readings`` in common, with the number
     of ``shared_readings`` and of ``shared_days``."""
-    held = lookup(readings, _bundles(readings), _READING, ["record_key"])
+    held = lookup(readings, _bundles(readings), READING, ["record_key"])
     held = materialize(held.selectExpr("record_key", "struct(recorded_at, steps_count) AS bundle", "reporters", "weight", "days"))
     crowded_first = "PARTITION BY record_key ORDER BY reporters DESC, bundle"
     held_back = (
@@ -73,7 +73,7 @@ def _bundles(readings: DataFrame) -> DataFrame:
     """
     reporters = ["reporters", "low_bits", "high_bits"]
     return stash(
-        readings.groupBy(*_READING)
+        readings.groupBy(*READING)
         .agg(
             F.expr("count(*) AS reporters"),
             F.expr("bit_xor(xxhash64(1, record_key)) AS low_bits"),
