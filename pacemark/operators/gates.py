@@ -4,7 +4,7 @@
 award of exactly the cap. ``on_change`` also holds back an award that repeats the one before it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pacemark.operators.skew import Split, earlier_max, previous, union
@@ -43,3 +43,13 @@ def apply_gate(scored: DataFrame, gate: str = "nonzero", cap: int = 8) -> DataFr
     if gate == "nonzero":
         return awards
     return mark_gates(materialize(awards), cap).where(gate).select(*scored.columns)
+
+
+def audited(scored: DataFrame, observation: Observation | str) -> DataFrame:
+    """The same rows, counted as they pass. Streams report under a name, in their progress events."""
+    return scored.observe(
+        observation,
+        F.expr("count(*) AS rows"),
+        F.expr("nvl(sum(points), 0) AS points"),
+        F.expr("count_if(points < 0) AS negative"),
+    )

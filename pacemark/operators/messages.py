@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacemark.functions import payloads
+from pacemark.functions.decoding import decoded_payload
+from pacemark.functions.encoding import award_payload, record_payload
 from pacemark.operators.skew import lookup
 from pacemark.settings import DEFAULTS, Settings
-from pacemark.sources.schemas import AWARDS_TOPIC, ENVELOPE, FEEDS, POLICIES, Feed
+from pacemark.sources.schemas import AWARDS_TOPIC, FEEDS, POLICIES, Feed
 
 MESSAGE = ("seq", "topic", "record_key", "arrival_ts", "payload")
 
@@ -26,31 +27,16 @@ def once(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["seq"])
 
 
-def with_members(messages: DataFrame) -> DataFrame:
-    """Add ``members``, a map of variants, which is null unless the payload is one JSON object."""
-    return (
-        messages.withColumn("_sealed", payloads.sealed_json("payload"))
-        .withColumn("members", payloads.object_members("_sealed", "payload"))
-        .drop("_sealed")
-    )
-
-
 def decode(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Validate and decode a table or stream of messages, parsing each payload once.
 
     A good message has a null ``reason`` and fills its feed's columns. A bad one has the first
     reason that applies and keeps its ``payload``. Topics outside ``feeds`` count as unknown.
     """
-    fields = {field.column: field for feed in feeds for field in feed.fields}
-    typed = with_members(messages).withColumns(
-        {column: payloads.member_value("members", field) for column, field in fields.items()}
-    )
     # Filters can't be pushed through a generator. Pushed down, each would parse the payload again.
-    return typed.withColumn("reason", _reason(feeds)).selectExpr(
-        "topic",
-        *ENVELOPE,
-        "inline(array(struct("
-        f"reason, IF(reason IS NULL, NULL, payload) AS payload, {', '.join(fields)})))",
+    return (
+        messages.select(*MESSAGE, F.inline(F.array(decoded_payload(feeds))))
+        .withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
     )
 
 
@@ -69,6 +55,12 @@ def decode_topic(messages: DataFrame, feed: Feed) -> DataFrame:
     return decode(messages.where(f"topic = '{feed.topic}'"), [feed])
 
 
+def decode_or_fail(messages: DataFrame, feed: Feed) -> DataFrame:
+    """The records of one topic, as a table or stream whose query fails on meeting a bad message."""
+    problem = f"concat('topic {feed.topic} has a bad message at seq ', seq, ': ', reason)"
+    return decode_topic(messages, feed).where(f"assert_true(reason IS NULL, {problem}) IS NULL").select(*feed.columns)
+
+
 def require_valid(decoded: DataFrame) -> None:
     """Raise ``BadMessageError`` for the first bad message, if there is one."""
     first = decoded.where("reason IS NOT NULL").select("topic", "seq", "reason").orderBy("seq").first()
@@ -83,7 +75,7 @@ def encode(records: DataFrame, feed: Feed, key: str | None = None) -> DataFrame:
         F.lit(feed.topic).alias("topic"),
         F.expr(f"{key or feed.message_key} AS record_key"),
         "arrival_ts",
-        payloads.record_payload(feed).alias("payload"),
+        record_payload(feed).alias("payload"),
     )
 
 
@@ -101,7 +93,7 @@ def incomplete_records(records: DataFrame, feed: Feed) -> DataFrame:
 def policy_payloads(policies: DataFrame) -> DataFrame:
     """Each policy record that lists anyone, as JSON, by ``policy_seq``."""
     return policies.where("size(people) > 0").select(
-        F.expr("seq AS policy_seq"), payloads.record_payload(POLICIES).alias("policy_payload")
+        F.expr("seq AS policy_seq"), record_payload(POLICIES).alias("policy_payload")
     )
 
 
@@ -116,29 +108,23 @@ def encode_awards(awards: DataFrame, policies: DataFrame, settings: Settings = D
         F.lit(AWARDS_TOPIC).alias("topic"),
         F.expr("person_key AS record_key"),
         "arrival_ts",
-        payloads.award_payload("policy_payload", settings.activity_type).alias("payload"),
+        award_payload("policy_payload", settings.activity_type).alias("payload"),
     )
 
 
-def _reason(feeds: Sequence[Feed]) -> Column:
-    topics = ", ".join(f"'{feed.topic}'" for feed in feeds)
-    by_topic = " ".join(f"WHEN '{feed.topic}' THEN {_field_fault(feed)}" for feed in feeds)
-    return (
-        F.when(F.expr(f"(topic IN ({topics})) IS NOT TRUE"), "unknown_topic")
-        .when(F.expr("members IS NOT NULL"), F.expr(f"CASE topic {by_topic} END"))
-        .when(payloads.is_blank("payload"), "empty")
-        .otherwise("malformed")
+def awards_of(messages: DataFrame) -> DataFrame:
+    """The awards in a feed written by ``encode_awards``. Lists of people are skipped, not parsed."""
+    schema = (
+        "policy struct<policyId: string>, customer struct<entityId: string>,"
+        " date string, steps bigint, points int, reason string"
     )
-
-
-def _field_fault(feed: Feed) -> str:
-    known = " + ".join(f"int(members['{field.member}'] IS NOT NULL)" for field in feed.fields)
-    unreadable = " OR ".join(
-        f"({field.column} IS NULL AND schema_of_variant(members['{field.member}']) != 'VOID')"
-        for field in feed.fields
-    )
-    lacking = " OR ".join(f"{column} IS NULL" for column in feed.required) or "false"
-    return (
-        f"CASE WHEN size(members) > {known} THEN 'unknown_field'"
-        f" WHEN {unreadable} THEN 'bad_value' WHEN {lacking} THEN 'missing_field' END"
+    return messages.withColumn("award", F.from_json("payload", schema, {"mode": "FAILFAST"})).selectExpr(
+        "seq",
+        "record_key AS person_key",
+        "award.customer.entityId AS entity_id",
+        "award.policy.policyId AS policy_id",
+        "date(award.date) AS activity_date",
+        "award.steps",
+        "award.points",
+        "award.reason",
     )

@@ -98,8 +98,10 @@ class Split:
         """Add each row's ``BLOCK``. A ``scan`` and a ``join`` of marked rows share one shuffle."""
         if not self._hot or BLOCK in rows.columns:
             return rows
-        block = self._count_cuts(lambda cut: cut <= F.expr(self._place))
-        return rows.withColumn(BLOCK, F.when(self._is_hot, block).otherwise(0))
+        searched = self._count_cuts(rows.selectExpr("*", f"{self._place} AS _place"), "{cut} <= _place", "_found")
+        # The generator keeps the optimizer from folding the search into a join condition, where
+        # it would triple in size with every step.
+        return searched.selectExpr("* EXCEPT (_place, _found)", f"explode_outer(array(_found)) AS {BLOCK}")
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, copying ``table``'s rows of a hot key to each of its blocks.
@@ -108,10 +110,9 @@ class Split:
         """
         if is_small(table) or not self._hot:
             return rows.join(table, self.keys, how)
-        first = self._count_cuts(lambda cut: cut["_group"] < F.expr(self._group))
-        last = self._count_cuts(lambda cut: cut["_group"] <= F.expr(self._group))
-        blocks = F.when(self._is_hot, F.sequence(first, last)).otherwise(F.expr("array(0)"))
-        copies = table.withColumn(BLOCK, F.explode_outer(blocks))
+        spans = self._count_cuts(table, f"{{cut}}._group < {self._group}", "_first")
+        spans = self._count_cuts(spans, f"{{cut}}._group <= {self._group}", "_last")
+        copies = spans.selectExpr("* EXCEPT (_first, _last)", f"explode_outer(sequence(_first, _last)) AS {BLOCK}")
         joined = self.mark(rows).join(copies, [*self.keys, BLOCK], how)
         return joined if BLOCK in rows.columns else joined.drop(BLOCK)
 
@@ -181,18 +182,21 @@ class Split:
     def _is_hot(self) -> Column:
         return F.expr(f"{self._group} IN ({', '.join(f'{group}L' for group in self._hot)})")
 
-    def _count_cuts(self, precedes) -> Column:
-        """How many of the sorted cuts satisfy ``precedes``, by binary search."""
+    def _count_cuts(self, rows: DataFrame, precedes: str, name: str) -> DataFrame:
+        """Add how many of the sorted cuts satisfy ``precedes``, or 0 outside the hot groups.
+
+        It is a binary search with one projection per step, which Spark compiles. The same search as
+        a higher-order function would be interpreted, at several times the cost.
+        """
         cuts = [cut for group in self._hot.values() for cut in group]
         schema = self._rows.selectExpr(f"array({self._place})").schema[0].dataType.simpleString()
         ordered = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), schema, _EXACT_TIMES))
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-
-        def advance(found: Column, stride: Column) -> Column:
-            further = found + stride
-            return F.when(precedes(F.try_element_at(ordered, further)), further).otherwise(found)
-
-        return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)
+        rows = rows.withColumns({"_cuts": ordered, "_is_hot": self._is_hot, name: F.lit(0)})
+        for bit in reversed(range(len(cuts).bit_length())):
+            further = f"{name} + {1 << bit}"
+            passed = precedes.format(cut=f"try_element_at(_cuts, {further})")
+            rows = rows.withColumn(name, F.expr(f"IF(_is_hot AND {passed}, {further}, {name})"))
+        return rows.drop("_cuts", "_is_hot")
 
 
 def _windows(measures: dict, template: str, group: list[str], order: list[str]) -> dict:

@@ -4,15 +4,15 @@ An award shows its day's total so far and replaces the day's earlier awards, so
 overcounts. Use ``daily_points``, ``award_day_latest`` or ``points_ledger`` for sums.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pacemark.functions.labels import award_key, worth
-from pacemark.operators.gates import AWARD_DAY, mark_gates, nonzero
+from pacemark.operators.gates import AWARD_DAY, audited, mark_gates, nonzero
 from pacemark.operators.messages import incomplete_records
 from pacemark.operators.skew import running_sum, union
 from pacemark.operators.totals import DAY
-from pacemark.programme import LIVE_AWARD, Programme
+from pacemark.programme import AWARD, LIVE_AWARD, Programme
 from pacemark.settings import DEFAULTS, Settings
 from pacemark.sources.files import materialize
 from pacemark.sources.schemas import POLICIES, RULES, STEPS
@@ -36,14 +36,20 @@ def daily_tiers(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 def awards_changelog(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Backfill the award feed, and quarantine the records that lack a required field."""
+    """Backfill the award feed, and quarantine the records that lack a required field.
+
+    The store's marks record how many totals and points went into the gate and came out.
+    """
     programme = Programme.load(spark, source, settings)
+    before, after = Observation(), Observation()
+    scored = programme.scored_totals("entity_id", "policy_id").select(*AWARD)
     incomplete = [incomplete_records(programme.feed(feed), feed) for feed in (STEPS, POLICIES, RULES)]
-    store = Store(spark, output)
-    with store.change() as change:
-        change.replace("awards", programme.awards())
+    with Store(spark, output).change() as change:
+        change.replace("awards", audited(nonzero(audited(scored, before)), after))
         change.replace("quarantine", union(*incomplete))
-    return store.read("awards")
+        awards = change.read("awards")
+        change.marks.update(before_gate=before.get, after_gate=after.get)
+    return awards
 
 
 def awards_replay(

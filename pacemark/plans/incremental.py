@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacemark.operators.gates import nonzero
-from pacemark.operators.skew import lookup, union
+from pacemark.operators.skew import lookup, shuffle_partitions, union
 from pacemark.operators.state import OpenDays
 from pacemark.operators.totals import DAY, complete_readings
 from pacemark.programme import DAILY_POINTS, Programme
@@ -38,7 +38,11 @@ def merge_load(programme: Programme, store: Store, through_seq: int | None = Non
         stored = store.find("daily_points", dates)
         unchanged = None if stored is None else stored.join(changed, list(DAY), "anti")
         rescored = nonzero(programme.tiers.score(changed)).select(*DAILY_POINTS)
-        change.replace_dates("daily_points", union(rescored, unchanged), "activity_date", dates)
+        # Ranges give each date few files, yet spread a large date over many tasks.
+        merged = union(rescored, unchanged).repartitionByRange(
+            shuffle_partitions(store.spark), "activity_date", "person_key"
+        )
+        change.replace_dates("daily_points", merged, "activity_date", dates)
         change.marks["loaded_through"] = last_seq
 
 

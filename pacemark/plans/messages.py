@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacemark.functions.payloads import json_kind
+from pacemark.functions.decoding import member_kinds
 from pacemark.functions.times import date_of, epoch_millis
 from pacemark.operators.messages import (
     BadMessageError,
@@ -15,7 +15,6 @@ from pacemark.operators.messages import (
     records_of,
     rejects_of,
     require_valid,
-    with_members,
 )
 from pacemark.operators.skew import lookup, union
 from pacemark.programme import Programme
@@ -114,12 +113,7 @@ def strict_feed_check(spark: SparkSession, source: str, output: str | None = Non
 def payload_field_drift(spark: SparkSession, source: str) -> DataFrame:
     """When each field of each topic was sent as each JSON kind, to spot producers that changed."""
     known = ", ".join(f"('{feed.topic}', '{field.member}')" for feed in FEEDS for field in feed.fields)
-    shapes = with_members(read_table(spark, source, MESSAGES)).select(
-        "seq",
-        "topic",
-        "arrival_ts",
-        F.transform_values("members", lambda _, value: json_kind(value)).alias("kinds"),
-    )
+    shapes = read_table(spark, source, MESSAGES).select("seq", "topic", "arrival_ts", member_kinds().alias("kinds"))
     return (
         once(shapes)
         .selectExpr("topic", "arrival_ts", "explode(kinds) AS (field, kind)")

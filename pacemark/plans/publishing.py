@@ -7,7 +7,7 @@ gives the order of its source. Publishing again replaces a feed.
 from pyspark.sql import DataFrame, SparkSession
 
 from pacemark.operators.gates import nonzero
-from pacemark.operators.messages import encode, encode_awards, policy_payloads
+from pacemark.operators.messages import awards_of, encode, encode_awards, policy_payloads
 from pacemark.operators.skew import union
 from pacemark.programme import Programme
 from pacemark.settings import DEFAULTS, Settings
@@ -42,6 +42,11 @@ def awards_json_export(
     return published.select("seq", "record_key", "payload")
 
 
+def decode_awards(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the award feed and decode it as a consumer would, to check what arrives."""
+    return awards_of(awards_json_export(spark, source, settings=settings))
+
+
 def publish_feed(store: Store, topic: str, messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the stored feed of ``topic``, copy it to Kafka if one is set up, and return it."""
     with store.change() as change:

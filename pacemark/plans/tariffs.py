@@ -14,13 +14,19 @@ from pacemark.operators.tiers import (
     current_rules,
     match_rules,
     rule_bounds,
+    rule_versions,
     step_ranges,
 )
 from pacemark.programme import Programme
 from pacemark.settings import DEFAULTS, Settings
 from pacemark.sources.files import materialize
 from pacemark.sources.inputs import read_table
-from pacemark.sources.schemas import DRAFTS
+from pacemark.sources.schemas import DRAFTS, RULES
+
+
+def rule_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every usable version of every rule with the period in which a live run scored by it."""
+    return rule_versions(read_table(spark, source, RULES))
 
 
 def tier_coverage(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

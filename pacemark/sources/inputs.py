@@ -1,6 +1,4 @@
-"""Reading the inputs, as tables or as streams of files."""
-
-import uuid
+"""Reading the input tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -22,28 +20,3 @@ def even_cuts(rows: DataFrame, position: Column, pieces: int) -> list[int]:
     shares = [piece / pieces for piece in range(1, pieces)]
     cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01) if shares else []
     return [min(int(cut), 2**63 - 2) for cut in cuts]
-
-
-class FolderInbox:
-    """Streams of the Parquet files that producers drop anywhere below ``<root>/<name>/``.
-
-    Files are taken oldest first. A delivery whose files are not in feed order among themselves
-    must appear at once, as a renamed folder, and must not be cut by ``max_files``.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, max_files: int | None = None):
-        self._spark = spark
-        self._folder = Folder(spark, root)
-        self._options = {"maxFilesPerTrigger": max_files} if max_files else {}
-
-    def __call__(self, table: Feed | Table) -> DataFrame:
-        self._folder.make(table.name)
-        reader = self._spark.readStream.schema(table.schema).options(**self._options)
-        return reader.parquet(self._folder.path(table.name), recursiveFileLookup=True)
-
-    def deliver(self, table: Feed | Table, rows: DataFrame) -> None:
-        """Add rows to a stream. They appear all at once, so a running job never sees half of them."""
-        name = uuid.uuid4().hex
-        rows.write.parquet(self._folder.path(f"_incoming/{name}"))
-        self._folder.make(table.name)
-        self._folder.move(f"_incoming/{name}", f"{table.name}/{name}")

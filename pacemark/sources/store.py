@@ -97,7 +97,7 @@ class Change(Tables):
             parts.pop(str(date), None)
 
         def write() -> None:
-            dated = rows.selectExpr("*", f"{column} AS date").hint("rebalance", "date")
+            dated = rows.selectExpr("*", f"{column} AS date")
             dated.write.partitionBy("date").parquet(self._folder.path(part))
             for child in self._folder.names_in(part):
                 if child.startswith("date="):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pacemark.functions.times import epoch_micros
 from pacemark.operators.skew import union
-from pacemark.sources.schemas import Feed
+from pacemark.sources.files import materialize
+from pacemark.sources.schemas import STEPS, Feed
 from pacemark.sources.store import Change
 from pacemark.streaming.job import StreamJob
 
@@ -21,6 +22,7 @@ class AlignedJob(StreamJob):
     """
 
     clock = "arrival_ts"
+    _finishing = False
 
     @abstractmethod
     def advance(self, feed: Callable[[Feed], DataFrame], until: int, change: Change) -> None:
@@ -34,19 +36,30 @@ class AlignedJob(StreamJob):
         for feed, time in batch.groupBy("feed").agg(F.max(epoch_micros("arrival_ts"))).collect():
             reached[feed] = max(time, reached.get(feed, time))
         until = min(reached.values()) if len(reached) == len(self.streamed) else None
-        if until is None or until == change.marks.get("until"):
+        if self._finishing or until == change.marks.get("until"):
             change.append("held", batch)
         else:
             self._release(union(batch, change.base.find("held")), until, change)
 
     def finish(self) -> None:
+        # Everything is about to be released, so the remaining batches only need to be taken in.
+        self._finishing = True
+        self.catch_up()
         if "held" in self.store.names:
             with self.store.change() as change:
                 end = max(change.marks["reached"].values(), default=0) + 1
+                change.marks["reached"] = {feed.name: end for feed in self.streamed}
                 self._release(self.store.read("held"), end, change)
 
     def _release(self, waiting: DataFrame, until: int, change: Change) -> None:
-        due = epoch_micros("arrival_ts") < until
+        is_due = epoch_micros("arrival_ts") < until
         change.marks["until"] = until
-        change.replace("held", waiting.where(~due))
-        self.advance(lambda feed: waiting.where(due).where(f"feed = '{feed.name}'").select(*feed.columns), until, change)
+        change.replace("held", waiting.where(~is_due))
+        due = waiting.where(is_due)
+        # Set apart, the small feeds can be read again and again without reading the steps.
+        metadata = materialize(due.where(f"feed != '{STEPS.name}'").hint("rebalance"))
+
+        def records(feed: Feed) -> DataFrame:
+            return (due if feed is STEPS else metadata).where(f"feed = '{feed.name}'").select(*feed.columns)
+
+        self.advance(records, until, change)

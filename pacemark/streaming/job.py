@@ -1,7 +1,6 @@
 """What all streaming jobs share: exactly-once batches, restarts, and replays of stored tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 from typing import ClassVar
@@ -13,11 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pacemark.functions.times import ticks
 from pacemark.settings import DEFAULTS, Settings
 from pacemark.sources.files import run_together, scratch_folder
-from pacemark.sources.inputs import FolderInbox, even_cuts, read_table
+from pacemark.sources.inputs import even_cuts, read_table
 from pacemark.sources.schemas import Feed, Table
 from pacemark.sources.store import Change, Store
-
-Inbox = Callable[[Feed | Table], DataFrame]
+from pacemark.streaming.inboxes import FolderInbox, Inbox
 
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -59,9 +57,6 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def finish(self) -> None:
-        """Declare that no more input will come, so that rows waiting for some are let go."""
-
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume, with a batch every ``interval``, or else until the inbox is empty."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -84,6 +79,10 @@ class StreamJob(ABC):
         """Process what has arrived, then stop."""
         self.start().awaitTermination()
 
+    def finish(self) -> None:
+        """Process what has arrived as the last input there will be, so that nothing waits for more."""
+        self.catch_up()
+
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if self.store.marks.get("query", query) != query:
@@ -113,11 +112,14 @@ def replay(
     inbox = FolderInbox(spark, f"{root}/inbox")
     tables = {table: read_table(spark, source, table) for table in job_type.streamed}
     clock = ticks(job_type.clock, job_type.clock)
-    for due in _ranges(clock, even_cuts(tables[job_type.streamed[0]], clock, deliveries)):
+    ranges = _ranges(clock, even_cuts(tables[job_type.streamed[0]], clock, deliveries))
+    for due in ranges:
         run_together(spark, [partial(inbox.deliver, table, rows.where(due)) for table, rows in tables.items()])
         job = job_type(spark, inbox, f"{root}/output", f"{root}/checkpoint", source, settings)
-        job.catch_up()
-    job.finish()
+        if due is ranges[-1]:
+            job.finish()
+        else:
+            job.catch_up()
     return job.result()
 
 
