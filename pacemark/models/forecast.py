@@ -55,7 +55,7 @@ def daily_steps_forecast(spark: SparkSession, source: str, settings: Settings =
     features |= {f"weekday_{day}": f"weekday = {day}" for day in range(1, 7)}
     # Half-uploaded and freak days are clipped, so that they don't pull the fit.
     surprise = "least(greatest(log_steps - level, -1), 1)"
-    forecast = learn_amount(days.where("week < 0"), days.where("week = 0"), features, surprise, "surprise")
+    forecast = days.where("week = 0").withColumn("surprise", learn_amount(days.where("week < 0"), features, surprise))
     return forecast.selectExpr(
         *DAY, "steps", "baseline", f"least(exp(level + surprise), {MAX_PLAUSIBLE_STEPS}) AS predicted"
     )

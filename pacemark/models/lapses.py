@@ -49,5 +49,5 @@ def lapse_risk(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
         )
         .where("recent_days > 0")
     )
-    known, asked = customers.where(f"cutoff > {LAPSE_DAYS}"), customers.where(f"cutoff = {LAPSE_DAYS}")
-    return learn_chance(known, asked, _FEATURES, "lapsed", "risk").select("person_key", "recent_days", "lapsed", "risk")
+    risk = learn_chance(customers.where(f"cutoff > {LAPSE_DAYS}"), _FEATURES, "lapsed")
+    return customers.where(f"cutoff = {LAPSE_DAYS}").select("person_key", "recent_days", "lapsed", risk.alias("risk"))

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacemark.programme import Programme
@@ -22,35 +22,41 @@ def with_age(days: DataFrame, programme: Programme) -> DataFrame:
     return days.withColumn("age", F.datediff(today, "activity_date")).where("age >= 0")
 
 
-def learn_chance(known: DataFrame, asked: DataFrame, features: Mapping[str, str], label: str, name: str) -> DataFrame:
-    """Fit a logistic regression of ``label`` on ``known``, and add its chance to ``asked``.
+def learn_chance(known: DataFrame, features: Mapping[str, str], label: str) -> Column:
+    """Fit a logistic regression of ``label`` on ``known``, and return its chance for any row.
 
     Until both outcomes have been seen there is nothing to fit, and the chance is the smoothed share.
     """
-    examples = _with_features(known, features).selectExpr("features", f"double({label}) AS label")
-    rows, positives = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+    rows, positives = known.selectExpr("count(*)", f"count_if({label})").first()
     if positives in (0, rows):
-        return asked.withColumn(name, F.lit((positives + 1) / (rows + 2)))
+        return F.lit((positives + 1) / (rows + 2))
     # The penalty is a fixed prior on the weights, so it fades as examples accumulate.
-    model = LogisticRegression(regParam=3 / rows, maxIter=25, tol=1e-4).fit(examples)
-    predicted = model.transform(_with_features(asked, features))
-    return predicted.select(*asked.columns, vector_to_array("probability")[1].alias(name))
+    model = LogisticRegression(regParam=3 / rows, maxIter=25, tol=1e-4).fit(_examples(known, features, label))
+    return F.expr(f"1 / (1 + exp(-({_weighted_sum(model, features)})))")
 
 
-def learn_amount(known: DataFrame, asked: DataFrame, features: Mapping[str, str], label: str, name: str) -> DataFrame:
-    """Fit a ridge regression of ``label`` on ``known`` in one pass, and add its value to ``asked``.
+def learn_amount(known: DataFrame, features: Mapping[str, str], label: str) -> Column:
+    """Fit a ridge regression of ``label`` on ``known`` in one pass, and return its value for any row.
 
-    Without examples the value is 0.
+    Where the label never varies there is nothing to fit, and the value is that label, or else 0.
     """
-    examples = _with_features(known, features).selectExpr("features", f"double({label}) AS label")
-    rows = examples.count()
-    if rows < 2:
-        return asked.withColumn(name, F.lit(0.0))
-    model = LinearRegression(solver="normal", regParam=10 / rows).fit(examples)
-    predicted = model.transform(_with_features(asked, features))
-    return predicted.select(*asked.columns, F.col("prediction").alias(name))
-
-
-def _with_features(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
-    values = ", ".join(f"nvl(double({feature}), 0)" for feature in features.values())
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+    rows, least, greatest = known.selectExpr("count(*)", f"min({label})", f"max({label})").first()
+    if least == greatest:
+        return F.lit(float(least or 0))
+    model = LinearRegression(solver="normal", regParam=10 / rows).fit(_examples(known, features, label))
+    return F.expr(_weighted_sum(model, features))
+
+
+def _values(features: Mapping[str, str]) -> list[str]:
+    return [f"nvl(double({feature}), 0)" for feature in features.values()]
+
+
+def _examples(known: DataFrame, features: Mapping[str, str], label: str) -> DataFrame:
+    vector = array_to_vector(F.expr(f"array({', '.join(_values(features))})"))
+    return known.select(vector.alias("features"), F.expr(f"double({label}) AS label"))
+
+
+def _weighted_sum(model: LinearRegressionModel | LogisticRegressionModel, features: Mapping[str, str]) -> str:
+    """The model as plain SQL, which is compiled and doesn't have to be shipped to the executors."""
+    terms = [f"{weight}D * {value}" for weight, value in zip(model.coefficients, _values(features), strict=True)]
+    return " + ".join([f"{model.intercept}D", *terms])

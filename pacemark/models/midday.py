@@ -53,5 +53,5 @@ def midday_award_chance(spark: SparkSession, source: str, settings: Settings = D
         tried = days.withColumn("steps", F.expr(f"morning_steps + bigint(afternoon * {multiple})"))
         days = programme.tiers.score(tried).withColumn(f"earns_with_{name}", F.expr("points > 0"))
     days = materialize(days.drop("steps", "matches", "rule_key", "points", "reason"))
-    known, asked = days.where(f"age >= {TEST_DAYS}"), days.where(f"age < {TEST_DAYS}")
-    return learn_chance(known, asked, _FEATURES, "earned", "chance").select(*DAY, "morning_steps", "earned", "chance")
+    chance = learn_chance(days.where(f"age >= {TEST_DAYS}"), _FEATURES, "earned")
+    return days.where(f"age < {TEST_DAYS}").select(*DAY, "morning_steps", "earned", chance.alias("chance"))

@@ -32,7 +32,7 @@ SIGNS = {
 
 BARELY_STEPS = 200
 OUTLIER_SCORE = 4
-FITS = 3
+FITS = 4
 
 
 def step_spoofing_scores(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -43,8 +43,8 @@ def step_spoofing_scores(spark: SparkSession, source: str, settings: Settings =
     """
     customers = materialize(_count_signs(Programme.load(spark, source, settings)))
     scored = customers.withColumn("score", F.lit(0.0))
-    for _ in range(FITS):
-        excesses = _fit_excesses(scored.where(f"score <= {OUTLIER_SCORE}"))
+    for fit in range(FITS):
+        excesses = _fit_excesses(scored.where(f"score <= {OUTLIER_SCORE}"), alike=fit == 0)
         scored = customers.withColumn("excesses", excesses).selectExpr(
             "*", f"sqrt({' + '.join(f'pow(excesses[{n}].excess, 2)' for n in range(len(SIGNS)))}) AS score"
         )
@@ -62,7 +62,10 @@ def step_spoofing_scores(spark: SparkSession, source: str, settings: Settings =
 
 def _count_signs(programme: Programme) -> DataFrame:
     shared = stash(
-        distinct_readings(programme.feed(STEPS)).groupBy(*READING).agg(F.expr("count(*) AS reporters")).where("reporters > 1")
+        distinct_readings(programme.feed(STEPS))
+        .groupBy(*READING)
+        .agg(F.expr("count(*) AS reporters"))
+        .where("reporters > 1")
     )
     readings = (
         Split(programme.readings, READING, ["seq"])
@@ -103,18 +106,20 @@ def _count_signs(programme: Programme) -> DataFrame:
     )
 
 
-def _fit_excesses(honest: DataFrame) -> Column:
+def _fit_excesses(honest: DataFrame, alike: bool) -> Column:
     """By how many standard deviations a customer shows each sign more often than ``honest`` do.
 
     Counts are taken as Poisson with a rate that varies between customers. On the scale of square
     roots, their variance is that of chance, which falls with the evidence, plus that of the rates.
+    While ``honest`` still holds the cheats, their rates are taken to be ``alike``: one cheat could
+    otherwise widen the variety enough to hide in it.
     """
     moments = honest.selectExpr(
         *(f"array(avg({sign} / {base}), var_pop({sign} / {base}), avg(1 / {base}))" for sign, base in SIGNS.items())
     ).first()
     excesses = []
     for (sign, base), (rate, variance, chance) in zip(SIGNS.items(), moments, strict=True):
-        variety = max(variance / rate - chance, 0) if rate else 0
+        variety = max(variance / rate - chance, 0) if rate and not alike else 0
         excess = f"2 * (sqrt({sign} / {base}) - sqrt({rate or 0}D)) / sqrt(1 / {base} + {variety}D)"
         excesses.append(f"struct(greatest({excess}, 0) AS excess, '{sign}' AS sign)")
     return F.expr(f"array({', '.join(excesses)})")

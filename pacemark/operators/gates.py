@@ -45,8 +45,10 @@ def apply_gate(scored: DataFrame, gate: str = "nonzero", cap: int = 8) -> DataFr
     return mark_gates(materialize(awards), cap).where(gate).select(*scored.columns)
 
 
-def audited(scored: DataFrame, observation: Observation | str) -> DataFrame:
-    """The same rows, counted as they pass. Streams report under a name, in their progress events."""
+def audited(scored: DataFrame, observation: Observation | None) -> DataFrame:
+    """The same rows, counted into ``observation`` as they pass, if there is one."""
+    if observation is None:
+        return scored
     return scored.observe(
         observation,
         F.expr("count(*) AS rows"),

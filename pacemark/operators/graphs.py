@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacemark.operators.skew import lookup, union
-from pacemark.sources.files import materialize
+from pacemark.sources.files import materialize, stash
 
 # Session setting: how many links a task joins up in memory at a time.
 LINKS_PER_CHUNK = "spark.pacemark.linksPerChunk"
@@ -108,7 +108,8 @@ def follow_to_root(pointers: DataFrame) -> DataFrame:
     for a chain that never ends. Each pass doubles the length of the jumps, and once a pass brings
     no chain to its end, all that are left run in circles.
     """
-    state = materialize(
+    # A checkpoint would inherit the join's size estimate, which squares with every pass.
+    state = stash(
         pointers.selectExpr(
             "node",
             "parent",
@@ -127,7 +128,7 @@ def follow_to_root(pointers: DataFrame) -> DataFrame:
             "depth + nvl(ahead.depth, 0) AS depth",
             "nvl(ahead.ended, true) AS ended",
         )
-        state = materialize(union(state.where("ended"), jumped).hint("rebalance"))
+        state = stash(union(state.where("ended"), jumped).hint("rebalance"))
         before, unfinished = unfinished, state.where("NOT ended").count()
         if unfinished == before:
             break

@@ -8,6 +8,7 @@ nothing else; any cuts give the same rows.
 
 from collections.abc import Sequence
 from functools import cached_property, reduce
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ _DEFAULT_MIN_BLOCK_ROWS = 50_000
 _BLOCKS_PER_PARTITION = 4
 _MAX_BLOCKS = 32_768
 _SAMPLES_PER_BLOCK = 32
-_TILE_ROWS = 128
+_TILE_ROWS = 64
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 BLOCK = "_block"
@@ -98,10 +99,17 @@ class Split:
         """Add each row's ``BLOCK``. A ``scan`` and a ``join`` of marked rows share one shuffle."""
         if not self._hot or BLOCK in rows.columns:
             return rows
-        searched = self._count_cuts(rows.selectExpr("*", f"{self._place} AS _place"), "{cut} <= _place", "_found")
+        # A block's number is how many cuts precede it. The binary search takes one projection per
+        # step, which Spark compiles; a higher-order function would be interpreted.
+        found, place, is_hot = F.col("_found"), F.col("_place"), F.col("_is_hot")
+        rows = rows.withColumns({"_place": F.expr(self._place), "_is_hot": self._is_hot, "_found": F.lit(0)})
+        for bit in reversed(range(sum(map(len, self._hot.values())).bit_length())):
+            further = found + (1 << bit)
+            passed = is_hot & (F.try_element_at(self._cuts, further) <= place)
+            rows = rows.withColumn("_found", F.when(passed, further).otherwise(found))
         # The generator keeps the optimizer from folding the search into a join condition, where
         # it would triple in size with every step.
-        return searched.selectExpr("* EXCEPT (_place, _found)", f"explode_outer(array(_found)) AS {BLOCK}")
+        return rows.selectExpr("* EXCEPT (_place, _is_hot, _found)", f"explode_outer(array(_found)) AS {BLOCK}")
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, copying ``table``'s rows of a hot key to each of its blocks.
@@ -110,9 +118,7 @@ class Split:
         """
         if is_small(table) or not self._hot:
             return rows.join(table, self.keys, how)
-        spans = self._count_cuts(table, f"{{cut}}._group < {self._group}", "_first")
-        spans = self._count_cuts(spans, f"{{cut}}._group <= {self._group}", "_last")
-        copies = spans.selectExpr("* EXCEPT (_first, _last)", f"explode_outer(sequence(_first, _last)) AS {BLOCK}")
+        copies = table.withColumn(BLOCK, F.explode_outer(self._blocks))
         joined = self.mark(rows).join(copies, [*self.keys, BLOCK], how)
         return joined if BLOCK in rows.columns else joined.drop(BLOCK)
 
@@ -182,21 +188,21 @@ class Split:
     def _is_hot(self) -> Column:
         return F.expr(f"{self._group} IN ({', '.join(f'{group}L' for group in self._hot)})")
 
-    def _count_cuts(self, rows: DataFrame, precedes: str, name: str) -> DataFrame:
-        """Add how many of the sorted cuts satisfy ``precedes``, or 0 outside the hot groups.
-
-        It is a binary search with one projection per step, which Spark compiles. The same search as
-        a higher-order function would be interpreted, at several times the cost.
-        """
-        cuts = [cut for group in self._hot.values() for cut in group]
+    @cached_property
+    def _cuts(self) -> Column:
+        """All cuts in order. As a subquery they stand in the plan once, not once per search step."""
+        text = f"[{','.join(cut for cuts in self._hot.values() for cut in cuts)}]"
         schema = self._rows.selectExpr(f"array({self._place})").schema[0].dataType.simpleString()
-        ordered = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), schema, _EXACT_TIMES))
-        rows = rows.withColumns({"_cuts": ordered, "_is_hot": self._is_hot, name: F.lit(0)})
-        for bit in reversed(range(len(cuts).bit_length())):
-            further = f"{name} + {1 << bit}"
-            passed = precedes.format(cut=f"try_element_at(_cuts, {further})")
-            rows = rows.withColumn(name, F.expr(f"IF(_is_hot AND {passed}, {further}, {name})"))
-        return rows.drop("_cuts", "_is_hot")
+        one_row = self._rows.sparkSession.range(1, numPartitions=1)
+        return one_row.select(F.sort_array(F.from_json(F.lit(text), schema, _EXACT_TIMES)).alias("cuts")).scalar()
+
+    @cached_property
+    def _blocks(self) -> Column:
+        """The numbers of all blocks of a row's group."""
+        groups = sorted(self._hot)
+        spans = pairwise(accumulate((len(self._hot[group]) for group in groups), initial=0))
+        entries = ", ".join(f"{group}L, sequence{span}" for group, span in zip(groups, spans, strict=True))
+        return F.when(self._is_hot, F.expr(f"map({entries})[{self._group}]")).otherwise(F.expr("array(0)"))
 
 
 def _windows(measures: dict, template: str, group: list[str], order: list[str]) -> dict:

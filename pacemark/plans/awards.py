@@ -38,17 +38,18 @@ def awards_changelog(
 ) -> DataFrame:
     """Backfill the award feed, and quarantine the records that lack a required field.
 
-    The store's marks record how many totals and points went into the gate and came out.
+    With the ``audit`` setting, the store's marks record the totals and points that went into the
+    gate and came out, counted on the way.
     """
     programme = Programme.load(spark, source, settings)
-    before, after = Observation(), Observation()
-    scored = programme.scored_totals("entity_id", "policy_id").select(*AWARD)
+    taps = {"before_gate": Observation(), "after_gate": Observation()} if settings.audit else {}
+    scored = audited(programme.scored_totals("entity_id", "policy_id").select(*AWARD), taps.get("before_gate"))
     incomplete = [incomplete_records(programme.feed(feed), feed) for feed in (STEPS, POLICIES, RULES)]
     with Store(spark, output).change() as change:
-        change.replace("awards", audited(nonzero(audited(scored, before)), after))
+        change.replace("awards", audited(nonzero(scored), taps.get("after_gate")))
         change.replace("quarantine", union(*incomplete))
         awards = change.read("awards")
-        change.marks.update(before_gate=before.get, after_gate=after.get)
+        change.marks.update({name: tap.get for name, tap in taps.items()})
     return awards
 
 

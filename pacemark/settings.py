@@ -18,6 +18,7 @@ class Settings:
     person_type: str = "person"
     activity_type: str = "steps"
     feed_format: str = "parquet"
+    audit: bool = False
     kafka: Mapping[str, str] = field(default_factory=dict)
     spark: Mapping[str, str] = field(default_factory=dict)
 

@@ -6,7 +6,6 @@ from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pacemark.functions.times import ticks
