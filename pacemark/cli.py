@@ -2,9 +2,12 @@
 
 import argparse
 import inspect
+import signal
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from pacemark.catalog import BATCH_JOBS, STREAM_JOBS
 from pacemark.session import open_session
@@ -69,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     show = add(_show)
     show.add_argument("store")
     show.add_argument("table", nargs="?")
+    show.add_argument("--unused", action="store_true", help="list the folders that are no longer in use")
     return parser
 
 
@@ -101,10 +105,24 @@ def _stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     if args.finish:
         job.finish()
     else:
-        job.start(args.interval).awaitTermination()
+        _run_until_signalled(job.start(args.interval))
     _describe(job.store)
 
 
+def _run_until_signalled(query: StreamingQuery) -> None:
+    """Wait for the query to end, or stop it on SIGINT or SIGTERM. The next start redoes an unfinished batch."""
+    signalled = threading.Event()
+    handlers = {kind: signal.signal(kind, lambda *_: signalled.set()) for kind in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        while not query.awaitTermination(1):
+            if signalled.is_set():
+                query.stop()
+                return
+    finally:
+        for kind, handler in handlers.items():
+            signal.signal(kind, handler)
+
+
 def _deliver(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Add the rows of input tables to the inbox of a streaming job."""
     for table in map(_INPUTS.get, args.tables):
@@ -114,7 +132,9 @@ def _deliver(spark: SparkSession, settings: Settings, args: argparse.Namespace)
 def _show(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Print a store's tables and progress, or the first rows of one table."""
     store = Store(spark, args.store)
-    if args.table:
+    if args.unused:
+        print(*store.unused(), sep="\n")
+    elif args.table:
         store.read(args.table).show()
     else:
         _describe(store)

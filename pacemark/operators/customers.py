@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacemark.operators.skew import Running, Split, following, latest, running_sum, union
+from pacemark.operators.frames import last_per_key, union
+from pacemark.operators.skew import Running, Split, following, latest, running_sum
 
 PERSON = ("entity_seq", "entity_id", "gender", "date_of_birth")
 POLICY = ("policy_seq", "policy_id", "effective_from", "effective_to", "principal")
@@ -30,15 +31,19 @@ def member_changes(policies: DataFrame) -> DataFrame:
 
     The list itself is left behind: carrying it would make a policy of n members weigh n squared.
     """
-    return policies.selectExpr(
-        "people",
-        "seq",
-        "arrival_ts",
-        "seq AS policy_seq",
-        *POLICY[1:],
-        "record_key AS policy_key",
-        "size(people) AS people_count",
-    ).selectExpr("explode(people) AS person_key", "* EXCEPT (people)").where("person_key IS NOT NULL")
+    return (
+        policies.selectExpr(
+            "people",
+            "seq",
+            "arrival_ts",
+            "seq AS policy_seq",
+            *POLICY[1:],
+            "record_key AS policy_key",
+            "size(people) AS people_count",
+        )
+        .selectExpr("explode(people) AS person_key", "* EXCEPT (people)")
+        .where("person_key IS NOT NULL")
+    )
 
 
 def party_changes(entities: DataFrame, policies: DataFrame, person_type: str = "person") -> DataFrame:
@@ -47,22 +52,13 @@ def party_changes(entities: DataFrame, policies: DataFrame, person_type: str = "
     return changes.select("person_key", "seq", "arrival_ts", *PERSON, *POLICY)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
-    """The row of greatest ``order`` in each group; rows that tie must be copies.
-
-    It is an aggregate, so a hot key shrinks before the shuffle, and one per column, so columns
-    that nobody reads are pruned from the scan.
-    """
-    values = [column for column in rows.columns if column not in keys]
-    return rows.groupBy(*keys).agg(*(F.expr(f"max_by({c}, {order}) AS {c}") for c in values))
-
-
 def latest_parties(changes: DataFrame, clock: str = "seq") -> DataFrame:
     """Per key, the last person record and the last policy record, either of which may be missing.
 
-    The result can be stacked under later changes and passed in again.
+    The result can be stacked under later changes and passed in again; ``changed`` is false for the
+    keys that have none of those.
     """
-    aggregates = []
+    aggregates = [F.expr("count(seq) > 0 AS changed")]
     for side in (PERSON, POLICY):
         order = side[0]
         if clock != "seq":

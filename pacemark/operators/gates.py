@@ -7,7 +7,8 @@ award of exactly the cap. ``on_change`` also holds back an award that repeats th
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pacemark.operators.skew import Split, earlier_max, previous, union
+from pacemark.operators.frames import union
+from pacemark.operators.skew import Split, earlier_max, previous
 from pacemark.sources.files import materialize
 
 GATES = ("nonzero", "capped", "on_change")

@@ -10,13 +10,34 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacemark.operators.skew import broadcastable_share
+
+
+def first_readings(readings: DataFrame, customers: DataFrame) -> DataFrame:
+    """Readings of customers that include, by ``seq``, the first of every date.
+
+    If the customers are too many to broadcast, a part of them that isn't shows how late each date's
+    first reading can be. Only the readings up to there, and all on dates that the part doesn't
+    report, are then shuffled to meet every customer. The choice of the part doesn't affect the firsts.
+    """
+    keys = customers.select("person_key")
+    share = broadcastable_share(keys)
+    if 0 < share < 1:
+        seen = readings.join(keys.sample(share / 2, seed=0), "person_key", "semi")
+        bounds = seen.groupBy("activity_date").agg(F.expr("min(seq) AS bound"))
+        readings = _by_date(readings, bounds).where("nvl(seq <= bound, true)")
+    if share < 1:
+        readings = readings.groupBy("person_key", "activity_date").agg(F.expr("min(seq) AS seq"))
+    return readings.join(keys, "person_key", "semi")
+
 
 def mark_late(
     readings: DataFrame, pacers: DataFrame, graces: Mapping[str, int], order: Sequence[str] = ("seq",)
 ) -> DataFrame:
     """Add one flag per entry of ``graces``, which maps a column name to days of grace.
 
-    ``pacers`` are the readings that move the clock, which are those of customers.
+    ``pacers`` are the readings that move the clock, which are those of customers. Their
+    ``first_readings`` are enough.
     """
     position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     calendar = (
@@ -31,10 +52,8 @@ def mark_late(
             ),
         )
     )
-    # The calendar doesn't grow with the feed: at most 366 fixed-width rows per year of dates.
-    return readings.join(F.broadcast(calendar), "activity_date", "left").withColumns(
-        {flag: F.expr(f"nvl({position} > {flag}, false)") for flag in graces}
-    )
+    verdicts = {flag: F.expr(f"nvl({position} > {flag}, false)") for flag in graces}
+    return _by_date(readings, calendar).withColumns(verdicts)
 
 
 def within_grace(
@@ -42,3 +61,8 @@ def within_grace(
 ) -> DataFrame:
     """The readings that came while their day was still open."""
     return mark_late(readings, pacers, {"late": grace_days}, order).where("NOT late").drop("late")
+
+
+def _by_date(readings: DataFrame, calendar: DataFrame) -> DataFrame:
+    # A calendar doesn't grow with the feed: it has at most 366 fixed-width rows per year of dates.
+    return readings.join(F.broadcast(calendar), "activity_date", "left")

@@ -8,7 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacemark.operators.skew import lookup, union
+from pacemark.operators.frames import union
+from pacemark.operators.skew import lookup
 from pacemark.sources.files import materialize, stash
 
 # Session setting: how many links a task joins up in memory at a time.

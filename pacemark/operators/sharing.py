@@ -12,12 +12,16 @@ Two exact reductions keep crowded readings from making the join quadratic:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacemark.operators.skew import lookup, tiled_join, union
+from pacemark.operators.frames import union
+from pacemark.operators.skew import lookup, tiled_join
 from pacemark.sources.files import materialize, stash
 
 PAIR = ("key_a", "key_b")
 READING = ["recorded_at", "steps_count"]
 
+# So few reporters make no more pairs than rows, so their bundles need not be held back.
+_FEW_REPORTERS = 3
+
 
 def distinct_readings(steps: DataFrame) -> DataFrame:
     """Each key's distinct positive readings."""
@@ -26,46 +30,58 @@ def distinct_readings(steps: DataFrame) -> DataFrame:
 
 
 def sharing_pairs(readings: DataFrame, at_least: int) -> DataFrame:
-    """The pairs of keys with ``at_least`` of their ``distinct_readings`` in common, with the number
-    of ``shared_readings`` and of ``shared_days``."""
-    held = lookup(readings, _bundles(readings), READING, ["record_key"])
-    held = materialize(held.selectExpr("record_key", "struct(recorded_at, steps_count) AS bundle", "reporters", "weight", "days"))
-    crowded_first = "PARTITION BY record_key ORDER BY reporters DESC, bundle"
-    held_back = (
-        held.selectExpr("*", f"row_number() OVER ({crowded_first}) AS crowd_rank")
-        .where(f"crowd_rank < {at_least}")
-        .selectExpr("*", f"sum(weight) OVER ({crowded_first}) AS withheld")
-        .where(f"withheld < {at_least}")
-        .select("record_key", "bundle")
-    )
-    offered = held.join(held_back, ["record_key", "bundle"], "anti")
-    started = materialize(
-        tiled_join(
-            offered.selectExpr("record_key AS key_a", "bundle", "reporters", "days"),
-            offered.selectExpr("record_key AS key_b", "bundle", "reporters"),
-            ["bundle"],
-            "reporters",
-            "key_a",
+    """The pairs of keys with ``at_least`` of their ``distinct_readings`` in common.
+
+    Each comes with its number of ``shared_readings`` and of ``shared_days``.
+    """
+    held = materialize(
+        lookup(readings, _bundles(readings), READING, ["record_key"]).selectExpr(
+            "record_key", "struct(recorded_at, steps_count) AS bundle", "reporters", "weight", "days"
         )
-        .where("key_a < key_b")
-        .select(*PAIR, "days")
-    )
-    sides = started.select(*PAIR).distinct().selectExpr(*PAIR, "stack(2, key_a, key_b, key_b, key_a) AS (record_key, other)")
-    completed = (
-        lookup(sides, held_back, ["record_key"], ["other"])
-        .join(held.selectExpr("record_key AS other", "bundle", "days"), ["other", "bundle"])
-        .select(*PAIR, "bundle", "days")
-        .distinct()
     )
+    held_back = materialize(_most_crowded(held, at_least - 1))
+    if held_back.isEmpty():
+        common = _pair_up(held)
+    else:
+        started = materialize(_pair_up(held.join(held_back, ["record_key", "bundle"], "anti")))
+        common = union(started, _also_in_common(started, held_back, held))
     return (
-        union(started, completed)
-        .selectExpr(*PAIR, "inline(days)")
+        common.selectExpr(*PAIR, "inline(days)")
         .groupBy(*PAIR)
         .agg(F.expr("sum(readings) AS shared_readings"), F.expr("count(DISTINCT day) AS shared_days"))
         .where(f"shared_readings >= {at_least}")
     )
 
 
+def _most_crowded(held: DataFrame, readings: int) -> DataFrame:
+    """Each key's most crowded bundles, as many as hold no more than ``readings`` together."""
+    crowded_first = "PARTITION BY record_key ORDER BY reporters DESC, bundle"
+    return (
+        held.where(f"reporters > {_FEW_REPORTERS}")
+        .selectExpr("*", f"row_number() OVER ({crowded_first}) AS crowd_rank")
+        .where(f"crowd_rank <= {readings}")
+        .selectExpr("*", f"sum(weight) OVER ({crowded_first}) AS withheld")
+        .where(f"withheld <= {readings}")
+        .select("record_key", "bundle")
+    )
+
+
+def _pair_up(held: DataFrame) -> DataFrame:
+    """One row per bundle and pair of its keys."""
+    left = held.selectExpr("record_key AS key_a", "bundle", "reporters", "days")
+    right = held.selectExpr("record_key AS key_b", "bundle", "reporters")
+    return tiled_join(left, right, ["bundle"], "reporters", "key_a").where("key_a < key_b").select(*PAIR, "days")
+
+
+def _also_in_common(pairs: DataFrame, held_back: DataFrame, held: DataFrame) -> DataFrame:
+    """One row per pair and bundle that both keys have and either held back."""
+    both_ways = "stack(2, key_a, key_b, key_b, key_a) AS (record_key, other)"
+    sides = pairs.select(*PAIR).distinct().selectExpr(*PAIR, both_ways)
+    questions = materialize(lookup(sides, held_back, ["record_key"], ["other"]))
+    answers = held.selectExpr("record_key AS other", "bundle", "days")
+    return lookup(questions, answers, ["other", "bundle"], ["record_key"]).select(*PAIR, "bundle", "days").distinct()
+
+
 def _bundles(readings: DataFrame) -> DataFrame:
     """Per set of two or more reporters, one of their readings and their number of readings by day.
 

@@ -6,18 +6,21 @@ of consecutive rows and leaves all other groups whole. A sample decides where th
 nothing else; any cuts give the same rows.
 """
 
-from collections.abc import Sequence
-from functools import cached_property, reduce
+from collections.abc import Callable, Sequence
+from functools import cached_property
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacemark.operators.frames import union
+
 # Session setting: groups below this many rows are never worth cutting.
 MIN_BLOCK_ROWS = "spark.pacemark.minBlockRows"
 
-_DEFAULT_MIN_BLOCK_ROWS = 50_000
+_MIN_ROWS_OF_A_KEY = 50_000
+_MIN_ROWS_OF_A_TABLE = 5_000
 _BLOCKS_PER_PARTITION = 4
 _MAX_BLOCKS = 32_768
 _SAMPLES_PER_BLOCK = 32
@@ -86,12 +89,15 @@ class Split:
     """How to cut the hot groups of ``rows``, grouped by ``keys`` and ordered by ``order``.
 
     It then serves any DataFrame with those columns and a similar spread of keys, such as a
-    filtered or widened ``rows``. Without keys, the whole table is one group.
+    filtered or widened ``rows``. Without keys, the whole table is one group. ``count`` may give a
+    cheaper way to roughly count the rows. Nothing is read until a cut could be of use.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: Callable[[], int] | None = None
+    ):
         self.keys, self.order = list(keys), list(order)
-        self._rows = rows
+        self._rows, self._count = rows, count or rows.count
         self._group = f"xxhash64({', '.join(self.keys) or 0})"
         self._place = f"struct({self._group} AS _group, {', '.join(self.order)})"
 
@@ -118,6 +124,8 @@ class Split:
         """
         if is_small(table) or not self._hot:
             return rows.join(table, self.keys, how)
+        if self._rows.select(self.keys).dtypes != table.select(self.keys).dtypes:
+            raise TypeError(f"{self.keys} must have the same types on both sides, or they would hash differently")
         copies = table.withColumn(BLOCK, F.explode_outer(self._blocks))
         joined = self.mark(rows).join(copies, [*self.keys, BLOCK], how)
         return joined if BLOCK in rows.columns else joined.drop(BLOCK)
@@ -164,11 +172,9 @@ class Split:
     def _hot(self) -> dict[int, list[str]]:
         """The cuts of each hot group as JSON, by the hash of its keys: about ``_MAX_BLOCKS`` at most."""
         spark = self._rows.sparkSession
-        total = self._rows.count()
-        block_rows = max(
-            int(spark.conf.get(MIN_BLOCK_ROWS, str(_DEFAULT_MIN_BLOCK_ROWS))),
-            total // min(shuffle_partitions(spark) * _BLOCKS_PER_PARTITION, _MAX_BLOCKS),
-        )
+        total = self._count()
+        fewest = spark.conf.get(MIN_BLOCK_ROWS, str(_MIN_ROWS_OF_A_KEY if self.keys else _MIN_ROWS_OF_A_TABLE))
+        block_rows = max(int(fewest), total // min(shuffle_partitions(spark) * _BLOCKS_PER_PARTITION, _MAX_BLOCKS))
         if total <= block_rows:
             return {}
         stride = min(_SAMPLES_PER_BLOCK, block_rows)
@@ -242,13 +248,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``table`` is within the session's broadcast threshold."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(estimate) <= threshold
+    """Whether Spark will broadcast ``table`` of its own accord."""
+    return broadcastable_share(table) == 1
 
 
-def union(*frames: DataFrame | None) -> DataFrame:
-    """Stack frames by column name. Missing columns are null, and missing frames are skipped."""
-    present = [frame for frame in frames if frame is not None]
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), present)
+def broadcastable_share(table: DataFrame) -> float:
+    """How much of ``table`` fits the session's broadcast threshold, by Spark's size estimate."""
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return 1 if estimate <= threshold else max(threshold, 0) / (estimate + 1)

@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacemark.operators.customers import last_per_key
+from pacemark.operators.frames import last_per_key, union
 from pacemark.operators.grace import within_grace
-from pacemark.operators.skew import Split, is_small, union
+from pacemark.operators.skew import Split, is_small
 from pacemark.operators.totals import DAY, running_totals
 from pacemark.sources.files import materialize
-from pacemark.sources.store import Change, Tables
+from pacemark.sources.store import STAMP, Change, Tables
 
 # Session setting: a keyed table's upserts are folded into one part when there are this many.
 FOLD_AFTER = "spark.pacemark.foldAfter"
@@ -37,18 +37,13 @@ class KeyedTable:
 
     def read(self, tables: Tables, matching: DataFrame | None = None) -> DataFrame | None:
         """The rows, or only those whose key hash occurs in ``matching``; None before the first write."""
-        rows = tables.find(self.name)
-        if rows is None:
+        if self.name not in tables.names:
             return None
-        if matching is not None:
-            rows = self._only(rows, matching)
-        if len(tables.parts(self.name)) > 1:
-            rows = last_per_key(rows, self.key, "_version")
-        return rows.drop("_version")
+        return tables.read(self.name, lambda rows: self._only(rows, matching))
 
     def upsert(self, change: Change, rows: DataFrame) -> None:
         if len(change.parts(self.name)) < int(change.spark.conf.get(FOLD_AFTER, str(_DEFAULT_FOLD_AFTER))):
-            change.append(self.name, _stamped(change, rows))
+            change.upsert(self.name, rows, self.key)
         else:
             self.rewrite(change, self.merged(change, rows))
 
@@ -57,15 +52,17 @@ class KeyedTable:
         stored = change.base.find(self.name)
         if stored is None:
             return rows
-        if matching is not None:
-            stored = self._only(stored, matching)
-        return last_per_key(union(_stamped(change, rows), stored), self.key, "_version").select(*rows.columns)
+        both = union(change.stamped(rows), self._only(stored, matching))
+        return last_per_key(both, self.key, STAMP).select(*rows.columns)
 
     def rewrite(self, change: Change, rows: DataFrame) -> None:
-        change.replace(self.name, _stamped(change, rows))
+        change.drop(self.name)
+        change.upsert(self.name, rows, self.key)
 
-    def _only(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+    def _only(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
         """A small batch filters a large table in its scan, without shuffling it."""
+        if matching is None:
+            return rows
         key_hash = f"xxhash64({', '.join(self.key)})"
         wanted = matching.selectExpr(f"{key_hash} AS _wanted").distinct()
         if not is_small(rows) and matching.count() <= _MAX_BROADCAST_HASHES:
@@ -73,10 +70,6 @@ class KeyedTable:
         return rows.join(wanted, F.expr(f"{key_hash} = _wanted"), "semi")
 
 
-def _stamped(change: Change, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"{change.version}L AS _version")
-
-
 OPEN_DAYS = KeyedTable("open_days", DAY)
 
 
@@ -96,7 +89,8 @@ class OpenDays:
             readings = readings.where(f"activity_date >= date_from_unix_date({before - grace_days})")
         self._readings = materialize(readings)
         self._counted = within_grace(self._readings, self._readings, grace_days, order)
-        reached = self._readings.selectExpr("unix_date(max(activity_date))").first()[0]
+        reached, size = self._readings.selectExpr("unix_date(max(activity_date))", "count(*)").first()
+        self._split = Split(self._readings, ["person_key"], order, lambda: size)
         newest = max((day for day in (before, reached) if day is not None), default=None)
         change.marks["newest_day"] = newest
         self._closes_days = before is None or newest > before
@@ -126,9 +120,8 @@ class OpenDays:
 
     def running_totals(self, *pinned: str) -> DataFrame:
         """Each counted reading with its day's total so far and the day's first ``pinned`` values."""
-        split = Split(self._readings, ["person_key"], self._order)
         opening = OPEN_DAYS.read(self._change.base, self._readings)
-        totals = materialize(running_totals(self._counted, split, pinned, opening))
+        totals = materialize(running_totals(self._counted, self._split, pinned, opening))
         days = totals.select(*DAY, *pinned, "steps", "records")
         self.closed = self.remember(OPEN_DAYS, last_per_key(days, DAY, "records"))
         return totals

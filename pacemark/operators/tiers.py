@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from pacemark.functions.labels import award_reason
 from pacemark.functions.times import ticks
-from pacemark.operators.customers import last_per_key
+from pacemark.operators.frames import last_per_key, union
 from pacemark.operators.ranges import range_join
-from pacemark.operators.skew import Split, lookup, previous, running_sum, union
+from pacemark.operators.skew import Split, lookup, previous, running_sum
 from pacemark.sources.files import materialize
 
 # Session setting: up to this many rules become one CASE expression; more are joined.

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacemark.operators.skew import Split, earliest, running_sum, union
+from pacemark.operators.frames import union
+from pacemark.operators.skew import Split, earliest, running_sum
 
 DAY = ("person_key", "activity_date")
 COMPLETE = "record_key IS NOT NULL AND recorded_at IS NOT NULL AND steps_count IS NOT NULL"

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pacemark.functions.labels import award_key, worth
+from pacemark.operators.frames import union
 from pacemark.operators.gates import AWARD_DAY, audited, mark_gates, nonzero
 from pacemark.operators.messages import incomplete_records
-from pacemark.operators.skew import running_sum, union
+from pacemark.operators.skew import running_sum
 from pacemark.operators.totals import DAY
 from pacemark.programme import AWARD, LIVE_AWARD, Programme
 from pacemark.settings import DEFAULTS, Settings

@@ -3,15 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacemark.operators.customers import (
-    PERSON,
-    POLICY,
-    customer_versions,
-    last_per_key,
-    member_changes,
-    person_changes,
-)
-from pacemark.operators.skew import Split, previous, union
+from pacemark.operators.customers import PERSON, POLICY, customer_versions, member_changes, person_changes
+from pacemark.operators.frames import last_per_key, union
+from pacemark.operators.skew import Split, previous
 from pacemark.programme import Programme
 from pacemark.settings import DEFAULTS, Settings
 from pacemark.sources.inputs import read_table

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacemark.operators.frames import union
 from pacemark.operators.gates import nonzero
-from pacemark.operators.skew import lookup, shuffle_partitions, union
+from pacemark.operators.skew import lookup, shuffle_partitions
 from pacemark.operators.state import OpenDays
 from pacemark.operators.totals import DAY, complete_readings
 from pacemark.programme import DAILY_POINTS, Programme

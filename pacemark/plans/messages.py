@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pacemark.functions.decoding import member_kinds
 from pacemark.functions.times import date_of, epoch_millis
+from pacemark.operators.frames import union
 from pacemark.operators.messages import (
     BadMessageError,
     decode,
@@ -16,7 +17,7 @@ from pacemark.operators.messages import (
     rejects_of,
     require_valid,
 )
-from pacemark.operators.skew import lookup, union
+from pacemark.operators.skew import lookup
 from pacemark.programme import Programme
 from pacemark.settings import DEFAULTS, Settings
 from pacemark.sources.files import materialize, stash

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacemark.functions.labels import worth
+from pacemark.operators.frames import union
 from pacemark.operators.graphs import connected_components, follow_to_root
 from pacemark.operators.sharing import PAIR, distinct_readings, sharing_pairs
-from pacemark.operators.skew import Split, lookup, union
+from pacemark.operators.skew import Split, lookup
 from pacemark.plans.customers import member_policy_current
 from pacemark.programme import Programme
 from pacemark.settings import DEFAULTS, Settings

@@ -6,9 +6,9 @@ gives the order of its source. Publishing again replaces a feed.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacemark.operators.frames import union
 from pacemark.operators.gates import nonzero
 from pacemark.operators.messages import awards_of, encode, encode_awards, policy_payloads
-from pacemark.operators.skew import union
 from pacemark.programme import Programme
 from pacemark.settings import DEFAULTS, Settings
 from pacemark.sources import kafka

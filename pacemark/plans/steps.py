@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pacemark.functions.labels import worth
 from pacemark.functions.times import date_of
 from pacemark.operators.customers import attach_known_customer
+from pacemark.operators.frames import union
 from pacemark.operators.grace import mark_late
-from pacemark.operators.skew import Split, earlier_max, union
+from pacemark.operators.skew import Split, earlier_max
 from pacemark.operators.totals import COMPLETE, DAY, running_totals
 from pacemark.programme import Programme
 from pacemark.settings import DEFAULTS, Settings
@@ -77,7 +78,7 @@ def step_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
     """Account for every step record by day of arrival: awarded, or the first reason why not."""
     programme = Programme.load(spark, source, settings)
     split = programme.by_person
-    judged = mark_late(programme.readings, programme.customer_readings, {"late": settings.grace_days})
+    judged = mark_late(programme.readings, programme.pacers, {"late": settings.grace_days})
     # A day's late readings follow all its counted ones, so they can stay in the running sum.
     totals = running_totals(split.mark(judged), split)
     customers = programme.customers.selectExpr("person_key", "true AS is_customer")
@@ -138,7 +139,7 @@ def grace_sensitivity(
     drops = [f"count_if(late_{days}) AS dropped_{days}" for days in graces]
     outcomes = ", ".join(f"{days}, steps_{days}, dropped_{days}" for days in graces)
     totals = (
-        mark_late(programme.readings, programme.customer_readings, flags)
+        mark_late(programme.readings, programme.pacers, flags)
         .groupBy(*DAY)
         .agg(*map(F.expr, sums + drops))
         .join(programme.customers, "person_key", "semi")
@@ -159,9 +160,9 @@ def grace_sensitivity(
 
 def _with_stream_time(programme: Programme) -> DataFrame:
     """Customers' readings with the greatest time reported before them and up to them."""
-    whole_feed = Split(programme.readings, [], ["seq"])
+    whole_feed = Split(programme.readings, [], ["seq"], programme.feed(STEPS).count)
     return (
-        whole_feed.scan(programme.customer_readings, previous_time=earlier_max("recorded_at"))
+        whole_feed.scan(programme.with_customer(programme.readings), previous_time=earlier_max("recorded_at"))
         .selectExpr("*", "greatest(previous_time, recorded_at) AS stream_time")
         .selectExpr("*", "datediff(CAST(stream_time AS DATE), activity_date) AS days_behind")
         .selectExpr("*", f"days_behind > {programme.settings.grace_days} AS late")

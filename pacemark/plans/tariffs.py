@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacemark.functions.labels import worth
+from pacemark.operators.frames import union
 from pacemark.operators.ranges import range_join
-from pacemark.operators.skew import Split, earliest, lookup, running_sum, union
+from pacemark.operators.skew import Split, earliest, lookup, running_sum
 from pacemark.operators.tiers import (
     assign_ranges,
     choose_winners,
@@ -19,7 +20,7 @@ from pacemark.operators.tiers import (
 )
 from pacemark.programme import Programme
 from pacemark.settings import DEFAULTS, Settings
-from pacemark.sources.files import materialize
+from pacemark.sources.files import materialize, stash
 from pacemark.sources.inputs import read_table
 from pacemark.sources.schemas import DRAFTS, RULES
 
@@ -56,7 +57,7 @@ def draft_rules_impact(spark: SparkSession, source: str, settings: Settings = DE
     drafts = read_table(spark, source, DRAFTS)
     drafted = current_rules(drafts, ["draft_name"])
     ranges = step_ranges(union(programme.tiers.rules, drafted))
-    offers = (
+    offers = stash(
         choose_winners(match_rules(ranges, drafted), ["draft_name", "range_no"])
         .selectExpr("draft_name", "range_no", "winner.points AS offered")
         .where("offered > 0")

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacemark.operators.customers import last_per_key, member_changes
-from pacemark.operators.skew import Split, lookup, union
+from pacemark.operators.customers import member_changes
+from pacemark.operators.frames import last_per_key, union
+from pacemark.operators.skew import Split, lookup
 from pacemark.operators.tiers import current_rules
 from pacemark.settings import DEFAULTS, Settings
 from pacemark.sources.files import stash

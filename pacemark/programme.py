@@ -12,14 +12,9 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacemark.operators.customers import (
-    attach_known_customer,
-    latest_parties,
-    only_customers,
-    party_changes,
-)
+from pacemark.operators.customers import attach_known_customer, latest_parties, only_customers, party_changes
 from pacemark.operators.gates import apply_gate, nonzero
-from pacemark.operators.grace import within_grace
+from pacemark.operators.grace import first_readings, within_grace
 from pacemark.operators.skew import BLOCK, Split
 from pacemark.operators.tiers import Tiers, current_rules, rule_versions
 from pacemark.operators.totals import DAY, complete_readings, daily_totals, running_totals
@@ -71,20 +66,21 @@ class Programme:
     @cached_property
     def by_person(self) -> Split:
         """Where to cut the readings of persons who send very many."""
-        return Split(self.readings, ["person_key"], ["seq"])
+        return Split(self.readings, ["person_key"], ["seq"], self.feed(STEPS).count)
 
     def with_customer(self, readings: DataFrame, *columns: str) -> DataFrame:
         """Keep the readings of customers, adding the given customer columns."""
         return self.by_person.join(readings, self.customers.select("person_key", *columns))
 
     @cached_property
-    def customer_readings(self) -> DataFrame:
-        return self.with_customer(self.readings)
+    def pacers(self) -> DataFrame:
+        """The readings that can close days."""
+        return first_readings(self.readings, self.customers)
 
     @cached_property
     def timely_readings(self) -> DataFrame:
         """Readings within the grace period. Non-customers are still in, to be dropped once summed."""
-        return within_grace(self.readings, self.customer_readings, self.settings.grace_days)
+        return within_grace(self.readings, self.pacers, self.settings.grace_days)
 
     @cached_property
     def daily_steps(self) -> DataFrame:
@@ -125,5 +121,5 @@ class Programme:
         readings = self.readings.drop("recorded_at")
         known = materialize(attach_known_customer(readings, self.party_changes, PINNED))
         counted = within_grace(known, known, self.settings.grace_days, order)
-        totals = running_totals(counted, Split(readings, ["person_key"], order), PINNED)
+        totals = running_totals(counted, Split(readings, ["person_key"], order, self.feed(STEPS).count), PINNED)
         return nonzero(Tiers(rule_versions(self.feed(RULES)), "arrival_ts").score(totals))

@@ -3,9 +3,11 @@
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from pathlib import Path
 
-PROFILES = Path(__file__).parent / "profiles"
+PROFILES = files("pacemark") / "profiles"
 FEED_FORMATS = ("parquet", "json")
 
 
@@ -18,6 +20,7 @@ class Settings:
     person_type: str = "person"
     activity_type: str = "steps"
     feed_format: str = "parquet"
+    strict: bool = False
     audit: bool = False
     kafka: Mapping[str, str] = field(default_factory=dict)
     spark: Mapping[str, str] = field(default_factory=dict)
@@ -42,7 +45,7 @@ def load_settings(profile: str | None = None) -> Settings:
     return Settings(**values)
 
 
-def _read(path: Path) -> dict:
+def _read(path: Traversable) -> dict:
     values = tomllib.loads(path.read_text(encoding="utf-8"))
     unknown = sorted(set(values) - {setting.name for setting in fields(Settings)})
     if unknown:

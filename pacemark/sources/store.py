@@ -15,16 +15,20 @@ import copy
 import json
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pacemark.operators.frames import last_per_key
 from pacemark.sources.files import Folder, run_together, scratch_folder
 
 VERSIONS = "_versions"
 
+# In an upserted table, the version that wrote a row.
+STAMP = "_version"
+
 # A reader has this many commits' time before folders that this run replaced are removed.
 KEPT_VERSIONS = 20
 
@@ -53,7 +57,7 @@ class Tables:
         return {label: self._folder.path(part) for label, part in parts.items()}
 
     def find(self, name: str, partitions: Iterable[object] | None = None) -> DataFrame | None:
-        """The table, or only the given partitions of it; None if it was never written."""
+        """All rows in the table's files, or in those of some partitions; None if it was never written."""
         table = self._contents["tables"].get(name)
         if table is None:
             return None
@@ -62,11 +66,17 @@ class Tables:
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
         return reader.format(table["format"]).load([parts[label] for label in labels])
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table; of an upserted one, the newest row per key. ``narrow`` filters the scan."""
         rows = self.find(name)
         if rows is None:
             raise LookupError(f"{self._folder.root} has no table {name!r}, only {self.names}")
-        return rows
+        if narrow is not None:
+            rows = narrow(rows)
+        table = self._contents["tables"][name]
+        if "key" not in table:
+            return rows
+        return (last_per_key(rows, table["key"], STAMP) if len(table["parts"]) > 1 else rows).drop(STAMP)
 
     def _files(self) -> set[str]:
         tables = self._contents["tables"].values()
@@ -87,9 +97,21 @@ class Change(Tables):
         self._writes.append(lambda: rows.write.format(file_format).save(self._folder.path(part)))
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
-        self._contents["tables"].pop(name, None)
+        self.drop(name)
         self.append(name, rows, file_format)
 
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Write ``rows``, which differ in ``key``, so that they hide the earlier rows of their keys."""
+        self.append(name, self.stamped(rows))
+        self._contents["tables"][name]["key"] = list(key)
+
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self.version}L AS {STAMP}")
+
+    def drop(self, name: str) -> None:
+        """Leave the table out of the next version."""
+        self._contents["tables"].pop(name, None)
+
     def replace_dates(self, name: str, rows: DataFrame, column: str, dates: Iterable) -> None:
         """Make ``rows`` the whole content of ``dates``. Other dates keep their files."""
         parts, part = self._new_part(name, rows, "parquet")
@@ -148,6 +170,16 @@ class Store(Tables):
         self.version, self._contents = change.version, change._contents
         self._remove_replaced()
 
+    def unused(self) -> list[str]:
+        """The folders that earlier versions or failed attempts wrote and this version doesn't use."""
+        used = {"/".join(name.split("/")[:2]) for name in self._files()}
+        return [
+            self._folder.path(f"{name}/{part}")
+            for name in self.names
+            for part in self._folder.names_in(name)
+            if f"{name}/{part}" not in used and part[:10].isdigit() and int(part[:10]) <= self.version
+        ]
+
     def _remove_replaced(self) -> None:
         """Keep a long run from piling up old state. What earlier runs wrote is never removed."""
         self._recent.append(self._files())

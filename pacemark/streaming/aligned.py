@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacemark.functions.times import epoch_micros
-from pacemark.operators.skew import union
+from pacemark.operators.frames import union
 from pacemark.sources.files import materialize
 from pacemark.sources.schemas import STEPS, Feed
 from pacemark.sources.store import Change

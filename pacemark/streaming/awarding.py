@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from pacemark.functions.labels import worth
 from pacemark.functions.times import month_of
-from pacemark.operators.customers import last_per_key
+from pacemark.operators.frames import last_per_key, union
 from pacemark.operators.gates import AWARD_DAY, mark_gates, nonzero
 from pacemark.operators.messages import incomplete_records
-from pacemark.operators.skew import union
 from pacemark.operators.state import KeyedTable, OpenDays
 from pacemark.operators.totals import DAY
 from pacemark.programme import AWARD

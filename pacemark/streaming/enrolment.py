@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pacemark.functions.times import epoch_micros
 from pacemark.operators.customers import PERSON, POLICY, latest_parties, only_customers, party_changes
-from pacemark.operators.skew import lookup, union
+from pacemark.operators.frames import union
+from pacemark.operators.skew import lookup
 from pacemark.operators.state import KeyedTable
 from pacemark.operators.totals import DAY
 from pacemark.programme import Programme

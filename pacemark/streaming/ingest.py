@@ -1,11 +1,15 @@
 """Cleaning streams before anything counts them."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacemark.functions.times import date_of, to_instant
+from pacemark.operators.frames import union
 from pacemark.operators.messages import decode, once, records_of, rejects_of
-from pacemark.operators.skew import union
 from pacemark.operators.totals import COMPLETE
 from pacemark.settings import DEFAULTS, Settings
 from pacemark.sources.files import materialize
@@ -74,7 +78,7 @@ class DedupSteps(StreamJob):
 
         # Readings expire by their own time, but one tracker set to 2038 must not expire everyone's.
         # Spark follows the slowest watermark, so a branch without rows ties it to arrival time.
-        readings = watermarked(steps.where(f"{COMPLETE} AND {in_time}"), "recorded_at")
+        readings = watermarked(_thin_out(steps.where(f"{COMPLETE} AND {in_time}")), "recorded_at")
         brake = watermarked(steps, "arrival_ts").where("event_time IS NULL")
         return readings.union(brake).dropDuplicates(["record_key", "event_time", "steps_count"])
 
@@ -85,6 +89,22 @@ class DedupSteps(StreamJob):
         return self.store.read(STEPS.name).select("record_key", "recorded_at", "steps_count", "seq")
 
 
+def _thin_out(steps: DataFrame) -> DataFrame:
+    """Drop copies within each Arrow batch of rows.
+
+    Streaming deduplication has no map-side step, so a tracker stuck on resending one reading would
+    otherwise send all its copies to one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("row", [np.arange(batch.num_rows)])
+            firsts = numbered.group_by(["record_key", "recorded_at", "steps_count"]).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return steps.mapInArrow(first_copies, steps.schema)
+
+
 def stream_ingest_topics(spark: SparkSession, source: str) -> DataFrame:
     """Split the message stream into typed tables and a quarantine, and count what each received."""
     return replay(IngestTopics, spark, source)

@@ -5,10 +5,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacemark.operators.customers import PERSON, attach_known_customer, last_per_key, latest_parties
+from pacemark.operators.customers import PERSON, attach_known_customer, latest_parties
+from pacemark.operators.frames import last_per_key, union
 from pacemark.operators.gates import nonzero
-from pacemark.operators.messages import decode, encode_awards, once, policy_payloads, records_of, rejects_of
-from pacemark.operators.skew import union
+from pacemark.operators.messages import (
+    decode,
+    encode_awards,
+    once,
+    policy_payloads,
+    records_of,
+    rejects_of,
+    require_valid,
+)
 from pacemark.operators.state import KeyedTable, OpenDays
 from pacemark.operators.tiers import RULE, Tiers, rule_versions, usable_rules
 from pacemark.programme import LIVE_AWARD, PINNED, Programme
@@ -48,7 +56,10 @@ class LiveAwardMessages(LiveAwards):
 
 
 class ActivityPointsService(StreamJob):
-    """Appends awards in their wire form, from one ordered capture of the four JSON topics."""
+    """Appends awards in their wire form, from one ordered capture of the four JSON topics.
+
+    A bad message goes to the quarantine, or with the ``strict`` setting fails its whole batch.
+    """
 
     streamed = (MESSAGES,)
 
@@ -57,6 +68,8 @@ class ActivityPointsService(StreamJob):
         if "last_seq" in change.marks:
             batch = batch.where(f"seq > {change.marks['last_seq']}")
         decoded = materialize(once(decode(batch)))
+        if self.settings.strict:
+            require_valid(decoded)
         last_seq = decoded.selectExpr("max(seq)").first()[0]
         if last_seq is not None:
             change.marks["last_seq"] = last_seq
@@ -71,18 +84,25 @@ def award_live(news: Programme, clock: str, pinned: Sequence[str], change: Chang
     """The awards for ``news``, the next stretch of all four feeds in order of ``clock``.
 
     Stored metadata has no clock and so precedes all of ``news``. A day keeps the ``pinned`` customer
-    columns that its first counted step saw.
+    columns that its first counted step saw. The table ``gate_counts`` gets a row with the number of
+    awards before and after the daily gate.
     """
     changes, readings = news.party_changes, news.readings.drop("recorded_at")
-    PARTIES.upsert(change, latest_parties(union(changes, PARTIES.read(change.base, changes)), clock))
-    known = attach_known_customer(readings, union(changes, PARTIES.read(change.base, readings)), pinned, clock)
+    history = changes
+    if PARTIES.name in change.names:
+        history = materialize(union(changes, PARTIES.read(change.base, union(changes, readings))).hint("rebalance"))
+    PARTIES.upsert(change, latest_parties(history, clock).where("changed").drop("changed"))
+    known = attach_known_customer(readings, history, pinned, clock)
 
     rules = union(usable_rules(news.feed(RULES)), change.base.find("rules"))
     change.replace("rules", last_per_key(rules, ["rule_key"], f"struct({clock}, seq)").select(*RULE))
 
-    order = list(dict.fromkeys([clock, "seq"]))
+    order = ["seq"] if clock == "seq" else [clock, "seq"]
     totals = OpenDays(change, known, news.settings.grace_days, order).running_totals(*pinned)
-    return nonzero(Tiers(rule_versions(rules, clock), clock).score(totals))
+    scored = Tiers(rule_versions(rules, clock), clock).score(totals)
+    counts = [f"{change.version}L AS version", "count(*) AS before_gate", "count_if(points != 0) AS after_gate"]
+    change.append("gate_counts", scored.selectExpr(*counts))
+    return nonzero(scored)
 
 
 def publish_live(news: Programme, clock: str, change: Change) -> None:

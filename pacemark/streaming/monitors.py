@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacemark.functions.times import date_of, epoch_micros, from_instant, seconds_between, to_instant
-from pacemark.operators.skew import union
+from pacemark.operators.frames import union
 from pacemark.operators.state import KeyedTable
 from pacemark.operators.totals import COMPLETE
 from pacemark.sources.files import materialize
@@ -58,34 +58,44 @@ class SilenceAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         before = change.marks.get("now", -(2**63))
-        now = change.marks["now"] = batch.agg(F.greatest(F.max(epoch_micros("arrival_ts")), F.lit(before))).first()[0]
+        now = batch.agg(F.greatest(F.max(epoch_micros("arrival_ts")), F.lit(before))).first()[0]
+        change.marks["now"] = now
         alert_at = f"(last_seen + {self.silence})"
         falls_due = (epoch_micros(alert_at) >= before) & (epoch_micros(alert_at) < now)
 
-        spans = (
-            batch.where("record_key IS NOT NULL")
-            .groupBy("record_key", date_of("arrival_ts").alias("day"))
-            .agg(F.expr("min(arrival_ts) AS first_seen"), F.expr("max(arrival_ts) AS last_seen"), F.expr("count(*) AS records"))
-        )
+        # Only senders who are heard from, or whose time runs out in this batch, need a look.
         stored = change.base.find(SENDERS.name)
-        watched = union(batch.select("record_key"), None if stored is None else stored.where(falls_due).select("record_key"))
+        watched = union(batch, None if stored is None else stored.where(falls_due))
         in_order = "PARTITION BY record_key ORDER BY day"
         timeline = materialize(
-            union(spans, SENDERS.read(change.base, watched)).selectExpr(
+            union(_daily_spans(batch), SENDERS.read(change.base, watched)).selectExpr(
                 "record_key",
                 "last_seen",
-                f"sum(records) OVER ({in_order}) AS records",
+                f"{alert_at} AS alert_at",
+                f"sum(records) OVER ({in_order}) AS records_before",
                 f"lead(first_seen) OVER ({in_order}) AS next_seen",
             )
         )
-        alerts = timeline.where(falls_due).where(f"nvl(next_seen > {alert_at}, true)")
-        change.append("alerts", alerts.selectExpr("record_key", "last_seen", f"{alert_at} AS alert_at", "records AS records_before"))
-        SENDERS.upsert(change, timeline.where("next_seen IS NULL").drop("next_seen"))
+        change.append("alerts", timeline.where(falls_due).where("nvl(next_seen > alert_at, true)").drop("next_seen"))
+        senders = timeline.where("next_seen IS NULL").selectExpr("record_key", "last_seen", "records_before AS records")
+        SENDERS.upsert(change, senders)
 
     def result(self) -> DataFrame:
         return self.store.read("alerts")
 
 
+def _daily_spans(steps: DataFrame) -> DataFrame:
+    return (
+        steps.where("record_key IS NOT NULL")
+        .groupBy("record_key", date_of("arrival_ts").alias("day"))
+        .agg(
+            F.expr("min(arrival_ts) AS first_seen"),
+            F.expr("max(arrival_ts) AS last_seen"),
+            F.expr("count(*) AS records"),
+        )
+    )
+
+
 def stream_feed_health(spark: SparkSession, source: str) -> DataFrame:
     """Watch volume, incomplete records and upload delay on the step stream, in sliding windows."""
     return replay(FeedHealth, spark, source)

@@ -5,7 +5,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pacemark.operators.skew import lookup, union
+from pacemark.operators.frames import union
+from pacemark.operators.skew import lookup
 from pacemark.operators.state import OPEN_DAYS, OpenDays
 from pacemark.operators.tiers import Tiers
 from pacemark.operators.totals import DAY, complete_readings

@@ -111,7 +111,8 @@ def test_a_replayed_day_keeps_its_first_policy_and_meets_new_rules_with_its_next
     story.person("bob").policy("flat", ["ann", "bob"]).rule("tier_1", 7000, 10000, 4)
     story.walk("ann", "2024-01-19T23:59:59", 100).walk("ann", "2024-01-20T00:00", 8000)
     replayed = awards.awards_replay(session, story.write(tmp_path))
-    assert rows_of(replayed, "policy_id", "steps", "points") == [("home", 8000, 3), ("home", 8100, 4), ("flat", 8000, 4)]
+    expected = [("home", 8000, 3), ("home", 8100, 4), ("flat", 8000, 4)]
+    assert rows_of(replayed, "policy_id", "steps", "points") == expected
 
 
 def test_a_day_closes_at_midnight_after_its_grace(spark, tmp_path):

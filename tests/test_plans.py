@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from pacemark.operators.skew import broadcastable_share
 from pacemark.plans import messages, reports, steps
 from pacemark.programme import Programme
+from tests.support import assert_matches
 
 
 @pytest.fixture
@@ -56,6 +58,16 @@ def test_payloads_are_parsed_once_and_never_shuffled(spark, sample, plan_of):
     assert all("payload" not in exchange for exchange in operators(plan, "Exchange"))
 
 
-def test_the_audit_sample_is_cut_down_before_its_shuffle(spark, sample, plan_of):
-    limits = operators(plan_of(reports.award_audit_sample(spark, sample)), "WindowGroupLimit")
+@pytest.mark.parametrize("report", [reports.award_audit_sample, reports.policy_leaderboard])
+def test_rankings_are_cut_down_before_their_shuffle(spark, sample, plan_of, report):
+    limits = operators(plan_of(report(spark, sample)), "WindowGroupLimit")
     assert any("Partial" in limit for limit in limits)
+
+
+@pytest.mark.parametrize("threshold", [1, 500, 3000])
+def test_days_close_alike_whatever_part_of_the_customers_can_be_broadcast(spark, sample, threshold):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    programme = Programme.load(session, sample)
+    assert 0 < broadcastable_share(programme.customers.select("person_key")) < 1
+    assert_matches(programme.daily_steps, "daily_steps", sample)

@@ -46,6 +46,7 @@ def test_only_replaced_folders_of_the_same_run_are_removed(spark, tmp_path, monk
             change.replace("numbers", spark.range(size))
         folders += store.parts("numbers").values()
     assert [Path(folder).exists() for folder in folders] == [True, False, True, True]
+    assert store.unused() == [folders[0], folders[2]]
 
 
 def test_a_keyed_table_keeps_the_newest_row_per_key_across_folds(spark, tmp_path):
@@ -56,7 +57,7 @@ def test_a_keyed_table_keeps_the_newest_row_per_key_across_folds(spark, tmp_path
         with store.change() as change:
             table.upsert(change, session.sql("SELECT string(?) AS key, ? AS value", [key, value]))
         expected[key] = value
-        assert dict(table.read(store).collect()) == expected
+        assert dict(Store(spark, str(tmp_path)).read("latest").collect()) == expected
         assert len(store.parts("latest")) <= 2
     assert rows_of(table.read(store, session.sql("SELECT string(NULL) AS key"))) == [(None, 3)]
 

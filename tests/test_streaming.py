@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from pacemark.operators.state import FOLD_AFTER, OPEN_DAYS
 from pacemark.programme import Programme
+from pacemark.settings import Settings
 from pacemark.sources.inputs import read_table
 from pacemark.sources.schemas import ENTITIES, MESSAGES, POLICIES, RULES, STEPS
 from pacemark.sources.store import Store
@@ -219,3 +220,17 @@ def test_an_alert_comes_once_and_without_the_key_returning(spark, tmp_path):
     for key in (None, "ann"):
         job = site.tell(story.walk(key, "2024-01-08T00:00", 1))
         assert rows_of(job.result(), "record_key", "records_before") == [("ann", 1)]
+
+
+def test_the_service_reports_its_gate_and_quarantine_or_fails_when_strict(spark, awkward, tmp_path):
+    site = Deployment(live.ActivityPointsService, spark, tmp_path, awkward).deliver(MESSAGES)
+    strict = site.job()
+    strict.settings = Settings(strict=True)
+    with pytest.raises(StreamingQueryException, match="has a bad message at seq"):
+        strict.catch_up()
+    assert site.job().store.names == []
+
+    job = site.run()
+    [counts] = job.store.read("gate_counts").collect()
+    assert counts.before_gate > counts.after_gate == assert_matches(job.result(), "activity_points_service", awkward)
+    assert_matches(job.store.read("quarantine").drop("arrival_ts"), "quarantine_messages", awkward)
