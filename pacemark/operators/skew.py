@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacemark.functions.times import EXACT_JSON_TIMES
 from pacemark.operators.frames import union
 
 # Session setting: groups below this many rows are never worth cutting.
@@ -25,7 +26,6 @@ _BLOCKS_PER_PARTITION = 4
 _MAX_BLOCKS = 32_768
 _SAMPLES_PER_BLOCK = 32
 _TILE_ROWS = 64
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 BLOCK = "_block"
 _EDGE = "_edge"
@@ -183,7 +183,7 @@ class Split:
             .sample(stride / block_rows, seed=0)
             .selectExpr("place", "row_number() OVER (PARTITION BY place._group ORDER BY place) AS n")
             .where(f"n % {stride} = 0")
-            .select("place._group", F.to_json("place", _EXACT_TIMES))
+            .select("place._group", F.to_json("place", EXACT_JSON_TIMES))
         )
         hot: dict[int, list[str]] = {}
         for group, cut in cuts.collect():
@@ -200,7 +200,7 @@ class Split:
         text = f"[{','.join(cut for cuts in self._hot.values() for cut in cuts)}]"
         schema = self._rows.selectExpr(f"array({self._place})").schema[0].dataType.simpleString()
         one_row = self._rows.sparkSession.range(1, numPartitions=1)
-        return one_row.select(F.sort_array(F.from_json(F.lit(text), schema, _EXACT_TIMES)).alias("cuts")).scalar()
+        return one_row.select(F.sort_array(F.from_json(F.lit(text), schema, EXACT_JSON_TIMES)).alias("cuts")).scalar()
 
     @cached_property
     def _blocks(self) -> Column:

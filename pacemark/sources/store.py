@@ -21,6 +21,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pacemark.functions.times import EXACT_JSON_TIMES
 from pacemark.operators.frames import last_per_key
 from pacemark.sources.files import Folder, run_together, scratch_folder
 
@@ -94,7 +95,7 @@ class Change(Tables):
     def append(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         parts, part = self._new_part(name, rows, file_format)
         parts[part.rpartition("/")[2]] = part
-        self._writes.append(lambda: rows.write.format(file_format).save(self._folder.path(part)))
+        self._writes.append(lambda: rows.write.save(self._folder.path(part), file_format, **EXACT_JSON_TIMES))
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         self.drop(name)
