@@ -9,7 +9,7 @@ import json
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pacemark.functions.labels import award_reason
@@ -19,7 +19,7 @@ from pacemark.operators.ranges import range_join
 from pacemark.operators.skew import Split, lookup, previous, running_sum
 from pacemark.sources.files import materialize
 
-# Session setting: up to this many rules become one CASE expression; more are joined.
+# Session setting: up to this many rules are built into the plan as a constant; more are joined.
 MAX_INLINE_RULES = "spark.pacemark.maxInlineRules"
 
 NO_TIER = -1
@@ -72,21 +72,14 @@ class Tiers:
 
     def __init__(self, rules: DataFrame, clock: str | None = None):
         self._clock = clock
-        self._applies = "{steps} > {steps_from} AND {steps} <= {steps_to}"
-        period = []
-        if clock:
-            self._applies += " AND _now >= {valid_from} AND _now <= {valid_through}"
-            period = [
-                F.coalesce(ticks("valid_from", clock), F.lit(_LOWEST)).alias("valid_from"),
-                F.coalesce(ticks("valid_to", clock) - 1, F.lit(_HIGHEST)).alias("valid_through"),
-            ]
+        period = [ticks(end, clock).alias(end) for end in ("valid_from", "valid_to")] if clock else []
         self.rules = rules.select(*RULE, *period)
 
     def score(self, rows: DataFrame, steps: str = "steps") -> DataFrame:
         """Add ``matches``, ``rule_key``, ``points`` and ``reason`` to every row."""
         if self._clock:
             rows = rows.withColumn("_now", ticks(self._clock, self._clock))
-        judged = self._by_join(rows, steps) if self._few is None else self._by_case(rows, steps)
+        judged = self._by_join(rows, steps) if self._few is None else self._by_constant(rows, steps)
         return judged.withColumns(
             {
                 "matches": F.expr("nvl(matches, 0)"),
@@ -105,31 +98,39 @@ class Tiers:
             return None
         return [r for r in rules if r.points >= 0] + [r for r in reversed(rules) if r.points < 0]
 
-    def _by_case(self, rows: DataFrame, steps: str) -> DataFrame:
-        tests = [self._applies.format(steps=steps, **rule.asDict()) for rule in self._few]
-        branches = " ".join(f"WHEN {test} THEN {n}" for n, test in enumerate(tests or ["false"]))
-        winners = self.rules.selectExpr("array(struct(rule_key, steps_from, points))")
-        listed = F.from_json(
-            F.lit(json.dumps([rule.asDict() for rule in self._few])),
-            winners.schema[0].dataType.simpleString(),
-        )
-        return rows.withColumns(
-            {
-                "matches": F.expr(" + ".join(f"int({test})" for test in tests) or "0"),
-                "winner": F.get(listed, F.expr(f"CASE {branches} END")),
-            }
-        )
+    def _by_constant(self, rows: DataFrame, steps: str) -> DataFrame:
+        """Find each total's place among the bounds, and look up the rules that match there.
+
+        A CASE with a branch per rule soon grows too long for the JVM to compile.
+        """
+        bounds = sorted({bound for rule in self._few for bound in (rule.steps_from, rule.steps_to)})
+        by_place = [[rule.asDict() for rule in self._few if rule.steps_from < top <= rule.steps_to] for top in bounds]
+        table = F.from_json(F.lit(json.dumps(by_place)), f"array<array<{self.rules.schema.simpleString()}>>")
+        total = f"nvl({steps}, {_LOWEST})"
+        among = ", ".join([*(f"{bound}L" for bound in bounds), f"{_HIGHEST}"])
+        place = F.expr(f"int(array_position(sort_array(concat(array({among}), array({total}))), {total}))")
+        matching = F.try_element_at(table, place)
+        if self._clock:
+            now = F.col("_now")
+            matching = F.filter(matching, lambda rule: _in_force(rule["valid_from"], rule["valid_to"], now))
+        verdict = {"matches": F.expr("array_size(_matching)"), "winner": F.expr("get(_matching, 0)")}
+        return rows.withColumn("_matching", matching).withColumns(verdict).drop("_matching")
 
     def _by_join(self, rows: DataFrame, steps: str) -> DataFrame:
         rows = materialize(rows.drop("matches", "rule_key", "points", "reason"))
         asked = [steps, "_now"] if self._clock else [steps]
-        matched = match_rules(rows.select(*asked).distinct(), self.rules, steps).where(
-            self._applies.format(steps=steps, **{column: column for column in self.rules.columns})
-        )
+        matched = match_rules(rows.select(*asked).distinct(), self.rules, steps)
+        if self._clock:
+            matched = matched.where(_in_force(*map(F.col, ("valid_from", "valid_to", "_now"))))
         spread = rows.withColumn("_spread", F.expr("xxhash64(*)"))
         return lookup(spread, choose_winners(matched, asked), asked, ["_spread"], "left").drop("_spread")
 
 
+def _in_force(valid_from: Column, valid_to: Column, now: Column) -> Column:
+    """A missing end of the period is open."""
+    return ~((now < valid_from) | (now >= valid_to)).eqNullSafe(True)
+
+
 def rule_bounds(rules: DataFrame) -> DataFrame:
     """Each distinct ``bound`` at which a rule begins or ends."""
     return rules.selectExpr("explode(array(steps_from, steps_to)) AS bound").distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pacemark.operators.frames import union
 from pacemark.operators.gates import nonzero
-from pacemark.operators.skew import lookup, shuffle_partitions
+from pacemark.operators.skew import lookup
 from pacemark.operators.state import OpenDays
 from pacemark.operators.totals import DAY, complete_readings
 from pacemark.programme import DAILY_POINTS, Programme
@@ -40,9 +40,8 @@ def merge_load(programme: Programme, store: Store, through_seq: int | None = Non
         unchanged = None if stored is None else stored.join(changed, list(DAY), "anti")
         rescored = nonzero(programme.tiers.score(changed)).select(*DAILY_POINTS)
         # Ranges give each date few files, yet spread a large date over many tasks.
-        merged = union(rescored, unchanged).repartitionByRange(
-            shuffle_partitions(store.spark), "activity_date", "person_key"
-        )
+        tasks = store.spark.sparkContext.defaultParallelism
+        merged = union(rescored, unchanged).repartitionByRange(tasks, "activity_date", "person_key")
         change.replace_dates("daily_points", merged, "activity_date", dates)
         change.marks["loaded_through"] = last_seq
 

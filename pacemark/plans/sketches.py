@@ -26,15 +26,16 @@ def active_keys_approx(spark: SparkSession, source: str) -> DataFrame:
         .groupBy(date_of("arrival_ts").alias("day"))
         .agg(F.expr("count(*) AS records"), F.expr(f"hll_sketch_agg(xxhash64(record_key), {_HLL_BITS}) AS senders"))
     )
-    estimates = [
-        F.expr(f"hll_sketch_estimate(hll_union_agg(senders) FILTER (WHERE age < {span})) AS keys_{span}d")
-        for span in (1, 7, 30)
-    ]
+    spans = {f"keys_{span}d": span for span in (1, 7, 30)}
+    merged = [f"hll_union_agg(senders) FILTER (WHERE age < {span}) AS {name}" for name, span in spans.items()]
+    # A sketch that was never merged gives an estimate that depends on the order of its input.
+    estimates = [f"hll_sketch_estimate(hll_union({name}, {name})) AS {name}" for name in spans]
     return (
-        days.selectExpr("*", "explode(sequence(0, 29)) AS age")
+        days.selectExpr("*", f"explode(sequence(0, {max(spans.values()) - 1})) AS age")
         .groupBy(F.expr("day + age AS arrival_date"))
-        .agg(F.expr("sum(records) FILTER (WHERE age = 0) AS records"), *estimates)
+        .agg(F.expr("sum(records) FILTER (WHERE age = 0) AS records"), *map(F.expr, merged))
         .where("records IS NOT NULL")
+        .selectExpr("arrival_date", "records", *estimates)
     )
 
 

@@ -1,6 +1,8 @@
 """What all streaming jobs share: exactly-once batches, restarts, and replays of stored tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
 from typing import ClassVar
@@ -10,14 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pacemark.functions.times import ticks
 from pacemark.settings import DEFAULTS, Settings
-from pacemark.sources.files import run_together, scratch_folder
+from pacemark.sources.files import is_local, run_together, scratch_folder
 from pacemark.sources.inputs import even_cuts, read_table
 from pacemark.sources.schemas import Feed, Table
 from pacemark.sources.store import Change, Store
 from pacemark.streaming.inboxes import FolderInbox, Inbox
 
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 class StreamJob(ABC):
     """A streaming query whose every micro-batch is one commit to the store at ``output``.
@@ -66,13 +66,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
-        # No output waits for a watermark, so old state can wait for the next batch that has rows.
-        setting = self.spark.conf.get(_EMPTY_BATCHES)
-        self.spark.conf.set(_EMPTY_BATCHES, "false")
-        try:
+        with _query_settings(self.spark):
             return writer.start()
-        finally:
-            self.spark.conf.set(_EMPTY_BATCHES, setting)
 
     def catch_up(self) -> None:
         """Process what has arrived, then stop."""
@@ -122,5 +117,23 @@ def replay(
     return job.result()
 
 
+@contextmanager
+def _query_settings(spark: SparkSession) -> Iterator[None]:
+    """Defaults for a query started in the block, which keeps its own copy. The user's settings win."""
+    # No output waits for a watermark, so old state can wait for the next batch that has rows.
+    defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if is_local(spark):
+        # Each partition has its own state files, and adaptive execution can't merge them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def _ranges(clock: Column, cuts: list[int]) -> list[Column]:
     return [clock.between(low + 1, high) for low, high in pairwise([-(2**63) - 1, *cuts, 2**63 - 1])]

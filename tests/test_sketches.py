@@ -86,3 +86,10 @@ def test_daily_totals(spark, data_dir, awkward):
         for row, (month, weekend, totals) in zip(rows, exact.fetchall(), strict=True):
             assert row[:3] == (month, weekend, len(totals))
             assert_quantiles(row[3:], totals, (0.1, 0.25, 0.5, 0.75, 0.9, 0.99), 0.005)
+
+
+def test_repeating_and_reordering_records_changes_no_estimate_of_active_keys(spark, crowded, tmp_path):
+    repeated = duck(crowded).sql("FROM (FROM step_records UNION ALL FROM step_records) ORDER BY hash(seq)")
+    repeated.write_parquet(f"{tmp_path}/step_records.parquet")
+    once, twice = (sketches.active_keys_approx(spark, str(folder)).drop("records") for folder in (crowded, tmp_path))
+    assert sorted(once.collect()) == sorted(twice.collect())
