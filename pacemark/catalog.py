@@ -68,6 +68,7 @@ BATCH_JOBS = {
         upkeep.erase_tombstoned_keys,
         tariffs.rule_history,
         tariffs.tier_coverage,
+        tariffs.near_miss_days,
         tariffs.draft_rules_impact,
         tariffs.tier_budget_shift,
         reports.policy_monthly_statement,
@@ -103,6 +104,7 @@ STREAM_JOBS = {
     "awards_stream": awarding.Awards,
     "stream_gate_awards": awarding.GatedAwards,
     "stream_policy_balances": awarding.PolicyBalances,
+    "stream_points_ledger": awarding.Ledger,
     "stream_daily_steps": totals.DailySteps,
     "stream_running_steps": totals.RunningSteps,
     "stream_closed_days": totals.ClosedDays,

@@ -90,7 +90,7 @@ class OpenDays:
         self._readings = materialize(readings)
         self._counted = within_grace(self._readings, self._readings, grace_days, order)
         reached, size = self._readings.selectExpr("unix_date(max(activity_date))", "count(*)").first()
-        self._split = Split(self._readings, ["person_key"], order, lambda: size)
+        self.by_person = Split(self._readings, ["person_key"], order, lambda: size)
         newest = max((day for day in (before, reached) if day is not None), default=None)
         change.marks["newest_day"] = newest
         self._closes_days = before is None or newest > before
@@ -121,7 +121,7 @@ class OpenDays:
     def running_totals(self, *pinned: str) -> DataFrame:
         """Each counted reading with its day's total so far and the day's first ``pinned`` values."""
         opening = OPEN_DAYS.read(self._change.base, self._readings)
-        totals = materialize(running_totals(self._counted, self._split, pinned, opening))
+        totals = materialize(running_totals(self._counted, self.by_person, pinned, opening))
         days = totals.select(*DAY, *pinned, "steps", "records")
         self.closed = self.remember(OPEN_DAYS, last_per_key(days, DAY, "records"))
         return totals

@@ -7,11 +7,11 @@ overcounts. Use ``daily_points``, ``award_day_latest`` or ``points_ledger`` for
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pacemark.functions.labels import award_key, worth
+from pacemark.functions.labels import award_key
 from pacemark.operators.frames import union
 from pacemark.operators.gates import AWARD_DAY, audited, mark_gates, nonzero
+from pacemark.operators.ledger import postings, with_balance
 from pacemark.operators.messages import incomplete_records
-from pacemark.operators.skew import running_sum
 from pacemark.operators.totals import DAY
 from pacemark.programme import AWARD, LIVE_AWARD, Programme
 from pacemark.settings import DEFAULTS, Settings
@@ -123,16 +123,8 @@ def points_ledger(
 ) -> DataFrame:
     """Write credits and debits that can be added up, with the withdrawals that the feed omits."""
     programme = Programme.load(spark, source, settings)
-    after = programme.scored_totals().withColumns(
-        {"day_points": worth(), "steps_before": F.expr("steps - steps_count")}
-    )
-    postings = (
-        programme.tiers.score(after, "steps_before")
-        .withColumn("delta", F.col("day_points") - worth("IF(records > 1, points, 0)"))
-        .where("delta != 0")
-        .select("seq", *DAY, "delta", "day_points")
-    )
-    return publish("ledger", programme.by_person.scan(postings, balance=running_sum("delta")), output)
+    entries = postings(programme.running_totals(), programme.tiers)
+    return publish("ledger", with_balance(entries, programme.by_person), output)
 
 
 def points_restatement(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -18,6 +18,7 @@ from pacemark.operators.tiers import (
     rule_versions,
     step_ranges,
 )
+from pacemark.operators.totals import DAY
 from pacemark.programme import Programme
 from pacemark.settings import DEFAULTS, Settings
 from pacemark.sources.files import materialize, stash
@@ -47,6 +48,20 @@ def tier_coverage(spark: SparkSession, source: str, settings: Settings = DEFAULT
     )
 
 
+def near_miss_days(spark: SparkSession, source: str, settings: Settings = DEFAULTS, reach: int = 500) -> DataFrame:
+    """Days that ended at most ``reach`` steps short of earning more, to choose whom to encourage."""
+    programme = Programme.load(spark, source, settings)
+    goals = programme.tiers.score(rule_bounds(programme.tiers.rules).selectExpr("bound + 1L AS goal"), "goal")
+    goals = goals.where("points > 0").selectExpr("goal", "points AS prize")
+    days = programme.daily_tiers.select(*DAY, "steps", "points")
+    return (
+        range_join(days, goals, "steps", f"goal - {reach}", "goal - 1")
+        .where("prize > points")
+        .groupBy(*days.columns)
+        .agg(F.expr("min(goal - steps) AS steps_short"), F.expr("min_by(prize, goal) AS points_in_reach"))
+    )
+
+
 def draft_rules_impact(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What all history would have paid under each draft rule set, and who would gain or lose.
 
@@ -68,9 +83,8 @@ def draft_rules_impact(spark: SparkSession, source: str, settings: Settings = DE
         .agg(F.expr("count(*) AS days"))
         .selectExpr("*", "sum(days * paid) OVER (PARTITION BY person_key) AS earned")
     )
-    today = habits.where("paid > 0").selectExpr(
-        "nvl(sum(days * paid), 0) AS points", "nvl(sum(days), 0) AS days", "count(DISTINCT person_key) AS earners"
-    ).first()
+    sums = ["nvl(sum(days * paid), 0) AS points", "nvl(sum(days), 0) AS days", "count(DISTINCT person_key) AS earners"]
+    today = habits.where("paid > 0").selectExpr(*sums).first()
     outcomes = (
         lookup(habits, offers, ["range_no"], ["person_key"])
         .groupBy("draft_name", "person_key", "earned")

@@ -1,4 +1,4 @@
-"""Awards from the step stream, with the metadata loaded first, and two consumers of them."""
+"""Awards from the step stream, with the metadata loaded first, and what is built on them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from pacemark.functions.labels import worth
 from pacemark.functions.times import month_of
 from pacemark.operators.frames import last_per_key, union
 from pacemark.operators.gates import AWARD_DAY, mark_gates, nonzero
+from pacemark.operators.ledger import postings, with_balance
 from pacemark.operators.messages import incomplete_records
 from pacemark.operators.state import KeyedTable, OpenDays
 from pacemark.operators.totals import DAY
@@ -21,6 +22,7 @@ from pacemark.streaming.totals import CountingJob
 GATE_STATE = KeyedTable("gate_state", AWARD_DAY)
 AWARDED_DAYS = KeyedTable("awarded_days", DAY)
 BALANCES = KeyedTable("balances", ("policy_id", "month"))
+ACCOUNTS = KeyedTable("accounts", ("person_key",))
 
 
 class Awards(CountingJob):
@@ -59,6 +61,20 @@ class PolicyBalances(Awards):
         return BALANCES.read(self.store)
 
 
+class Ledger(CountingJob):
+    """Appends a credit or debit whenever a day's worth changes, and upserts each person's balance."""
+
+    def apply(self, batch: DataFrame, change: Change) -> None:
+        days = self.open_days(batch, change)
+        entries = postings(days.running_totals(), self.tiers)
+        entries = materialize(with_balance(entries, days.by_person, ACCOUNTS.read(change.base, entries)))
+        change.append("ledger", entries)
+        ACCOUNTS.upsert(change, last_per_key(entries, ACCOUNTS.key).select("person_key", "balance"))
+
+    def result(self) -> DataFrame:
+        return self.store.read("ledger")
+
+
 def post_awards(awards: DataFrame, change: Change) -> DataFrame:
     """Move the balances by what ``awards`` change, and return the new rows of ``AWARDED_DAYS``.
 
@@ -109,3 +125,8 @@ def stream_gate_awards(spark: SparkSession, source: str, settings: Settings = DE
 def stream_policy_balances(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Consume the cumulative awards into monthly balances per policy, counting each day once."""
     return replay(PolicyBalances, spark, source, settings)
+
+
+def stream_points_ledger(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Post credits and debits as steps arrive, for a payment system that can only add."""
+    return replay(Ledger, spark, source, settings)
