@@ -38,7 +38,7 @@ def midday_award_chance(spark: SparkSession, source: str, settings: Settings = D
             F.expr("sum(steps_count) FILTER (WHERE hour(recorded_at) < 12) AS morning_steps"),
         )
         .where("morning_steps IS NOT NULL")
-        .join(programme.customers, "person_key", "semi")
+        .join(programme.customer_keys, "person_key")
         .withColumn("weekend", is_weekend("activity_date"))
     )
     afternoon = f"least(greatest(steps - morning_steps, 0), {MAX_PLAUSIBLE_STEPS})"

@@ -83,7 +83,7 @@ def _count_signs(programme: Programme) -> DataFrame:
             F.expr("count_if(steps_count > 0 AND steps_count % 100 = 0) AS whole_hundreds"),
             F.expr("count_if(steps_count > 0 AND hour(recorded_at) < 5) AS night_readings"),
         )
-        .join(programme.customers, "person_key", "semi")
+        .join(programme.customer_keys, "person_key")
     )
     paid = programme.tiers.score(days).withColumns({"paid": worth(), "fewer": F.expr(f"steps - {BARELY_STEPS}")})
     day_before = "lag(steps) OVER (PARTITION BY person_key ORDER BY activity_date)"

@@ -13,22 +13,22 @@ from pyspark.sql import functions as F
 from pacemark.operators.skew import broadcastable_share
 
 
-def first_readings(readings: DataFrame, customers: DataFrame) -> DataFrame:
+def first_readings(readings: DataFrame, customer_keys: DataFrame) -> DataFrame:
     """Readings of customers that include, by ``seq``, the first of every date.
 
     If the customers are too many to broadcast, a part of them that isn't shows how late each date's
     first reading can be. Only the readings up to there, and all on dates that the part doesn't
     report, are then shuffled to meet every customer. The choice of the part doesn't affect the firsts.
     """
-    keys = customers.select("person_key")
-    share = broadcastable_share(keys)
-    if 0 < share < 1:
-        seen = readings.join(keys.sample(share / 2, seed=0), "person_key", "semi")
+    share = broadcastable_share(customer_keys)
+    if share == 1:
+        return readings.join(F.broadcast(customer_keys), "person_key")
+    if share > 0:
+        seen = readings.join(F.broadcast(customer_keys.sample(share, seed=0)), "person_key")
         bounds = seen.groupBy("activity_date").agg(F.expr("min(seq) AS bound"))
         readings = _by_date(readings, bounds).where("nvl(seq <= bound, true)")
-    if share < 1:
-        readings = readings.groupBy("person_key", "activity_date").agg(F.expr("min(seq) AS seq"))
-    return readings.join(keys, "person_key", "semi")
+    firsts = readings.groupBy("person_key", "activity_date").agg(F.expr("min(seq) AS seq"))
+    return firsts.join(customer_keys, "person_key")
 
 
 def mark_late(

@@ -118,11 +118,13 @@ class Split:
         return rows.selectExpr("* EXCEPT (_place, _is_hot, _found)", f"explode_outer(array(_found)) AS {BLOCK}")
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on the keys, copying ``table``'s rows of a hot key to each of its blocks.
+        """Join on the keys: broadcast a small ``table``, or else copy its hot rows to each of their blocks.
 
         ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
         """
-        if is_small(table) or not self._hot:
+        if is_small(table):
+            return rows.join(F.broadcast(table), self.keys, how)
+        if not self._hot:
             return rows.join(table, self.keys, how)
         if self._rows.select(self.keys).dtypes != table.select(self.keys).dtypes:
             raise TypeError(f"{self.keys} must have the same types on both sides, or they would hash differently")
@@ -248,7 +250,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether Spark will broadcast ``table`` of its own accord."""
+    """Whether all of ``table`` may be broadcast."""
     return broadcastable_share(table) == 1
 
 

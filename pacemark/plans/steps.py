@@ -118,7 +118,7 @@ def resend_inflation(spark: SparkSession, source: str, settings: Settings = DEFA
             F.expr("sum(steps_count) AS distinct_steps"),
         )
         .where("extra_records > 0")
-        .join(programme.customers, "person_key", "semi")
+        .join(programme.customer_keys, "person_key")
     )
     fair = programme.tiers.score(days, "distinct_steps").withColumnRenamed("points", "distinct_points")
     return programme.tiers.score(fair).select(
@@ -142,7 +142,7 @@ def grace_sensitivity(
         mark_late(programme.readings, programme.pacers, flags)
         .groupBy(*DAY)
         .agg(*map(F.expr, sums + drops))
-        .join(programme.customers, "person_key", "semi")
+        .join(programme.customer_keys, "person_key")
         .selectExpr("person_key", f"stack({len(graces)}, {outcomes}) AS (grace_days, steps, dropped)")
     )
     every_grace = spark.tvf.explode(F.lit(list(graces))).toDF("grace_days")

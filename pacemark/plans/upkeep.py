@@ -103,7 +103,7 @@ def _count_mentions(records: Callable[[Feed], DataFrame], deleted: DataFrame) ->
         union(*(_mentions(records(feed), feed) for feed in counts.values()))
         .groupBy("person_key")
         .agg(*(F.expr(f"count_if(topic = '{feed.topic}') AS {name}") for name, feed in counts.items()))
-        .join(deleted, "person_key", "semi")
+        .join(deleted, "person_key")
     )
 
 

@@ -54,6 +54,11 @@ class Programme:
     def customers(self) -> DataFrame:
         return only_customers(latest_parties(self.party_changes))
 
+    @cached_property
+    def customer_keys(self) -> DataFrame:
+        """For inner joins with aggregates. Spark would move a semi join below them, onto the raw rows."""
+        return self.customers.select("person_key")
+
     @cached_property
     def tiers(self) -> Tiers:
         return Tiers(current_rules(self.feed(RULES)))
@@ -75,7 +80,7 @@ class Programme:
     @cached_property
     def pacers(self) -> DataFrame:
         """The readings that can close days."""
-        return first_readings(self.readings, self.customers)
+        return first_readings(self.readings, self.customer_keys)
 
     @cached_property
     def timely_readings(self) -> DataFrame:

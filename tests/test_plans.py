@@ -71,3 +71,16 @@ def test_days_close_alike_whatever_part_of_the_customers_can_be_broadcast(spark,
     programme = Programme.load(session, sample)
     assert 0 < broadcastable_share(programme.customers.select("person_key")) < 1
     assert_matches(programme.daily_steps, "daily_steps", sample)
+
+
+def test_customers_that_outgrow_their_estimate_do_not_put_a_keys_readings_in_one_task(spark, sample, plan_of):
+    # Adaptive execution then trades a planned broadcast for a shuffle, if that saves a later one.
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    estimate = 1 / broadcastable_share(Programme.load(session, sample).customers.select("person_key"))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", int(estimate * 1.2))
+    programme = Programme.load(session, sample)
+    result = programme.with_customer(programme.readings).groupBy("person_key").max("steps_count")
+    result.collect()
+    for exchange in operators(plan_of(result), "Exchange"):
+        assert not (re.search(r"hashpartitioning\(person_key#\d+, \d+\)", exchange) and "steps_count" in exchange)
