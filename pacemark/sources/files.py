@@ -20,6 +20,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The absolute form of ``path``, with its scheme."""
+        return self._fs.makeQualified(self._at(name)).toString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
@@ -31,19 +35,19 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
 
-    def read_text(self, name: str) -> str:
+    def read(self, name: str) -> bytes:
         stream = self._fs.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never over an existing one."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
@@ -77,6 +81,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="pacemark-")
+        Folder(spark, folder).remove_at_exit("")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -97,17 +102,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stash(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as a Parquet table, whose true size decides if it is broadcast."""
+def stash(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, of which a reader can skip columns and rows."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side, in the caller's job group, and return their results."""
-    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(in_job_group(action)) for action in actions]
+        # Each call copies the caller's local properties, which an action changes while it runs.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

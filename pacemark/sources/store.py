@@ -155,7 +155,7 @@ class Store(Tables):
         version = int(committed[-1].removesuffix(".json")) if committed else 0
         contents = {"marks": {}, "tables": {}}
         if version:
-            contents = json.loads(folder.read_text(_version_file(version)))
+            contents = json.loads(folder.read(_version_file(version)))
         super().__init__(spark, folder, version, contents)
         self._made: set[str] = set()
         self._recent: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
@@ -166,7 +166,7 @@ class Store(Tables):
         change = Change(self)
         yield change
         change._flush()
-        self._folder.create_text(_version_file(change.version), json.dumps(change._contents))
+        self._folder.create(_version_file(change.version), json.dumps(change._contents).encode())
         self._made |= change._files() - self._files()
         self.version, self._contents = change.version, change._contents
         self._remove_replaced()

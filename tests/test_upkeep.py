@@ -46,7 +46,7 @@ def test_a_load_that_stops_midway_can_be_rerun(spark, tmp_path, monkeypatch):
         raise OSError("disk full")
 
     with monkeypatch.context() as broken, pytest.raises(OSError, match="disk full"):
-        broken.setattr(Folder, "create_text", fail)
+        broken.setattr(Folder, "create", fail)
         merge_new_steps(spark, source, output)
     assert rows_of(Store(spark, output).read("daily_points"), "activity_date", "steps") == [(date(2024, 1, 1), 8000)]
     assert values_of(merge_new_steps(spark, source, output), "steps") == [11000]
