@@ -1,7 +1,6 @@
 """Following links of any length, in a number of passes that grows with its logarithm."""
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -19,18 +18,21 @@ _DEFAULT_LINKS_PER_CHUNK = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For undirected links ``(a, b)`` between strings, give each ``node`` its component's least
-    node as ``component`` and its number of nodes as ``size``. A link may join a node to itself.
+    """For undirected links ``(a, b)`` between strings or whole numbers, give each ``node`` its component's
+    least node as ``component`` and its number of nodes as ``size``. A link may join a node to itself.
 
     Each pass contracts the graph: chunks of links are joined up inside tasks, each node takes the
-    best leader that any chunk offers it, and only links between different leaders go on. Leaders
-    are drawn by hash, afresh in each pass, so long chains shrink as fast as stars do.
+    best leader that any chunk offers it, and only links between different leaders go on, until one
+    chunk holds them all. Leaders are drawn by hash, afresh in each pass, so long chains shrink as
+    fast as stars do.
     """
+    chunk_rows = int(links.sparkSession.conf.get(LINKS_PER_CHUNK, str(_DEFAULT_LINKS_PER_CHUNK)))
     # A retried task must meet the same chunks again, so the links are pinned in order first.
-    links, passes = materialize(links), []
-    for number in count():
+    links, passes = stash(links), []
+    while (chunks := -(-links.count() // chunk_rows)) > 1:
+        number = len(passes)
         offers = materialize(
-            _local_leaders(links, number).selectExpr(
+            _local_leaders(links.coalesce(chunks), chunk_rows, number).selectExpr(
                 "node",
                 "piece",
                 f"min_by(offered, struct(xxhash64(offered, {number}), offered))"
@@ -39,17 +41,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         passes.append(offers.select("node", "leader").distinct())
         # A node has one row per chunk and a piece lies inside one chunk, so neither window is hot.
-        links = materialize(
+        links = stash(
             offers.select("piece", "leader")
             .distinct()
             .selectExpr("leader AS a", "min(leader) OVER (PARTITION BY piece) AS b")
             .where("a != b")
             .distinct()
         )
-        if links.isEmpty():
-            break
 
-    labels = passes.pop()
+    labels = stash(_local_leaders(links.coalesce(1), chunk_rows, len(passes)).selectExpr("node", "offered AS leader"))
     for finer in reversed(passes):
         above = labels.selectExpr("node AS leader", "leader AS top")
         followed = lookup(finer, above, ["leader"], ["node"], "left")
@@ -58,9 +58,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(labels, names, ["leader"], ["node"]).drop("leader")
 
 
-def _local_leaders(links: DataFrame, seed: int) -> DataFrame:
+def _local_leaders(links: DataFrame, chunk_rows: int, seed: int) -> DataFrame:
     """Per chunk of links, each node's connected ``piece`` and that piece's node of least hash."""
-    chunk_rows = int(links.sparkSession.conf.get(LINKS_PER_CHUNK, str(_DEFAULT_LINKS_PER_CHUNK)))
 
     # These are closures, so that executors don't need this package installed.
     def join_up(chunk: pd.DataFrame) -> pd.DataFrame:
@@ -88,17 +87,19 @@ def _local_leaders(links: DataFrame, seed: int) -> DataFrame:
         if chunk:
             yield join_up(pd.concat(chunk))
 
-    # Nodes travel as bytes, because pandas takes strings that differ after a NUL for the same.
+    # Strings travel as bytes, because pandas takes those that differ after a NUL for the same.
+    kind = dict(links.dtypes)["a"]
+    carried = "binary" if kind == "string" else kind
     return (
         links.selectExpr(
-            "binary(a) AS a",
-            "binary(b) AS b",
+            f"{carried}(a) AS a",
+            f"{carried}(b) AS b",
             f"xxhash64(a, {seed}) AS draw_a",
             f"xxhash64(b, {seed}) AS draw_b",
             "monotonically_increasing_id() AS row",
         )
-        .mapInPandas(join_up_chunks, "node binary, offered binary, piece bigint")
-        .selectExpr("string(node) AS node", "string(offered) AS offered", "piece")
+        .mapInPandas(join_up_chunks, f"node {carried}, offered {carried}, piece bigint")
+        .selectExpr(f"{kind}(node) AS node", f"{kind}(offered) AS offered", "piece")
     )
 
 
