@@ -16,7 +16,7 @@ from pacemark.llm.sharding import assign_shards, document_bytes
 from pacemark.llm.simhash import simhash_groups
 from pacemark.llm.subspace import embedding_groups
 from pacemark.llm.token_files import read_token_files, write_token_files
-from pacemark.llm.tokens import TOKEN, Encoder, tokenize
+from pacemark.llm.tokens import TOKEN, Encoder
 from pacemark.llm.warc import header_field, sha1_base32
 from pacemark.sources.files import scratch_folder
 
@@ -85,7 +85,7 @@ def exported_tokens(spark: SparkSession, source: str, output: str | None = None)
     """Write the token ids of all documents to binary files, and describe each document as the files hold it."""
     output = output or scratch_folder(spark)
     encoder = Encoder.load(recipe.EXPORT_TOKENIZER, recipe.END_ID)
-    write_token_files(tokenize(read(spark, source, "documents"), encoder), output)
+    write_token_files(read(spark, source, "documents"), encoder, output)
     return read_token_files(spark, output).selectExpr(
         "doc_id", "start", f"length(ids) DIV {TOKEN.itemsize} AS n_tokens", "crc32(ids) AS ids_crc32"
     )

@@ -29,6 +29,10 @@ class Ranges:
     sizes: np.ndarray
     rows: np.ndarray
 
+    def numbers(self, keys: np.ndarray) -> np.ndarray:
+        """The range of each key."""
+        return np.searchsorted(self.lows[1:], keys, "right")
+
     def look_up(self, key: Column, **tables: np.ndarray) -> Column:
         """A struct of the ``number`` of a key's range and its entry in each table of whole numbers."""
         return _look_up(self.lows[1:], key, tables)

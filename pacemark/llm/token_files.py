@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacemark.llm import vbyte
-from pacemark.llm.splitters import find_ranges, task_sized_parts
-from pacemark.llm.tokens import TOKEN
-from pacemark.llm.workers import SLICE_BYTES, bounded_slices, flat_bytes, map_batches, text_slices
+from pacemark.llm.splitters import Ranges, find_ranges, task_sized_parts
+from pacemark.llm.tokens import ENCODED_BYTES, TOKEN, Encoder
+from pacemark.llm.workers import SLICE_BYTES, binaries, bounded_slices, flat_bytes, map_batches, text_slices, whole_text
 from pacemark.sources.files import Folder, stash
 
 _RANKS, _RECORDS = "ranks.bin", "tokens"
@@ -32,36 +32,28 @@ _RECORD_END = b"\n"
 _NO_ID = -(2**63)
 
 
-def write_token_files(tokens: DataFrame, folder: str, file_tokens: int = 1 << 23) -> None:
-    """Write rows of ``doc_id`` and binary ``ids``, as ``tokenize`` gives them, to a new ``folder``.
+def write_token_files(docs: DataFrame, encoder: Encoder, folder: str, file_tokens: int = 1 << 23) -> None:
+    """Encode every whole text and write the ids to a new ``folder``.
 
     A file holds whole documents that start within ``file_tokens`` of each other. Ids of equal frequency are ranked
-    by value. Every row is written: rows that share a ``doc_id`` in order of their bytes, and null ids first, as the
-    least 64-bit integer. Null ``ids`` are empty. An empty table gives a folder without records.
+    by value. A null or empty text is one end id. Every row is written: rows that share a ``doc_id`` in order of their
+    bytes, and null ids first, as the least 64-bit integer. An empty table gives a folder without records.
     """
-    spark = tokens.sparkSession
-    rows = tokens.selectExpr(f"nvl(bigint(doc_id), {_NO_ID}L) AS key", "nvl(ids, X'') AS ids")
-    rows = stash(rows.selectExpr("*", f"length(ids) DIV {TOKEN.itemsize} AS count"), compression="zstd")
-    ids_by_rank = _rank_by_frequency(rows)
-    rank_of = np.zeros(int(ids_by_rank.max(initial=0)) + 1, TOKEN)
-    rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
-
-    def encode(documents: pa.Array) -> pa.Array:
-        ranks = (rank_of.take(np.frombuffer(ids.as_buffer(), TOKEN)) for ids in documents)
-        return pa.array(map(vbyte.encode, ranks), pa.binary(), size=len(documents))
-
-    # Ranges count one more than each document has, so that even an empty one has a size.
-    ranges = find_ranges(rows.selectExpr("key", "count + 1 AS size"), partial(task_sized_parts, spark))
-    counts = ranges.sizes - ranges.rows
-    place = ranges.look_up(F.col("key"), base=np.cumsum(counts) - counts)
-    through = "OVER (PARTITION BY number ORDER BY key, coded ROWS UNBOUNDED PRECEDING)"
+    spark = docs.sparkSession
+    texts = docs.select(F.expr(f"nvl(bigint(doc_id), {_NO_ID}L) AS key"), whole_text())
+    schema = "key bigint, count bigint, ids binary, tally array<bigint>"
+    encoded = stash(map_batches(texts, partial(_encode_and_tally, encoder), schema), compression="zstd")
+    rows, ids_by_rank = encoded.where("key IS NOT NULL").drop("tally"), _rank_by_frequency(encoded)
+    ranges = find_ranges(rows.selectExpr("key", "count AS size"), partial(task_sized_parts, spark))
+
+    schema = "key bigint, count bigint, coded binary, base bigint"
+    through = "OVER (PARTITION BY base ORDER BY key, coded ROWS UNBOUNDED PRECEDING)"
     header = [_big_endian("key", 8), _big_endian("start", 8), _big_endian("count", 4), _big_endian("length(coded)", 4)]
     records = (
-        rows.select("key", "count", F.arrow_udf(encode, "binary")("ids").alias("coded"), place.alias("place"))
-        .select("key", "count", "coded", "place.*")
+        map_batches(rows, partial(_code_ranks, ids_by_rank, ranges), schema)
         .selectExpr("*", f"base + sum(count) {through} - count AS start")
         .withColumn("from", F.expr(f"format_string('%019d', greatest(base, start - start % {file_tokens}))"))
-        .sortWithinPartitions("from", "key", "start")
+        .sortWithinPartitions("from", "start")
         .select("from", F.concat(*header, "coded").cast("string"))
     )
     # Spark's text writer passes any bytes through, and commits a task's files only once.
@@ -99,22 +91,39 @@ def decode_file(content: bytes | memoryview, ids_by_rank: np.ndarray) -> Iterato
         yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "start": starts, "ids": ids})
 
 
-def _rank_by_frequency(rows: DataFrame) -> np.ndarray:
-    """The ids that occur, most frequent first. There are no more of them than the vocabulary has."""
+def _encode_and_tally(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's ``ids`` in the narrowest type that holds them, and a last row with the task's ``tally``."""
+    schema = pa.schema({"key": pa.int64(), "count": pa.int64(), "ids": pa.binary(), "tally": pa.list_(pa.int64())})
+    tally = np.zeros(0, np.int64)
+    for batch in batches:
+        for part in text_slices(batch["text"], ENCODED_BYTES):
+            data, bounds = flat_bytes(encoder(batch["text"][part]))
+            ids, bounds = data.view(TOKEN), bounds // TOKEN.itemsize
+            earlier, tally = tally, np.bincount(ids, minlength=len(tally))
+            tally[: len(earlier)] += earlier
+            narrow = binaries(ids.astype(np.min_scalar_type(len(tally) - 1)), bounds)
+            yield pa.record_batch([batch["key"][part], np.diff(bounds), narrow, pa.nulls(len(narrow))], schema)
+    yield pa.record_batch([[None], [None], [None], [tally]], schema)
 
-    def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, np.int64)
-        for batch in batches:
-            for part in text_slices(batch["ids"]):
-                more = np.bincount(flat_bytes(batch["ids"][part])[0].view(TOKEN), minlength=len(counts))
-                more[: len(counts)] += counts
-                counts = more
-        yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    counts = map_batches(rows.select("ids"), count_ids, "id bigint, count bigint")
+def _rank_by_frequency(tallies: DataFrame) -> np.ndarray:
+    """The ids that occur, most frequent first. There are no more of them than the vocabulary has."""
+    counts = tallies.selectExpr("posexplode(tally) AS (id, count)").where("count > 0")
     totals = counts.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     return totals.sort_by([("count", "descending"), ("id", "ascending")])["id"].to_numpy().astype(TOKEN)
 
 
+def _code_ranks(ids_by_rank: np.ndarray, ranges: Ranges, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Code each document before it is shuffled, and add the number of ids before its range as ``base``."""
+    rank_of = np.zeros(int(ids_by_rank.max(initial=0)) + 1, TOKEN)
+    rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
+    bases = np.cumsum(ranges.sizes) - ranges.sizes
+    for batch in batches:
+        documents = zip((ids.as_buffer() for ids in batch["ids"]), batch["count"].to_numpy(), strict=True)
+        coded = [vbyte.encode(rank_of.take(np.frombuffer(ids, f"u{len(ids) // count}"))) for ids, count in documents]
+        base = bases[ranges.numbers(batch["key"].to_numpy())]
+        yield pa.record_batch({"key": batch["key"], "count": batch["count"], "coded": coded, "base": base})
+
+
 def _big_endian(number: str, width: int) -> Column:
     return F.unhex(F.lpad(F.hex(F.expr(number)), 2 * width, "0"))

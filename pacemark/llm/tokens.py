@@ -12,11 +12,9 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pacemark.llm.workers import binaries, flat_bytes, map_texts, read_vocabulary, text_slices
+from pacemark.llm.workers import binaries, flat_bytes, read_vocabulary, text_slices
 
 # Ids travel as binary values, which ``numpy.frombuffer(ids, TOKEN)`` reads.
 TOKEN = np.dtype("<u4")
@@ -26,17 +24,21 @@ ENCODED_BYTES = 4 << 20
 
 _MEMORY_BYTES = 48 << 20
 _LIBRARY_CALL_BYTES = 16 << 10
+_WORDS_PER_LINE = 64
 
 # First bytes of UTF-8 characters that are never white space.
 _STARTS_VISIBLE = np.zeros(256, bool)
 _STARTS_VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
 
+# How byte-level vocabularies spell a space.
+_LEADING_SPACE = "Ġ"
+
 _PROBE = "It's a test,  isn't it?\n\n Yes. (See no.12 and 345) \t été à Zürich-Ost!! x/y\nend "
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """Turns a text into its ids, without the tokenizer's own opening and closing tokens, followed by ``end_id``."""
+    """Turns texts into their ids, without the tokenizer's own opening and closing tokens, and adds ``end_id``."""
 
     definition: str = field(repr=False)
     end_id: int
@@ -51,12 +53,6 @@ class Encoder:
         return binaries(np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))).cast(pa.binary())
 
 
-def tokenize(docs: DataFrame, encoder: Encoder) -> DataFrame:
-    """``doc_id`` and the binary ``ids`` of every row. A null or empty text has only the end id."""
-    ids = map_texts(docs, encoder, "binary", ENCODED_BYTES)
-    return docs.select(F.col("doc_id").cast("bigint"), ids.alias("ids"))
-
-
 class _RememberingTokenizer:
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
@@ -64,6 +60,10 @@ class _RememberingTokenizer:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
+        vocabulary, suffix = self._library.get_vocab(), getattr(self._library.model, "end_of_word_suffix", None)
+        self._opens_word, self._closes_word = np.zeros((2, max(vocabulary.values()) + 1), bool)
+        self._opens_word[[number for token, number in vocabulary.items() if token.startswith(_LEADING_SPACE)]] = True
+        self._closes_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         nothing = pa.array([], pa.large_binary())
         self._memory = pa.table({"piece": nothing, "ids": nothing})
         # A tokenizer that treats a piece differently on its own, say by adding a space, gets whole texts.
@@ -87,13 +87,22 @@ class _RememberingTokenizer:
         places = pc.index_in(self._memory["piece"], pieces)
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(pieces)), known)
-        new_pieces = pieces.take(new)
-        new_ids = binaries(*self._by_library(new_pieces))
+        is_word = pc.match_substring_regex(pieces.take(new).cast(pa.large_string()), r"^ \pL+$").to_numpy(False)
+        words, others = pieces.take(new[is_word]), pieces.take(new[~is_word])
+        new_pieces = pa.concat_arrays([words, others])
+        new_ids = pa.concat_arrays([binaries(*self._by_lines(words)), binaries(*self._by_library(others))])
         ids = pa.concat_arrays([*self._memory["ids"].filter(places.is_valid()).chunks, new_ids])
         self._memory = pa.concat_tables([self._memory, pa.table({"piece": new_pieces, "ids": new_ids})])
         while self._memory.nbytes > _MEMORY_BYTES:
             self._memory = self._memory[: len(self._memory) // 2]
-        return ids.take(np.argsort(np.append(known, new)))
+        return ids.take(np.argsort(np.concatenate([known, new[is_word], new[~is_word]])))
+
+    def _by_lines(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode plain words many to a text, which is twice as fast, if their tokens show where each one ends."""
+        data, bounds = flat_bytes(words)
+        ids, _ = self._by_library(binaries(data, np.append(bounds[:-1:_WORDS_PER_LINE], bounds[-1])))
+        ends = np.flatnonzero(np.append(self._opens_word[ids[1:]] | self._closes_word[ids[:-1]], True)) + 1
+        return (ids, np.append(0, ends)) if len(ends) == len(words) else self._by_library(words)
 
     def _by_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = texts.cast(pa.large_string())

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from pacemark.llm import recipe, tokens, vbyte
 from pacemark.llm.token_files import decode_file, read_token_files, write_token_files
-from pacemark.llm.tokens import TOKEN, Encoder, tokenize
+from pacemark.llm.tokens import TOKEN, Encoder
 from tests.llm.corpus import bag, frame, library_ids, odd_documents, plain_documents
 
 FRAGMENTS = [*" \n\t\r.,'!-/\x00\x1c\x85  　́aZ9éΣİの日\U0001f600", "  ", "'s", "'ll", "<|endoftext|>"]
@@ -27,6 +27,8 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(file, monkeypatch):
     found = [ids for start in range(0, len(texts), 3000) for ids in encoder(pa.array(texts)[start : start + 3000])]
     assert tokens._tokenizer(encoder.definition)._may_cut
     assert [ids.as_py() for ids in found] == library_ids(encoder, texts)
+    texts = [text for _, text, _ in plain_documents(100)]
+    assert encoder(pa.array(texts)).to_pylist() == library_ids(encoder, texts)
     assert encoder(pa.array(["", ""])).to_pylist() == library_ids(encoder, ["", ""])
 
 
@@ -53,7 +55,7 @@ def test_any_numbers_survive_the_coding(numbers):
 def test_files_hold_every_document_in_order_of_id(spark, tmp_path):
     docs, encoder = (plain_documents(400) + odd_documents())[::-1], Encoder.load(recipe.EXPORT_TOKENIZER, 1)
     expected = library_ids(encoder, [text for _, text, _ in docs])
-    write_token_files(tokenize(frame(spark, docs), encoder), str(tmp_path), file_tokens=3000)
+    write_token_files(frame(spark, docs), encoder, str(tmp_path), file_tokens=3000)
     rows = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
 
     assert bag((row.doc_id, row.ids) for row in rows) == bag(zip([doc[0] for doc in docs], expected, strict=True))
@@ -72,7 +74,6 @@ def test_files_hold_every_document_in_order_of_id(spark, tmp_path):
         list(decode_file(files[0].read_bytes()[:-2], ids_by_rank))
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None), (2, b"")]])
-def test_files_without_any_id(spark, tmp_path, rows):
-    write_token_files(spark.createDataFrame(rows, "doc_id int, ids binary"), str(tmp_path))
-    assert bag(read_token_files(spark, str(tmp_path))) == bag((doc_id, 0, b"") for doc_id, _ in rows)
+def test_an_empty_table_gives_no_records(spark, tmp_path):
+    write_token_files(frame(spark, []), Encoder.load(recipe.EXPORT_TOKENIZER, 1), str(tmp_path))
+    assert read_token_files(spark, str(tmp_path)).collect() == []
