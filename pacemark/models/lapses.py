@@ -8,15 +8,14 @@ from pacemark.programme import Programme
 from pacemark.settings import DEFAULTS, Settings
 from pacemark.sources.files import materialize
 
-RECENT_DAYS = 14
-LAPSE_DAYS = 21
-TRAINING_WEEKS = 6
+RECENT_WEEKS = 2
+LAPSE_WEEKS = 3
 
 _FEATURES = {
     "recent_days": "recent_days",
     "silence": "ln(1 + silent_days)",
     "unusual_silence": "-silent_days * ln(1 - active_days / (known_days - silent_days + 1))",
-    "recent_against_usual": f"ln(recent_days / least(known_days, {RECENT_DAYS}) * known_days / active_days)",
+    "recent_against_usual": f"ln(recent_days / least(known_days, {7 * RECENT_WEEKS}) * known_days / active_days)",
     "slowing_down": "recent_level - level",
     "slowing_down_this_week": "last_week_level - level",
 }
@@ -25,29 +24,41 @@ _FEATURES = {
 def lapse_risk(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The chance, as seen three weeks ago, that an active customer would record nothing since.
 
-    The model is trained by asking the same question at earlier cutoffs, each early enough for its
-    answer to have been known three weeks ago.
+    The model is trained by asking the same question at the end of every earlier week whose answer
+    was known three weeks ago. Days are summed by week first, so a longer history costs in proportion.
     """
     programme = Programme.load(spark, source, settings)
-    cutoffs = [LAPSE_DAYS, *(2 * LAPSE_DAYS + 7 * week for week in range(TRAINING_WEEKS))]
-    recent = f"before BETWEEN 0 AND {RECENT_DAYS - 1}"
-    customers = materialize(
+    # A week without steps needs a row too, if it is a cutoff at which the customer had been active recently.
+    weeks = (
         with_age(programme.daily_steps.where("steps > 0"), programme)
-        .withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .selectExpr("*", "age - cutoff AS before", f"ln(least(steps, {MAX_PLAUSIBLE_STEPS})) AS log_steps")
-        .where(f"before >= -{LAPSE_DAYS}")
-        .groupBy("person_key", "cutoff")
+        .selectExpr("*", f"explode(sequence(age DIV 7 - {RECENT_WEEKS - 1}, age DIV 7)) AS week")
+        .selectExpr("person_key", "week", "IF(week = age DIV 7, age, NULL) AS age", "steps")
+        .groupBy("person_key", "week")
         .agg(
-            F.expr(f"int(count_if({recent})) AS recent_days"),
-            F.expr("count_if(before >= 0) AS active_days"),
-            F.expr("max(before) + 1 AS known_days"),
-            F.expr("min(before) FILTER (WHERE before >= 0) AS silent_days"),
-            F.expr("avg(log_steps) FILTER (WHERE before >= 0) AS level"),
-            F.expr(f"avg(log_steps) FILTER (WHERE {recent}) AS recent_level"),
-            F.expr("avg(log_steps) FILTER (WHERE before BETWEEN 0 AND 6) AS last_week_level"),
-            F.expr("count_if(before < 0) = 0 AS lapsed"),
+            F.expr("count(age) AS days"),
+            F.expr("min(age) AS newest"),
+            F.expr("max(age) AS oldest"),
+            F.expr(f"sum(ln(least(steps, {MAX_PLAUSIBLE_STEPS}))) FILTER (WHERE age IS NOT NULL) AS log_steps"),
+        )
+    )
+
+    def over(frame: str) -> str:
+        return f"OVER (PARTITION BY person_key ORDER BY week DESC RANGE {frame})"
+
+    so_far, recent = over("UNBOUNDED PRECEDING"), over(f"{RECENT_WEEKS - 1} PRECEDING")
+    customers = materialize(
+        weeks.selectExpr(
+            "person_key",
+            "week",
+            f"int(sum(days) {recent}) AS recent_days",
+            f"sum(days) {so_far} AS active_days",
+            f"max(oldest) {so_far} - 7 * week + 1 AS known_days",
+            f"min(newest) {so_far} - 7 * week AS silent_days",
+            f"sum(log_steps) {so_far} / sum(days) {so_far} AS level",
+            f"sum(log_steps) {recent} / sum(days) {recent} AS recent_level",
+            "try_divide(log_steps, days) AS last_week_level",
+            f"nvl(sum(days) {over(f'BETWEEN 1 FOLLOWING AND {LAPSE_WEEKS} FOLLOWING')}, 0) = 0 AS lapsed",
         )
-        .where("recent_days > 0")
     )
-    risk = learn_chance(customers.where(f"cutoff > {LAPSE_DAYS}"), _FEATURES, "lapsed")
-    return customers.where(f"cutoff = {LAPSE_DAYS}").select("person_key", "recent_days", "lapsed", risk.alias("risk"))
+    risk = learn_chance(customers.where(f"week >= {2 * LAPSE_WEEKS}"), _FEATURES, "lapsed")
+    return customers.where(f"week = {LAPSE_WEEKS}").select("person_key", "recent_days", "lapsed", risk.alias("risk"))

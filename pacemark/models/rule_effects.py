@@ -24,12 +24,19 @@ def rule_change_effect(
     """One row per rule record that added or changed a rule, with its effect on daily steps.
 
     ``effect_steps`` is how much more the affected customers' mean day grew than the controls', with
-    a 95 percent interval. It is null where either group is empty, as for rules older than the
-    steps. Rules that arrive in one instant share an estimate, and changes less than a period apart
-    blur each other's.
+    a 95 percent interval. ``gainer_effect`` and ``loser_effect`` are the same for those who would have
+    earned more and less. All days decide who is affected. Growth is measured on believable days, and those
+    who have any on both sides are ``compared``. An effect is null if either group has nobody to compare,
+    as for rules older than the steps. Rules that arrive in one instant share an estimate, and changes
+    less than a period apart blur each other's.
     """
     programme = Programme.load(spark, source, settings)
-    versions = rule_versions(programme.feed(RULES))
+    return estimate_effects(programme.daily_steps, programme.feed(RULES), period_days)
+
+
+def estimate_effects(daily_steps: DataFrame, rules: DataFrame, period_days: int) -> DataFrame:
+    """The rows of ``rule_change_effect`` for any daily totals and rule records."""
+    versions = rule_versions(rules)
     values = "struct(steps_from, steps_to, points)"
     changes = (
         versions.selectExpr("*", f"lag({values}) OVER (PARTITION BY rule_key ORDER BY valid_from, seq) AS earlier")
@@ -37,29 +44,35 @@ def rule_change_effect(
         .selectExpr("seq", "rule_key", "valid_from AS changed_at", "steps_from", "steps_to", "points")
     )
     instants = changes.selectExpr("changed_at", "unix_date(CAST(changed_at AS DATE)) AS change_day").distinct()
-    days = programme.daily_steps.where(PLAUSIBLE).selectExpr("person_key", "steps", "unix_date(activity_date) AS day")
+    days = daily_steps.selectExpr("person_key", "steps", "unix_date(activity_date) AS day")
     nearby = range_join(days, instants, "day", f"change_day - {2 * period_days}", f"change_day + {period_days}")
 
     tiers = Tiers(versions, "arrival_ts")
     before = tiers.score(nearby.withColumn("arrival_ts", F.expr("changed_at - INTERVAL 1 MICROSECOND")))
     after = tiers.score(before.withColumns({"old_pay": worth(), "arrival_ts": F.col("changed_at")}))
     customers = (
-        after.withColumns({"offset": F.expr("day - change_day"), "repriced": worth() != F.col("old_pay")})
+        after.withColumns({"offset": F.expr("day - change_day"), "gain": worth() - F.col("old_pay")})
         .groupBy("changed_at", "person_key")
         .agg(
-            F.expr(f"max(repriced) FILTER (WHERE offset < -{period_days}) AS affected"),
+            F.expr(f"max(gain != 0) FILTER (WHERE offset < -{period_days}) AS affected"),
+            F.expr(f"sum(gain) FILTER (WHERE offset < -{period_days}) AS gain"),
             F.expr(
-                "avg(steps) FILTER (WHERE offset > 0)"
-                f" - avg(steps) FILTER (WHERE offset BETWEEN -{period_days} AND -1) AS growth"
+                f"avg(steps) FILTER (WHERE {PLAUSIBLE} AND offset > 0)"
+                f" - avg(steps) FILTER (WHERE {PLAUSIBLE} AND offset BETWEEN -{period_days} AND -1) AS growth"
             ),
         )
-        .where("affected IS NOT NULL AND growth IS NOT NULL")
+        .where("affected IS NOT NULL")
     )
-    groups = {"affected": "affected", "control": "NOT affected"}
-    statistics = {"persons": "count", "growth": "avg", "variance": "var_samp"}
+    groups = {"affected": "affected", "control": "NOT affected", "gainer": "gain > 0", "loser": "gain < 0"}
+    statistics = {
+        "persons": "count(*)",
+        "compared": "count(growth)",
+        "growth": "avg(growth)",
+        "variance": "var_samp(growth)",
+    }
     effects = customers.groupBy("changed_at").agg(
         *(
-            F.expr(f"{function}(growth) FILTER (WHERE {member}) AS {group}_{name}")
+            F.expr(f"{function} FILTER (WHERE {member}) AS {group}_{name}")
             for group, member in groups.items()
             for name, function in statistics.items()
         )
@@ -70,9 +83,13 @@ def rule_change_effect(
             *changes.columns,
             "nvl(affected_persons, 0) AS affected_persons",
             "nvl(control_persons, 0) AS control_persons",
+            "nvl(affected_compared, 0) AS affected_compared",
+            "nvl(control_compared, 0) AS control_compared",
+            "gainer_growth - control_growth AS gainer_effect",
+            "loser_growth - control_growth AS loser_effect",
             "affected_growth - control_growth AS effect_steps",
-            "sqrt(try_divide(affected_variance, affected_persons)"
-            " + try_divide(control_variance, control_persons)) AS standard_error",
+            "sqrt(try_divide(affected_variance, affected_compared)"
+            " + try_divide(control_variance, control_compared)) AS standard_error",
         )
         .selectExpr(
             "*",

@@ -1,5 +1,7 @@
 """Grouping customers by their weekday and weekend habits."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,11 @@ from pacemark.sources.files import materialize
 MIN_WEEKDAYS = 5
 MIN_WEEKEND_DAYS = 2
 
+Point = tuple[float, float]
+
+_MEANS = ("weekday_mean", "weekend_mean")
+_MAX_REFINEMENTS = 200
+
 
 def activity_segments(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, segments: int = 5
@@ -35,20 +42,43 @@ def activity_segments(
         .where("regular")
         .drop("regular")
     )
+    return _nearest(habits, _centres(habits, segments)).drop("distance")
+
+
+def _nearest(habits: DataFrame, centres: list[Point]) -> DataFrame:
+    """Add each customer's ``segment``, its centre, and the squared ``distance`` to that."""
     offers = ", ".join(
         f"struct(pow(weekday_mean - {x}D, 2) + pow(weekend_mean - {y}D, 2) AS distance,"
         f" {segment} AS segment, {x}D AS centre_weekday, {y}D AS centre_weekend)"
-        for segment, (x, y) in enumerate(_centres(habits, segments))
+        for segment, (x, y) in enumerate(centres)
     )
-    nearest = habits.selectExpr("*", f"array_min(array({offers})) AS nearest")
-    return nearest.select(*habits.columns, "nearest.*").drop("distance")
+    return habits.selectExpr("*", f"array_min(array({offers})) AS nearest").select(*habits.columns, "nearest.*")
 
 
-def _centres(habits: DataFrame, segments: int) -> list[tuple[float, float]]:
+def _centres(habits: DataFrame, segments: int) -> list[Point]:
     smallest = habits.selectExpr("min(least(weekday_mean, weekend_mean))").first()[0]
     if smallest is None:
         return [(0.0, 0.0)]
-    points = habits.select(array_to_vector(F.array("weekday_mean", "weekend_mean")).alias("features"))
-    # It stops when no centre moves by a hundredth of even the smallest mean.
-    model = KMeans(k=segments, seed=0, maxIter=200, tol=smallest / 100).fit(points)
-    return sorted({(float(x), float(y)) for x, y in model.clusterCenters()})
+    # Refining stops when no centre moves by a hundredth of even the smallest mean.
+    tolerance = smallest / 100
+    points = habits.select(array_to_vector(F.array(*_MEANS)).alias("features"))
+    model = KMeans(k=segments, seed=0, maxIter=_MAX_REFINEMENTS, tol=tolerance).fit(points)
+    centres = _refined(habits, [(float(x), float(y)) for x, y in model.clusterCenters()], tolerance)
+    # Seeding by sampling can miss rare points, and a centre can lose all of its own.
+    while len(centres) < segments:
+        distance, *farthest = _nearest(habits, centres).agg(F.max(F.struct("distance", *_MEANS))).first()[0]
+        more = _refined(habits, [*centres, tuple(farthest)], tolerance) if distance else centres
+        if more == centres:
+            break
+        centres = more
+    return centres
+
+
+def _refined(habits: DataFrame, centres: list[Point], tolerance: float) -> list[Point]:
+    """Move each centre to the mean of its customers until all stand still. Those without customers go."""
+    for _ in range(_MAX_REFINEMENTS):
+        means = _nearest(habits, centres).groupBy("segment").avg(*_MEANS).collect()
+        if all(math.dist(centres[segment], mean) <= tolerance for segment, *mean in means):
+            return sorted(centres[segment] for segment, *_ in means)
+        centres = sorted(tuple(mean) for _, *mean in means)
+    return centres
