@@ -1,6 +1,6 @@
 """The jobs that the command line offers, by name."""
 
-from pacemark.models import forecast, lapses, midday, rule_effects, segments, spoofing
+from pacemark.models import forecast, lapses, midday, partner, rule_effects, segments, spoofing
 from pacemark.plans import (
     awards,
     cover,
@@ -15,7 +15,8 @@ from pacemark.plans import (
     tariffs,
     upkeep,
 )
-from pacemark.streaming import awarding, enrolment, ingest, live, monitors, totals
+from pacemark.sources.schemas import MESSAGES
+from pacemark.streaming import awarding, enrolment, ingest, live, monitors, service, subscription, totals
 
 BATCH_JOBS = {
     job.__name__: job
@@ -58,6 +59,7 @@ BATCH_JOBS = {
         messages.strict_feed_check,
         messages.payload_field_drift,
         messages.daily_points_from_messages,
+        messages.quarantine_redrive,
         messages.strict_load,
         publishing.publish_metadata_feeds,
         publishing.publish_steps_feed,
@@ -94,11 +96,15 @@ BATCH_JOBS = {
         midday.midday_award_chance,
         spoofing.step_spoofing_scores,
         rule_effects.rule_change_effect,
+        partner.partner_fraud_risk,
+        partner.partner_rule_effect,
     )
 }
 
 STREAM_JOBS = {
-    "activity_points_service": live.ActivityPointsService,
+    "activity_points_service": service.ActivityPointsService,
+    "live_topics_service": service.LiveTopicsService,
+    "award_feed_subscription": subscription.AwardFeed,
     "stream_live_awards": live.LiveAwards,
     "stream_award_messages": live.LiveAwardMessages,
     "awards_stream": awarding.Awards,
@@ -115,3 +121,7 @@ STREAM_JOBS = {
     "stream_feed_health": monitors.FeedHealth,
     "stream_silence_alerts": monitors.SilenceAlerts,
 }
+
+# Kafka has no order across topics, as a capture has. There the application reads them side by side.
+KAFKA_JOBS = {name: job for name, job in STREAM_JOBS.items() if MESSAGES not in job.streamed}
+KAFKA_JOBS["activity_points_service"] = service.LiveTopicsService

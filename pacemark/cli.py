@@ -9,15 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pacemark.catalog import BATCH_JOBS, STREAM_JOBS
+from pacemark.catalog import BATCH_JOBS, KAFKA_JOBS, STREAM_JOBS
 from pacemark.session import open_session
 from pacemark.settings import Settings, load_settings
 from pacemark.sources.inputs import read_table
-from pacemark.sources.schemas import FEEDS, MESSAGES
+from pacemark.sources.schemas import FEEDS, MESSAGES, TOPICS
 from pacemark.sources.store import Store, publish
 from pacemark.streaming.inboxes import FolderInbox, KafkaInbox
+from pacemark.streaming.subscription import follow_awards
 
-_INPUTS = {table.name: table for table in (*FEEDS, MESSAGES)}
+_INPUTS = {table.name: table for table in (*FEEDS, *TOPICS.values(), MESSAGES)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -30,8 +31,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = load_settings(args.config)
     except (OSError, ValueError) as problem:
         parser.error(f"can't load the configuration: {problem}")
-    if args.command is _stream and not (args.inbox or settings.kafka):
-        parser.error("give --inbox, or a configuration with Kafka options")
+    if args.command is _stream and not args.inbox:
+        if args.job not in KAFKA_JOBS:
+            parser.error(f"{args.job} reads a capture of all topics; give --inbox")
+        if not settings.kafka:
+            parser.error("give --inbox, or a configuration with Kafka options")
     args.command(open_session(settings), settings, args)
 
 
@@ -59,7 +63,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--metadata", help="folder of the tables that the job loads first")
     stream.add_argument("--output", required=True, help="store for output and state")
     stream.add_argument("--checkpoint", required=True, help="folder to restart from")
-    stream.add_argument("--max-files", type=int, help="most files per batch")
     duration = stream.add_mutually_exclusive_group()
     duration.add_argument("--interval", help="keep running, with a batch every so often, such as '1 minute'")
     duration.add_argument("--finish", action="store_true", help="no more input will come")
@@ -69,6 +72,10 @@ def _parser() -> argparse.ArgumentParser:
     deliver.add_argument("--source", required=True, help="folder of the input tables")
     deliver.add_argument("--inbox", required=True)
 
+    follow = add(_follow)
+    follow.add_argument("feed", help="the activity-points folder that award_feed_subscription writes")
+    follow.add_argument("--output", required=True, help="store for this consumer's awards and offset")
+
     show = add(_show)
     show.add_argument("store")
     show.add_argument("table", nargs="?")
@@ -100,8 +107,11 @@ def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> N
 
 def _stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Start or resume a streaming job. By default it stops when it has caught up."""
-    inbox = FolderInbox(spark, args.inbox, args.max_files) if args.inbox else KafkaInbox(spark, settings.kafka)
-    job = STREAM_JOBS[args.job](spark, inbox, args.output, args.checkpoint, args.metadata, settings)
+    if args.inbox:
+        job_type, inbox = STREAM_JOBS[args.job], FolderInbox(spark, args.inbox)
+    else:
+        job_type, inbox = KAFKA_JOBS[args.job], KafkaInbox(spark, settings.kafka)
+    job = job_type(spark, inbox, args.output, args.checkpoint, args.metadata, settings)
     if args.finish:
         job.finish()
     else:
@@ -129,6 +139,12 @@ def _deliver(spark: SparkSession, settings: Settings, args: argparse.Namespace)
         FolderInbox(spark, args.inbox).deliver(table, read_table(spark, args.source, table))
 
 
+def _follow(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Take the new messages of a numbered award feed, as one of its consumers."""
+    follow_awards(spark, args.feed, args.output, settings.feed_format)
+    _describe(Store(spark, args.output))
+
+
 def _show(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Print a store's tables and progress, or the first rows of one table."""
     store = Store(spark, args.store)
@@ -143,5 +159,5 @@ def _show(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
 def _describe(store: Store) -> None:
     print(f"version {store.version}, marks {store.marks}")
     for name in store.names:
-        folders = list(store.parts(name).values())
+        folders = [folder for of_day in store.parts(name).values() for folder in of_day]
         print(f"  {name}: {folders[0] if len(folders) == 1 else f'{len(folders)} folders'}")

@@ -34,10 +34,10 @@ _PLAIN = {
 _BLANK = r"payload IS NULL OR payload RLIKE r'\A[ \t\n\r]*+(null)?[ \t\n\r]*+\z'"
 
 
-def decoded_payload(feeds: Sequence[Feed]) -> Column:
+def decoded_payload(feeds: Sequence[Feed], skip_unknown: bool = False) -> Column:
     """A struct of ``reason``, null for a good message, and the columns of all ``feeds``.
 
-    The ``topic`` column says which feed's schema applies.
+    The ``topic`` column says which feed's schema applies. With ``skip_unknown``, other members are ignored.
     """
     columns = list(dict.fromkeys(field.column for feed in feeds for field in feed.fields))
     branches = []
@@ -45,7 +45,7 @@ def decoded_payload(feeds: Sequence[Feed]) -> Column:
         is_topic = f"topic = '{feed.topic}'"
         if all(field.type in _PLAIN for field in feed.fields):
             branches.append(f"WHEN {is_topic} AND {_is_plain(feed)} THEN {_cut_up(feed, columns)}")
-        branches.append(f"WHEN {is_topic} THEN {_parse(feed, columns)}")
+        branches.append(f"WHEN {is_topic} THEN {_parse(feed, columns, skip_unknown)}")
     otherwise = _outcome("'unknown_topic'", {}, columns)
     return F.expr(f"CASE {' '.join(branches)} ELSE {otherwise} END")
 
@@ -81,15 +81,16 @@ def _after(marker: str) -> str:
     return f"substring_index(payload, '{marker}', -1)"
 
 
-def _parse(feed: Feed, columns: Sequence[str]) -> str:
+def _parse(feed: Feed, columns: Sequence[str], skip_unknown: bool) -> str:
     known = " + ".join(f"int(members['{field.member}'] IS NOT NULL)" for field in feed.fields)
+    has_unknown = "false" if skip_unknown else f"size(members) > {known}"
     unreadable = " OR ".join(
         f"(value.{field.column} IS NULL AND schema_of_variant(members['{field.member}']) != 'VOID')"
         for field in feed.fields
     )
     lacking = " OR ".join(f"value.{column} IS NULL" for column in feed.required) or "false"
     reason = f"""CASE WHEN members IS NULL THEN IF({_BLANK}, 'empty', 'malformed')
-                      WHEN size(members) > {known} THEN 'unknown_field'
+                      WHEN {has_unknown} THEN 'unknown_field'
                       WHEN {unreadable} THEN 'bad_value'
                       WHEN {lacking} THEN 'missing_field' END"""
     values = {field.column: _member_value(field) for field in feed.fields}

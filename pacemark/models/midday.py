@@ -31,14 +31,13 @@ def midday_award_chance(spark: SparkSession, source: str, settings: Settings = D
     earlier dates.
     """
     programme = Programme.load(spark, source, settings)
-    mornings = (
+    mornings = programme.of_customers(
         programme.timely_readings.groupBy(*DAY)
         .agg(
             F.expr("sum(steps_count) AS steps"),
             F.expr("sum(steps_count) FILTER (WHERE hour(recorded_at) < 12) AS morning_steps"),
         )
         .where("morning_steps IS NOT NULL")
-        .join(programme.customer_keys, "person_key")
         .withColumn("weekend", is_weekend("activity_date"))
     )
     afternoon = f"least(greatest(steps - morning_steps, 0), {MAX_PLAUSIBLE_STEPS})"

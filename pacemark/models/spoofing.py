@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pacemark.functions.labels import worth
 from pacemark.models.learning import MAX_PLAUSIBLE_STEPS
 from pacemark.operators.sharing import READING, distinct_readings
-from pacemark.operators.skew import Split, running_sum
+from pacemark.operators.skew import Split, lookup, running_sum
 from pacemark.operators.totals import DAY
 from pacemark.programme import Programme
 from pacemark.settings import DEFAULTS, Settings
@@ -68,12 +68,11 @@ def _count_signs(programme: Programme) -> DataFrame:
         .where("reporters > 1")
     )
     readings = (
-        Split(programme.readings, READING, ["seq"])
-        .join(programme.timely_readings, shared, "left")
+        lookup(programme.timely_readings, shared, READING, ["seq"], "left")
         .groupBy(*DAY, *READING, "reporters")
         .agg(F.expr("count(*) AS copies"))
     )
-    days = (
+    days = programme.of_customers(
         readings.groupBy(*DAY)
         .agg(
             F.expr("sum(copies * steps_count) AS steps"),
@@ -83,7 +82,6 @@ def _count_signs(programme: Programme) -> DataFrame:
             F.expr("count_if(steps_count > 0 AND steps_count % 100 = 0) AS whole_hundreds"),
             F.expr("count_if(steps_count > 0 AND hour(recorded_at) < 5) AS night_readings"),
         )
-        .join(programme.customer_keys, "person_key")
     )
     paid = programme.tiers.score(days).withColumns({"paid": worth(), "fewer": F.expr(f"steps - {BARELY_STEPS}")})
     day_before = "lag(steps) OVER (PARTITION BY person_key ORDER BY activity_date)"

@@ -52,16 +52,16 @@ def party_changes(entities: DataFrame, policies: DataFrame, person_type: str = "
     return changes.select("person_key", "seq", "arrival_ts", *PERSON, *POLICY)
 
 
-def latest_parties(changes: DataFrame, clock: str = "seq") -> DataFrame:
+def latest_parties(changes: DataFrame, clock: str | None = None) -> DataFrame:
     """Per key, the last person record and the last policy record, either of which may be missing.
 
-    The result can be stacked under later changes and passed in again; ``changed`` is false for the
-    keys that have none of those.
+    The result can be stacked under later changes and passed in again, with the ``clock`` that orders
+    those; ``changed`` is false for the keys that have none of them.
     """
     aggregates = [F.expr("count(seq) > 0 AS changed")]
     for side in (PERSON, POLICY):
         order = side[0]
-        if clock != "seq":
+        if clock:
             order = f"IF({order} IS NULL, NULL, struct({clock}, {order}))"
         aggregates += [F.expr(f"max_by({column}, {order}) AS {column}") for column in side]
     return changes.groupBy("person_key").agg(*aggregates)
@@ -79,18 +79,30 @@ def current_memberships(policies: DataFrame) -> DataFrame:
     return member_changes(current.withColumn("people", F.array_distinct("people")))
 
 
-def attach_known_customer(
-    readings: DataFrame, changes: DataFrame, columns: Sequence[str], clock: str = "arrival_ts"
-) -> DataFrame:
-    """As-of join: give each reading the customer ``columns`` known at its ``clock``, or drop it.
+def enrolments(changes: DataFrame, clock: str) -> DataFrame:
+    """Each customer's key, and ``since`` when it has had both a person and a policy; null if before any clock."""
+    firsts = (F.expr(f"min(struct({clock})) FILTER (WHERE {side[0]} IS NOT NULL)") for side in (PERSON, POLICY))
+    both = changes.groupBy("person_key").agg(*firsts).toDF("person_key", "person", "policy")
+    return both.where("person IS NOT NULL AND policy IS NOT NULL").selectExpr(
+        "person_key", f"greatest(person.{clock}, policy.{clock}) AS since"
+    )
+
+
+def timeline_split(readings: DataFrame, changes: DataFrame, clock: str = "arrival_ts", share: float = 1.0) -> Split:
+    """Where to cut the readings and changes of hot keys, in order of ``clock``, given a random ``share`` of each."""
+    order = dict.fromkeys([clock, "seq", "change_seq"])
+    return Split(_timeline(readings, changes, clock), ["person_key"], list(order), share=share)
+
+
+def attach_known_customer(readings: DataFrame, changes: DataFrame, columns: Sequence[str], split: Split) -> DataFrame:
+    """As-of join: give each reading the customer ``columns`` known at its clock, or drop it.
 
     Changes come before readings of the same instant, and changes without a clock before all.
+    ``split`` is a ``timeline_split``, which can go on to cut the result.
     """
-    timeline = union(readings.selectExpr("*", "true AS is_reading"), changes)
-    order = ["seq"] if clock == "seq" else [clock, "is_reading", "seq"]
-    known = Split(timeline, ["person_key"], order).scan(timeline, **_last_known(columns))
+    known = split.scan(_timeline(readings, changes, split.order[0]), **_last_known(columns))
     return known.where("is_reading AND person IS NOT NULL AND policy IS NOT NULL").select(
-        *readings.columns, "person.*", "policy.*"
+        *readings.columns, "change_seq", "person.*", "policy.*"
     )
 
 
@@ -108,6 +120,12 @@ def customer_versions(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     return split.scan(complete, version=running_sum("1"), valid_to=following("valid_from"))
 
 
+def _timeline(readings: DataFrame, changes: DataFrame, clock: str) -> DataFrame:
+    """Unless it is the clock, a change loses its ``seq``, which sorts it before the readings of its instant."""
+    changes = changes.withColumn("change_seq", F.col("seq"))
+    return union(readings.selectExpr("*", "true AS is_reading"), changes if clock == "seq" else changes.drop("seq"))
+
+
 def _last_known(columns: Sequence[str]) -> dict[str, Running]:
     def last_of(side: Sequence[str]) -> Running:
         kept = [side[0], *(column for column in side[1:] if column in columns)]

@@ -1,9 +1,9 @@
-"""Two small DataFrame idioms that everything else builds on."""
+"""Small DataFrame idioms that everything else builds on."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,19 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> Da
     """
     values = [column for column in rows.columns if column not in keys]
     return rows.groupBy(*keys).agg(*(F.expr(f"max_by({value}, {order}) AS {value}") for value in values))
+
+
+def binary_search(rows: DataFrame, name: str, ascending: Column, length: int, value: Column) -> DataFrame:
+    """Add ``name``: how many of the ``length`` elements of an array are at most ``value``, or 0 if that is null.
+
+    It takes one projection per step, which Spark compiles; a higher-order function would be interpreted.
+    """
+    found, sought = F.col("_found"), F.col("_sought")
+    rows = rows.withColumns({"_found": F.lit(0), "_sought": value})
+    for bit in reversed(range(length.bit_length())):
+        further = F.expr(f"_found + {1 << bit}")
+        passed = sought >= F.try_element_at(ascending, further)
+        rows = rows.withColumn("_found", F.when(passed, further).otherwise(found))
+    # The generator keeps the optimizer from folding the search into a filter or a join condition,
+    # where it would triple in size with every step.
+    return rows.selectExpr("* EXCEPT (_found, _sought)", f"explode_outer(array(_found)) AS {name}")

@@ -22,13 +22,13 @@ def nonzero(scored: DataFrame) -> DataFrame:
     return scored.where("points != 0")
 
 
-def mark_gates(awards: DataFrame, cap: int = 8, sent: DataFrame | None = None) -> DataFrame:
+def mark_gates(awards: DataFrame, size: int, cap: int = 8, sent: DataFrame | None = None) -> DataFrame:
     """Flag each non-zero award as passing ``capped`` and ``on_change`` or not.
 
-    ``awards`` is read more than once. ``sent`` holds, per day, the ``points`` that last passed the
-    cap in earlier batches, which is all that either gate has to remember.
+    ``awards`` is read more than once, and has up to about ``size`` rows. ``sent`` holds, per day, the
+    ``points`` that last passed the cap in earlier batches, which is all that either gate has to remember.
     """
-    judged = Split(awards, AWARD_DAY, ["seq"]).scan(
+    judged = Split(awards, AWARD_DAY, ["seq"], lambda: size).scan(
         union(awards, sent), _full=earlier_max(f"points = {cap}"), _last=previous("points")
     )
     capped = "NOT nvl(_full, false)"
@@ -36,14 +36,14 @@ def mark_gates(awards: DataFrame, cap: int = 8, sent: DataFrame | None = None) -
     return judged.where("seq IS NOT NULL").withColumns(flags).drop("_full", "_last")
 
 
-def apply_gate(scored: DataFrame, gate: str = "nonzero", cap: int = 8) -> DataFrame:
-    """The scored totals that ``gate`` lets through."""
+def apply_gate(scored: DataFrame, size: int, gate: str = "nonzero", cap: int = 8) -> DataFrame:
+    """Those of about ``size`` scored totals that ``gate`` lets through."""
     if gate not in GATES:
         raise ValueError(f"gate must be one of {GATES}, got {gate!r}")
     awards = nonzero(scored)
     if gate == "nonzero":
         return awards
-    return mark_gates(materialize(awards), cap).where(gate).select(*scored.columns)
+    return mark_gates(materialize(awards), size, cap).where(gate).select(*scored.columns)
 
 
 def audited(scored: DataFrame, observation: Observation | None) -> DataFrame:

@@ -1,68 +1,107 @@
 """Late readings: a day closes once any customer has reported a date too far beyond it.
 
 That is a running maximum over the whole feed, which would need a global sort. But only the first
-reading of each date can raise the maximum, so a calendar with one row per date says at which
-position each day closed, and every reading is judged by one comparison, without a shuffle.
+reading of each date can raise the maximum, so a calendar with one row per date says what the newest
+date was at any position, and every reading is judged where it lies, without a shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacemark.operators.skew import broadcastable_share
+from pacemark.functions.times import EXACT_JSON_TIMES
+from pacemark.operators.frames import binary_search, union
+from pacemark.operators.skew import Split, broadcast_threshold, earlier_max
+from pacemark.sources.files import materialize
 
+# Session setting: a calendar of up to this many dates is built into the plan; a longer one is merged into the feed.
+MAX_CALENDAR_DATES = "spark.pacemark.maxCalendarDates"
 
-def first_readings(readings: DataFrame, customer_keys: DataFrame) -> DataFrame:
-    """Readings of customers that include, by ``seq``, the first of every date.
+_DEFAULT_MAX_CALENDAR_DATES = 50_000
+_SHORT_KEY_BYTES = 96
+_SHORT_ROW_BYTES = 128
 
-    If the customers are too many to broadcast, a part of them that isn't shows how late each date's
-    first reading can be. Only the readings up to there, and all on dates that the part doesn't
-    report, are then shuffled to meet every customer. The choice of the part doesn't affect the firsts.
+
+class Calendar:
+    """The newest date that customers had reported at each ``position`` of the step feed.
+
+    ``firsts`` has an ``activity_date`` and ``position`` for at least the first such reading of each date.
+    ``days`` lists those dates as days since 1970, or is None if they are too many, and ``newest_day`` is the greatest.
     """
-    share = broadcastable_share(customer_keys)
-    if share == 1:
-        return readings.join(F.broadcast(customer_keys), "person_key")
-    if share > 0:
-        seen = readings.join(F.broadcast(customer_keys.sample(share, seed=0)), "person_key")
-        bounds = seen.groupBy("activity_date").agg(F.expr("min(seq) AS bound"))
-        readings = _by_date(readings, bounds).where("nvl(seq <= bound, true)")
-    firsts = readings.groupBy("person_key", "activity_date").agg(F.expr("min(seq) AS seq"))
-    return firsts.join(customer_keys, "person_key")
-
-
-def mark_late(
-    readings: DataFrame, pacers: DataFrame, graces: Mapping[str, int], order: Sequence[str] = ("seq",)
-) -> DataFrame:
-    """Add one flag per entry of ``graces``, which maps a column name to days of grace.
-
-    ``pacers`` are the readings that move the clock, which are those of customers. Their
-    ``first_readings`` are enough.
+
+    def __init__(self, firsts: DataFrame, position: Column):
+        self._position = position
+        self._firsts = firsts.groupBy(F.expr("unix_date(activity_date) AS _day")).agg(F.expr("min(position) AS _at"))
+        most = _most_dates(firsts)
+        entries = self._firsts.orderBy("_at").limit(most + 1).select("_day", F.to_json(F.struct("*"), EXACT_JSON_TIMES))
+        self.days, self.newest_day, self._advances = [], None, []
+        for day, entry in entries.collect():
+            self.days.append(day)
+            if self.newest_day is None or day > self.newest_day:
+                self.newest_day = day
+                self._advances.append(entry)
+        if len(self.days) > most:
+            self.days, self._firsts = None, materialize(self._firsts)
+            self.newest_day = self._firsts.selectExpr("max(_day)").first()[0]
+
+    def with_days_behind(self, readings: DataFrame) -> DataFrame:
+        """Add ``days_behind``: how far each reading's date lies before the newest date so far, or 0."""
+        dated = self._by_merging(readings) if self.days is None else self._by_constant(readings)
+        return dated.selectExpr(*readings.columns, "greatest(_newest - unix_date(activity_date), 0) AS days_behind")
+
+    def within_grace(self, readings: DataFrame, grace_days: int) -> DataFrame:
+        """The readings that came while their day was still open."""
+        return self.with_days_behind(readings).where(f"days_behind <= {grace_days}").drop("days_behind")
+
+    def _by_constant(self, readings: DataFrame) -> DataFrame:
+        schema = f"array<{self._firsts.schema.simpleString()}>"
+        advances = F.from_json(F.lit(f"[{','.join(self._advances)}]"), schema, EXACT_JSON_TIMES)
+        passed = binary_search(readings, "_passed", advances["_at"], len(self._advances), self._position)
+        return passed.withColumn("_newest", F.get(advances["_day"], F.expr("_passed - 1")))
+
+    def _by_merging(self, readings: DataFrame) -> DataFrame:
+        timeline = union(readings.withColumn("_at", self._position), self._firsts)
+        return Split(timeline, [], ["_at"]).scan(timeline, _newest=earlier_max("_day")).where("_day IS NULL")
+
+
+class Pacers:
+    """The customers, whose readings are the only ones that move the calendar.
+
+    ``customers`` has ``person_key``, and may have the ``since`` from which a key counts, a value of the first
+    column of ``order``. Unless they are ``few`` enough to broadcast, a bounded part of them shows how late
+    each date's first reading can be. Only the readings up to there, and all on dates that the part doesn't
+    report, are then shuffled to meet every customer. The choice of the part doesn't affect the calendar.
     """
-    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    calendar = (
-        pacers.groupBy("activity_date")
-        .agg(F.expr(f"min({position}) AS opened"))
-        .selectExpr(
-            "activity_date",
-            *(
-                "min(opened) OVER (ORDER BY unix_date(activity_date) DESC"
-                f" RANGE BETWEEN UNBOUNDED PRECEDING AND {days + 1} PRECEDING) AS {flag}"
-                for flag, days in graces.items()
-            ),
-        )
-    )
-    verdicts = {flag: F.expr(f"nvl({position} > {flag}, false)") for flag in graces}
-    return _by_date(readings, calendar).withColumns(verdicts)
-
-
-def within_grace(
-    readings: DataFrame, pacers: DataFrame, grace_days: int = 30, order: Sequence[str] = ("seq",)
-) -> DataFrame:
-    """The readings that came while their day was still open."""
-    return mark_late(readings, pacers, {"late": grace_days}, order).where("NOT late").drop("late")
-
-
-def _by_date(readings: DataFrame, calendar: DataFrame) -> DataFrame:
-    # A calendar doesn't grow with the feed: it has at most 366 fixed-width rows per year of dates.
-    return readings.join(F.broadcast(calendar), "activity_date", "left")
+
+    def __init__(self, customers: DataFrame, few: bool, order: Sequence[str] = ("seq",)):
+        self._customers, self._few, self._clock = customers.withColumn("_listed", F.lit(True)), few, order[0]
+        self._position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+        self._counts = f"_listed AND nvl(since <= {order[0]}, true)" if "since" in customers.columns else "_listed"
+
+    def sight(self, readings: DataFrame, *apart: str) -> DataFrame:
+        """Per date and value of ``apart``, the first ``position`` at which a broadcast customer reported it."""
+        known = self._customers
+        if not self._few:
+            most = max(broadcast_threshold(known.sparkSession), 0) // _SHORT_ROW_BYTES
+            known = known.where(f"octet_length(person_key) <= {_SHORT_KEY_BYTES}").limit(most)
+        first = F.min(F.when(F.expr(self._counts), self._position)).alias("position")
+        return readings.join(F.broadcast(known), "person_key", "left").groupBy("activity_date", *apart).agg(first)
+
+    def calendar(self, readings: DataFrame, sighted: DataFrame | None = None) -> Calendar:
+        """The calendar of ``readings``. ``sighted`` is what ``sight`` gave for them, if it has been called."""
+        firsts = (self.sight(readings) if sighted is None else sighted).dropna(subset=["activity_date", "position"])
+        if not self._few:
+            bounds = firsts.groupBy("activity_date").agg(F.expr("min(position) AS bound")).limit(_most_dates(readings))
+            early = materialize(
+                readings.select("person_key", "activity_date", self._clock, self._position.alias("position"))
+                .join(F.broadcast(bounds), "activity_date", "left")
+                .where("nvl(position <= bound, true)")
+            )
+            by_person = Split(early, ["person_key"], ["position"])
+            firsts = by_person.join(early, self._customers).where(self._counts)
+        return Calendar(firsts, self._position)
+
+
+def _most_dates(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_CALENDAR_DATES, str(_DEFAULT_MAX_CALENDAR_DATES)))

@@ -22,20 +22,21 @@ class BadMessageError(ValueError):
         self.topic, self.seq, self.reason = topic, seq, reason
 
 
-def once(messages: DataFrame) -> DataFrame:
+def once(messages: DataFrame, *within: str) -> DataFrame:
     """Drop redeliveries. Apply it after decoding, so that payloads stay out of the shuffle."""
-    return messages.dropDuplicates(["seq"])
+    return messages.dropDuplicates([*within, "seq"])
 
 
-def decode(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def decode(messages: DataFrame, feeds: Sequence[Feed] = FEEDS, skip_unknown: bool = False) -> DataFrame:
     """Validate and decode a table or stream of messages, parsing each payload once.
 
     A good message has a null ``reason`` and fills its feed's columns. A bad one has the first
     reason that applies and keeps its ``payload``. Topics outside ``feeds`` count as unknown.
+    With ``skip_unknown``, members that aren't among a feed's fields are no fault.
     """
     # Filters can't be pushed through a generator. Pushed down, each would parse the payload again.
     return (
-        messages.select(*MESSAGE, F.inline(F.array(decoded_payload(feeds))))
+        messages.select(*MESSAGE, F.inline(F.array(decoded_payload(feeds, skip_unknown))))
         .withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
     )
 
@@ -56,9 +57,15 @@ def decode_topic(messages: DataFrame, feed: Feed) -> DataFrame:
 
 
 def decode_or_fail(messages: DataFrame, feed: Feed) -> DataFrame:
-    """The records of one topic, as a table or stream whose query fails on meeting a bad message."""
+    """The records of one topic, as a table or stream whose query fails on meeting a bad message.
+
+    A message with neither a key nor any value is a heartbeat, and gives a record of nulls.
+    """
+    no_values = " AND ".join(f"{field.column} IS NULL" for field in feed.fields)
+    is_heartbeat = f"record_key IS NULL AND reason IN ('empty', 'missing_field') AND {no_values}"
     problem = f"concat('topic {feed.topic} has a bad message at seq ', seq, ': ', reason)"
-    return decode_topic(messages, feed).where(f"assert_true(reason IS NULL, {problem}) IS NULL").select(*feed.columns)
+    checked = decode_topic(messages, feed).where(f"assert_true(reason IS NULL OR {is_heartbeat}, {problem}) IS NULL")
+    return checked.select(*feed.columns)
 
 
 def require_valid(decoded: DataFrame) -> None:
@@ -84,10 +91,14 @@ def set_aside(records: DataFrame, feed: Feed, reason: str) -> DataFrame:
     return encode(records, feed, "record_key").withColumn("reason", F.lit(reason))
 
 
+def is_incomplete(feed: Feed) -> str:
+    """SQL for whether a typed record lacks a required field."""
+    return " OR ".join(f"{column} IS NULL" for column in feed.required)
+
+
 def incomplete_records(records: DataFrame, feed: Feed) -> DataFrame:
     """The typed records that lack a required field, set aside."""
-    lacking = " OR ".join(f"{column} IS NULL" for column in feed.required)
-    return set_aside(records.where(lacking), feed, "missing_field")
+    return set_aside(records.where(is_incomplete(feed)), feed, "missing_field")
 
 
 def policy_payloads(policies: DataFrame) -> DataFrame:
@@ -97,10 +108,11 @@ def policy_payloads(policies: DataFrame) -> DataFrame:
     )
 
 
-def encode_awards(awards: DataFrame, policies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def encode_awards(awards: DataFrame, policies: DataFrame, settings: Settings = DEFAULTS, *kept: str) -> DataFrame:
     """One message per award, keyed by person. The whole policy is attached only here, at the end.
 
     ``awards`` carry ``policy_seq`` and their person's columns; ``policies`` are ``policy_payloads``.
+    The messages also get the ``kept`` columns.
     """
     whole = lookup(awards, policies, ["policy_seq"], ["seq"])
     return whole.withColumn("entity_type", F.lit(settings.person_type)).select(
@@ -109,17 +121,18 @@ def encode_awards(awards: DataFrame, policies: DataFrame, settings: Settings = D
         F.expr("person_key AS record_key"),
         "arrival_ts",
         award_payload("policy_payload", settings.activity_type).alias("payload"),
+        *kept,
     )
 
 
-def awards_of(messages: DataFrame) -> DataFrame:
-    """The awards in a feed written by ``encode_awards``. Lists of people are skipped, not parsed."""
+def awards_of(messages: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns and awards of a feed written by ``encode_awards``. Lists of people aren't parsed."""
     schema = (
         "policy struct<policyId: string>, customer struct<entityId: string>,"
         " date string, steps bigint, points int, reason string"
     )
     return messages.withColumn("award", F.from_json("payload", schema, {"mode": "FAILFAST"})).selectExpr(
-        "seq",
+        *kept,
         "record_key AS person_key",
         "award.customer.entityId AS entity_id",
         "award.policy.policyId AS policy_id",

@@ -13,9 +13,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from pacemark.functions.times import EXACT_JSON_TIMES
-from pacemark.operators.frames import union
+from pacemark.operators.frames import binary_search, union
 
 # Session setting: groups below this many rows are never worth cutting.
 MIN_BLOCK_ROWS = "spark.pacemark.minBlockRows"
@@ -90,46 +91,47 @@ class Split:
 
     It then serves any DataFrame with those columns and a similar spread of keys, such as a
     filtered or widened ``rows``. Without keys, the whole table is one group. ``count`` may give a
-    cheaper way to roughly count the rows. Nothing is read until a cut could be of use.
+    cheaper way to roughly count the rows, and they may be only a random ``share`` of those to cut,
+    at least the ``widest_sample``. Nothing is read until a cut could be of use.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: Callable[[], int] | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        count: Callable[[], int] | None = None,
+        share: float = 1.0,
     ):
         self.keys, self.order = list(keys), list(order)
-        self._rows, self._count = rows, count or rows.count
+        self._rows, self._count, self._share = rows, count or rows.count, share
         self._group = f"xxhash64({', '.join(self.keys) or 0})"
         self._place = f"struct({self._group} AS _group, {', '.join(self.order)})"
 
+    @cached_property
+    def total(self) -> int:
+        """Roughly how many rows there are to cut."""
+        return round(self._count() / self._share)
+
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``BLOCK``. A ``scan`` and a ``join`` of marked rows share one shuffle."""
         if not self._hot or BLOCK in rows.columns:
             return rows
-        # A block's number is how many cuts precede it. The binary search takes one projection per
-        # step, which Spark compiles; a higher-order function would be interpreted.
-        found, place, is_hot = F.col("_found"), F.col("_place"), F.col("_is_hot")
-        rows = rows.withColumns({"_place": F.expr(self._place), "_is_hot": self._is_hot, "_found": F.lit(0)})
-        for bit in reversed(range(sum(map(len, self._hot.values())).bit_length())):
-            further = found + (1 << bit)
-            passed = is_hot & (F.try_element_at(self._cuts, further) <= place)
-            rows = rows.withColumn("_found", F.when(passed, further).otherwise(found))
-        # The generator keeps the optimizer from folding the search into a join condition, where
-        # it would triple in size with every step.
-        return rows.selectExpr("* EXCEPT (_place, _is_hot, _found)", f"explode_outer(array(_found)) AS {BLOCK}")
+        # A block's number is how many cuts precede it.
+        place = F.when(self._is_hot, F.expr(self._place))
+        return binary_search(rows, BLOCK, self._cuts, sum(map(len, self._hot.values())), place)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on the keys: broadcast a small ``table``, or else copy its hot rows to each of their blocks.
+        """Join on the keys by a shuffle, copying the hot rows of ``table`` to each of their blocks.
 
         ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
         """
-        if is_small(table):
-            return rows.join(F.broadcast(table), self.keys, how)
         if not self._hot:
-            return rows.join(table, self.keys, how)
+            return rows.join(sized(table, False), self.keys, how)
         if self._rows.select(self.keys).dtypes != table.select(self.keys).dtypes:
             raise TypeError(f"{self.keys} must have the same types on both sides, or they would hash differently")
         copies = table.withColumn(BLOCK, F.explode_outer(self._blocks))
-        joined = self.mark(rows).join(copies, [*self.keys, BLOCK], how)
+        joined = self.mark(rows).join(sized(copies, False), [*self.keys, BLOCK], how)
         return joined if BLOCK in rows.columns else joined.drop(BLOCK)
 
     def scan(self, rows: DataFrame, within: Sequence[str] = (), **measures: Running) -> DataFrame:
@@ -174,7 +176,7 @@ class Split:
     def _hot(self) -> dict[int, list[str]]:
         """The cuts of each hot group as JSON, by the hash of its keys: about ``_MAX_BLOCKS`` at most."""
         spark = self._rows.sparkSession
-        total = self._count()
+        total = self.total
         fewest = spark.conf.get(MIN_BLOCK_ROWS, str(_MIN_ROWS_OF_A_KEY if self.keys else _MIN_ROWS_OF_A_TABLE))
         block_rows = max(int(fewest), total // min(shuffle_partitions(spark) * _BLOCKS_PER_PARTITION, _MAX_BLOCKS))
         if total <= block_rows:
@@ -182,7 +184,7 @@ class Split:
         stride = min(_SAMPLES_PER_BLOCK, block_rows)
         cuts = (
             self._rows.selectExpr(f"{self._place} AS place")
-            .sample(stride / block_rows, seed=0)
+            .sample(min(stride / block_rows / self._share, 1.0), seed=1)
             .selectExpr("place", "row_number() OVER (PARTITION BY place._group ORDER BY place) AS n")
             .where(f"n % {stride} = 0")
             .select("place._group", F.to_json("place", EXACT_JSON_TIMES))
@@ -225,7 +227,9 @@ def _windows(measures: dict, template: str, group: list[str], order: list[str])
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to ``table``, spreading the rows of a hot key by columns in which they differ."""
+    """Broadcast ``table`` if it is small, or else spread the ``rows`` of a hot key by columns in which they differ."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
     return Split(rows, keys, spread_by).join(rows, table, how)
 
 
@@ -249,13 +253,40 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether all of ``table`` may be broadcast."""
-    return broadcastable_share(table) == 1
+def widest_sample(spark: SparkSession) -> float:
+    """The greatest share of a table that a ``Split`` by keys draws, whatever the table's size."""
+    return min(_SAMPLES_PER_BLOCK / int(spark.conf.get(MIN_BLOCK_ROWS, str(_MIN_ROWS_OF_A_KEY))), 1.0)
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def broadcastable_share(table: DataFrame) -> float:
-    """How much of ``table`` fits the session's broadcast threshold, by Spark's size estimate."""
+def looks_small(table: DataFrame) -> bool:
+    """Whether Spark's estimate is under the broadcast threshold.
+
+    The estimate starts from compressed bytes and ignores what ``explode`` adds, so it is no bound.
+    """
     estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return 1 if estimate <= threshold else max(threshold, 0) / (estimate + 1)
+    return estimate <= broadcast_threshold(table.sparkSession)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether all of ``table`` may be broadcast. If it ``looks_small``, its rows and bytes are counted."""
+    if not looks_small(table):
+        return False
+    sizes = [f"{8 * (len(table.columns) + 1)}L"]
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"nvl(octet_length(`{field.name}`), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            # An element takes a word in memory, and at least one character in text.
+            sizes.append(f"8L * nvl(octet_length(string(`{field.name}`)), 0)")
+    [(size,)] = table.selectExpr(f"nvl(sum({' + '.join(sizes)}), 0)").collect()
+    return size <= broadcast_threshold(table.sparkSession)
+
+
+def sized(table: DataFrame, small: bool) -> DataFrame:
+    """``table`` as the side of a join: broadcast if it has been found ``small``, and never on a mere estimate."""
+    return table.hint("broadcast" if small else "merge")

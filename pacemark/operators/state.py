@@ -5,20 +5,20 @@ it, even inside its batch, while a watermark only moves between batches, and a s
 gets all rows of a hot key in one task. Tables also commit together with the job's output.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacemark.operators.frames import last_per_key, union
-from pacemark.operators.grace import within_grace
-from pacemark.operators.skew import Split, is_small
+from pacemark.operators.skew import looks_small
+from pacemark.operators.survey import Survey
 from pacemark.operators.totals import DAY, running_totals
 from pacemark.sources.files import materialize
 from pacemark.sources.store import STAMP, Change, Tables
 
-# Session setting: a keyed table's upserts are folded into one part when there are this many.
+# Session setting: the upserts of a table, or of one of its days, are folded into one part when there are this many.
 FOLD_AFTER = "spark.pacemark.foldAfter"
 
 _DEFAULT_FOLD_AFTER = 16
@@ -29,72 +29,86 @@ _MAX_BROADCAST_HASHES = 1_000_000
 class KeyedTable:
     """A stored table with one row per key, in which null keys are equal.
 
-    An upsert writes only the changed rows, and a read takes the newest row of each key.
+    An upsert writes only the changed rows, and a read takes the newest row of each key. With a ``date``
+    column, the table is kept by day, so that days can be read, folded and dropped without touching others.
     """
 
     name: str
     key: Sequence[str]
+    date: str | None = None
 
-    def read(self, tables: Tables, matching: DataFrame | None = None) -> DataFrame | None:
-        """The rows, or only those whose key hash occurs in ``matching``; None before the first write."""
-        if self.name not in tables.names:
+    def read(
+        self, tables: Tables, matching: DataFrame | None = None, days: Iterable[int] | None = None
+    ) -> DataFrame | None:
+        """The rows, of all days or some, narrowed to the keys in ``matching``; None before the first write."""
+        stored = tables.find(self.name, days)
+        if stored is None:
             return None
-        return tables.read(self.name, lambda rows: self._only(rows, matching))
-
-    def upsert(self, change: Change, rows: DataFrame) -> None:
-        if len(change.parts(self.name)) < int(change.spark.conf.get(FOLD_AFTER, str(_DEFAULT_FOLD_AFTER))):
-            change.upsert(self.name, rows, self.key)
-        else:
-            self.rewrite(change, self.merged(change, rows))
-
-    def merged(self, change: Change, rows: DataFrame, matching: DataFrame | None = None) -> DataFrame:
+        rows = narrowed(stored, matching, self.key)
+        is_folded = all(len(folders) == 1 for folders in tables.parts(self.name).values())
+        return (rows if is_folded else last_per_key(rows, self.key, STAMP).select(*rows.columns)).drop(STAMP)
+
+    def upsert(self, change: Change, rows: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Write ``rows``. When stored rows are folded in with them, ``keep`` chooses those that are still needed."""
+        most = int(change.spark.conf.get(FOLD_AFTER, str(_DEFAULT_FOLD_AFTER)))
+        if crowded := [day for day, folders in change.parts(self.name).items() if len(folders) >= most]:
+            stored = change.base.find(self.name, crowded)
+            rows = self._over(keep(stored) if keep else stored, rows, change)
+            change.drop(self.name, crowded)
+        change.update(self.name, rows, self.key, self.date)
+
+    def merged(self, change: Change, rows: DataFrame, matching: DataFrame) -> DataFrame:
         """What ``read`` would give after upserting ``rows``."""
         stored = change.base.find(self.name)
-        if stored is None:
-            return rows
-        both = union(change.stamped(rows), self._only(stored, matching))
-        return last_per_key(both, self.key, STAMP).select(*rows.columns)
+        return rows if stored is None else self._over(narrowed(stored, matching, self.key), rows, change)
+
+    def release(self, change: Change, before_day: int, rows: DataFrame) -> DataFrame:
+        """Drop the days before ``before_day``, and return their rows as upserting ``rows`` would have left them."""
+        past = [day for day in change.parts(self.name) if day < before_day]
+        change.drop(self.name, past)
+        return self._over(change.base.find(self.name, past), rows, change) if past else rows
 
-    def rewrite(self, change: Change, rows: DataFrame) -> None:
-        change.drop(self.name)
-        change.upsert(self.name, rows, self.key)
+    def _over(self, stored: DataFrame, rows: DataFrame, change: Change) -> DataFrame:
+        return last_per_key(union(change.stamped(rows), stored), self.key, STAMP).select(*rows.columns)
 
-    def _only(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-        """A small batch filters a large table in its scan, without shuffling it."""
-        if matching is None:
-            return rows
-        key_hash = f"xxhash64({', '.join(self.key)})"
-        wanted = matching.selectExpr(f"{key_hash} AS _wanted").distinct()
-        if not is_small(rows) and matching.count() <= _MAX_BROADCAST_HASHES:
-            wanted = F.broadcast(wanted)
-        return rows.join(wanted, F.expr(f"{key_hash} = _wanted"), "semi")
 
+def narrowed(table: DataFrame, matching: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """At least the rows of ``table`` whose ``key`` occurs in ``matching``.
 
-OPEN_DAYS = KeyedTable("open_days", DAY)
+    A small batch filters a large table in its scan, without shuffling it. A small table isn't worth filtering.
+    """
+    if matching is None or looks_small(table):
+        return table
+    key_hash = f"xxhash64({', '.join(key)})"
+    wanted = matching.selectExpr(f"{key_hash} AS _wanted").distinct()
+    strategy = "broadcast" if matching.count() <= _MAX_BROADCAST_HASHES else "merge"
+    return table.join(wanted.hint(strategy), F.expr(f"{key_hash} = _wanted"), "semi")
+
+
+OPEN_DAYS = KeyedTable("open_days", DAY, "activity_date")
 
 
 class OpenDays:
-    """Applies one batch of customers' readings to the days that are still open.
+    """Applies one batch of step records, with the ``carried`` customer columns, to the days that are still open.
 
-    The newest date seen is a mark of the store, so lateness carries over from batch to batch. Call
-    either ``totals`` or ``running_totals``, once; both save the new totals, and leave in ``closed``
-    the final totals of the days that this batch closed, or None if it can't have closed any.
+    The newest date seen is a mark of the store, so lateness carries over from batch to batch. Only the
+    state of the batch's own ``dates`` is read and written. Call either ``totals`` or ``running_totals``,
+    once; both save the new totals, and leave in ``closed`` the final totals of the days that this batch closed.
     """
 
-    def __init__(self, change: Change, readings: DataFrame, grace_days: int, order: Sequence[str] = ("seq",)):
-        self._change, self._order = change, order
+    def __init__(self, change: Change, survey: Survey, grace_days: int, carried: Sequence[str] = ()):
+        self._change, self._survey, calendar = change, survey, survey.calendar
+        self.dates, self.by_person = calendar.days, survey.by_person
         self.closed: DataFrame | None = None
         before = change.marks.get("newest_day")
+        timely = calendar.within_grace(survey.readings.drop("recorded_at"), grace_days)
         if before is not None:
-            readings = readings.where(f"activity_date >= date_from_unix_date({before - grace_days})")
-        self._readings = materialize(readings)
-        self._counted = within_grace(self._readings, self._readings, grace_days, order)
-        reached, size = self._readings.selectExpr("unix_date(max(activity_date))", "count(*)").first()
-        self.by_person = Split(self._readings, ["person_key"], order, lambda: size)
-        newest = max((day for day in (before, reached) if day is not None), default=None)
+            timely = timely.where(f"unix_date(activity_date) >= {before - grace_days}")
+        self._counted = survey.with_customer(timely, *carried)
+        newest = max((day for day in (before, calendar.newest_day) if day is not None), default=None)
         change.marks["newest_day"] = newest
-        self._closes_days = before is None or newest > before
-        self._is_open = "true" if newest is None else f"activity_date >= date_from_unix_date({newest - grace_days})"
+        self.closes_days = before is None or newest > before
+        self._first_open_day = (newest or 0) - grace_days
 
     def totals(self, *pinned: str) -> DataFrame:
         """The new ``steps`` and ``records`` of each day that the batch added to.
@@ -102,9 +116,9 @@ class OpenDays:
         The ``pinned`` columns keep the values of the day's first reading.
         """
         added = self._counted.selectExpr("*", "bigint(steps_count) AS steps", "1L AS records")
-        position = f"struct({', '.join(self._order)})"
+        position = f"struct({', '.join(self._survey.order)})"
         changed = materialize(
-            union(added, OPEN_DAYS.read(self._change.base, self._readings))
+            union(added, self.recall(OPEN_DAYS, self._survey.readings))
             .groupBy(*DAY)
             .agg(
                 *(F.expr(f"min_by({column}, {position}) AS {column}") for column in pinned),
@@ -120,17 +134,19 @@ class OpenDays:
 
     def running_totals(self, *pinned: str) -> DataFrame:
         """Each counted reading with its day's total so far and the day's first ``pinned`` values."""
-        opening = OPEN_DAYS.read(self._change.base, self._readings)
+        opening = self.recall(OPEN_DAYS, self._survey.readings)
         totals = materialize(running_totals(self._counted, self.by_person, pinned, opening))
         days = totals.select(*DAY, *pinned, "steps", "records")
         self.closed = self.remember(OPEN_DAYS, last_per_key(days, DAY, "records"))
         return totals
 
-    def remember(self, table: KeyedTable, rows: DataFrame) -> DataFrame | None:
+    def recall(self, table: KeyedTable, matching: DataFrame) -> DataFrame | None:
+        """What earlier batches left in ``table`` for the batch's dates, narrowed to the keys in ``matching``."""
+        return table.read(self._change.base, matching, self.dates)
+
+    def remember(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
         """Upsert state that belongs to an ``activity_date``; release and return that of closed days."""
-        if not self._closes_days:
-            table.upsert(self._change, rows)
-            return None
-        merged = table.merged(self._change, rows)
-        table.rewrite(self._change, merged.where(self._is_open))
-        return merged.where(f"NOT {self._is_open}")
+        is_open = f"unix_date(activity_date) >= {self._first_open_day}"
+        closed = table.release(self._change, self._first_open_day, rows.where(f"NOT {is_open}"))
+        table.upsert(self._change, rows.where(is_open))
+        return closed

@@ -1,0 +1,93 @@
+"""What must be known of step records before they can be summed, found in a single pass over them.
+
+The pass shuffles a row per date, a thin sample and the incomplete records, and nothing else. From
+those follow the calendar, the cuts in hot keys and the quarantine.
+"""
+
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from pacemark.operators.customers import attach_known_customer, enrolments, timeline_split
+from pacemark.operators.grace import Calendar, Pacers
+from pacemark.operators.messages import incomplete_records, is_incomplete
+from pacemark.operators.skew import Split, is_small, sized, widest_sample
+from pacemark.operators.totals import COMPLETE, complete_readings
+from pacemark.sources.files import materialize
+from pacemark.sources.schemas import STEPS
+
+
+class Survey:
+    """Step records in order of ``seq``, to be counted for ``customers`` who were known before them all.
+
+    ``few`` says whether the customers have been measured as small enough to broadcast.
+    """
+
+    order: Sequence[str] = ("seq",)
+
+    def __init__(self, steps: DataFrame, customers: DataFrame, few: bool):
+        self.readings = complete_readings(steps)
+        self._steps, self._customers, self._few = steps, customers, few
+        self._share = widest_sample(steps.sparkSession)
+
+    @cached_property
+    def calendar(self) -> Calendar:
+        return self._pacers.calendar(self.readings, self._findings)
+
+    @cached_property
+    def by_person(self) -> Split:
+        """Where to cut the readings of persons who send very many."""
+        return Split(complete_readings(self._picked), ["person_key"], self.order, share=self._share)
+
+    @property
+    def incomplete(self) -> DataFrame:
+        """The records that lack a required field, set aside."""
+        return incomplete_records(self._picked, STEPS)
+
+    def with_customer(self, readings: DataFrame, *columns: str) -> DataFrame:
+        """Keep the readings of customers, adding the given customer columns."""
+        customers = self._customers.select("person_key", *columns)
+        if self._few:
+            return readings.join(sized(customers, self._few), "person_key")
+        return self.by_person.join(readings, customers)
+
+    @cached_property
+    def _pacers(self) -> Pacers:
+        return Pacers(self._customers.select("person_key"), self._few)
+
+    @cached_property
+    def _findings(self) -> DataFrame:
+        is_drawn = f"pmod(xxhash64(seq), {2**32}) < {int(self._share * 2**32)}"
+        records = self._steps.selectExpr(
+            *self.order,
+            "record_key AS person_key",
+            f"IF({COMPLETE}, CAST(recorded_at AS DATE), NULL) AS activity_date",
+            f"IF({is_drawn} OR {is_incomplete(STEPS)}, struct({', '.join(STEPS.columns)}), NULL) AS picked",
+        )
+        return materialize(self._pacers.sight(records, "picked"))
+
+    @cached_property
+    def _picked(self) -> DataFrame:
+        return self._findings.where("picked IS NOT NULL").select("picked.*")
+
+
+class LiveSurvey(Survey):
+    """Step records in order of ``clock``, each of which sees only the party ``changes`` that came before it."""
+
+    def __init__(self, steps: DataFrame, changes: DataFrame, clock: str):
+        super().__init__(steps, enrolments(changes, clock), is_small(changes.select("person_key", clock)))
+        self.order = ("seq",) if clock == "seq" else (clock, "seq")
+        self._changes, self._clock = changes, clock
+
+    @cached_property
+    def by_person(self) -> Split:
+        drawn = self._changes.sample(self._share, seed=0)
+        return timeline_split(complete_readings(self._picked), drawn, self._clock, self._share)
+
+    def with_customer(self, readings: DataFrame, *columns: str) -> DataFrame:
+        return attach_known_customer(readings, self._changes, columns, self.by_person)
+
+    @cached_property
+    def _pacers(self) -> Pacers:
+        return Pacers(self._customers, self._few, self.order)

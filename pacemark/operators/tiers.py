@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pacemark.functions.labels import award_reason
 from pacemark.functions.times import ticks
-from pacemark.operators.frames import last_per_key, union
+from pacemark.operators.frames import binary_search, last_per_key, union
 from pacemark.operators.ranges import range_join
 from pacemark.operators.skew import Split, lookup, previous, running_sum
 from pacemark.sources.files import materialize
@@ -106,15 +106,14 @@ class Tiers:
         bounds = sorted({bound for rule in self._few for bound in (rule.steps_from, rule.steps_to)})
         by_place = [[rule.asDict() for rule in self._few if rule.steps_from < top <= rule.steps_to] for top in bounds]
         table = F.from_json(F.lit(json.dumps(by_place)), f"array<array<{self.rules.schema.simpleString()}>>")
-        total = f"nvl({steps}, {_LOWEST})"
-        among = ", ".join([*(f"{bound}L" for bound in bounds), f"{_HIGHEST}"])
-        place = F.expr(f"int(array_position(sort_array(concat(array({among}), array({total}))), {total}))")
-        matching = F.try_element_at(table, place)
+        starts = [f"{bound + 1}L" for bound in bounds if bound < _HIGHEST]
+        rows = binary_search(rows, "_passed", F.expr(f"array({', '.join(starts)})"), len(starts), F.expr(steps))
+        matching = F.get(table, "_passed")
         if self._clock:
             now = F.col("_now")
             matching = F.filter(matching, lambda rule: _in_force(rule["valid_from"], rule["valid_to"], now))
         verdict = {"matches": F.expr("array_size(_matching)"), "winner": F.expr("get(_matching, 0)")}
-        return rows.withColumn("_matching", matching).withColumns(verdict).drop("_matching")
+        return rows.withColumn("_matching", matching).withColumns(verdict).drop("_matching", "_passed")
 
     def _by_join(self, rows: DataFrame, steps: str) -> DataFrame:
         rows = materialize(rows.drop("matches", "rule_key", "points", "reason"))

@@ -16,7 +16,7 @@ from pacemark.operators.totals import DAY
 from pacemark.programme import AWARD, LIVE_AWARD, Programme
 from pacemark.settings import DEFAULTS, Settings
 from pacemark.sources.files import materialize
-from pacemark.sources.schemas import POLICIES, RULES, STEPS
+from pacemark.sources.schemas import POLICIES, RULES
 from pacemark.sources.store import Store, publish
 
 
@@ -45,13 +45,14 @@ def awards_changelog(
     programme = Programme.load(spark, source, settings)
     taps = {"before_gate": Observation(), "after_gate": Observation()} if settings.audit else {}
     scored = audited(programme.scored_totals("entity_id", "policy_id").select(*AWARD), taps.get("before_gate"))
-    incomplete = [incomplete_records(programme.feed(feed), feed) for feed in (STEPS, POLICIES, RULES)]
-    with Store(spark, output).change() as change:
+    incomplete = [incomplete_records(programme.feed(feed), feed) for feed in (POLICIES, RULES)]
+    store = Store(spark, output)
+    with store.change() as change:
         change.replace("awards", audited(nonzero(scored), taps.get("after_gate")))
-        change.replace("quarantine", union(*incomplete))
-        awards = change.read("awards")
+        change.replace("quarantine", union(programme.survey.incomplete, *incomplete))
+        change.flush()
         change.marks.update({name: tap.get for name, tap in taps.items()})
-    return awards
+    return store.read("awards")
 
 
 def awards_replay(
@@ -74,9 +75,11 @@ def awards_on_change(spark: SparkSession, source: str, settings: Settings = DEFA
 
 def gate_audit(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Awards, points and persons per date, before the gate and after each form of it."""
-    totals = Programme.load(spark, source, settings).scored_totals("entity_id", "policy_id")
+    programme = Programme.load(spark, source, settings)
+    totals = programme.scored_totals("entity_id", "policy_id")
     scored = materialize(totals.select("seq", "person_key", *AWARD_DAY, "points"))
-    judged = union(mark_gates(nonzero(scored), settings.daily_cap), scored.where("points = 0"))
+    gated = mark_gates(nonzero(scored), programme.survey.by_person.total, settings.daily_cap)
+    judged = union(gated, scored.where("points = 0"))
     stages = {"scored": "true", "nonzero": "points != 0", "capped": "capped", "on_change": "on_change"}
     per_person, per_date = [], []
     for stage, passes in stages.items():
@@ -124,7 +127,7 @@ def points_ledger(
     """Write credits and debits that can be added up, with the withdrawals that the feed omits."""
     programme = Programme.load(spark, source, settings)
     entries = postings(programme.running_totals(), programme.tiers)
-    return publish("ledger", with_balance(entries, programme.by_person), output)
+    return publish("ledger", with_balance(entries, programme.survey.by_person), output)
 
 
 def points_restatement(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from pacemark.operators.frames import union
 from pacemark.operators.gates import nonzero
-from pacemark.operators.skew import lookup
 from pacemark.operators.state import OpenDays
-from pacemark.operators.totals import DAY, complete_readings
+from pacemark.operators.survey import Survey
+from pacemark.operators.totals import DAY
 from pacemark.programme import DAILY_POINTS, Programme
 from pacemark.settings import DEFAULTS, Settings
 from pacemark.sources.inputs import even_cuts
@@ -30,19 +30,17 @@ def merge_load(programme: Programme, store: Store, through_seq: int | None = Non
     if last_seq is None and "loaded_through" in store.marks:
         return
 
-    customers = programme.customers.select("person_key", "policy_id")
-    readings = complete_readings(steps).select("seq", *DAY, "steps_count")
+    survey = Survey(steps, programme.customers, programme.few_customers)
     with store.change() as change:
-        enriched = lookup(readings, customers, ["person_key"], ["seq"])
-        changed = OpenDays(change, enriched, programme.settings.grace_days).totals("policy_id")
-        dates = [row[0] for row in changed.selectExpr("string(activity_date)").distinct().collect()]
-        stored = store.find("daily_points", dates)
+        changed = OpenDays(change, survey, programme.settings.grace_days, ["policy_id"]).totals("policy_id")
+        # Only open days can have been stored and still change, so these are at most a grace period's.
+        day = F.unix_date("activity_date")
+        revised = changed.where(day.isin(list(store.parts("daily_points")))).agg(F.collect_set(day)).first()[0]
+        stored = store.find("daily_points", revised)
         unchanged = None if stored is None else stored.join(changed, list(DAY), "anti")
         rescored = nonzero(programme.tiers.score(changed)).select(*DAILY_POINTS)
-        # Ranges give each date few files, yet spread a large date over many tasks.
-        tasks = store.spark.sparkContext.defaultParallelism
-        merged = union(rescored, unchanged).repartitionByRange(tasks, "activity_date", "person_key")
-        change.replace_dates("daily_points", merged, "activity_date", dates)
+        change.drop("daily_points", revised)
+        change.update("daily_points", union(rescored, unchanged), date="activity_date")
         change.marks["loaded_through"] = last_seq
 
 

@@ -9,6 +9,7 @@ from pacemark.functions.decoding import member_kinds
 from pacemark.functions.times import date_of, epoch_millis
 from pacemark.operators.frames import union
 from pacemark.operators.messages import (
+    MESSAGE,
     BadMessageError,
     decode,
     decode_topic,
@@ -18,9 +19,10 @@ from pacemark.operators.messages import (
     require_valid,
 )
 from pacemark.operators.skew import lookup
+from pacemark.operators.totals import DAY
 from pacemark.programme import Programme
 from pacemark.settings import DEFAULTS, Settings
-from pacemark.sources.files import materialize, stash
+from pacemark.sources.files import materialize, scratch_folder, stash
 from pacemark.sources.inputs import read_table
 from pacemark.sources.schemas import ENTITIES, FEEDS, MESSAGES, POLICIES, RULES, STEPS, Feed
 from pacemark.sources.store import Store, publish
@@ -132,9 +134,7 @@ def daily_points_from_messages(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild the daily points table from the raw archive, and quarantine its bad messages."""
-    decoded = once(decode(read_table(spark, source, MESSAGES)))
-    # Sorted by topic, the small feeds can be read back without touching the row groups of steps.
-    decoded = stash(decoded.sortWithinPartitions("topic"))
+    decoded = _by_topic(decode(read_table(spark, source, MESSAGES)))
     store = Store(spark, output)
     with store.change() as change:
         change.replace("daily_points", Programme(partial(records_of, decoded), settings).daily_points)
@@ -142,6 +142,56 @@ def daily_points_from_messages(
     return store.read("daily_points")
 
 
+def quarantine_redrive(
+    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Take back the messages whose only fault is fields that a producer added, and correct the daily points.
+
+    ``output`` is where ``daily_points_from_messages`` stored its tables; if it hasn't, it is run first. A
+    recovered rule, person or future-dated step can change any day, so all days are worked out again. The
+    table, the quarantine and the appended list of ``changes`` are one commit, and the result is this
+    run's changes. A run that recovers nothing writes nothing.
+    """
+    output = output or scratch_folder(spark)
+    if not Store(spark, output).names:
+        daily_points_from_messages(spark, source, output, settings)
+    store = Store(spark, output)
+    quarantine, stored = store.read("quarantine"), store.read("daily_points")
+    verdicts = decode(quarantine.where("reason = 'unknown_field'"), skip_unknown=True)
+    recovered = stash(verdicts.where("reason IS NULL"))
+    if recovered.isEmpty():
+        return _day_changes(stored, stored).limit(0)
+
+    # Messages that earlier runs recovered are in the archive, and are decoded the same way again.
+    decoded = _by_topic(union(decode(read_table(spark, source, MESSAGES), skip_unknown=True), recovered))
+    with store.change() as change:
+        change.replace("daily_points", Programme(partial(records_of, decoded), settings).daily_points)
+        change.replace("quarantine", quarantine.join(recovered, "seq", "anti").select(*MESSAGE, "reason"))
+        changes = stash(_day_changes(stored, change.read("daily_points")))
+        change.append("changes", changes)
+    return changes
+
+
+def _day_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    shown = ("policy_id", "steps", "points")
+    value = f"struct({', '.join(shown)}, reason)"
+    return (
+        old.selectExpr(*DAY, f"{value} AS old")
+        .join(new.selectExpr(*DAY, f"{value} AS new"), list(DAY), "full")
+        .where("NOT old <=> new")
+        .selectExpr(
+            *DAY,
+            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'updated' END AS change",
+            *(f"{side}.{column} AS {side}_{column}" for side in ("old", "new") for column in shown),
+        )
+    )
+
+
+def _by_topic(decoded: DataFrame) -> DataFrame:
+    """Each message once, sorted so that the small feeds can be read without touching the row groups of steps."""
+    return stash(once(decoded).sortWithinPartitions("topic"))
+
+
 def _records(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     decoded = decode_topic(read_table(spark, source, MESSAGES), feed)
     return once(records_of(decoded, feed).drop("arrival_ts"))

@@ -44,18 +44,32 @@ def awards_json_export(
 
 def decode_awards(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the award feed and decode it as a consumer would, to check what arrives."""
-    return awards_of(awards_json_export(spark, source, settings=settings))
+    return awards_of(awards_json_export(spark, source, settings=settings), "seq")
 
 
 def publish_feed(store: Store, topic: str, messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace the stored feed of ``topic``, copy it to Kafka if one is set up, and return it."""
+    """Replace the stored feed of ``topic`` and return it.
+
+    A Kafka topic can't be replaced. If one is set up, it gets only the messages beyond the greatest
+    ``seq`` that this store has sent to it.
+    """
     with store.change() as change:
         change.replace(topic, messages, settings.feed_format)
     if settings.kafka:
-        kafka.send(store.read(topic), settings.kafka)
+        _send_unsent(store, topic, settings)
     return store.read(topic)
 
 
+def _send_unsent(store: Store, topic: str, settings: Settings) -> None:
+    sent = store.marks.get("sent_through", {})
+    unsent = store.read(topic).where(f"seq > {sent[topic]}" if topic in sent else "true")
+    last_seq = unsent.selectExpr("max(seq)").first()[0]
+    if last_seq is not None:
+        kafka.send(unsent, settings.kafka)
+        with store.change() as change:
+            change.marks["sent_through"] = sent | {topic: last_seq}
+
+
 def _publish_tables(
     spark: SparkSession, source: str, output: str | None, settings: Settings, *feeds: Feed
 ) -> DataFrame:

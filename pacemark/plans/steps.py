@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from pacemark.functions.labels import worth
 from pacemark.functions.times import date_of
-from pacemark.operators.customers import attach_known_customer
+from pacemark.operators.customers import attach_known_customer, timeline_split
 from pacemark.operators.frames import union
-from pacemark.operators.grace import mark_late
 from pacemark.operators.skew import Split, earlier_max
 from pacemark.operators.totals import COMPLETE, DAY, running_totals
 from pacemark.programme import Programme
 from pacemark.settings import DEFAULTS, Settings
+from pacemark.sources.files import stash
 from pacemark.sources.schemas import STEPS
 from pacemark.sources.store import publish
 
@@ -31,7 +31,8 @@ def steps_enriched_asof(spark: SparkSession, source: str, settings: Settings = D
     """Each complete step record with its customer as known when it arrived, if there was one."""
     programme = Programme.load(spark, source, settings)
     shown = ("entity_seq", "policy_seq", "policy_id")
-    known = attach_known_customer(programme.readings, programme.party_changes, shown)
+    readings, changes = programme.readings, programme.party_changes
+    known = attach_known_customer(readings, changes, shown, timeline_split(readings, changes))
     return known.select("seq", *DAY, "steps_count", *shown)
 
 
@@ -77,8 +78,8 @@ def clock_jumps(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 def step_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every step record by day of arrival: awarded, or the first reason why not."""
     programme = Programme.load(spark, source, settings)
-    split = programme.by_person
-    judged = mark_late(programme.readings, programme.pacers, {"late": settings.grace_days})
+    split = programme.survey.by_person
+    judged = programme.survey.calendar.with_days_behind(programme.readings)
     # A day's late readings follow all its counted ones, so they can stay in the running sum.
     totals = running_totals(split.mark(judged), split)
     customers = programme.customers.selectExpr("person_key", "true AS is_customer")
@@ -86,7 +87,7 @@ def step_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
         "arrival_ts",
         "person_key AS record_key",
         "steps_count",
-        "CASE WHEN is_customer IS NULL THEN 'not_customer' WHEN late THEN 'late'"
+        f"CASE WHEN is_customer IS NULL THEN 'not_customer' WHEN days_behind > {settings.grace_days} THEN 'late'"
         " WHEN points != 0 THEN 'awarded' ELSE 'zero_points' END AS outcome",
     )
     unusable = (
@@ -108,7 +109,7 @@ def step_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 def resend_inflation(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The days on which a resent reading was counted again, scored with and without the copies."""
     programme = Programme.load(spark, source, settings)
-    days = (
+    days = programme.of_customers(
         programme.timely_readings.groupBy(*DAY, "recorded_at", "steps_count")
         .agg(F.expr("count(*) AS copies"))
         .groupBy(*DAY)
@@ -118,7 +119,6 @@ def resend_inflation(spark: SparkSession, source: str, settings: Settings = DEFA
             F.expr("sum(steps_count) AS distinct_steps"),
         )
         .where("extra_records > 0")
-        .join(programme.customer_keys, "person_key")
     )
     fair = programme.tiers.score(days, "distinct_steps").withColumnRenamed("points", "distinct_points")
     return programme.tiers.score(fair).select(
@@ -134,16 +134,12 @@ def grace_sensitivity(
 ) -> DataFrame:
     """What other grace periods would drop and pay. All of them share one aggregation."""
     programme = Programme.load(spark, source, settings)
-    flags = {f"late_{days}": days for days in graces}
-    sums = [f"sum(steps_count) FILTER (WHERE NOT late_{days}) AS steps_{days}" for days in graces]
-    drops = [f"count_if(late_{days}) AS dropped_{days}" for days in graces]
+    sums = [f"sum(steps_count) FILTER (WHERE days_behind <= {days}) AS steps_{days}" for days in graces]
+    drops = [f"count_if(days_behind > {days}) AS dropped_{days}" for days in graces]
     outcomes = ", ".join(f"{days}, steps_{days}, dropped_{days}" for days in graces)
-    totals = (
-        mark_late(programme.readings, programme.pacers, flags)
-        .groupBy(*DAY)
-        .agg(*map(F.expr, sums + drops))
-        .join(programme.customer_keys, "person_key")
-        .selectExpr("person_key", f"stack({len(graces)}, {outcomes}) AS (grace_days, steps, dropped)")
+    per_day = programme.calendar.with_days_behind(programme.readings).groupBy(*DAY).agg(*map(F.expr, sums + drops))
+    totals = programme.of_customers(per_day).selectExpr(
+        "person_key", f"stack({len(graces)}, {outcomes}) AS (grace_days, steps, dropped)"
     )
     every_grace = spark.tvf.explode(F.lit(list(graces))).toDF("grace_days")
     return (
@@ -159,11 +155,12 @@ def grace_sensitivity(
 
 
 def _with_stream_time(programme: Programme) -> DataFrame:
-    """Customers' readings with the greatest time reported before them and up to them."""
-    whole_feed = Split(programme.readings, [], ["seq"], programme.feed(STEPS).count)
-    return (
-        whole_feed.scan(programme.with_customer(programme.readings), previous_time=earlier_max("recorded_at"))
-        .selectExpr("*", "greatest(previous_time, recorded_at) AS stream_time")
-        .selectExpr("*", "datediff(CAST(stream_time AS DATE), activity_date) AS days_behind")
-        .selectExpr("*", f"days_behind > {programme.settings.grace_days} AS late")
-    )
+    """Customers' late readings and those of the newest date so far, which alone can move stream time.
+
+    Each has the greatest time reported before it and up to it.
+    """
+    judged = programme.calendar.with_days_behind(programme.readings)
+    judged = judged.selectExpr("*", f"days_behind > {programme.settings.grace_days} AS late")
+    telling = stash(programme.with_customer(judged.where("late OR days_behind = 0")))
+    timed = Split(telling, [], ["seq"]).scan(telling, previous_time=earlier_max("recorded_at"))
+    return timed.selectExpr("*", "greatest(previous_time, recorded_at) AS stream_time")

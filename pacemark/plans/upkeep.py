@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pacemark.operators.customers import member_changes
 from pacemark.operators.frames import last_per_key, union
-from pacemark.operators.skew import Split, lookup
+from pacemark.operators.skew import lookup
 from pacemark.operators.tiers import current_rules
 from pacemark.settings import DEFAULTS, Settings
 from pacemark.sources.files import stash
@@ -82,13 +82,14 @@ def erase_tombstoned_keys(spark: SparkSession, source: str, output: str | None =
         .where("gone")
         .select("person_key")
     )
+    erased = stash(deleted.join(_count_mentions(feeds.get, deleted), "person_key", "left").fillna(0))
     with Store(spark, output).change() as change:
         for feed, records in feeds.items():
             clean = _without_members if feed is POLICIES else _without_records
             change.replace(feed.name, clean(records, deleted).select(*feed.columns))
         if not _count_mentions(lambda feed: change.read(feed.name), deleted).isEmpty():
             raise RuntimeError("the cleaned feeds still name a deleted key; nothing was committed")
-    return deleted.join(_count_mentions(feeds.get, deleted), "person_key", "left").fillna(0)
+    return erased
 
 
 def _mentions(records: DataFrame, feed: Feed) -> DataFrame:
@@ -110,20 +111,22 @@ def _count_mentions(records: Callable[[Feed], DataFrame], deleted: DataFrame) ->
 def _without_records(records: DataFrame, deleted: DataFrame) -> DataFrame:
     kept = records
     for column in ("record_key", "entity_id"):
-        kept = Split(records, [column], ["seq"]).join(kept, deleted.toDF(column), "anti")
+        kept = lookup(kept, deleted.toDF(column), [column], ["seq"], "anti")
     return kept
 
 
 def _without_members(policies: DataFrame, deleted: DataFrame) -> DataFrame:
-    # A record's list of deleted people is no longer than its own list of people.
+    # The principal has place 0 and the members follow. A record has no more places to clear than it has people.
+    named = "posexplode(array_prepend(nvl(people, array()), principal)) AS (place, person_key)"
     affected = (
-        lookup(_mentions(policies, POLICIES), deleted, ["person_key"], ["seq"], "semi")
+        lookup(policies.selectExpr("seq", named), deleted, ["person_key"], ["seq"], "semi")
         .groupBy("seq")
-        .agg(F.expr("collect_list(person_key) AS gone"))
+        .agg(F.expr("collect_list(place) AS gone"))
     )
+    staying = "transform(array_except(sequence(0, size(people)), array_append(gone, 0)), place -> people[place - 1])"
     return policies.join(affected, "seq", "left").withColumns(
         {
-            "people": F.expr("filter(people, member -> array_contains(gone, member) IS NOT TRUE)"),
-            "principal": F.expr("IF(array_contains(gone, principal), NULL, principal)"),
+            "people": F.expr(f"IF(gone IS NULL OR people IS NULL, people, {staying})"),
+            "principal": F.expr("IF(array_contains(gone, 0), NULL, principal)"),
         }
     )

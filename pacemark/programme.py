@@ -12,14 +12,14 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacemark.operators.customers import attach_known_customer, latest_parties, only_customers, party_changes
+from pacemark.operators.customers import latest_parties, only_customers, party_changes
 from pacemark.operators.gates import apply_gate, nonzero
-from pacemark.operators.grace import first_readings, within_grace
-from pacemark.operators.skew import BLOCK, Split
+from pacemark.operators.grace import Calendar, Pacers
+from pacemark.operators.skew import BLOCK, is_small, sized
+from pacemark.operators.survey import LiveSurvey, Survey
 from pacemark.operators.tiers import Tiers, current_rules, rule_versions
 from pacemark.operators.totals import DAY, complete_readings, daily_totals, running_totals
 from pacemark.settings import DEFAULTS, Settings
-from pacemark.sources.files import materialize
 from pacemark.sources.inputs import read_table
 from pacemark.sources.schemas import ENTITIES, POLICIES, RULES, STEPS, Feed
 
@@ -55,9 +55,13 @@ class Programme:
         return only_customers(latest_parties(self.party_changes))
 
     @cached_property
-    def customer_keys(self) -> DataFrame:
-        """For inner joins with aggregates. Spark would move a semi join below them, onto the raw rows."""
-        return self.customers.select("person_key")
+    def few_customers(self) -> bool:
+        """Whether they may be broadcast. Their changes are no smaller, and are measured without a shuffle."""
+        return is_small(self.party_changes)
+
+    def of_customers(self, aggregates: DataFrame, *columns: str) -> DataFrame:
+        """Like ``with_customer``, for rows of which no key has very many."""
+        return aggregates.join(sized(self.customers.select("person_key", *columns), self.few_customers), "person_key")
 
     @cached_property
     def tiers(self) -> Tiers:
@@ -69,23 +73,22 @@ class Programme:
         return complete_readings(self.feed(STEPS))
 
     @cached_property
-    def by_person(self) -> Split:
-        """Where to cut the readings of persons who send very many."""
-        return Split(self.readings, ["person_key"], ["seq"], self.feed(STEPS).count)
+    def survey(self) -> Survey:
+        return Survey(self.feed(STEPS), self.customers, self.few_customers)
 
     def with_customer(self, readings: DataFrame, *columns: str) -> DataFrame:
         """Keep the readings of customers, adding the given customer columns."""
-        return self.by_person.join(readings, self.customers.select("person_key", *columns))
+        return self.survey.with_customer(readings, *columns)
 
     @cached_property
-    def pacers(self) -> DataFrame:
-        """The readings that can close days."""
-        return first_readings(self.readings, self.customer_keys)
+    def calendar(self) -> Calendar:
+        """The survey's calendar, from fewer columns, for jobs that need nothing else of the survey."""
+        return Pacers(self.customers.select("person_key"), self.few_customers).calendar(self.readings)
 
     @cached_property
     def timely_readings(self) -> DataFrame:
         """Readings within the grace period. Non-customers are still in, to be dropped once summed."""
-        return within_grace(self.readings, self.pacers, self.settings.grace_days)
+        return self.calendar.within_grace(self.readings, self.settings.grace_days)
 
     @cached_property
     def daily_steps(self) -> DataFrame:
@@ -93,10 +96,8 @@ class Programme:
 
     def daily_steps_with(self, *columns: str) -> DataFrame:
         """Each customer's daily totals, with the given customer columns."""
-        days = daily_totals(self.timely_readings)
-        return days.join(self.customers, "person_key").select(
-            *DAY, *columns, "steps", "records", "first_seq", "last_seq"
-        )
+        days = self.of_customers(daily_totals(self.timely_readings), *columns)
+        return days.select(*DAY, *columns, "steps", "records", "first_seq", "last_seq")
 
     @cached_property
     def daily_tiers(self) -> DataFrame:
@@ -108,8 +109,9 @@ class Programme:
 
     def running_totals(self, *columns: str) -> DataFrame:
         """Each counted reading with its day's total so far and the given customer columns."""
-        totals = running_totals(self.by_person.mark(self.timely_readings), self.by_person)
-        return self.with_customer(totals, *columns).drop(BLOCK)
+        by_person = self.survey.by_person
+        timely = self.survey.calendar.within_grace(self.readings, self.settings.grace_days)
+        return self.with_customer(running_totals(by_person.mark(timely), by_person), *columns).drop(BLOCK)
 
     def scored_totals(self, *columns: str) -> DataFrame:
         """``running_totals`` with their score, zeros included."""
@@ -118,13 +120,11 @@ class Programme:
     def awards(self, gate: str = "nonzero") -> DataFrame:
         """The cumulative awards that ``gate`` lets through."""
         scored = self.scored_totals("entity_id", "policy_id").select(*AWARD)
-        return apply_gate(scored, gate, self.settings.daily_cap)
+        return apply_gate(scored, self.survey.by_person.total, gate, self.settings.daily_cap)
 
     def replayed_awards(self) -> DataFrame:
         """The awards of a live run, in which each step sees only what had arrived before it."""
-        order = ["arrival_ts", "seq"]
-        readings = self.readings.drop("recorded_at")
-        known = materialize(attach_known_customer(readings, self.party_changes, PINNED))
-        counted = within_grace(known, known, self.settings.grace_days, order)
-        totals = running_totals(counted, Split(readings, ["person_key"], order, self.feed(STEPS).count), PINNED)
+        survey = LiveSurvey(self.feed(STEPS), self.party_changes, "arrival_ts")
+        timely = survey.calendar.within_grace(self.readings, self.settings.grace_days)
+        totals = running_totals(survey.with_customer(timely, *PINNED), survey.by_person, PINNED)
         return nonzero(Tiers(rule_versions(self.feed(RULES)), "arrival_ts").score(totals))

@@ -1,5 +1,6 @@
 """The terms of the programme and how its feeds are stored, loaded from TOML profiles."""
 
+import math
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
@@ -21,6 +22,7 @@ class Settings:
     activity_type: str = "steps"
     feed_format: str = "parquet"
     strict: bool = False
+    idle_seconds: float = math.inf
     audit: bool = False
     kafka: Mapping[str, str] = field(default_factory=dict)
     spark: Mapping[str, str] = field(default_factory=dict)
@@ -28,6 +30,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.grace_days < 0:
             raise ValueError(f"grace_days must not be negative, got {self.grace_days}")
+        if not self.idle_seconds >= 0:
+            raise ValueError(f"idle_seconds must not be negative, got {self.idle_seconds}")
         if self.feed_format not in FEED_FORMATS:
             raise ValueError(f"feed_format must be one of {FEED_FORMATS}, got {self.feed_format!r}")
 

@@ -36,10 +36,10 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
-def read_topic(spark: SparkSession, topic: str, options: Mapping[str, str]) -> DataFrame:
-    """The stream of a topic's messages, from its beginning unless ``options`` say otherwise."""
+def subscribe(spark: SparkSession, topic: str, options: Mapping[str, str]) -> DataFrame:
+    """The connector's stream of a topic, from its beginning unless ``options`` say otherwise."""
     reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
-    return from_kafka(reader.options(**options).option("subscribe", topic).load())
+    return reader.options(**options).option("subscribe", topic).load()
 
 
 def send(messages: DataFrame, options: Mapping[str, str]) -> None:

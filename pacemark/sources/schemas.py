@@ -98,6 +98,14 @@ MESSAGES = Table(
     "topic_messages",
     "seq bigint, topic string, record_key string, arrival_ts timestamp_ntz, payload string",
 )
+
+# Each feed's own topic, as raw messages.
+TOPICS = {feed: Table(feed.topic, MESSAGES.schema) for feed in FEEDS}
+
+# Step records from a partner's phone app, and auditors' findings on its users.
+PARTNER_STEPS = Table("partner_step_records", STEPS.schema)
+AUDITS = Table("audit_records", "seq bigint, record_key string, arrival_ts timestamp_ntz, verdict string")
+
 DRAFTS = Table(
     "tier_drafts",
     "seq bigint, draft_name string, record_key string, steps_from int, steps_to int, points int",

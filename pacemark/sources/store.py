@@ -1,13 +1,16 @@
 """Output tables that change together, and only from one complete version to the next.
 
 Plain Parquet has no transactions: an overwrite that fails leaves nothing, and a retried append
-leaves rows twice. So every write goes to a new folder, and one small file, written last, lists
-the folders that make up each table together with the job's progress marks::
+leaves rows twice. So every write goes to a new folder, and one small file, written last, commits
+those folders together with the job's progress marks. A table that is replaced or appended to is then
+renamed into place, where any reader of Parquet or JSON finds each current row once::
 
     _versions/0000000002.json
-    awards/0000000001-3f9a61c0/part-....parquet
-    awards/0000000002-b2047d1e/part-....parquet
+    daily_points/part-....parquet
+    awards/batch=0000000001/part-....parquet
+    awards/batch=0000000002/part-....parquet
 
+A table that is updated by key or by day stays under ``_parts``, and the commit lists its folders.
 A store has one writer at a time and any number of readers.
 """
 
@@ -27,15 +30,21 @@ from pacemark.sources.files import Folder, run_together, scratch_folder
 
 VERSIONS = "_versions"
 
-# In an upserted table, the version that wrote a row.
+# In an appended table, the partition column that numbers the commits.
+BATCH = "batch"
+
+# In a table with a key, the version that wrote a row.
 STAMP = "_version"
 
-# A reader has this many commits' time before folders that this run replaced are removed.
+# A reader has this many commits' time before listed folders that this run replaced are removed.
 KEPT_VERSIONS = 20
 
+_PARTS = "_parts"
+_DAY = "day"
+
 
 class Tables:
-    """The tables and progress marks of one version."""
+    """The tables and progress marks of one version. Days are counted from 1970."""
 
     def __init__(self, spark: SparkSession, folder: Folder, version: int, contents: dict):
         self.spark = spark
@@ -52,98 +61,116 @@ class Tables:
     def names(self) -> list[str]:
         return sorted(self._contents["tables"])
 
-    def parts(self, name: str) -> dict[str, str]:
-        """The table's folders, by partition value or by the write that appended them."""
-        parts = self._contents["tables"].get(name, {}).get("parts", {})
-        return {label: self._folder.path(part) for label, part in parts.items()}
+    def parts(self, name: str) -> dict[int | None, list[str]]:
+        """The table's folders by day, or under None if it isn't kept by day."""
+        table = self._contents["tables"].get(name)
+        by_day: dict[int | None, list[str]] = {}
+        for day, part in [] if table is None else table["parts"] if "parts" in table else self._plain_parts(name):
+            by_day.setdefault(day, []).append(self._folder.path(part))
+        return by_day
 
-    def find(self, name: str, partitions: Iterable[object] | None = None) -> DataFrame | None:
-        """All rows in the table's files, or in those of some partitions; None if it was never written."""
+    def find(self, name: str, days: Iterable[int | None] | None = None) -> DataFrame | None:
+        """All rows in the table's files, or in those of some days; None if it was never written."""
         table = self._contents["tables"].get(name)
         if table is None:
             return None
         parts = self.parts(name)
-        labels = parts if partitions is None else sorted(parts.keys() & map(str, partitions))
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        return reader.format(table["format"]).load([parts[label] for label in labels])
+        folders = [folder for day in (parts if days is None else parts.keys() & days) for folder in parts[day]]
+        schema = StructType.fromJson(table["schema"])
+        return self.spark.read.load(folders, table["format"], schema, recursiveFileLookup=True)
 
-    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table; of an upserted one, the newest row per key. ``narrow`` filters the scan."""
+    def read(self, name: str) -> DataFrame:
+        """The table; of one with a key, the newest row per key."""
         rows = self.find(name)
         if rows is None:
             raise LookupError(f"{self._folder.root} has no table {name!r}, only {self.names}")
-        if narrow is not None:
-            rows = narrow(rows)
-        table = self._contents["tables"][name]
-        if "key" not in table:
-            return rows
-        return (last_per_key(rows, table["key"], STAMP) if len(table["parts"]) > 1 else rows).drop(STAMP)
+        key = self._contents["tables"][name].get("key")
+        return last_per_key(rows, key, STAMP).select(*rows.columns).drop(STAMP) if key else rows
+
+    def _plain_parts(self, name: str) -> list[tuple[None, str]]:
+        """The table's own folder, and a committed one that a stopped run didn't get to rename."""
+        part, target = self._contents["moves"].get(name, (None, None))
+        if part is None or not self._folder.exists(part):
+            return [(None, name)]
+        return [(None, part), (None, name)] if target != name and self._folder.exists(name) else [(None, part)]
 
     def _files(self) -> set[str]:
-        tables = self._contents["tables"].values()
-        return {_version_file(self.version)}.union(*(table["parts"].values() for table in tables))
+        parts = {part for table in self._contents["tables"].values() for _, part in table.get("parts", [])}
+        return {_version_file(self.version), *parts, *(part.partition(f"/{_DAY}=")[0] for part in parts)}
 
 
 class Change(Tables):
     """The next version of a store while it is being written. Its writes run side by side."""
 
     def __init__(self, base: Tables):
-        super().__init__(base.spark, base._folder, base.version + 1, copy.deepcopy(base._contents))
+        super().__init__(base.spark, base._folder, base.version + 1, copy.deepcopy(base._contents) | {"moves": {}})
         self.base = base
         self._writes: list[Callable[[], None]] = []
 
     def append(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
-        parts, part = self._new_part(name, rows, file_format)
-        parts[part.rpartition("/")[2]] = part
-        self._writes.append(lambda: rows.write.save(self._folder.path(part), file_format, **EXACT_JSON_TIMES))
+        self._place(name, rows, file_format, f"{name}/{BATCH}={self.version:010d}")
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
-        self.drop(name)
-        self.append(name, rows, file_format)
+        self._contents["tables"].pop(name, None)
+        self._place(name, rows, file_format, name)
+
+    def update(self, name: str, rows: DataFrame, key: Sequence[str] = (), date: str | None = None) -> None:
+        """Add ``rows`` to a table of which parts can be dropped again.
+
+        With a ``key``, in which they differ, they hide the earlier rows of their keys. With a ``date``
+        column, each day's rows get a folder of their own.
+        """
+        rows = self.stamped(rows) if key else rows
+        table, part = self._new_part(name, rows, "parquet")
+        table["key"] = list(key)
+        parts = table.setdefault("parts", [])
+
+        def write_whole() -> None:
+            rows.write.parquet(self._folder.path(part))
+            parts.append((None, part))
+
+        def write_by_day() -> None:
+            dated = rows.selectExpr("*", f"unix_date(CAST({date} AS DATE)) AS {_DAY}")
+            dated.hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(self._folder.path(part))
+            for child in self._folder.names_in(part):
+                if child.startswith(f"{_DAY}="):
+                    parts.append((int(child.partition("=")[2]), f"{part}/{child}"))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Write ``rows``, which differ in ``key``, so that they hide the earlier rows of their keys."""
-        self.append(name, self.stamped(rows))
-        self._contents["tables"][name]["key"] = list(key)
+        self._writes.append(write_by_day if date else write_whole)
 
     def stamped(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"{self.version}L AS {STAMP}")
 
-    def drop(self, name: str) -> None:
-        """Leave the table out of the next version."""
-        self._contents["tables"].pop(name, None)
+    def drop(self, name: str, days: Iterable[int | None]) -> None:
+        """Leave what an updated table has stored for ``days`` out of the next version. Other days keep their files."""
+        gone, parts = set(days), self._contents["tables"].get(name, {}).get("parts", [])
+        parts[:] = [(day, part) for day, part in parts if day not in gone]
 
-    def replace_dates(self, name: str, rows: DataFrame, column: str, dates: Iterable) -> None:
-        """Make ``rows`` the whole content of ``dates``. Other dates keep their files."""
-        parts, part = self._new_part(name, rows, "parquet")
-        for date in dates:
-            parts.pop(str(date), None)
+    def find(self, name: str, days: Iterable[int | None] | None = None) -> DataFrame | None:
+        """The table as it will be, so that a job can check it. The rows are gone from there after the commit."""
+        self.flush()
+        return super().find(name, days)
 
-        def write() -> None:
-            dated = rows.selectExpr("*", f"{column} AS date")
-            dated.write.partitionBy("date").parquet(self._folder.path(part))
-            for child in self._folder.names_in(part):
-                if child.startswith("date="):
-                    parts[child.removeprefix("date=")] = f"{part}/{child}"
-
-        self._writes.append(write)
+    def flush(self) -> None:
+        """Run the writes so far."""
+        writes, self._writes = self._writes, []
+        run_together(self.spark, writes)
 
-    def find(self, name: str, partitions: Iterable[object] | None = None) -> DataFrame | None:
-        """The table as it will be, so that a job can check it before anyone else sees it."""
-        self._flush()
-        return super().find(name, partitions)
+    def _place(self, name: str, rows: DataFrame, file_format: str, target: str) -> None:
+        if name in self._contents["moves"]:
+            raise ValueError(f"{name} can be written only once per change")
+        if name not in self.base.names and self._folder.exists(name):
+            raise FileExistsError(f"{self._folder.path(name)} is not a table of this store")
+        _, part = self._new_part(name, rows, file_format)
+        self._contents["moves"][name] = (part, target)
+        self._writes.append(lambda: rows.write.save(self._folder.path(part), file_format, **EXACT_JSON_TIMES))
 
     def _new_part(self, name: str, rows: DataFrame, file_format: str) -> tuple[dict, str]:
-        fresh = {"format": file_format, "schema": rows.schema.jsonValue(), "parts": {}}
-        table = self._contents["tables"].setdefault(name, fresh)
+        table = self._contents["tables"].setdefault(name, {"format": file_format, "schema": rows.schema.jsonValue()})
         stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(table["schema"])}
         if (stored, table["format"]) != (dict(rows.dtypes), file_format):
             raise ValueError(f"{name} holds {stored} as {table['format']}; the new rows differ")
-        return table["parts"], f"{name}/{self.version:010d}-{uuid.uuid4().hex[:8]}"
-
-    def _flush(self) -> None:
-        writes, self._writes = self._writes, []
-        run_together(self.spark, writes)
+        return table, f"{_PARTS}/{self.version:010d}-{name}-{uuid.uuid4().hex[:8]}"
 
 
 class Store(Tables):
@@ -153,35 +180,53 @@ class Store(Tables):
         folder = Folder(spark, root or scratch_folder(spark))
         committed = [name for name in folder.names_in(VERSIONS) if name.endswith(".json")]
         version = int(committed[-1].removesuffix(".json")) if committed else 0
-        contents = {"marks": {}, "tables": {}}
+        contents = {"marks": {}, "tables": {}, "moves": {}}
         if version:
             contents = json.loads(folder.read(_version_file(version)))
         super().__init__(spark, folder, version, contents)
+        self.root = folder.root
         self._made: set[str] = set()
+        self._replaced_here: set[str] = set()
         self._recent: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
 
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Commit all of the block's writes and marks, or none. Until then the store is as it was."""
+        self.settle()
         change = Change(self)
         yield change
-        change._flush()
+        change.flush()
         self._folder.create(_version_file(change.version), json.dumps(change._contents).encode())
         self._made |= change._files() - self._files()
         self.version, self._contents = change.version, change._contents
-        self._remove_replaced()
+        replaced = [name for name, (_, target) in self._contents["moves"].items() if target == name]
+        self.settle()
+        self._replaced_here.update(replaced)
+        self._remove_own_leftovers()
+
+    def settle(self) -> None:
+        """Rename committed tables into place, also those of a run that was stopped. Only the writer may call this."""
+        for name, (part, target) in self._contents["moves"].items():
+            if not self._folder.exists(part):
+                continue
+            if target != name:
+                self._folder.make(name)
+            elif self._folder.exists(name):
+                self._folder.move(name, f"{part}-before")
+                if name in self._replaced_here:
+                    self._made.add(f"{part}-before")
+            self._folder.move(part, target)
+        self._contents["moves"] = {}
 
     def unused(self) -> list[str]:
         """The folders that earlier versions or failed attempts wrote and this version doesn't use."""
-        used = {"/".join(name.split("/")[:2]) for name in self._files()}
-        return [
-            self._folder.path(f"{name}/{part}")
-            for name in self.names
-            for part in self._folder.names_in(name)
-            if f"{name}/{part}" not in used and part[:10].isdigit() and int(part[:10]) <= self.version
-        ]
-
-    def _remove_replaced(self) -> None:
+        used = self._files() | {part for part, _ in self._contents["moves"].values()}
+        written = [f"{_PARTS}/{part}" for part in self._folder.names_in(_PARTS) if int(part[:10]) <= self.version]
+        inside = (f"{part}/{child}" for part in used.intersection(written) for child in self._folder.names_in(part))
+        days = [folder for folder in inside if f"/{_DAY}=" in folder]
+        return [self._folder.path(part) for part in sorted(written + days) if part not in used]
+
+    def _remove_own_leftovers(self) -> None:
         """Keep a long run from piling up old state. What earlier runs wrote is never removed."""
         self._recent.append(self._files())
         for name in self._made.difference(*self._recent):

@@ -8,21 +8,28 @@ from pyspark.sql import functions as F
 
 from pacemark.functions.times import epoch_micros
 from pacemark.operators.frames import union
+from pacemark.operators.state import KeyedTable
 from pacemark.sources.files import materialize
 from pacemark.sources.schemas import STEPS, Feed
-from pacemark.sources.store import Change
+from pacemark.sources.store import STAMP, Change
 from pacemark.streaming.job import StreamJob
+from pacemark.streaming.ordering import out_of_order
+
+HELD = KeyedTable("held", ("feed", "seq"), "arrival_ts")
+
+_DAWN = -(2**63)
+_DAY_MICROS = 86_400_000_000
 
 
 class AlignedJob(StreamJob):
     """Holds each record back until every feed has moved past its arrival time.
 
     A quiet feed would hold back all others. Its producer avoids that by sending heartbeats: records
-    with an arrival time but no key and no values, which move the feed on and mean nothing else.
+    with an arrival time but no key and no values, which move the feed on and mean nothing else. Or the
+    setting ``idle_seconds`` limits the wait, and what a quiet feed sends later counts from then on.
     """
 
     clock = "arrival_ts"
-    _finishing = False
 
     @abstractmethod
     def advance(self, feed: Callable[[Feed], DataFrame], until: int, change: Change) -> None:
@@ -32,29 +39,44 @@ class AlignedJob(StreamJob):
         return union(*(self.inbox(feed).withColumn("feed", F.lit(feed.name)) for feed in self.streamed))
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        reached = change.marks.setdefault("reached", {})
-        for feed, time in batch.groupBy("feed").agg(F.max(epoch_micros("arrival_ts"))).collect():
-            reached[feed] = max(time, reached.get(feed, time))
-        until = min(reached.values()) if len(reached) == len(self.streamed) else None
-        if self._finishing or until == change.marks.get("until"):
-            change.append("held", batch)
+        reached, released = change.marks.setdefault("reached", {}), change.marks.get("until", _DAWN)
+        arrival = epoch_micros("arrival_ts")
+        spans = {name: span for name, *span in batch.groupBy("feed").agg(F.min(arrival), F.max(arrival)).collect()}
+        rejects = []
+        for feed in (feed for feed in self.streamed if feed.name in spans):
+            (first, last), before = spans[feed.name], reached.get(feed.name, _DAWN)
+            if first < min(before, released):
+                is_overtaken = (F.col("feed") == feed.name) & (arrival < min(before, released))
+                rejects.append(out_of_order(batch.where(is_overtaken), feed, self.settings))
+                batch = batch.where(~is_overtaken)
+            reached[feed.name] = max(last, before)
+        if rejects:
+            change.append("quarantine", union(*rejects))
+
+        clocks = [reached.get(feed.name, _DAWN) for feed in self.streamed]
+        patience = int(min(self.settings.idle_seconds * 1e6, 2**64))
+        until = max(released, min(clocks), max(clocks) + 1 - patience)
+        if until == change.marks.get("until") and all(first >= until for first, _ in spans.values()):
+            HELD.upsert(change, batch)
         else:
-            self._release(union(batch, change.base.find("held")), until, change)
+            self._release(batch, until, change)
 
     def finish(self) -> None:
-        # Everything is about to be released, so the remaining batches only need to be taken in.
-        self._finishing = True
         self.catch_up()
-        if "held" in self.store.names:
+        if HELD.name in self.store.names:
             with self.store.change() as change:
-                end = max(change.marks["reached"].values(), default=0) + 1
+                end = max(change.marks["reached"].values(), default=_DAWN) + 1
                 change.marks["reached"] = {feed.name: end for feed in self.streamed}
-                self._release(self.store.read("held"), end, change)
+                self._release(None, end, change)
 
-    def _release(self, waiting: DataFrame, until: int, change: Change) -> None:
+    def _release(self, batch: DataFrame | None, until: int, change: Change) -> None:
+        """Process what has fallen due. Held days beyond ``until`` are neither read nor rewritten."""
+        days = [day for day in change.parts(HELD.name) if day * _DAY_MICROS < until]
+        waiting = union(batch, change.base.find(HELD.name, days)).drop(STAMP)
         is_due = epoch_micros("arrival_ts") < until
         change.marks["until"] = until
-        change.replace("held", waiting.where(~is_due))
+        change.drop(HELD.name, days)
+        HELD.upsert(change, waiting.where(~is_due))
         due = waiting.where(is_due)
         # Set apart, the small feeds can be read again and again without reading the steps.
         metadata = materialize(due.where(f"feed != '{STEPS.name}'").hint("rebalance"))

@@ -8,29 +8,27 @@ from pacemark.functions.times import month_of
 from pacemark.operators.frames import last_per_key, union
 from pacemark.operators.gates import AWARD_DAY, mark_gates, nonzero
 from pacemark.operators.ledger import postings, with_balance
-from pacemark.operators.messages import incomplete_records
 from pacemark.operators.state import KeyedTable, OpenDays
 from pacemark.operators.totals import DAY
 from pacemark.programme import AWARD
 from pacemark.settings import DEFAULTS, Settings
 from pacemark.sources.files import materialize
-from pacemark.sources.schemas import STEPS
 from pacemark.sources.store import Change
 from pacemark.streaming.job import replay
 from pacemark.streaming.totals import CountingJob
 
-GATE_STATE = KeyedTable("gate_state", AWARD_DAY)
-AWARDED_DAYS = KeyedTable("awarded_days", DAY)
+GATE_STATE = KeyedTable("gate_state", AWARD_DAY, "activity_date")
+AWARDED_DAYS = KeyedTable("awarded_days", DAY, "activity_date")
 BALANCES = KeyedTable("balances", ("policy_id", "month"))
 ACCOUNTS = KeyedTable("accounts", ("person_key",))
 
 
 class Awards(CountingJob):
-    """Appends an award per counted reading that scores, and quarantines incomplete readings."""
+    """Appends an award per counted reading that scores."""
 
-    def apply(self, batch: DataFrame, change: Change) -> None:
-        change.append("quarantine", incomplete_records(batch, STEPS))
-        days = self.open_days(batch, change, "entity_id", "policy_id")
+    carried = ("entity_id", "policy_id")
+
+    def count(self, days: OpenDays, change: Change) -> None:
         self.consume(nonzero(self.tiers.score(days.running_totals())).select(*AWARD), days, change)
 
     def consume(self, awards: DataFrame, days: OpenDays, change: Change) -> None:
@@ -44,8 +42,8 @@ class GatedAwards(Awards):
     """Appends the awards that pass the ``capped`` gate and those that pass ``on_change``."""
 
     def consume(self, awards: DataFrame, days: OpenDays, change: Change) -> None:
-        sent = GATE_STATE.read(change.base, awards)
-        passed = materialize(mark_gates(awards, self.settings.daily_cap, sent).where("capped"))
+        gated = mark_gates(awards, days.by_person.total, self.settings.daily_cap, days.recall(GATE_STATE, awards))
+        passed = materialize(gated.where("capped"))
         days.remember(GATE_STATE, last_per_key(passed, AWARD_DAY).select(*AWARD_DAY, "points"))
         gates = "explode(IF(on_change, array('capped', 'on_change'), array('capped'))) AS gate"
         change.append("awards", passed.selectExpr(gates, *AWARD))
@@ -55,7 +53,7 @@ class PolicyBalances(Awards):
     """Upserts monthly balances per policy, in which an award replaces its day's earlier ones."""
 
     def consume(self, awards: DataFrame, days: OpenDays, change: Change) -> None:
-        days.remember(AWARDED_DAYS, post_awards(awards, change))
+        days.remember(AWARDED_DAYS, post_awards(awards, days.recall(AWARDED_DAYS, awards), change))
 
     def result(self) -> DataFrame:
         return BALANCES.read(self.store)
@@ -64,8 +62,7 @@ class PolicyBalances(Awards):
 class Ledger(CountingJob):
     """Appends a credit or debit whenever a day's worth changes, and upserts each person's balance."""
 
-    def apply(self, batch: DataFrame, change: Change) -> None:
-        days = self.open_days(batch, change)
+    def count(self, days: OpenDays, change: Change) -> None:
         entries = postings(days.running_totals(), self.tiers)
         entries = materialize(with_balance(entries, days.by_person, ACCOUNTS.read(change.base, entries)))
         change.append("ledger", entries)
@@ -75,13 +72,12 @@ class Ledger(CountingJob):
         return self.store.read("ledger")
 
 
-def post_awards(awards: DataFrame, change: Change) -> DataFrame:
+def post_awards(awards: DataFrame, held: DataFrame | None, change: Change) -> DataFrame:
     """Move the balances by what ``awards`` change, and return the new rows of ``AWARDED_DAYS``.
 
-    An award that is no newer than the one held for its day changes nothing.
+    An award that is no newer than the one ``held`` for its day changes nothing.
     """
     offered = awards.where("policy_id IS NOT NULL").select(*DAY, "policy_id", "seq", worth().alias("points"))
-    held = AWARDED_DAYS.read(change.base, offered)
     replaced = materialize(
         union(offered.selectExpr("*", "true AS offered"), held)
         .groupBy(*DAY, "policy_id")

@@ -1,33 +1,42 @@
-"""Where streaming jobs get their streams. An inbox maps an input to its streaming DataFrame."""
+"""Where streaming jobs get their streams."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pacemark.operators.messages import decode_or_fail
 from pacemark.sources import kafka
 from pacemark.sources.files import Folder
-from pacemark.sources.schemas import Feed, Table
+from pacemark.sources.schemas import TOPICS, Feed, Table
 
-Inbox = Callable[[Feed | Table], DataFrame]
+
+class Inbox(Protocol):
+    """Maps an input to its streaming DataFrame."""
+
+    # Whether the transport itself makes sure that each record comes once, and after the earlier ones of its key.
+    keeps_order: bool
+
+    def __call__(self, table: Feed | Table) -> DataFrame: ...
 
 
 class FolderInbox:
     """Streams of the Parquet files that producers drop anywhere below ``<root>/<name>/``.
 
-    Files are taken oldest first. A delivery whose files are not in feed order among themselves
-    must appear at once, as a renamed folder, and must not be cut by ``max_files``.
+    A batch takes every file that has appeared, so it never cuts through a delivery, whose rows and
+    files may be in any order.
     """
 
-    def __init__(self, spark: SparkSession, root: str, max_files: int | None = None):
+    keeps_order = False
+
+    def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._folder = Folder(spark, root)
-        self._options = {"maxFilesPerTrigger": max_files} if max_files else {}
 
     def __call__(self, table: Feed | Table) -> DataFrame:
         self._folder.make(table.name)
-        reader = self._spark.readStream.schema(table.schema).options(**self._options)
+        reader = self._spark.readStream.schema(table.schema)
         return reader.parquet(self._folder.path(table.name), recursiveFileLookup=True)
 
     def deliver(self, table: Feed | Table, rows: DataFrame) -> None:
@@ -39,15 +48,20 @@ class FolderInbox:
 
 
 class KafkaInbox:
-    """Streams of the four feeds from their Kafka topics. A bad message stops the job.
+    """Streams of the four Kafka topics, as raw messages or as typed records. A bad message stops a typed stream.
 
-    Jobs that depend on the order of a feed need its topic to have one partition.
+    A topic may have many partitions. Records of different partitions then count in the order of their
+    batches, which can only affect whether a reading near the end of its grace is late.
     """
 
+    keeps_order = True
+
     def __init__(self, spark: SparkSession, options: Mapping[str, str]):
         self._spark, self._options = spark, options
 
     def __call__(self, table: Feed | Table) -> DataFrame:
-        if not isinstance(table, Feed):
+        if isinstance(table, Feed):
+            return decode_or_fail(self(TOPICS[table]), table)
+        if table not in TOPICS.values():
             raise ValueError(f"{table.name} is not a Kafka topic; deliver it to a folder")
-        return decode_or_fail(kafka.read_topic(self._spark, table.topic, self._options), table)
+        return kafka.from_kafka(kafka.subscribe(self._spark, table.name, self._options))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacemark.functions.times import date_of, to_instant
+from pacemark.functions.times import date_of, epoch_micros
 from pacemark.operators.frames import union
 from pacemark.operators.messages import decode, once, records_of, rejects_of
 from pacemark.operators.totals import COMPLETE
@@ -16,28 +16,26 @@ from pacemark.sources.files import materialize
 from pacemark.sources.schemas import FEEDS, MESSAGES, STEPS
 from pacemark.sources.store import Change
 from pacemark.streaming.job import StreamJob, replay
+from pacemark.streaming.ordering import Receipts, out_of_order
 
 _DESTINATIONS = {feed.topic: feed.name for feed in FEEDS} | {"quarantine": "quarantine"}
 
+# Spark's watermark starts in 1970 and drops all that is older. Event times are moved 9,000 years on to clear it.
+_HEAD_START_MICROS = 2**58
+
 
 class IngestTopics(StreamJob):
     """Splits raw messages, in any order, into the four typed tables and a quarantine.
 
-    The output can serve as the ``source`` of the batch jobs. It is also the memory of which
-    messages have come: only a batch that reaches back below the greatest ``seq`` stored has to look
-    at it, and then only at the row groups in that range.
+    The output can serve as the ``source`` of the batch jobs.
     """
 
     streamed = (MESSAGES,)
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        first, last = batch.selectExpr("min(seq)", "max(seq)").first()
-        stored_up_to = change.marks.get("last_seq")
-        fresh = once(decode(batch))
-        if None not in (first, stored_up_to) and first <= stored_up_to:
-            fresh = fresh.join(self._stored().where(f"seq BETWEEN {first} AND {last}"), "seq", "anti")
-        change.marks["last_seq"] = max((seq for seq in (stored_up_to, last) if seq is not None), default=None)
-        fresh = materialize(fresh)
+        receipts = Receipts(batch, change, F.lit(MESSAGES.name))
+        fresh = materialize(receipts.unseen(once(decode(batch))))
+        receipts.note(fresh)
         change.append("quarantine", rejects_of(fresh))
         for feed in FEEDS:
             change.append(feed.name, records_of(fresh, feed))
@@ -64,30 +62,51 @@ class IngestTopics(StreamJob):
 
 
 class DedupSteps(StreamJob):
-    """Appends each distinct reading once, and forgets it when a resend would come too late anyway."""
+    """Appends each distinct reading once, and forgets it when a resend would come too late anyway.
+
+    A record that comes so long after its turn that its reading may have been forgotten is quarantined.
+    """
 
     streamed = (STEPS,)
     clock = "arrival_ts"
 
     def stream(self) -> DataFrame:
-        steps, grace = self.inbox(STEPS), self.settings.grace_days
-        in_time = f"datediff(CAST(arrival_ts AS DATE), CAST(recorded_at AS DATE)) <= {grace}"
+        steps = self.inbox(STEPS)
 
         def watermarked(records: DataFrame, time: str) -> DataFrame:
-            return records.withColumn("event_time", to_instant(time)).withWatermark("event_time", f"{grace + 2} days")
+            event_time = F.timestamp_micros(epoch_micros(time) + _HEAD_START_MICROS)
+            return records.withColumn("event_time", event_time).withWatermark("event_time", f"{self._kept_days} days")
 
         # Readings expire by their own time, but one tracker set to 2038 must not expire everyone's.
-        # Spark follows the slowest watermark, so a branch without rows ties it to arrival time.
-        readings = watermarked(_thin_out(steps.where(f"{COMPLETE} AND {in_time}")), "recorded_at")
-        brake = watermarked(steps, "arrival_ts").where("event_time IS NULL")
-        return readings.union(brake).dropDuplicates(["record_key", "event_time", "steps_count"])
+        # Spark follows the slowest watermark, so the branch with all records ties it to arrival time.
+        readings = watermarked(_thin_out(steps.where(self._counts)), "recorded_at")
+        firsts = readings.dropDuplicates(["record_key", "event_time", "steps_count"])
+        return union(firsts.withColumn("is_first", F.lit(True)), watermarked(steps, "arrival_ts"))
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        change.append(STEPS.name, batch.select(*STEPS.columns))
+        batch, reached = materialize(batch), change.marks.get("reached")
+        is_forgotten = F.lit(False)
+        if reached is not None:
+            is_forgotten = epoch_micros(f"(recorded_at + INTERVAL {self._kept_days} DAYS)") <= reached
+        latest = F.greatest(F.max(epoch_micros("arrival_ts")), F.lit(reached))
+        is_overtaken = F.isnull("is_first") & F.expr(self._counts) & is_forgotten
+        change.marks["reached"], overtaken = batch.agg(latest, F.count_if(is_overtaken)).first()
+        change.append(STEPS.name, batch.where(F.col("is_first") & ~is_forgotten).select(*STEPS.columns))
+        if overtaken:
+            change.append("quarantine", out_of_order(batch.where(is_overtaken), STEPS, self.settings))
 
     def result(self) -> DataFrame:
         return self.store.read(STEPS.name).select("record_key", "recorded_at", "steps_count", "seq")
 
+    @property
+    def _counts(self) -> str:
+        days_late = "datediff(CAST(arrival_ts AS DATE), CAST(recorded_at AS DATE))"
+        return f"{COMPLETE} AND {days_late} <= {self.settings.grace_days}"
+
+    @property
+    def _kept_days(self) -> int:
+        return self.settings.grace_days + 2
+
 
 def _thin_out(steps: DataFrame) -> DataFrame:
     """Drop copies within each Arrow batch of rows.

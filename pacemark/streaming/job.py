@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
 from typing import ClassVar
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pacemark.functions.times import ticks
 from pacemark.settings import DEFAULTS, Settings
-from pacemark.sources.files import is_local, run_together, scratch_folder
+from pacemark.sources.files import run_together, scratch_folder
 from pacemark.sources.inputs import even_cuts, read_table
 from pacemark.sources.schemas import Feed, Table
 from pacemark.sources.store import Change, Store
@@ -59,15 +58,15 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume, with a batch every ``interval``, or else until the inbox is empty."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
+        self.store.settle()
+        return (
             self.stream()
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._commit)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
+            .start()
         )
-        with _query_settings(self.spark):
-            return writer.start()
 
     def catch_up(self) -> None:
         """Process what has arrived, then stop."""
@@ -97,7 +96,15 @@ def replay(
     settings: Settings = DEFAULTS,
     deliveries: int = 2,
 ) -> DataFrame:
-    """Stream the tables in ``source`` through a new job and return its result.
+    """Stream the tables in ``source`` through a new job and return its result."""
+    *_, job = replayed_runs(job_type, spark, source, settings, deliveries)
+    return job.result()
+
+
+def replayed_runs(
+    job_type: type[StreamJob], spark: SparkSession, source: str, settings: Settings, deliveries: int
+) -> Iterator[StreamJob]:
+    """Deliver the tables in ``source`` to a new job, and yield it each time it has caught up.
 
     Rows lie in a table in any order, so they are delivered as consecutive ranges of the job's
     clock. The job is restarted from its checkpoint for each delivery.
@@ -114,25 +121,7 @@ def replay(
             job.finish()
         else:
             job.catch_up()
-    return job.result()
-
-
-@contextmanager
-def _query_settings(spark: SparkSession) -> Iterator[None]:
-    """Defaults for a query started in the block, which keeps its own copy. The user's settings win."""
-    # No output waits for a watermark, so old state can wait for the next batch that has rows.
-    defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if is_local(spark):
-        # Each partition has its own state files, and adaptive execution can't merge them.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+        yield job
 
 
 def _ranges(clock: Column, cuts: list[int]) -> list[Column]:

@@ -1,44 +1,101 @@
 """Awards while persons, policies and rules keep changing. A change affects later steps only."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacemark.operators.customers import PERSON, attach_known_customer, latest_parties
+from pacemark.operators.customers import PERSON, latest_parties, only_customers
 from pacemark.operators.frames import last_per_key, union
 from pacemark.operators.gates import nonzero
-from pacemark.operators.messages import (
-    decode,
-    encode_awards,
-    once,
-    policy_payloads,
-    records_of,
-    rejects_of,
-    require_valid,
-)
-from pacemark.operators.state import KeyedTable, OpenDays
+from pacemark.operators.messages import encode_awards, policy_payloads
+from pacemark.operators.skew import is_small
+from pacemark.operators.state import OPEN_DAYS, KeyedTable, OpenDays
+from pacemark.operators.survey import LiveSurvey, Survey
 from pacemark.operators.tiers import RULE, Tiers, rule_versions, usable_rules
 from pacemark.programme import LIVE_AWARD, PINNED, Programme
 from pacemark.settings import DEFAULTS, Settings
 from pacemark.sources import kafka
 from pacemark.sources.files import materialize
-from pacemark.sources.schemas import AWARDS_TOPIC, ENTITIES, MESSAGES, POLICIES, RULES, STEPS, Feed
+from pacemark.sources.schemas import AWARDS_TOPIC, ENTITIES, POLICIES, RULES, STEPS, Feed
 from pacemark.sources.store import Change
 from pacemark.streaming.aligned import AlignedJob
-from pacemark.streaming.job import StreamJob, replay
+from pacemark.streaming.job import replay
 
 PARTIES = KeyedTable("parties", ("person_key",))
 POLICY_PAYLOADS = KeyedTable("policy_payloads", ("policy_seq",))
 
 
+class Stretch:
+    """``news``, the next stretch of all four feeds in order of ``clock``, whose metadata is stored on creation.
+
+    Stored metadata has no clock and so precedes all of ``news``. With ``metadata_first``, so does the
+    stretch's own, and the clocks of different feeds are never compared.
+    """
+
+    def __init__(self, news: Programme, clock: str, change: Change, metadata_first: bool = False):
+        self._news, self._clock, self._change, self._metadata_first = news, clock, change, metadata_first
+        changes = self._history = news.party_changes
+        if PARTIES.name in change.names:
+            stored = PARTIES.read(change.base, union(changes, news.readings))
+            self._history = materialize(union(changes, stored).hint("rebalance"))
+        self._parties = latest_parties(self._history, clock)
+        PARTIES.upsert(change, self._parties.where("changed").drop("changed"))
+
+        self._rules = union(usable_rules(news.feed(RULES)), change.base.find("rules"))
+        self._current_rules = last_per_key(self._rules, ["rule_key"], f"struct({clock}, seq)").select(*RULE)
+        change.replace("rules", self._current_rules)
+
+    def awards(self, pinned: Sequence[str]) -> DataFrame:
+        """Count the steps. A day keeps the ``pinned`` customer columns that its first counted step saw.
+
+        The table ``gate_counts`` gets a row with the number of awards before and after the daily gate.
+        """
+        steps = self._news.feed(STEPS)
+        if self._metadata_first:
+            survey = Survey(steps, only_customers(self._parties), is_small(self._history))
+            tiers = Tiers(self._current_rules)
+        else:
+            survey = LiveSurvey(steps, self._history, self._clock)
+            tiers = Tiers(rule_versions(self._rules, self._clock), self._clock)
+        days = OpenDays(self._change, survey, self._news.settings.grace_days, pinned)
+        scored = tiers.score(days.running_totals(*pinned))
+        counts = ["count(*) AS before_gate", "count_if(points != 0) AS after_gate"]
+        self._change.append("gate_counts", scored.selectExpr(f"{self._change.version}L AS version", *counts))
+        return nonzero(scored)
+
+    def store_policies(self) -> DataFrame:
+        """Store the new policy versions as JSON and return them. Folding lets go of those that are out of use."""
+        base = self._change.base
+
+        def in_use(stored: DataFrame) -> DataFrame:
+            users = union(PARTIES.read(base), base.find(OPEN_DAYS.name)).select("policy_seq").distinct()
+            return stored.join(users.hint("merge"), "policy_seq", "semi")
+
+        new_policies = policy_payloads(self._news.feed(POLICIES))
+        POLICY_PAYLOADS.upsert(self._change, new_policies, in_use)
+        return new_policies
+
+    def publish(self) -> None:
+        """Append the awards to the output feed, each with its whole policy and person."""
+        settings, awards = self._news.settings, self.awards((*PERSON, "policy_seq"))
+        policies = union(self.store_policies(), POLICY_PAYLOADS.read(self._change.base, awards))
+        send_awards(encode_awards(awards, policies, settings), self._change, settings)
+
+
+def send_awards(messages: DataFrame, change: Change, settings: Settings) -> None:
+    """Append messages to the stored award feed, exactly once, and to Kafka if it is set up, at least once."""
+    change.append(AWARDS_TOPIC, messages, settings.feed_format)
+    if settings.kafka:
+        kafka.send(messages, settings.kafka)
+
+
 class LiveAwards(AlignedJob):
     """Appends typed awards from four separate streams."""
 
     streamed = (STEPS, ENTITIES, POLICIES, RULES)
 
     def advance(self, feed: Callable[[Feed], DataFrame], until: int, change: Change) -> None:
-        awards = award_live(Programme(feed, self.settings), self.clock, PINNED, change)
+        awards = Stretch(Programme(feed, self.settings), self.clock, change).awards(PINNED)
         change.append("awards", awards.select(*LIVE_AWARD))
 
     def result(self) -> DataFrame:
@@ -49,74 +106,12 @@ class LiveAwardMessages(LiveAwards):
     """Appends awards in their wire form, from four separate streams such as four Kafka topics."""
 
     def advance(self, feed: Callable[[Feed], DataFrame], until: int, change: Change) -> None:
-        publish_live(Programme(feed, self.settings), self.clock, change)
+        Stretch(Programme(feed, self.settings), self.clock, change).publish()
 
     def result(self) -> DataFrame:
         return self.store.read(AWARDS_TOPIC).select("seq", "record_key", "payload")
 
 
-class ActivityPointsService(StreamJob):
-    """Appends awards in their wire form, from one ordered capture of the four JSON topics.
-
-    A bad message goes to the quarantine, or with the ``strict`` setting fails its whole batch.
-    """
-
-    streamed = (MESSAGES,)
-
-    def apply(self, batch: DataFrame, change: Change) -> None:
-        # The capture is in order, so anything at or below the mark is a redelivery.
-        if "last_seq" in change.marks:
-            batch = batch.where(f"seq > {change.marks['last_seq']}")
-        decoded = materialize(once(decode(batch)))
-        if self.settings.strict:
-            require_valid(decoded)
-        last_seq = decoded.selectExpr("max(seq)").first()[0]
-        if last_seq is not None:
-            change.marks["last_seq"] = last_seq
-        change.append("quarantine", rejects_of(decoded))
-        publish_live(Programme(partial(records_of, decoded), self.settings), self.clock, change)
-
-    def result(self) -> DataFrame:
-        return self.store.read(AWARDS_TOPIC).select("seq", "record_key", "payload")
-
-
-def award_live(news: Programme, clock: str, pinned: Sequence[str], change: Change) -> DataFrame:
-    """The awards for ``news``, the next stretch of all four feeds in order of ``clock``.
-
-    Stored metadata has no clock and so precedes all of ``news``. A day keeps the ``pinned`` customer
-    columns that its first counted step saw. The table ``gate_counts`` gets a row with the number of
-    awards before and after the daily gate.
-    """
-    changes, readings = news.party_changes, news.readings.drop("recorded_at")
-    history = changes
-    if PARTIES.name in change.names:
-        history = materialize(union(changes, PARTIES.read(change.base, union(changes, readings))).hint("rebalance"))
-    PARTIES.upsert(change, latest_parties(history, clock).where("changed").drop("changed"))
-    known = attach_known_customer(readings, history, pinned, clock)
-
-    rules = union(usable_rules(news.feed(RULES)), change.base.find("rules"))
-    change.replace("rules", last_per_key(rules, ["rule_key"], f"struct({clock}, seq)").select(*RULE))
-
-    order = ["seq"] if clock == "seq" else [clock, "seq"]
-    totals = OpenDays(change, known, news.settings.grace_days, order).running_totals(*pinned)
-    scored = Tiers(rule_versions(rules, clock), clock).score(totals)
-    counts = [f"{change.version}L AS version", "count(*) AS before_gate", "count_if(points != 0) AS after_gate"]
-    change.append("gate_counts", scored.selectExpr(*counts))
-    return nonzero(scored)
-
-
-def publish_live(news: Programme, clock: str, change: Change) -> None:
-    """Append the awards for ``news`` to the output feed, each with its whole policy and person."""
-    awards = award_live(news, clock, (*PERSON, "policy_seq"), change)
-    new_policies = policy_payloads(news.feed(POLICIES))
-    POLICY_PAYLOADS.upsert(change, new_policies)
-    policies = union(new_policies, POLICY_PAYLOADS.read(change.base, awards))
-    messages = encode_awards(awards, policies, news.settings)
-    change.append(AWARDS_TOPIC, messages, news.settings.feed_format)
-    if news.settings.kafka:
-        kafka.send(messages, news.settings.kafka)
-
-
 def stream_live_awards(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Award points from four separate streams, each step seeing the metadata that came before it."""
     return replay(LiveAwards, spark, source, settings)
@@ -125,8 +120,3 @@ def stream_live_awards(spark: SparkSession, source: str, settings: Settings = DE
 def stream_award_messages(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn four separate streams into the keyed JSON feed of activity points."""
     return replay(LiveAwardMessages, spark, source, settings)
-
-
-def activity_points_service(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The whole application: four live JSON topics in, a keyed JSON feed of activity points out."""
-    return replay(ActivityPointsService, spark, source, settings)

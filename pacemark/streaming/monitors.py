@@ -11,13 +11,17 @@ from pacemark.sources.files import materialize
 from pacemark.sources.schemas import STEPS
 from pacemark.sources.store import Change
 from pacemark.streaming.job import StreamJob, replay
+from pacemark.streaming.ordering import split_by_turn
 
 WINDOWS = KeyedTable("windows", ("window_start",))
 SENDERS = KeyedTable("senders", ("record_key",))
 
 
 class FeedHealth(StreamJob):
-    """Upserts figures for six-hour windows of arrival time that begin every hour."""
+    """Upserts figures for six-hour windows of arrival time that begin every hour.
+
+    The state is one row per hour, like the output. So it needs no watermark, and a record counts however late it is.
+    """
 
     streamed = (STEPS,)
     clock = "arrival_ts"
@@ -27,7 +31,6 @@ class FeedHealth(StreamJob):
         return (
             self.inbox(STEPS)
             .withColumn("arrived", to_instant("arrival_ts"))
-            .withWatermark("arrived", "1 hour")
             .groupBy(F.window("arrived", "6 hours", "1 hour"))
             .agg(
                 F.expr("count(*) AS records"),
@@ -57,9 +60,11 @@ class SilenceAlerts(StreamJob):
     silence = "INTERVAL 168 HOURS"
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        before = change.marks.get("now", -(2**63))
-        now = batch.agg(F.greatest(F.max(epoch_micros("arrival_ts")), F.lit(before))).first()[0]
-        change.marks["now"] = now
+        before = change.marks.get("reached", -(2**63))
+        batch, overtaken = split_by_turn(batch, STEPS, self.clock, change, self.settings)
+        if overtaken is not None:
+            change.append("quarantine", overtaken)
+        now = change.marks.get("reached", before)
         alert_at = f"(last_seen + {self.silence})"
         falls_due = (epoch_micros(alert_at) >= before) & (epoch_micros(alert_at) < now)
 

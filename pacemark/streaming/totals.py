@@ -1,63 +1,83 @@
 """Daily totals from the step stream, with customers and rules loaded before the first step."""
 
+from abc import abstractmethod
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pacemark.operators.frames import union
-from pacemark.operators.skew import lookup
-from pacemark.operators.state import OPEN_DAYS, OpenDays
+from pacemark.operators.skew import is_small
+from pacemark.operators.state import OPEN_DAYS, OpenDays, narrowed
+from pacemark.operators.survey import Survey
 from pacemark.operators.tiers import Tiers
 from pacemark.operators.totals import DAY, complete_readings
 from pacemark.programme import DAILY_POINTS, Programme
 from pacemark.settings import DEFAULTS, Settings
+from pacemark.sources.files import stash
 from pacemark.sources.schemas import STEPS
 from pacemark.sources.store import Change
 from pacemark.streaming.job import StreamJob, replay
+from pacemark.streaming.ordering import split_by_turn
 
 
 class CountingJob(StreamJob):
     """Counts the step stream against a snapshot of the metadata.
 
     The snapshot is taken at the first start and stored, so a restart goes on with the same one.
+    Readings get its ``carried`` customer columns. Records that lack a field or come after their turn
+    are quarantined.
     """
 
     streamed = (STEPS,)
+    carried: ClassVar[tuple[str, ...]] = ()
     needs_rules = True
 
+    @abstractmethod
+    def count(self, days: OpenDays, change: Change) -> None:
+        """Turn one batch of readings into output."""
+
+    def snapshot(self, programme: Programme) -> dict[str, DataFrame]:
+        """The tables to store at the first start."""
+        rules = {"rules": programme.tiers.rules} if self.needs_rules else {}
+        return {"customers": programme.customers.select("person_key", *self.carried), **rules}
+
     def start(self, interval: str | None = None) -> StreamingQuery:
         if "customers" not in self.store.names:
             if self.metadata is None:
                 raise ValueError(f"the first start of {type(self).__name__} needs a metadata folder")
-            programme = Programme.load(self.spark, self.metadata, self.settings)
             with self.store.change() as change:
-                change.replace("customers", programme.customers.select("person_key", "entity_id", "policy_id"))
-                if self.needs_rules:
-                    change.replace("rules", programme.tiers.rules)
+                for name, rows in self.snapshot(Programme.load(self.spark, self.metadata, self.settings)).items():
+                    change.replace(name, rows)
+                change.marks["few_customers"] = is_small(change.read("customers"))
         return super().start(interval)
 
+    def apply(self, batch: DataFrame, change: Change) -> None:
+        steps, overtaken = batch, None
+        if not self.inbox.keeps_order:
+            steps, overtaken = split_by_turn(batch, STEPS, self.clock, change, self.settings)
+        customers, few = self.store.read("customers"), change.marks["few_customers"]
+        if not few:
+            customers = stash(narrowed(customers, complete_readings(steps), ["person_key"]))
+            few = is_small(customers)
+        survey = Survey(steps, customers, few)
+        change.append("quarantine", union(survey.incomplete, overtaken))
+        self.count(OpenDays(change, survey, self.settings.grace_days, self.carried), change)
+
     @cached_property
     def tiers(self) -> Tiers:
         return Tiers(self.store.read("rules"))
 
-    def open_days(self, batch: DataFrame, change: Change, *carried: str) -> OpenDays:
-        """Apply the batch's readings of customers, which get the ``carried`` customer columns."""
-        readings = complete_readings(batch).select("seq", *DAY, "steps_count")
-        customers = self.store.read("customers").select("person_key", *carried)
-        enriched = lookup(readings, customers, ["person_key"], ["seq"])
-        return OpenDays(change, enriched, self.settings.grace_days)
-
 
 class DailySteps(CountingJob):
     """Upserts the totals of open days, and moves a day to ``closed_days`` when it closes."""
 
     needs_rules = False
 
-    def apply(self, batch: DataFrame, change: Change) -> None:
-        days = self.open_days(batch, change)
+    def count(self, days: OpenDays, change: Change) -> None:
         days.totals()
-        if days.closed is not None:
+        if days.closes_days:
             change.append("closed_days", days.closed)
 
     def result(self) -> DataFrame:
@@ -75,9 +95,8 @@ class RunningSteps(CountingJob):
 
     needs_rules = False
 
-    def apply(self, batch: DataFrame, change: Change) -> None:
-        totals = self.open_days(batch, change).running_totals()
-        change.append("running_steps", totals.select("seq", *DAY, "steps_count", "steps"))
+    def count(self, days: OpenDays, change: Change) -> None:
+        change.append("running_steps", days.running_totals().select("seq", *DAY, "steps_count", "steps"))
 
     def result(self) -> DataFrame:
         return self.store.read("running_steps")
@@ -86,10 +105,11 @@ class RunningSteps(CountingJob):
 class ClosedDays(CountingJob):
     """Appends the final score of each day, once, when its grace has run out."""
 
-    def apply(self, batch: DataFrame, change: Change) -> None:
-        days = self.open_days(batch, change, "policy_id")
+    carried = ("policy_id",)
+
+    def count(self, days: OpenDays, change: Change) -> None:
         days.totals("policy_id")
-        if days.closed is not None:
+        if days.closes_days:
             change.append("settlements", self.tiers.score(days.closed).select(*DAILY_POINTS))
 
     def result(self) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 import random
 from datetime import date, datetime, timedelta
 
-from pacemark.sources.schemas import DRAFTS, ENTITIES, FEEDS, MESSAGES, POLICIES, RULES, STEPS
+from pacemark.sources.schemas import AUDITS, DRAFTS, ENTITIES, FEEDS, MESSAGES, PARTNER_STEPS, POLICIES, RULES, STEPS
 from tests.support import MAX_INT
 
 # The last two sort differently in UTF-8 and UTF-16.
@@ -25,6 +25,9 @@ def awkward_tables(seed: int) -> dict:
     drafts = [(rng.choice(["lean", "Lean", "rich"]), key, *rule) for key, _, *rule in _rules(rng)]
     drafts.append(("unfinished", "a", 0, None, 4))
     tables[DRAFTS] = [(seq, *draft) for seq, draft in enumerate(drafts)]
+    tables[PARTNER_STEPS] = _numbered(rng, _steps(rng))
+    verdicts = ["faked", "genuine", "genuine", "Faked", "", None]
+    tables[AUDITS] = _numbered(rng, [(key, _moment(rng), rng.choice(verdicts)) for key in [*KEYS, None] * 2])
     return tables
 
 

@@ -9,10 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from pacemark.sources.schemas import DRAFTS, ENTITIES, FEEDS, MESSAGES, POLICIES, RULES, STEPS
+from pacemark.sources.schemas import AUDITS, DRAFTS, ENTITIES, FEEDS, MESSAGES, PARTNER_STEPS, POLICIES, RULES, STEPS
 from pacemark.statements import statement
 
-TABLES = (*FEEDS, MESSAGES, DRAFTS)
+TABLES = (*FEEDS, MESSAGES, DRAFTS, PARTNER_STEPS, AUDITS)
 MAX_INT = 2**31 - 1
 
 _ARROW_TYPES = {
@@ -78,6 +78,11 @@ class Story:
             self.add(STEPS, key, key, datetime.fromisoformat(recorded_at), count)
         return self
 
+    def heartbeats(self) -> "Story":
+        for feed in FEEDS:
+            self.add(feed, None, *[None] * len(feed.fields))
+        return self
+
     def write(self, folder: Path) -> str:
         return write_tables(folder, self.rows)
 

@@ -1,5 +1,6 @@
 """The command line and its configuration."""
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -7,8 +8,11 @@ import pytest
 from pacemark import cli
 from pacemark.catalog import BATCH_JOBS, STREAM_JOBS
 from pacemark.settings import DEFAULTS, load_settings
+from pacemark.sources.inputs import read_table
+from pacemark.sources.schemas import AWARDS_TOPIC, MESSAGES, STEPS
 from pacemark.sources.store import Store
-from tests.support import Story, values_of
+from tests.deployment import Connector
+from tests.support import Story, assert_matches, values_of
 
 
 @pytest.fixture
@@ -47,6 +51,48 @@ def test_a_stream_is_delivered_run_and_shown(pacemark, source, tmp_path):
     assert "+10000 steps" in pacemark("show", output, "awards")
 
 
+@pytest.mark.parametrize("options", [[], ["--finish"]])
+@pytest.mark.parametrize(("job", "table"), [("awards_stream", STEPS), ("activity_points_service", MESSAGES)])
+def test_a_delivery_of_unordered_files_gives_the_batch_rows(spark, pacemark, awkward, tmp_path, job, table, options):
+    read_table(spark, awkward, table).repartition(5).write.parquet(str(tmp_path / "in" / f"{table.name}.parquet"))
+    inbox, output = tmp_path / "inbox", tmp_path / "out"
+    pacemark("deliver", table.name, "--source", tmp_path / "in", "--inbox", inbox)
+    assert len(list(inbox.rglob("*.parquet"))) > 1
+    folders = ["--inbox", inbox, "--metadata", awkward, "--output", output, "--checkpoint", tmp_path / "checkpoint"]
+    pacemark("stream", job, *folders, *options)
+    written = Store(spark, str(output)).read("awards" if table is STEPS else AWARDS_TOPIC)
+    assert_matches(written.drop("topic", "arrival_ts"), job, awkward)
+
+
+def test_the_service_runs_on_four_kafka_topics_of_several_partitions(spark, pacemark, tmp_path, monkeypatch):
+    connector, story = Connector(spark, tmp_path, monkeypatch), Story.family("ann", "bob")
+    (tmp_path / "kafka.toml").write_text("kafka = {any = 'option'}")
+    options = ["--output", tmp_path / "out", "--checkpoint", tmp_path / "restart", "--config", tmp_path / "kafka.toml"]
+    for key, counts in [("ann", []), ("ann", [11000]), ("bob", [8000])]:
+        connector.produce(story.walk(key, "2024-01-19T10:00", *counts))
+        pacemark("stream", "activity_points_service", *options)
+    assert [(sent.key, json.loads(sent.value)["points"]) for sent in connector.sent] == [("ann", 5), ("bob", 3)]
+
+
+def test_published_feeds_reach_the_topics_of_the_service(pacemark, source, tmp_path):
+    feeds, inbox, output = (tmp_path / name for name in ("feeds", "inbox", "out"))
+    for job in ("publish_metadata_feeds", "publish_steps_feed"):
+        pacemark("run", job, "--source", source, "--output", feeds)
+    pacemark("deliver", "steps-points", "policies", "entities", "steps", "--source", feeds, "--inbox", inbox)
+    folders = ["--inbox", inbox, "--output", output, "--checkpoint", tmp_path / "restart"]
+    pacemark("stream", "live_topics_service", *folders)
+    assert "ann" in pacemark("show", output, AWARDS_TOPIC)
+
+
+def test_a_consumer_follows_the_numbered_feed(spark, pacemark, source, tmp_path):
+    inbox, output, consumer = (tmp_path / name for name in ("inbox", "out", "consumer"))
+    pacemark("deliver", "step_records", "--source", source, "--inbox", inbox)
+    folders = ["--inbox", inbox, "--metadata", source, "--output", output, "--checkpoint", tmp_path / "restart"]
+    pacemark("stream", "award_feed_subscription", *folders)
+    assert "'next_offset': 2" in pacemark("follow", output / AWARDS_TOPIC, "--output", consumer)
+    assert values_of(spark.read.parquet(str(consumer / "awards")), "points") == [5, 3]
+
+
 def test_the_default_profile_agrees_with_the_librarys_defaults():
     assert replace(load_settings(), spark={}) == DEFAULTS
 

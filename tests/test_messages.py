@@ -13,7 +13,8 @@ from pacemark.sources.inputs import read_table
 from pacemark.sources.kafka import from_kafka, to_kafka
 from pacemark.sources.schemas import FEEDS, MESSAGES, STEPS
 from pacemark.sources.store import Store
-from tests.support import assert_matches, rows_of, values_of, write_tables
+from tests.deployment import Connector
+from tests.support import Story, assert_matches, rows_of, values_of, write_tables
 
 
 def step(time='"2024-01-19T20:00"', count="7", entity='"ann"') -> str:
@@ -122,10 +123,46 @@ def test_a_feed_of_json_lines_is_replaced_by_a_rerun(spark, awkward, tmp_path):
     for _ in range(2):
         published = publishing.publish_steps_feed(spark, awkward, str(tmp_path), Settings(feed_format="json"))
     assert_matches(published, "publish_steps_feed", awkward)
-    line = next(tmp_path.glob("steps/*/part-*.json")).read_text(encoding="utf-8").split("\n")[0]
+    line = next(tmp_path.glob("steps/part-*.json")).read_text(encoding="utf-8").split("\n")[0]
     assert list(json.loads(json.loads(line)["payload"])) == ["entityId", "dateOfRecording", "stepsCount"]
 
 
+def test_publishing_again_sends_only_new_messages_to_kafka(spark, tmp_path, monkeypatch):
+    connector, story = Connector(spark, tmp_path, monkeypatch), Story()
+    for counts in ([1, 2], [], [3]):
+        source = story.walk("ann", "2024-01-19T10:00", *counts).write(tmp_path / "in")
+        publishing.publish_steps_feed(spark, source, str(tmp_path / "out"), Settings(kafka={"any": "option"}))
+    assert [json.loads(message.value)["stepsCount"] for message in connector.sent] == [1, 2, 3]
+
+
+def test_a_redrive_recovers_only_what_added_fields_spoiled_and_only_once(spark, tmp_path):
+    def extended(payload):
+        return payload[:-1] + ',"app":{"version":2}}'
+
+    cases = [
+        ("entities", '{"entityType":"person"}'),
+        ("policies", '{"policyId":"home","people":["ann"]}'),
+        ("steps-points", '{"stepsFrom":0,"stepsTo":100,"points":0}'),
+        ("steps", step('"2024-01-01T10:00"', "101")),
+        ("steps", step('"2024-01-02T10:00"', "101")),
+        *(("steps", extended(step(f'"2024-01-0{day}T10:00"', count))) for day, count in [(1, -1), (2, 1), (3, 0)]),
+        ("steps", extended(step(count='"7"'))),
+        ("steps", step().replace("stepsCount", "StepsCount")),
+    ]
+    source, output = archive(tmp_path / "in", cases), str(tmp_path / "out")
+    messages.daily_points_from_messages(spark, source, output)
+    assert rows_of(messages.quarantine_redrive(spark, source, output), "change", "old_steps", "new_steps") == [
+        ("removed", 101, None),
+        ("updated", 101, 102),
+        ("added", None, 0),
+    ]
+    assert messages.quarantine_redrive(spark, source, output).isEmpty()
+    store = Store(spark, output)
+    assert (store.version, store.read("changes").count()) == (2, 3)
+    assert values_of(store.read("daily_points"), "steps") == [102, 0]
+    assert rows_of(store.read("quarantine"), "topic", "payload") == cases[-2:]
+
+
 def test_a_failed_strict_load_names_the_message_and_publishes_nothing(spark, tmp_path):
     source = archive(tmp_path / "in", [("entities", "{}"), ("steps", step()), ("steps", "{}"), ("steps", "")])
     output = str(tmp_path / "out")

@@ -10,6 +10,7 @@ import pytest
 from pacemark.models.forecast import daily_steps_forecast
 from pacemark.models.lapses import lapse_risk
 from pacemark.models.midday import midday_award_chance
+from pacemark.models.partner import partner_fraud_risk, partner_rule_effect
 from pacemark.models.rule_effects import rule_change_effect
 from pacemark.models.segments import activity_segments
 from pacemark.models.spoofing import step_spoofing_scores
@@ -112,6 +113,37 @@ def test_identical_walkers_form_one_segment(spark, tmp_path):
     assert [row[3:] for row in activity_segments(spark, story.write(tmp_path)).collect()] == [(0, 5000, 5000)] * 2
 
 
+def test_a_crowd_and_four_rare_walkers_form_five_segments(spark, tmp_path):
+    levels = {f"walker{n}": level for n, level in enumerate([*[5000] * 100, 5002, 5060, 6500, 45000])}
+    story = Story.family(*levels)
+    for day in range(1, 8):
+        for key, level in levels.items():
+            story.walk(key, f"2024-01-0{day}T10:00", level)
+    found = activity_segments(spark, story.write(tmp_path)).select("segment", "weekday_mean", "centre_weekday")
+    assert set(found.collect()) == {(n, level, level) for n, level in enumerate(sorted(set(levels.values())))}
+
+
+def test_audit_findings_that_were_held_out_are_predicted(spark, data_dir):
+    users = partner_fraud_risk(spark, str(data_dir / "sf0.1")).where("held_out AND faked IS NOT NULL").toPandas()
+    assert len(users) > 150 and area_under_curve(users.risk, users.faked) > 0.95
+
+
+def test_the_partners_users_follow_announced_changes_by_900_steps_and_no_others(spark, data_dir):
+    changes = partner_rule_effect(spark, str(data_dir / "sf0.1")).where("affected_compared > 100").collect()
+    announced = [change for change in changes if change.rule_key in ("band_2", "Boost")]
+    assert [change.effect_steps for change in sorted(announced)] == pytest.approx([900, 900, -900], abs=250)
+    assert all(abs(change.effect_steps) < 450 for change in changes if change not in announced)
+
+
+def test_a_change_to_a_rule_for_unbelievable_totals_finds_whom_it_affects(spark, tmp_path):
+    story = Story.family("shaker", "walker").at("2024-03-01T12:00").rule("review", 60_000, 90_000, 0)
+    for day in range(-30, 16):
+        for key, steps in (("shaker", 70_000), ("walker", 8000)):
+            story.add(STEPS, key, key, datetime(2024, 3, 1, 18) + timedelta(day), steps)
+    [change] = rule_change_effect(spark, story.write(tmp_path)).where("rule_key = 'review'").collect()
+    assert (change.affected_persons, change.control_persons) == (1, 1)
+
+
 def test_planted_cheats_rank_first_with_their_trick(spark, tmp_path):
     rng, honest = random.Random(2), [f"walker{n}" for n in range(150)]
     tricks = {"shaker": "impossible_days", "skimmer": "barely_earning_days", "typist": "whole_hundreds"}
@@ -148,7 +180,9 @@ def test_a_planted_response_to_a_rule_is_told_apart_from_the_season(spark, tmp_p
         (midday_award_chance, "chance BETWEEN 0 AND 1"),
         (activity_segments, "segment BETWEEN 0 AND 4"),
         (step_spoofing_scores, "score BETWEEN 0 AND 1000"),
-        (rule_change_effect, "(effect_steps IS NULL) = (least(affected_persons, control_persons) = 0)"),
+        (rule_change_effect, "(effect_steps IS NULL) = (least(affected_compared, control_compared) = 0)"),
+        (partner_fraud_risk, "risk BETWEEN 0 AND 1"),
+        (partner_rule_effect, "(effect_steps IS NULL) = (least(affected_compared, control_compared) = 0)"),
     ],
 )
 def test_models_cope_with_awkward_and_empty_tables(spark, strained, awkward, empty, model, sound):

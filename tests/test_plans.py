@@ -1,13 +1,17 @@
 """The shape of the physical plans that matter most on a large cluster."""
 
 import re
+from datetime import datetime
 
 import pytest
 
-from pacemark.operators.skew import broadcastable_share
-from pacemark.plans import messages, reports, steps
+from pacemark.operators.grace import MAX_CALENDAR_DATES
+from pacemark.operators.skew import MIN_BLOCK_ROWS, is_small, looks_small
+from pacemark.plans import awards, messages, reports, steps
 from pacemark.programme import Programme
-from tests.support import assert_matches
+from pacemark.sources.schemas import STEPS
+from pacemark.streaming.awarding import awards_stream
+from tests.support import Story, assert_matches
 
 
 @pytest.fixture
@@ -38,11 +42,9 @@ def test_daily_points_prune_columns_push_filters_and_stay_in_the_jvm(spark, samp
     assert "EqualTo(entity_type,person)" in plan
 
 
-def test_only_the_calendar_is_broadcast_whatever_the_size_of_the_tables(strained, sample, plan_of):
+def test_large_tables_are_neither_broadcast_nor_gathered_in_one_task(strained, sample, plan_of):
     plan = plan_of(steps.daily_steps(strained, sample))
-    [calendar] = operators(plan, "BroadcastExchange")
-    [gathered] = [exchange for exchange in operators(plan, "Exchange") if "SinglePartition" in exchange]
-    assert "person_key" not in calendar + gathered
+    assert "Broadcast" not in plan and "SinglePartition" not in plan
 
 
 def test_running_sums_and_the_customer_join_share_one_shuffle_of_the_readings(strained, sample, plan_of):
@@ -64,23 +66,43 @@ def test_rankings_are_cut_down_before_their_shuffle(spark, sample, plan_of, repo
     assert any("Partial" in limit for limit in limits)
 
 
-@pytest.mark.parametrize("threshold", [1, 500, 3000])
-def test_days_close_alike_whatever_part_of_the_customers_can_be_broadcast(spark, sample, threshold):
+@pytest.mark.parametrize("threshold", [1, 500, 30_000])
+@pytest.mark.parametrize("job", [steps.daily_steps, awards.awards_replay])
+def test_days_close_alike_whatever_part_of_the_customers_can_be_broadcast(spark, sample, job, threshold):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    programme = Programme.load(session, sample)
-    assert 0 < broadcastable_share(programme.customers.select("person_key")) < 1
-    assert_matches(programme.daily_steps, "daily_steps", sample)
+    assert not Programme.load(session, sample).few_customers
+    assert_matches(job(session, sample), job.__name__, sample)
 
 
-def test_customers_that_outgrow_their_estimate_do_not_put_a_keys_readings_in_one_task(spark, sample, plan_of):
-    # Adaptive execution then trades a planned broadcast for a shuffle, if that saves a later one.
+@pytest.mark.parametrize("job", [steps.late_steps, awards.awards_replay, awards_stream])
+def test_days_close_alike_when_the_dates_are_too_many_for_the_plan(spark, awkward, job):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
-    estimate = 1 / broadcastable_share(Programme.load(session, sample).customers.select("person_key"))
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", int(estimate * 1.2))
-    programme = Programme.load(session, sample)
-    result = programme.with_customer(programme.readings).groupBy("person_key").max("steps_count")
-    result.collect()
-    for exchange in operators(plan_of(result), "Exchange"):
-        assert not (re.search(r"hashpartitioning\(person_key#\d+, \d+\)", exchange) and "steps_count" in exchange)
+    session.conf.set(MAX_CALENDAR_DATES, 5)
+    session.conf.set(MIN_BLOCK_ROWS, 100)
+    assert Programme.load(session, awkward).calendar.days is None
+    assert_matches(job(session, awkward), job.__name__, awkward)
+
+
+def test_a_replay_shuffles_its_readings_once_unless_a_key_is_hot(spark, sample, plan_of):
+    plan = plan_of(Programme.load(spark, sample).replayed_awards())
+    assert len([exchange for exchange in operators(plan, "Exchange") if "steps_count" in exchange]) == 1
+
+
+def test_customers_that_outgrow_their_small_files_are_not_broadcast(spark, tmp_path, plan_of):
+    keys = [f"{'member ' * 400}{number}" for number in range(1000)]
+    story = Story.family(*keys)
+    for number in range(3000):
+        story.add(STEPS, keys[number % 2 * (number % 50)], None, datetime(2024, 1, 19), 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1_000_000)
+    session.conf.set(MIN_BLOCK_ROWS, 100)
+    programme = Programme.load(session, story.write(tmp_path))
+    assert looks_small(programme.party_changes) and looks_small(programme.customers)
+    assert not is_small(programme.customers)
+    enriched = programme.with_customer(programme.readings)
+    for result in (programme.daily_steps, programme.running_totals(), enriched):
+        result.collect()
+        assert "Broadcast" not in plan_of(result)
+    shuffles = [exchange for exchange in operators(plan_of(enriched), "Exchange") if "steps_count" in exchange]
+    assert shuffles and all(re.search(r"hashpartitioning\(person_key#\d+, _block#\d+", shuffle) for shuffle in shuffles)

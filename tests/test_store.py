@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from pacemark.operators.state import FOLD_AFTER, KeyedTable
 from pacemark.sources import store as stores
-from pacemark.sources.files import scratch_folder, shared_folder
+from pacemark.sources.files import Folder, scratch_folder, shared_folder
 from pacemark.sources.store import Store, publish
 from tests.support import rows_of, values_of
 
@@ -36,29 +36,71 @@ def test_rows_of_another_shape_are_refused(spark, tmp_path):
         change.append("numbers", spark.range(1).selectExpr("string(id) AS id"))
 
 
+def test_after_a_rerun_a_plain_reader_sees_each_row_once(spark, tmp_path):
+    for size in (5, 2):
+        publish("numbers", spark.range(size), str(tmp_path))
+        with Store(spark, str(tmp_path)).change() as change:
+            change.append("log", spark.range(size, size + 1))
+    assert values_of(spark.read.parquet(str(tmp_path / "numbers")), "id") == [0, 1]
+    assert rows_of(spark.read.parquet(str(tmp_path / "log")), "id", "batch") == [(2, 4), (5, 2)]
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_a_commit_stopped_between_its_renames_is_complete_and_settled_later(spark, tmp_path, monkeypatch, renames):
+    def write(number):
+        with Store(spark, str(tmp_path)).change() as change:
+            change.replace("latest", spark.range(number, number + 1))
+            change.append("log", spark.range(number, number + 1))
+
+    def move_some(folder, name, target, allowed=iter(range(1 + renames)), move=Folder.move):
+        if next(allowed, None) is None:
+            raise OSError("power cut")
+        move(folder, name, target)
+
+    write(1)
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="power cut"):
+        broken.setattr(Folder, "move", move_some)
+        write(2)
+    store, expected = Store(spark, str(tmp_path)), {"latest": [2], "log": [1, 2]}
+    assert {name: values_of(store.read(name), "id") for name in expected} == expected
+    store.settle()
+    assert {name: values_of(spark.read.parquet(str(tmp_path / name)), "id") for name in expected} == expected
+
+
+def test_a_folder_that_is_not_the_stores_own_is_left_alone(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    with pytest.raises(FileExistsError, match="not a table of this store"):
+        publish("numbers", spark.range(1), str(tmp_path))
+
+
 def test_only_replaced_folders_of_the_same_run_are_removed(spark, tmp_path, monkeypatch):
+    def rewrite(store, size):
+        with store.change() as change:
+            change.replace("plain", spark.range(size))
+            change.drop("listed", [None])
+            change.update("listed", spark.range(size))
+        return store.parts("listed")[None][0]
+
     monkeypatch.setattr(stores, "KEPT_VERSIONS", 2)
-    publish("numbers", spark.range(1), str(tmp_path))
+    folders = [rewrite(Store(spark, str(tmp_path)), 9)]
     store = Store(spark, str(tmp_path))
-    folders = [*store.parts("numbers").values()]
-    for size in range(3):
-        with store.change() as change:
-            change.replace("numbers", spark.range(size))
-        folders += store.parts("numbers").values()
+    folders += [rewrite(store, size) for size in range(3)]
     assert [Path(folder).exists() for folder in folders] == [True, False, True, True]
-    assert store.unused() == [folders[0], folders[2]]
+    first_listed, first_plain, recent = store.unused()
+    assert (first_listed, spark.read.parquet(first_plain).count(), recent) == (folders[0], 9, folders[2])
 
 
 def test_a_keyed_table_keeps_the_newest_row_per_key_across_folds(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(FOLD_AFTER, 2)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     table, store, expected = KeyedTable("latest", ["key"]), Store(session, str(tmp_path)), {}
     for value, key in enumerate(["a", None, "a", None, "b"]):
         with store.change() as change:
             table.upsert(change, session.sql("SELECT string(?) AS key, ? AS value", [key, value]))
         expected[key] = value
         assert dict(Store(spark, str(tmp_path)).read("latest").collect()) == expected
-        assert len(store.parts("latest")) <= 2
+        assert len(store.parts("latest")[None]) <= 2
     assert rows_of(table.read(store, session.sql("SELECT string(NULL) AS key"))) == [(None, 3)]
 
 

@@ -1,7 +1,6 @@
 """Streaming jobs give the same rows under other cuts, crashes and uneven streams, and let go of state."""
 
 from datetime import date
-from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,51 +8,20 @@ from pyspark.errors import StreamingQueryException
 from pacemark.operators.state import FOLD_AFTER, OPEN_DAYS
 from pacemark.programme import Programme
 from pacemark.settings import Settings
-from pacemark.sources.inputs import read_table
 from pacemark.sources.schemas import ENTITIES, MESSAGES, POLICIES, RULES, STEPS
 from pacemark.sources.store import Store
-from pacemark.streaming import awarding, enrolment, ingest, live, monitors, totals
-from pacemark.streaming.inboxes import FolderInbox
+from pacemark.streaming import awarding, enrolment, ingest, live, monitors, service, totals
 from pacemark.streaming.job import replay
+from tests.deployment import Deployment
 from tests.support import Story, assert_matches, duck, rows_of, values_of
 
 
-class Deployment:
-    """One job's folders. Every run is a fresh start from the checkpoint."""
-
-    def __init__(self, job_type, spark, folder, source=None):
-        self.job_type, self.spark, self.folder, self.source = job_type, spark, folder, source
-        self.inbox = FolderInbox(spark, str(folder / "inbox"))
-        self._chapters = count()
-
-    def job(self, checkpoint="checkpoint"):
-        return self.job_type(self.spark, self.inbox, str(self.folder / "out"), self.folder / checkpoint, self.source)
-
-    def deliver(self, table, condition="true"):
-        self.inbox.deliver(table, read_table(self.spark, self.source, table).where(condition))
-        return self
-
-    def run(self):
-        job = self.job()
-        job.catch_up()
-        return job
-
-    def tell(self, story):
-        """Deliver what the story has told since the last time, and run."""
-        chapter = story.write(self.folder / f"chapter{next(self._chapters)}")
-        self.source = self.source or chapter
-        for table in story.rows.keys() & self.job_type.streamed:
-            self.inbox.deliver(table, read_table(self.spark, chapter, table))
-        story.rows.clear()
-        return self.run()
-
-
 @pytest.mark.parametrize(
     ("job_type", "name"),
     [
         (awarding.GatedAwards, "stream_gate_awards"),
         (totals.DailySteps, "stream_daily_steps"),
-        (live.ActivityPointsService, "activity_points_service"),
+        (service.ActivityPointsService, "activity_points_service"),
         (enrolment.ParkedSteps, "stream_parked_steps"),
         (monitors.SilenceAlerts, "stream_silence_alerts"),
         (monitors.FeedHealth, "stream_feed_health"),
@@ -134,7 +102,8 @@ def test_awards_delivered_again_leave_the_balances_alone(spark, awkward, tmp_pat
     awards, store = Programme.load(spark, awkward).awards().checkpoint(), Store(spark, str(tmp_path))
     for delivery in (awards.union(awards), awards.where("seq < 3e15")):
         with store.change() as change:
-            awarding.AWARDED_DAYS.upsert(change, awarding.post_awards(delivery, change))
+            held = awarding.AWARDED_DAYS.read(store)
+            awarding.AWARDED_DAYS.upsert(change, awarding.post_awards(delivery, held, change))
     assert_matches(awarding.BALANCES.read(store), "stream_policy_balances", awkward)
 
 
@@ -153,9 +122,7 @@ def test_live_awards_do_not_depend_on_which_stream_runs_ahead(spark, awkward, tm
 def test_steps_wait_for_quiet_feeds_until_their_heartbeats(spark, tmp_path):
     site, story = Deployment(live.LiveAwards, spark, tmp_path), Story.family("ann")
     assert site.tell(story.walk("ann", "2024-01-01T00:00", 8000)).result().isEmpty()
-    for feed in live.LiveAwards.streamed:
-        story.add(feed, None, *[None] * len(feed.fields))
-    assert values_of(site.tell(story).result(), "points") == [3]
+    assert values_of(site.tell(story.heartbeats()).result(), "points") == [3]
 
 
 def test_customers_do_not_depend_on_the_order_of_their_records(spark, awkward, tmp_path):
@@ -186,7 +153,7 @@ def test_ingest_ignores_later_redeliveries_and_feeds_the_batch_jobs(spark, awkwa
 
 
 def test_the_service_ignores_later_redeliveries(spark, awkward, tmp_path):
-    site = Deployment(live.ActivityPointsService, spark, tmp_path, awkward)
+    site = Deployment(service.ActivityPointsService, spark, tmp_path, awkward)
     site.deliver(MESSAGES, "seq < 3e15").run()
     assert_matches(site.deliver(MESSAGES).run().result(), "activity_points_service", awkward)
 
@@ -223,7 +190,7 @@ def test_an_alert_comes_once_and_without_the_key_returning(spark, tmp_path):
 
 
 def test_the_service_reports_its_gate_and_quarantine_or_fails_when_strict(spark, awkward, tmp_path):
-    site = Deployment(live.ActivityPointsService, spark, tmp_path, awkward).deliver(MESSAGES)
+    site = Deployment(service.ActivityPointsService, spark, tmp_path, awkward).deliver(MESSAGES)
     strict = site.job()
     strict.settings = Settings(strict=True)
     with pytest.raises(StreamingQueryException, match="has a bad message at seq"):

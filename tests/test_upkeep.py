@@ -25,7 +25,7 @@ def test_loads_insert_update_and_delete_and_leave_other_dates_alone(spark, tmp_p
         story.walk("ann", f"2024-01-0{day}T10:00", 8000)
     story.walk("bob", "2024-01-02T10:00", 8000)
     assert load() == [("ann", 1, 3), ("ann", 2, 3), ("ann", 3, 3), ("bob", 2, 3)]
-    untouched = Store(spark, output).parts("daily_points")["2024-01-01"]
+    first_day, untouched = min(Store(spark, output).parts("daily_points").items())
 
     story.walk("ann", "2024-01-02T11:00", 3000).walk("ann", "2024-01-03T11:00", -2000)
     assert load() == [("ann", 1, 3), ("ann", 2, 5), ("bob", 2, 3)]
@@ -34,7 +34,7 @@ def test_loads_insert_update_and_delete_and_leave_other_dates_alone(spark, tmp_p
     for _ in range(2):
         assert load() == [("ann", 1, 3), ("ann", 2, 5), ("ann", 3, 8), ("bob", 2, 3)]
         assert Store(spark, output).version == 3
-    assert Store(spark, output).parts("daily_points")["2024-01-01"] == untouched
+    assert Store(spark, output).parts("daily_points")[first_day] == untouched
 
 
 def test_a_load_that_stops_midway_can_be_rerun(spark, tmp_path, monkeypatch):
