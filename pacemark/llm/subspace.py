@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pacemark.llm.forest import Forest
 from pacemark.llm.rows import attach
 from pacemark.llm.vectors import as_matrix, by_tile, one_per_id
-from pacemark.llm.workers import map_batches, scramble
+from pacemark.llm.workers import binaries, flat_bytes, map_batches, scramble
 from pacemark.operators.graphs import connected_components
 from pacemark.sources.files import stash
 
@@ -32,38 +32,43 @@ _GRID = 1024
 # Boxes are fitted to a sample of at most so many coordinates. They affect the balance of tasks, never the links.
 _SAMPLE_COORDINATES = 1 << 23
 _SAMPLES_PER_BOX = 64
-_LEAF_ROWS = 256
+_TILE_COORDINATES = 1 << 22
+
+# Distances are taken between a leaf and so many other vectors at a time.
+_LEAF_ROWS, _PARTNER_ROWS = 256, 2048
 
 
 def embedding_groups(
-    vectors: DataFrame, min_cosine: float = 0.9, block_dims: int = 8, tile_rows: int = 16_384, seed: int = 0
+    vectors: DataFrame, min_cosine: float = 0.9, block_dims: int = 8, tile_rows: int | None = None, seed: int = 0
 ) -> DataFrame:
     """Link vectors whose cosine in double precision is at least ``min_cosine``, and return a row per ``vec_id``.
 
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the least id that links lead to, and
-    ``kept`` marks that vector. A task holds about two tiles of ``tile_rows`` vectors. Neither that, ``block_dims``
-    nor the rotation's ``seed`` affects the result.
+    ``kept`` marks that vector. A task holds about two tiles of ``tile_rows`` vectors, by default four million
+    coordinates each. Neither that, ``block_dims`` nor the rotation's ``seed`` affects the result.
 
     Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing. Short vectors are
     padded with zeros. Equal vectors always link, and are joined only once. Rows without an id are left out, and of
     rows that share an id the least finite vector counts. An empty table gives no rows.
     """
-    if not -1 <= min_cosine <= 1 or min(block_dims, tile_rows) < 1:
+    if not -1 <= min_cosine <= 1 or block_dims < 1 or tile_rows is not None and tile_rows < 1:
         raise ValueError("min_cosine must be from -1 to 1, and block_dims and tile_rows must be positive")
-    rows = stash(one_per_id(vectors))
+    # Sorting and joining compare the hash first, and the vectors only where it ties.
+    rows = stash(one_per_id(vectors).withColumn("hash", F.xxhash64(F.transform("embedding", lambda x: x + 0))))
     distinct = stash(
         rows.where("exists(embedding, x -> x != 0)")
-        .groupBy("embedding")
+        .groupBy("hash", "embedding")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
     total, longest = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     space = _Subspaces(-(-(longest or 1) // block_dims), block_dims, min_cosine)
+    tile_rows = tile_rows or max(_TILE_COORDINATES // space.width, _LEAF_ROWS)
     found = stash(_join(distinct, total, space, tile_rows, seed))
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.selectExpr("node AS a", "leader AS b"))
-    nodes = distinct.join(degrees.join(components, "node"), "node", "left")
-    return attach(rows, nodes, "embedding", "left").selectExpr(
+    nodes = distinct.join(degrees.join(components, "node"), "node", "left").where("copies > 1 OR links > 0")
+    return attach(rows, nodes, ["hash", "embedding"], "left").selectExpr(
         "vec_id",
         "nvl(copies - 1, 0) + nvl(links, 0) AS n_links",
         "coalesce(component, node, vec_id) AS component_id",
@@ -88,7 +93,8 @@ class _Subspaces:
 
     def points(self, codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Rotated coordinates, indexed by block, dimension and vector."""
-        return as_matrix(codes, self.width).T.astype(np.float32, order="C").reshape(self.blocks, self.dims, len(codes))
+        by_coordinate = _unpacked(codes, "i", self.width).T.astype(np.float32, order="C")
+        return by_coordinate.reshape(self.blocks, self.dims, len(codes))
 
 
 @dataclass(frozen=True)
@@ -104,7 +110,8 @@ class _Box:
 def _join(distinct: DataFrame, total: int, space: _Subspaces, tile_rows: int, seed: int) -> DataFrame:
     """Per pair of tiles, each linked ``node`` with its number of ``links`` there and a ``leader`` that it reaches."""
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(space.width, space.width))).Q
-    coded = stash(map_batches(distinct, partial(_rotate, rotation), f"{distinct.schema.toDDL()}, code array<smallint>"))
+    schema = "node bigint, copies bigint, vector binary, code binary"
+    coded = stash(map_batches(distinct, partial(_rotate, rotation), schema))
 
     sample_rows = max(1, min(4 * _SAMPLES_PER_BOX * (1 + total // tile_rows), _SAMPLE_COORDINATES // space.width))
     drawn = coded.where(F.pmod(F.xxhash64("node"), F.lit(1 + total // sample_rows)) == 0)
@@ -120,18 +127,32 @@ def _join(distinct: DataFrame, total: int, space: _Subspaces, tile_rows: int, se
     return meetings.applyInArrow(lambda rows: _join_tiles(space, rows), "node bigint, links bigint, leader bigint")
 
 
-def _doubles(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def _doubles(vectors: np.ndarray) -> np.ndarray:
     """Vectors scaled by powers of two, which changes no cosine and keeps their squares from overflowing."""
-    vectors = as_matrix(embeddings, width).astype(np.float64)
+    vectors = vectors.astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1], out=vectors)
 
 
 def _rotate(rotation: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        vectors = _doubles(batch["embedding"], len(rotation))
+        originals = as_matrix(batch["embedding"], len(rotation))
+        vectors = _doubles(originals)
         codes = np.rint(vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ rotation * _GRID).astype(np.int16)
-        bounds = np.arange(len(codes) + 1, dtype=np.int32) * len(rotation)
-        yield batch.append_column("code", pa.ListArray.from_arrays(bounds, codes.ravel()))
+        packed = {"vector": _packed(originals if originals.dtype == np.float32 else vectors), "code": _packed(codes)}
+        yield pa.record_batch({"node": batch["node"], "copies": batch["copies"], **packed})
+
+
+def _packed(matrix: np.ndarray) -> pa.Array:
+    """Each row as bytes, which Spark copies at once where it would copy an array number by number."""
+    return binaries(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).cast(pa.binary())
+
+
+def _unpacked(rows: pa.Array | pa.ChunkedArray, kind: str, width: int) -> np.ndarray:
+    """The matrix of ``_packed`` rows, whose numbers are of a NumPy ``kind``."""
+    if not len(rows):
+        return np.empty((0, width), kind)
+    data, _ = flat_bytes(rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows)
+    return data.view(f"{kind}{len(data) // (len(rows) * width)}").reshape(len(rows), width)
 
 
 def _leaves(points: np.ndarray, leaf_rows: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -184,7 +205,7 @@ def _route(space: _Subspaces, boxes: list[list[_Box]], batches: Iterator[pa.Reco
 def _join_tiles(space: _Subspaces, rows: pa.Table) -> pa.Table:
     block, low_tile, high_tile = (rows[name][0].as_py() for name in ("block", "low_tile", "high_tile"))
     nodes, copies, tile = (rows[name].to_numpy() for name in ("node", "copies", "tile"))
-    points, vectors = space.points(rows["code"]), _doubles(rows["embedding"], space.width)
+    points, vectors = space.points(rows["code"]), _doubles(_unpacked(rows["vector"], "f", space.width))
     squares, norms = np.einsum("bij,bij->bj", points, points), np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
     links, forest = np.zeros(len(rows), np.int64), Forest(len(rows))
     visitors = None if low_tile == high_tile else np.flatnonzero(tile == high_tile)
@@ -243,9 +264,13 @@ def _range_join(points: np.ndarray, hosts: np.ndarray, visitors: np.ndarray | No
     for leaf in leaves:
         lower, upper = points[:, leaf].min(axis=1, keepdims=True), points[:, leaf].max(axis=1, keepdims=True)
         near = others[_squared_gaps(other_points, lower, upper) <= budget]
-        pairs = _Pairs(leaf, near, *np.divmod(np.flatnonzero(as_host[leaf] @ as_visitor[near].T <= budget), len(near)))
+        for start in range(0, len(near), _PARTNER_ROWS):
+            partners = near[start : start + _PARTNER_ROWS]
+            close = np.flatnonzero(as_host[leaf] @ as_visitor[partners].T <= budget)
+            pairs = _Pairs(leaf, partners, *np.divmod(close, len(partners)))
+            if among_hosts and start == 0:
+                # The leaf heads ``near``, and meets only itself and the leaves after it.
+                pairs.keep(pairs.i < pairs.j)
+            yield pairs
         if among_hosts:
-            # The leaf heads ``near``, and meets only itself and the leaves after it.
-            pairs.keep(pairs.i < pairs.j)
             others, other_points = others[len(leaf) :], other_points[:, len(leaf) :]
-        yield pairs

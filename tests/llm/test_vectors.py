@@ -68,6 +68,13 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark, min_cosine, bl
     assert bag(found) == bag((n, linked[n].sum() - 1, least[n], least[n] == n) for n in range(1200))
 
 
+def test_a_cluster_of_single_precision_vectors_is_counted_in_pieces(spark):
+    draw = np.random.default_rng(3)
+    matrix = np.concatenate([1 + 0.01 * draw.normal(size=(2500, 16)), [[0.0, 1.0] * 8, [-0.0, 1.0] * 8]])
+    found = embedding_groups(numbered(spark, matrix, VECTORS.set(1, pa.field("embedding", pa.list_(pa.float32())))))
+    assert bag(found.select("n_links", "component_id")) == {(2499, 0): 2500, (1, 2500): 2}
+
+
 def test_groups_of_odd_vectors(spark):
     exactly_at_the_threshold = [(1, [1.0]), (1, [1.0]), (2, [9.0, 3.0, 3.0, 1.0])]
     extreme = [(3, [0.0, 1e300]), (4, [0.0, 1e-300])]
