@@ -10,8 +10,12 @@ import numpy as np
 
 from pacemark.llm.text_features import Features
 
-_ITERATIONS = 100
+_ITERATIONS = 200
 _REMEMBERED_STEPS = 10
+_ENTRIES_AT_A_TIME = 1 << 17
+
+# The second derivative of a row's loss once most rows are graded with confidence.
+_USUAL_CURVATURE = 0.002
 
 
 def logistic(values: np.ndarray) -> np.ndarray:
@@ -36,16 +40,41 @@ def fit_cumulative_link(
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds, gaps = unpack(parameters)
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
-        scores = np.bincount(rows, values * weights[columns], len(levels))
+        scores = _product(rows, len(levels), values, weights, columns)
         below, through = logistic(edges[levels] - scores), logistic(edges[levels + 1] - scores)
         chances = np.maximum(through - below, 1e-15)
-        by_weight = np.bincount(columns, values * (1 - below - through)[rows], width) + penalty * weights
+        by_weight = _product(columns, width, values, 1 - below - through, rows) + penalty * weights
         by_edge = np.bincount(levels, below * (1 - below) / chances, cuts + 2)
         by_edge -= np.bincount(levels + 1, through * (1 - through) / chances, cuts + 2)
         by_gap = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, gaps)
         return penalty / 2 * weights @ weights - np.log(chances).sum(), np.append(by_weight, by_gap)
 
-    return unpack(_minimize(loss_and_gradient, np.zeros(width + cuts)))[:2]
+    # The search converges much sooner if features count from their means, in units in which all are equally stiff.
+    means, squares = (_product(columns, width, moment, np.ones(len(levels)), rows) for moment in (values, values**2))
+    means /= len(levels)
+    spreads = np.append(np.maximum(squares - len(levels) * means**2, 0), np.full(cuts, len(levels)))
+    units = 1 / np.sqrt(_USUAL_CURVATURE * spreads + penalty)
+
+    def from_units(point: np.ndarray) -> np.ndarray:
+        parameters = point * units
+        parameters[width] += means @ parameters[:width]
+        return parameters
+
+    def in_units(point: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, gradient = loss_and_gradient(from_units(point))
+        gradient[:width] += gradient[width] * means
+        return loss, gradient * units
+
+    return unpack(from_units(_minimize(in_units, np.zeros(width + cuts))))[:2]
+
+
+def _product(targets: np.ndarray, size: int, values: np.ndarray, vector: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values * vector[places]`` summed by target, in pieces that stay in the processor's cache."""
+    sums = np.zeros(size)
+    for start in range(0, len(values), _ENTRIES_AT_A_TIME):
+        part = slice(start, start + _ENTRIES_AT_A_TIME)
+        sums += np.bincount(targets[part], values[part] * vector.take(places[part]), size)
+    return sums
 
 
 def _minimize(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:

@@ -76,7 +76,7 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_ratings: int = 20_000, max_features: int = 20_000, penalty: float = 0.1
+    docs: DataFrame, ratings: DataFrame, max_ratings: int = 20_000, max_features: int = 20_000, penalty: float = 1.0
 ) -> QualityModel:
     """Fit a model to ``ratings``, which give a ``doc_id`` of ``docs`` a whole ``grade``; higher is better.
 
@@ -107,17 +107,19 @@ def train_quality_model(
     entries = stash(_feature_entries(rated, levels))
     strongest = _evidence(entries, levels).orderBy(F.desc("evidence"), "bucket").limit(max_features)
     strongest = strongest.toArrow().sort_by("bucket")
-    selected = F.broadcast(docs.sparkSession.createDataFrame(strongest))
-    matrix = entries.join(selected, "bucket", "semi").select("row", "bucket", "value").toArrow()
-    rows, buckets, values = (column.to_numpy() for column in matrix.sort_by([("row", "ascending")]).columns)
-
-    known, scales = strongest["bucket"].to_numpy(), strongest["evidence"].to_numpy() / _MIN_EVIDENCE
-    columns = np.searchsorted(known, buckets)
-    features = Features(rows.astype(np.intp), columns, values * scales[columns])
-    weights, thresholds = fit_cumulative_link(features, len(known), levels, penalty)
+    known, scales = strongest["bucket"].to_numpy(), (strongest["evidence"].to_numpy() / _MIN_EVIDENCE) ** 2
+    weights, thresholds = fit_cumulative_link(_training_matrix(entries, known, scales), len(known), levels, penalty)
     return QualityModel(grades.tolist(), thresholds.tolist(), known, weights * scales)
 
 
+def _training_matrix(entries: DataFrame, known: np.ndarray, scales: np.ndarray) -> Features:
+    """The entries of the ``known`` buckets, numbered and scaled by Spark, so that the driver holds them just once."""
+    table = pa.table({"bucket": known, "column": np.arange(len(known), dtype=np.int32), "scale": scales})
+    selected = entries.join(F.broadcast(entries.sparkSession.createDataFrame(table)), "bucket")
+    matrix = selected.selectExpr("row", "column", "float(value * scale)").orderBy("row", "column").toArrow()
+    return Features(*(column.to_numpy() for column in matrix.columns))
+
+
 def _feature_entries(rated: DataFrame, levels: np.ndarray) -> DataFrame:
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

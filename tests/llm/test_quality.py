@@ -34,7 +34,7 @@ def test_held_out_documents_are_graded_as_labelled(spark, data_dir):
     model = train_quality_model(docs, ratings.where("doc_id % 3 != 0"), max_ratings=2000)
     held_out = model.grade(docs.where("doc_id % 3 = 0"), recipe.CLEAN).join(ratings, "doc_id").toPandas()
     means = held_out.groupby("grade").mean()
-    assert means.keep[recipe.CLEAN] > 0.99 and means.keep[recipe.TOXIC] < 0.06 and means.keep[recipe.JUNK] < 0.02
+    assert means.keep[recipe.CLEAN] > 0.99 and means.keep[recipe.TOXIC] < 0.04 and means.keep[recipe.JUNK] < 0.02
     assert means.expected_grade.tolist() == pytest.approx([0, 1, 2], abs=0.1)
 
 
