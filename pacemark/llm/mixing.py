@@ -142,11 +142,12 @@ class Mixture:
         sources = self._per_source(name=pa.array(self.sources, pa.string()), width=pa.array(widths, pa.int64()))
         rows = self._sized.join(sources, F.expr("source <=> name")).selectExpr("*", "place DIV width AS bucket")
         # There are at most two buckets per source and a few per shuffle partition.
-        bases = (
-            rows.groupBy("source_no", "bucket")
-            .agg(F.sum("size").alias("size"))
-            .selectExpr("source_no", "bucket", "sum(size) OVER (PARTITION BY source_no ORDER BY bucket) - size AS base")
-        )
+        buckets = rows.groupBy("source_no", "bucket").agg(F.sum("size").alias("words")).toArrow()
+        buckets = buckets.sort_by([("source_no", "ascending"), ("bucket", "ascending")])
+        source_no, words = buckets["source_no"].to_numpy(), buckets["words"].to_numpy()
+        before = np.cumsum(words) - words
+        in_source = before - before[np.searchsorted(source_no, source_no)]
+        bases = self._spark.createDataFrame(buckets.drop_columns("words").append_column("base", [in_source]))
         through = "OVER (PARTITION BY source_no, bucket ORDER BY place, key ROWS UNBOUNDED PRECEDING)"
         placed = rows.join(F.broadcast(bases), ["source_no", "bucket"])
         return stash(placed.selectExpr("key", "source_no", "size", f"base + sum(size) {through} - size AS first"))
