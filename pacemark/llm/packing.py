@@ -1,8 +1,8 @@
 """Packing documents into training sequences of a fixed length, online and in bounded space.
 
 Each task keeps a fixed number of windows open and puts every piece into the one that it fills best.
-When it fits in none, the fullest window is emitted. What is still open at the end is merged with
-the leftovers of other tasks. Only those leftovers are shuffled.
+When it fits in none, the fullest window is emitted. The windows that are still open at the end are
+merged, first with each other and then with the leftovers of other tasks. Only the latter are shuffled.
 """
 
 from bisect import bisect_left, bisect_right, insort
@@ -34,6 +34,7 @@ _PLACED = pa.schema(
     }
 )
 _TASKS_PER_MERGE = 64
+_ROOM_WORTH_MERGING = 0.01
 _WINDOWS_PER_BATCH = 256
 
 # A sequence id holds the task's number above these bits. The highest of them marks a merged sequence.
@@ -92,7 +93,8 @@ def pack(
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = pack_online(_pieces(batches, encoder, capacity), capacity, open_windows, max_padding)
-        return _as_batches(windows, TaskContext.get().partitionId() << _SEQUENCE_BITS)
+        first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
+        return _as_batches(_merge_own_leftovers(windows, capacity, max_padding), first_id)
 
     def merge_group(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
@@ -163,6 +165,19 @@ def merge_leftovers(pieces: list[Piece], capacity: int, max_padding: int) -> Ite
         yield window
 
 
+def _merge_own_leftovers(windows: Iterable[Window], capacity: int, max_padding: int) -> Iterator[Window]:
+    """Merge one task's leftovers. The windows that still have room to speak of, as a rule one, stay leftovers."""
+    pieces = []
+    for window in windows:
+        if window.leftover:
+            pieces += window.pieces
+        else:
+            yield window
+    for window in merge_leftovers(pieces, capacity, max_padding):
+        window.leftover = window.room > min(max_padding, _ROOM_WORTH_MERGING * capacity)
+        yield window
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], encoder: Encoder, capacity: int) -> Iterator[Piece]:
     for batch in batches:
         for part in text_slices(batch["text"], ENCODED_BYTES):
