@@ -10,6 +10,7 @@ from pacemark.operators.frames import union
 from pacemark.operators.ranges import range_join
 from pacemark.operators.skew import Split, earliest, lookup, running_sum
 from pacemark.operators.tiers import (
+    Tiers,
     assign_ranges,
     choose_winners,
     current_rules,
@@ -116,7 +117,7 @@ def tier_budget_shift(
 
     With gaps and overlaps the cost can rise again, so bisection would be wrong. But a total's pay
     changes only at the shifts where a bound passes it, and adding up those changes in order gives
-    the exact cost of every shift.
+    the exact cost of every shift up to one that is sure to be enough.
     """
     programme = Programme.load(spark, source, settings)
     tiers = programme.tiers
@@ -124,7 +125,8 @@ def tier_budget_shift(
     bounds = rule_bounds(tiers.rules).selectExpr("bigint(bound) AS bound", "bound + 1L AS beyond")
     bounds = tiers.score(bounds, "bound").withColumn("below", worth())
     bounds = tiers.score(bounds, "beyond").select("bound", "beyond", "below", worth().alias("above"))
-    crossings = range_join(totals, bounds.where("below != above"), "steps", "beyond", f"{2**63 - 1}").selectExpr(
+    reach = f"nvl(try_add(bound, {_ample_shift(totals, tiers, min(budgets))}L), {2**63 - 1})"
+    crossings = range_join(totals, bounds.where("below != above"), "steps", "beyond", reach).selectExpr(
         "steps - bound AS shift",
         "days * (below - above) AS cost",
         "days * (int(below > 0) - int(above > 0)) AS earning",
@@ -151,3 +153,17 @@ def tier_budget_shift(
             F.expr("min_by(earning, shift) AS earning_days"),
         )
     )
+
+
+def _ample_shift(totals: DataFrame, tiers: Tiers, budget_percent: int) -> int:
+    """A shift that leaves so few days above the lowest paying bound that even the best pay for them is in budget."""
+    lowest, best = tiers.rules.where("points > 0").selectExpr("nvl(min(steps_from), 0)", "nvl(max(points), 0)").first()
+    by_magnitude = (
+        tiers.score(totals.where(f"steps > {lowest}"))
+        .groupBy(F.expr(f"length(bin(steps - ({lowest}))) AS bits"))
+        .agg(F.sum("days").alias("days"), F.sum(F.col("days") * worth()).alias("paid"))
+        .collect()
+    )
+    budget = budget_percent * sum(row.paid for row in by_magnitude)
+    fits = (100 * best * sum(row.days for row in by_magnitude if row.bits > bits) <= budget for bits in range(63))
+    return 2 ** [*fits, True].index(True) - 1
