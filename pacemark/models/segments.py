@@ -67,7 +67,8 @@ def _centres(habits: DataFrame, segments: int) -> list[Point]:
     # Seeding by sampling can miss rare points, and a centre can lose all of its own.
     while len(centres) < segments:
         distance, *farthest = _nearest(habits, centres).agg(F.max(F.struct("distance", *_MEANS))).first()[0]
-        more = _refined(habits, [*centres, tuple(farthest)], tolerance) if distance else centres
+        # The points that are left to separate may be closer together than the tolerance.
+        more = _refined(habits, [*centres, tuple(farthest)], math.sqrt(distance) / 1000) if distance else centres
         if more == centres:
             break
         centres = more
