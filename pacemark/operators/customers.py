@@ -88,7 +88,7 @@ def enrolments(changes: DataFrame, clock: str) -> DataFrame:
     )
 
 
-def timeline_split(readings: DataFrame, changes: DataFrame, clock: str = "arrival_ts", share: float = 1.0) -> Split:
+def timeline_split(readings: DataFrame, changes: DataFrame, clock: str, share: float) -> Split:
     """Where to cut the readings and changes of hot keys, in order of ``clock``, given a random ``share`` of each."""
     order = dict.fromkeys([clock, "seq", "change_seq"])
     return Split(_timeline(readings, changes, clock), ["person_key"], list(order), share=share)

@@ -15,93 +15,98 @@ from pacemark.operators.frames import binary_search, union
 from pacemark.operators.skew import Split, broadcast_threshold, earlier_max
 from pacemark.sources.files import materialize
 
-# Session setting: a calendar of up to this many dates is built into the plan; a longer one is merged into the feed.
-MAX_CALENDAR_DATES = "spark.pacemark.maxCalendarDates"
+# The period in which a reading was recorded, counted from 1970.
+DAYS = "unix_date(activity_date)"
+HOURS = f"24L * {DAYS} + hour(recorded_at)"
 
-_DEFAULT_MAX_CALENDAR_DATES = 50_000
+# Session setting: a calendar of up to this many periods is built into the plan; a longer one is merged into the feed.
+MAX_CALENDAR_PERIODS = "spark.pacemark.maxCalendarPeriods"
+
+_DEFAULT_MAX_CALENDAR_PERIODS = 50_000
 _SHORT_KEY_BYTES = 96
 _SHORT_ROW_BYTES = 128
 
 
 class Calendar:
-    """The newest date that customers had reported at each ``position`` of the step feed.
+    """The newest ``period`` that customers had reported at each ``position`` of the step feed.
 
-    ``firsts`` has an ``activity_date`` and ``position`` for at least the first such reading of each date.
-    ``days`` lists those dates as days since 1970, or is None if they are too many, and ``newest_day`` is the greatest.
+    ``firsts`` has those two columns for at least the first such reading of each period. ``periods`` lists
+    them, or is None if they are too many, and ``newest`` is the greatest.
     """
 
     def __init__(self, firsts: DataFrame, position: Column):
         self._position = position
-        self._firsts = firsts.groupBy(F.expr("unix_date(activity_date) AS _day")).agg(F.expr("min(position) AS _at"))
-        most = _most_dates(firsts)
-        entries = self._firsts.orderBy("_at").limit(most + 1).select("_day", F.to_json(F.struct("*"), EXACT_JSON_TIMES))
-        self.days, self.newest_day, self._advances = [], None, []
-        for day, entry in entries.collect():
-            self.days.append(day)
-            if self.newest_day is None or day > self.newest_day:
-                self.newest_day = day
+        self._firsts = firsts.groupBy(F.expr("period AS _period")).agg(F.expr("min(position) AS _at"))
+        most = _most_periods(firsts)
+        in_order = self._firsts.orderBy("_at").limit(most + 1)
+        self.periods, self.newest, self._advances = [], None, []
+        for period, entry in in_order.select("_period", F.to_json(F.struct("*"), EXACT_JSON_TIMES)).collect():
+            self.periods.append(period)
+            if self.newest is None or period > self.newest:
+                self.newest = period
                 self._advances.append(entry)
-        if len(self.days) > most:
-            self.days, self._firsts = None, materialize(self._firsts)
-            self.newest_day = self._firsts.selectExpr("max(_day)").first()[0]
+        if len(self.periods) > most:
+            self.periods, self._firsts = None, materialize(self._firsts)
+            self.newest = self._firsts.selectExpr("max(_period)").first()[0]
+
+    def with_newest(self, readings: DataFrame) -> DataFrame:
+        """Add ``newest``: the newest period that customers had reported up to each reading."""
+        if self.periods is None:
+            # A first reading precedes its own copy in the feed.
+            timeline = union(readings.withColumns({"_at": self._position, "_is_reading": F.lit(True)}), self._firsts)
+            merged = Split(timeline, [], ["_at", "_is_reading"]).scan(timeline, newest=earlier_max("_period"))
+            return merged.where("_is_reading").select(*readings.columns, "newest")
+        schema = f"array<{self._firsts.schema.simpleString()}>"
+        advances = F.from_json(F.lit(f"[{','.join(self._advances)}]"), schema, EXACT_JSON_TIMES)
+        passed = binary_search(readings, "newest", advances["_at"], len(self._advances), self._position)
+        return passed.withColumn("newest", F.get(advances["_period"], F.expr("newest - 1")))
 
     def with_days_behind(self, readings: DataFrame) -> DataFrame:
-        """Add ``days_behind``: how far each reading's date lies before the newest date so far, or 0."""
-        dated = self._by_merging(readings) if self.days is None else self._by_constant(readings)
-        return dated.selectExpr(*readings.columns, "greatest(_newest - unix_date(activity_date), 0) AS days_behind")
+        """In a calendar of ``DAYS``, add ``days_behind``: how far each reading's date is behind the newest, or 0."""
+        return self.with_newest(readings).selectExpr("* EXCEPT (newest)", f"greatest(newest - {DAYS}, 0) days_behind")
 
     def within_grace(self, readings: DataFrame, grace_days: int) -> DataFrame:
         """The readings that came while their day was still open."""
         return self.with_days_behind(readings).where(f"days_behind <= {grace_days}").drop("days_behind")
 
-    def _by_constant(self, readings: DataFrame) -> DataFrame:
-        schema = f"array<{self._firsts.schema.simpleString()}>"
-        advances = F.from_json(F.lit(f"[{','.join(self._advances)}]"), schema, EXACT_JSON_TIMES)
-        passed = binary_search(readings, "_passed", advances["_at"], len(self._advances), self._position)
-        return passed.withColumn("_newest", F.get(advances["_day"], F.expr("_passed - 1")))
-
-    def _by_merging(self, readings: DataFrame) -> DataFrame:
-        timeline = union(readings.withColumn("_at", self._position), self._firsts)
-        return Split(timeline, [], ["_at"]).scan(timeline, _newest=earlier_max("_day")).where("_day IS NULL")
-
 
 class Pacers:
-    """The customers, whose readings are the only ones that move the calendar.
+    """The customers, whose readings are the only ones that move a calendar of the given ``period``.
 
     ``customers`` has ``person_key``, and may have the ``since`` from which a key counts, a value of the first
     column of ``order``. Unless they are ``few`` enough to broadcast, a bounded part of them shows how late
-    each date's first reading can be. Only the readings up to there, and all on dates that the part doesn't
+    each period's first reading can be. Only the readings up to there, and all in periods that the part doesn't
     report, are then shuffled to meet every customer. The choice of the part doesn't affect the calendar.
     """
 
-    def __init__(self, customers: DataFrame, few: bool, order: Sequence[str] = ("seq",)):
-        self._customers, self._few, self._clock = customers.withColumn("_listed", F.lit(True)), few, order[0]
+    def __init__(self, customers: DataFrame, few: bool, order: Sequence[str] = ("seq",), period: str = DAYS):
+        self._customers, self._few = customers.selectExpr("*", "true AS _listed"), few
+        self._clock, self._period = order[0], F.expr(f"{period} AS period")
         self._position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
         self._counts = f"_listed AND nvl(since <= {order[0]}, true)" if "since" in customers.columns else "_listed"
 
     def sight(self, readings: DataFrame, *apart: str) -> DataFrame:
-        """Per date and value of ``apart``, the first ``position`` at which a broadcast customer reported it."""
+        """Per ``period`` and value of ``apart``, the first ``position`` at which a broadcast customer reported it."""
         known = self._customers
         if not self._few:
             most = max(broadcast_threshold(known.sparkSession), 0) // _SHORT_ROW_BYTES
             known = known.where(f"octet_length(person_key) <= {_SHORT_KEY_BYTES}").limit(most)
         first = F.min(F.when(F.expr(self._counts), self._position)).alias("position")
-        return readings.join(F.broadcast(known), "person_key", "left").groupBy("activity_date", *apart).agg(first)
+        return readings.join(F.broadcast(known), "person_key", "left").groupBy(self._period, *apart).agg(first)
 
     def calendar(self, readings: DataFrame, sighted: DataFrame | None = None) -> Calendar:
         """The calendar of ``readings``. ``sighted`` is what ``sight`` gave for them, if it has been called."""
-        firsts = (self.sight(readings) if sighted is None else sighted).dropna(subset=["activity_date", "position"])
+        firsts = (self.sight(readings) if sighted is None else sighted).dropna(subset=["period", "position"])
         if not self._few:
-            bounds = firsts.groupBy("activity_date").agg(F.expr("min(position) AS bound")).limit(_most_dates(readings))
+            bounds = firsts.groupBy("period").agg(F.expr("min(position) AS bound")).limit(_most_periods(readings))
             early = materialize(
-                readings.select("person_key", "activity_date", self._clock, self._position.alias("position"))
-                .join(F.broadcast(bounds), "activity_date", "left")
+                readings.select("person_key", self._clock, self._period, self._position.alias("position"))
+                .join(F.broadcast(bounds), "period", "left")
                 .where("nvl(position <= bound, true)")
             )
-            by_person = Split(early, ["person_key"], ["position"])
-            firsts = by_person.join(early, self._customers).where(self._counts)
+            firsts = Split(early, ["person_key"], ["position"]).join(early, self._customers).where(self._counts)
         return Calendar(firsts, self._position)
 
 
-def _most_dates(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(MAX_CALENDAR_DATES, str(_DEFAULT_MAX_CALENDAR_DATES)))
+def _most_periods(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_CALENDAR_PERIODS, str(_DEFAULT_MAX_CALENDAR_PERIODS)))

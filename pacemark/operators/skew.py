@@ -113,6 +113,10 @@ class Split:
         """Roughly how many rows there are to cut."""
         return round(self._count() / self._share)
 
+    def find_cuts(self) -> None:
+        """Read the rows now rather than at first use, so that it can be done beside other work."""
+        _ = self._hot
+
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``BLOCK``. A ``scan`` and a ``join`` of marked rows share one shuffle."""
         if not self._hot or BLOCK in rows.columns:

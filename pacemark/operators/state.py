@@ -98,14 +98,14 @@ class OpenDays:
 
     def __init__(self, change: Change, survey: Survey, grace_days: int, carried: Sequence[str] = ()):
         self._change, self._survey, calendar = change, survey, survey.calendar
-        self.dates, self.by_person = calendar.days, survey.by_person
+        self.dates, self.by_person = calendar.periods, survey.by_person
         self.closed: DataFrame | None = None
         before = change.marks.get("newest_day")
         timely = calendar.within_grace(survey.readings.drop("recorded_at"), grace_days)
         if before is not None:
             timely = timely.where(f"unix_date(activity_date) >= {before - grace_days}")
         self._counted = survey.with_customer(timely, *carried)
-        newest = max((day for day in (before, calendar.newest_day) if day is not None), default=None)
+        newest = max((day for day in (before, calendar.newest) if day is not None), default=None)
         change.marks["newest_day"] = newest
         self.closes_days = before is None or newest > before
         self._first_open_day = (newest or 0) - grace_days

@@ -5,7 +5,7 @@ those follow the calendar, the cuts in hot keys and the quarantine.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +14,7 @@ from pacemark.operators.grace import Calendar, Pacers
 from pacemark.operators.messages import incomplete_records, is_incomplete
 from pacemark.operators.skew import Split, is_small, sized, widest_sample
 from pacemark.operators.totals import COMPLETE, complete_readings
-from pacemark.sources.files import materialize
+from pacemark.sources.files import materialize, run_together
 from pacemark.sources.schemas import STEPS
 
 
@@ -33,7 +33,9 @@ class Survey:
 
     @cached_property
     def calendar(self) -> Calendar:
-        return self._pacers.calendar(self.readings, self._findings)
+        """The calendar of days. Whoever needs it will need the cuts too, so they are found beside it."""
+        work = [partial(self._pacers.calendar, self.readings, self._findings), self.by_person.find_cuts]
+        return run_together(self._steps.sparkSession, work)[0]
 
     @cached_property
     def by_person(self) -> Split:

@@ -6,7 +6,7 @@ scores -1, so that a gap in the rules shows in the output.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -17,7 +17,7 @@ from pacemark.functions.times import ticks
 from pacemark.operators.frames import binary_search, last_per_key, union
 from pacemark.operators.ranges import range_join
 from pacemark.operators.skew import Split, lookup, previous, running_sum
-from pacemark.sources.files import materialize
+from pacemark.sources.files import materialize, run_together
 
 # Session setting: up to this many rules are built into the plan as a constant; more are joined.
 MAX_INLINE_RULES = "spark.pacemark.maxInlineRules"
@@ -89,6 +89,10 @@ class Tiers:
             }
         ).drop("winner", "_now")
 
+    def score_when_ready(self, prepare: Callable[[], DataFrame]) -> DataFrame:
+        """``score`` the rows that ``prepare`` returns, and fetch the rules while it runs its own jobs."""
+        return self.score(run_together(self.rules.sparkSession, [prepare, lambda: self._few])[0])
+
     @cached_property
     def _few(self) -> list[Row] | None:
         """The rules in order of precedence, or None if there are too many to inline."""

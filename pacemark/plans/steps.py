@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from pacemark.functions.labels import worth
 from pacemark.functions.times import date_of
-from pacemark.operators.customers import attach_known_customer, timeline_split
 from pacemark.operators.frames import union
+from pacemark.operators.grace import DAYS, HOURS
 from pacemark.operators.skew import Split, earlier_max
+from pacemark.operators.survey import LiveSurvey
 from pacemark.operators.totals import COMPLETE, DAY, running_totals
 from pacemark.programme import Programme
 from pacemark.settings import DEFAULTS, Settings
-from pacemark.sources.files import stash
+from pacemark.sources.files import materialize
 from pacemark.sources.schemas import STEPS
 from pacemark.sources.store import publish
 
@@ -31,9 +32,8 @@ def steps_enriched_asof(spark: SparkSession, source: str, settings: Settings = D
     """Each complete step record with its customer as known when it arrived, if there was one."""
     programme = Programme.load(spark, source, settings)
     shown = ("entity_seq", "policy_seq", "policy_id")
-    readings, changes = programme.readings, programme.party_changes
-    known = attach_known_customer(readings, changes, shown, timeline_split(readings, changes))
-    return known.select("seq", *DAY, "steps_count", *shown)
+    survey = LiveSurvey(programme.feed(STEPS), programme.party_changes, "arrival_ts")
+    return survey.with_customer(programme.readings, *shown).select("seq", *DAY, "steps_count", *shown)
 
 
 def daily_steps(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -155,12 +155,16 @@ def grace_sensitivity(
 
 
 def _with_stream_time(programme: Programme) -> DataFrame:
-    """Customers' late readings and those of the newest date so far, which alone can move stream time.
+    """Customers' late readings and those of the newest hour so far, which alone can move stream time.
 
     Each has the greatest time reported before it and up to it.
     """
-    judged = programme.calendar.with_days_behind(programme.readings)
-    judged = judged.selectExpr("*", f"days_behind > {programme.settings.grace_days} AS late")
-    telling = stash(programme.with_customer(judged.where("late OR days_behind = 0")))
+    judged = (
+        programme.calendar_of(HOURS)
+        .with_newest(programme.readings)
+        .selectExpr("*", f"int((newest - 24L * {DAYS}) DIV 24) AS days_behind")
+        .selectExpr("*", f"days_behind > {programme.settings.grace_days} AS late")
+    )
+    telling = materialize(programme.with_customer(judged.where(f"late OR newest = {HOURS}")))
     timed = Split(telling, [], ["seq"]).scan(telling, previous_time=earlier_max("recorded_at"))
     return timed.selectExpr("*", "greatest(previous_time, recorded_at) AS stream_time")

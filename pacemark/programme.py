@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pacemark.operators.customers import latest_parties, only_customers, party_changes
 from pacemark.operators.gates import apply_gate, nonzero
-from pacemark.operators.grace import Calendar, Pacers
+from pacemark.operators.grace import DAYS, Calendar, Pacers
 from pacemark.operators.skew import BLOCK, is_small, sized
 from pacemark.operators.survey import LiveSurvey, Survey
 from pacemark.operators.tiers import Tiers, current_rules, rule_versions
@@ -83,7 +83,10 @@ class Programme:
     @cached_property
     def calendar(self) -> Calendar:
         """The survey's calendar, from fewer columns, for jobs that need nothing else of the survey."""
-        return Pacers(self.customers.select("person_key"), self.few_customers).calendar(self.readings)
+        return self.calendar_of(DAYS)
+
+    def calendar_of(self, period: str) -> Calendar:
+        return Pacers(self.customers.select("person_key"), self.few_customers, period=period).calendar(self.readings)
 
     @cached_property
     def timely_readings(self) -> DataFrame:
@@ -101,7 +104,7 @@ class Programme:
 
     @cached_property
     def daily_tiers(self) -> DataFrame:
-        return self.tiers.score(self.daily_steps.select(*DAY, "policy_id", "steps"))
+        return self.tiers.score_when_ready(lambda: self.daily_steps.select(*DAY, "policy_id", "steps"))
 
     @cached_property
     def daily_points(self) -> DataFrame:
@@ -115,7 +118,7 @@ class Programme:
 
     def scored_totals(self, *columns: str) -> DataFrame:
         """``running_totals`` with their score, zeros included."""
-        return self.tiers.score(self.running_totals(*columns))
+        return self.tiers.score_when_ready(partial(self.running_totals, *columns))
 
     def awards(self, gate: str = "nonzero") -> DataFrame:
         """The cumulative awards that ``gate`` lets through."""
@@ -124,7 +127,10 @@ class Programme:
 
     def replayed_awards(self) -> DataFrame:
         """The awards of a live run, in which each step sees only what had arrived before it."""
+        tiers = Tiers(rule_versions(self.feed(RULES)), "arrival_ts")
+        return nonzero(tiers.score_when_ready(self._replayed_totals))
+
+    def _replayed_totals(self) -> DataFrame:
         survey = LiveSurvey(self.feed(STEPS), self.party_changes, "arrival_ts")
         timely = survey.calendar.within_grace(self.readings, self.settings.grace_days)
-        totals = running_totals(survey.with_customer(timely, *PINNED), survey.by_person, PINNED)
-        return nonzero(Tiers(rule_versions(self.feed(RULES)), "arrival_ts").score(totals))
+        return running_totals(survey.with_customer(timely, *PINNED), survey.by_person, PINNED)

@@ -11,7 +11,7 @@ from pacemark.sources.files import materialize
 from pacemark.sources.schemas import STEPS
 from pacemark.sources.store import Change
 from pacemark.streaming.job import StreamJob, replay
-from pacemark.streaming.ordering import split_by_turn
+from pacemark.streaming.ordering import Turn
 
 WINDOWS = KeyedTable("windows", ("window_start",))
 SENDERS = KeyedTable("senders", ("record_key",))
@@ -61,7 +61,8 @@ class SilenceAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         before = change.marks.get("reached", -(2**63))
-        batch, overtaken = split_by_turn(batch, STEPS, self.clock, change, self.settings)
+        turn = Turn(batch, STEPS, self.clock, change)
+        batch, overtaken = turn.records, turn.take(self.settings)
         if overtaken is not None:
             change.append("quarantine", overtaken)
         now = change.marks.get("reached", before)

@@ -27,21 +27,24 @@ def out_of_order(records: DataFrame, feed: Feed, settings: Settings) -> DataFram
     return rejects
 
 
-def split_by_turn(
-    batch: DataFrame, feed: Feed, clock: str, change: Change, settings: Settings
-) -> tuple[DataFrame, DataFrame | None]:
-    """The records that follow all earlier batches in ``clock``, and the others as ``out_of_order``, if any."""
-    position = ticks(clock, clock)
-    first, last = batch.agg(F.min(position), F.max(position)).collect()[0]
-    reached = change.marks.get("reached")
-    if first is None:
-        return batch, None
-    change.marks["reached"] = last if reached is None else max(last, reached)
-    # Arrival times may tie, but a position belongs to one record.
-    passed = None if reached is None else reached if clock == "seq" else reached - 1
-    if passed is None or first > passed:
-        return batch, None
-    return batch.where(position > passed), out_of_order(batch.where(position <= passed), feed, settings)
+class Turn:
+    """One batch of a feed that must come in order of ``clock``. Its ``records`` follow all earlier batches."""
+
+    def __init__(self, batch: DataFrame, feed: Feed, clock: str, change: Change):
+        self._batch, self._feed, self._position, self._marks = batch, feed, ticks(clock, clock), change.marks
+        reached = change.marks.get("reached")
+        # Arrival times may tie, but a position belongs to one record.
+        self._passed = reached if reached is None or clock == "seq" else reached - 1
+        self.records = batch if reached is None else batch.where(self._position > self._passed)
+
+    def take(self, settings: Settings) -> DataFrame | None:
+        """Move the mark ``reached`` to the batch's end, and return its other records as ``out_of_order``, if any."""
+        [(first, last)] = self._batch.agg(F.min(self._position), F.max(self._position)).collect()
+        if last is not None:
+            self._marks["reached"] = max(last, self._marks.get("reached", last))
+        if None in (first, self._passed) or first > self._passed:
+            return None
+        return out_of_order(self._batch.where(self._position <= self._passed), self._feed, settings)
 
 
 class Receipts:

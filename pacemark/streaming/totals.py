@@ -1,7 +1,7 @@
 """Daily totals from the step stream, with customers and rules loaded before the first step."""
 
 from abc import abstractmethod
-from functools import cached_property
+from functools import cached_property, partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,11 @@ from pacemark.operators.tiers import Tiers
 from pacemark.operators.totals import DAY, complete_readings
 from pacemark.programme import DAILY_POINTS, Programme
 from pacemark.settings import DEFAULTS, Settings
-from pacemark.sources.files import stash
+from pacemark.sources.files import run_together, stash
 from pacemark.sources.schemas import STEPS
 from pacemark.sources.store import Change
 from pacemark.streaming.job import StreamJob, replay
-from pacemark.streaming.ordering import split_by_turn
+from pacemark.streaming.ordering import Turn
 
 
 class CountingJob(StreamJob):
@@ -54,21 +54,26 @@ class CountingJob(StreamJob):
         return super().start(interval)
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        steps, overtaken = batch, None
+        turn = Turn(batch, STEPS, self.clock, change)
+        survey = Survey(turn.records, *self._customers_of(turn.records))
+        work = [partial(OpenDays, change, survey, self.settings.grace_days, self.carried)]
         if not self.inbox.keeps_order:
-            steps, overtaken = split_by_turn(batch, STEPS, self.clock, change, self.settings)
-        customers, few = self.store.read("customers"), change.marks["few_customers"]
-        if not few:
-            customers = stash(narrowed(customers, complete_readings(steps), ["person_key"]))
-            few = is_small(customers)
-        survey = Survey(steps, customers, few)
-        change.append("quarantine", union(survey.incomplete, overtaken))
-        self.count(OpenDays(change, survey, self.settings.grace_days, self.carried), change)
+            work.append(partial(turn.take, self.settings))
+        days, *overtaken = run_together(self.spark, work)
+        change.append("quarantine", union(survey.incomplete, *overtaken))
+        self.count(days, change)
 
     @cached_property
     def tiers(self) -> Tiers:
         return Tiers(self.store.read("rules"))
 
+    def _customers_of(self, steps: DataFrame) -> tuple[DataFrame, bool]:
+        """At least the customers who sent ``steps``, and whether they are few enough to broadcast."""
+        if self.store.marks["few_customers"]:
+            return self.store.read("customers"), True
+        senders = stash(narrowed(self.store.read("customers"), complete_readings(steps), ["person_key"]))
+        return senders, is_small(senders)
+
 
 class DailySteps(CountingJob):
     """Upserts the totals of open days, and moves a day to ``closed_days`` when it closes."""

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from pacemark.operators.grace import MAX_CALENDAR_DATES
+from pacemark.operators.grace import MAX_CALENDAR_PERIODS
 from pacemark.operators.skew import MIN_BLOCK_ROWS, is_small, looks_small
 from pacemark.plans import awards, messages, reports, steps
 from pacemark.programme import Programme
@@ -78,9 +78,9 @@ def test_days_close_alike_whatever_part_of_the_customers_can_be_broadcast(spark,
 @pytest.mark.parametrize("job", [steps.late_steps, awards.awards_replay, awards_stream])
 def test_days_close_alike_when_the_dates_are_too_many_for_the_plan(spark, awkward, job):
     session = spark.newSession()
-    session.conf.set(MAX_CALENDAR_DATES, 5)
+    session.conf.set(MAX_CALENDAR_PERIODS, 5)
     session.conf.set(MIN_BLOCK_ROWS, 100)
-    assert Programme.load(session, awkward).calendar.days is None
+    assert Programme.load(session, awkward).calendar.periods is None
     assert_matches(job(session, awkward), job.__name__, awkward)
 
 
