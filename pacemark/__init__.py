@@ -1,3 +1,3 @@
 """Pacemark turns step counts into daily reward points, over tables or streams, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
