@@ -18,7 +18,7 @@ from pacemark.sources.files import materialize, run_together
 from pacemark.sources.schemas import STEPS
 
 
-class Survey:
+class Census:
     """Step records in order of ``seq``, to be counted for ``customers`` who were known before them all.
 
     ``few`` says whether the customers have been measured as small enough to broadcast.
@@ -74,7 +74,7 @@ class Survey:
         return self._findings.where("picked IS NOT NULL").select("picked.*")
 
 
-class LiveSurvey(Survey):
+class LiveCensus(Census):
     """Step records in order of ``clock``, each of which sees only the party ``changes`` that came before it."""
 
     def __init__(self, steps: DataFrame, changes: DataFrame, clock: str):

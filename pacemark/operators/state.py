@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pacemark.operators.frames import last_per_key, union
 from pacemark.operators.skew import looks_small
-from pacemark.operators.survey import Survey
+from pacemark.operators.census import Census
 from pacemark.operators.totals import DAY, running_totals
 from pacemark.sources.files import materialize
 from pacemark.sources.store import STAMP, Change, Tables
@@ -96,15 +96,15 @@ class OpenDays:
     once; both save the new totals, and leave in ``closed`` the final totals of the days that this batch closed.
     """
 
-    def __init__(self, change: Change, survey: Survey, grace_days: int, carried: Sequence[str] = ()):
-        self._change, self._survey, calendar = change, survey, survey.calendar
-        self.dates, self.by_person = calendar.periods, survey.by_person
+    def __init__(self, change: Change, census: Census, grace_days: int, carried: Sequence[str] = ()):
+        self._change, self._census, calendar = change, census, census.calendar
+        self.dates, self.by_person = calendar.periods, census.by_person
         self.closed: DataFrame | None = None
         before = change.marks.get("newest_day")
-        timely = calendar.within_grace(survey.readings.drop("recorded_at"), grace_days)
+        timely = calendar.within_grace(census.readings.drop("recorded_at"), grace_days)
         if before is not None:
             timely = timely.where(f"unix_date(activity_date) >= {before - grace_days}")
-        self._counted = survey.with_customer(timely, *carried)
+        self._counted = census.with_customer(timely, *carried)
         newest = max((day for day in (before, calendar.newest) if day is not None), default=None)
         change.marks["newest_day"] = newest
         self.closes_days = before is None or newest > before
@@ -116,9 +116,9 @@ class OpenDays:
         The ``pinned`` columns keep the values of the day's first reading.
         """
         added = self._counted.selectExpr("*", "bigint(steps_count) AS steps", "1L AS records")
-        position = f"struct({', '.join(self._survey.order)})"
+        position = f"struct({', '.join(self._census.order)})"
         changed = materialize(
-            union(added, self.recall(OPEN_DAYS, self._survey.readings))
+            union(added, self.recall(OPEN_DAYS, self._census.readings))
             .groupBy(*DAY)
             .agg(
                 *(F.expr(f"min_by({column}, {position}) AS {column}") for column in pinned),
@@ -134,7 +134,7 @@ class OpenDays:
 
     def running_totals(self, *pinned: str) -> DataFrame:
         """Each counted reading with its day's total so far and the day's first ``pinned`` values."""
-        opening = self.recall(OPEN_DAYS, self._survey.readings)
+        opening = self.recall(OPEN_DAYS, self._census.readings)
         totals = materialize(running_totals(self._counted, self.by_person, pinned, opening))
         days = totals.select(*DAY, *pinned, "steps", "records")
         self.closed = self.remember(OPEN_DAYS, last_per_key(days, DAY, "records"))

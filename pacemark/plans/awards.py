@@ -49,7 +49,7 @@ def awards_changelog(
     store = Store(spark, output)
     with store.change() as change:
         change.replace("awards", audited(nonzero(scored), taps.get("after_gate")))
-        change.replace("quarantine", union(programme.survey.incomplete, *incomplete))
+        change.replace("quarantine", union(programme.census.incomplete, *incomplete))
         change.flush()
         change.marks.update({name: tap.get for name, tap in taps.items()})
     return store.read("awards")
@@ -78,7 +78,7 @@ def gate_audit(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
     programme = Programme.load(spark, source, settings)
     totals = programme.scored_totals("entity_id", "policy_id")
     scored = materialize(totals.select("seq", "person_key", *AWARD_DAY, "points"))
-    gated = mark_gates(nonzero(scored), programme.survey.by_person.total, settings.daily_cap)
+    gated = mark_gates(nonzero(scored), programme.census.by_person.total, settings.daily_cap)
     judged = union(gated, scored.where("points = 0"))
     stages = {"scored": "true", "nonzero": "points != 0", "capped": "capped", "on_change": "on_change"}
     per_person, per_date = [], []
@@ -127,7 +127,7 @@ def points_ledger(
     """Write credits and debits that can be added up, with the withdrawals that the feed omits."""
     programme = Programme.load(spark, source, settings)
     entries = postings(programme.running_totals(), programme.tiers)
-    return publish("ledger", with_balance(entries, programme.survey.by_person), output)
+    return publish("ledger", with_balance(entries, programme.census.by_person), output)
 
 
 def points_restatement(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

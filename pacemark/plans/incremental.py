@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pacemark.operators.frames import union
 from pacemark.operators.gates import nonzero
 from pacemark.operators.state import OpenDays
-from pacemark.operators.survey import Survey
+from pacemark.operators.census import Census
 from pacemark.operators.totals import DAY
 from pacemark.programme import DAILY_POINTS, Programme
 from pacemark.settings import DEFAULTS, Settings
@@ -30,9 +30,9 @@ def merge_load(programme: Programme, store: Store, through_seq: int | None = Non
     if last_seq is None and "loaded_through" in store.marks:
         return
 
-    survey = Survey(steps, programme.customers, programme.few_customers)
+    census = Census(steps, programme.customers, programme.few_customers)
     with store.change() as change:
-        changed = OpenDays(change, survey, programme.settings.grace_days, ["policy_id"]).totals("policy_id")
+        changed = OpenDays(change, census, programme.settings.grace_days, ["policy_id"]).totals("policy_id")
         # Only open days can have been stored and still change, so these are at most a grace period's.
         day = F.unix_date("activity_date")
         revised = changed.where(day.isin(list(store.parts("daily_points")))).agg(F.collect_set(day)).first()[0]

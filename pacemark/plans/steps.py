@@ -10,7 +10,7 @@ from pacemark.functions.times import date_of
 from pacemark.operators.frames import union
 from pacemark.operators.grace import DAYS, HOURS
 from pacemark.operators.skew import Split, earlier_max
-from pacemark.operators.survey import LiveSurvey
+from pacemark.operators.census import LiveCensus
 from pacemark.operators.totals import COMPLETE, DAY, running_totals
 from pacemark.programme import Programme
 from pacemark.settings import DEFAULTS, Settings
@@ -32,8 +32,8 @@ def steps_enriched_asof(spark: SparkSession, source: str, settings: Settings = D
     """Each complete step record with its customer as known when it arrived, if there was one."""
     programme = Programme.load(spark, source, settings)
     shown = ("entity_seq", "policy_seq", "policy_id")
-    survey = LiveSurvey(programme.feed(STEPS), programme.party_changes, "arrival_ts")
-    return survey.with_customer(programme.readings, *shown).select("seq", *DAY, "steps_count", *shown)
+    census = LiveCensus(programme.feed(STEPS), programme.party_changes, "arrival_ts")
+    return census.with_customer(programme.readings, *shown).select("seq", *DAY, "steps_count", *shown)
 
 
 def daily_steps(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -78,8 +78,8 @@ def clock_jumps(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 def step_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every step record by day of arrival: awarded, or the first reason why not."""
     programme = Programme.load(spark, source, settings)
-    split = programme.survey.by_person
-    judged = programme.survey.calendar.with_days_behind(programme.readings)
+    split = programme.census.by_person
+    judged = programme.census.calendar.with_days_behind(programme.readings)
     # A day's late readings follow all its counted ones, so they can stay in the running sum.
     totals = running_totals(split.mark(judged), split)
     customers = programme.customers.selectExpr("person_key", "true AS is_customer")

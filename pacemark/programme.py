@@ -16,7 +16,7 @@ from pacemark.operators.customers import latest_parties, only_customers, party_c
 from pacemark.operators.gates import apply_gate, nonzero
 from pacemark.operators.grace import DAYS, Calendar, Pacers
 from pacemark.operators.skew import BLOCK, is_small, sized
-from pacemark.operators.survey import LiveSurvey, Survey
+from pacemark.operators.census import LiveCensus, Census
 from pacemark.operators.tiers import Tiers, current_rules, rule_versions
 from pacemark.operators.totals import DAY, complete_readings, daily_totals, running_totals
 from pacemark.settings import DEFAULTS, Settings
@@ -73,16 +73,16 @@ class Programme:
         return complete_readings(self.feed(STEPS))
 
     @cached_property
-    def survey(self) -> Survey:
-        return Survey(self.feed(STEPS), self.customers, self.few_customers)
+    def census(self) -> Census:
+        return Census(self.feed(STEPS), self.customers, self.few_customers)
 
     def with_customer(self, readings: DataFrame, *columns: str) -> DataFrame:
         """Keep the readings of customers, adding the given customer columns."""
-        return self.survey.with_customer(readings, *columns)
+        return self.census.with_customer(readings, *columns)
 
     @cached_property
     def calendar(self) -> Calendar:
-        """The survey's calendar, from fewer columns, for jobs that need nothing else of the survey."""
+        """The census's calendar, from fewer columns, for jobs that need nothing else of the census."""
         return self.calendar_of(DAYS)
 
     def calendar_of(self, period: str) -> Calendar:
@@ -112,8 +112,8 @@ class Programme:
 
     def running_totals(self, *columns: str) -> DataFrame:
         """Each counted reading with its day's total so far and the given customer columns."""
-        by_person = self.survey.by_person
-        timely = self.survey.calendar.within_grace(self.readings, self.settings.grace_days)
+        by_person = self.census.by_person
+        timely = self.census.calendar.within_grace(self.readings, self.settings.grace_days)
         return self.with_customer(running_totals(by_person.mark(timely), by_person), *columns).drop(BLOCK)
 
     def scored_totals(self, *columns: str) -> DataFrame:
@@ -123,7 +123,7 @@ class Programme:
     def awards(self, gate: str = "nonzero") -> DataFrame:
         """The cumulative awards that ``gate`` lets through."""
         scored = self.scored_totals("entity_id", "policy_id").select(*AWARD)
-        return apply_gate(scored, self.survey.by_person.total, gate, self.settings.daily_cap)
+        return apply_gate(scored, self.census.by_person.total, gate, self.settings.daily_cap)
 
     def replayed_awards(self) -> DataFrame:
         """The awards of a live run, in which each step sees only what had arrived before it."""
@@ -131,6 +131,6 @@ class Programme:
         return nonzero(tiers.score_when_ready(self._replayed_totals))
 
     def _replayed_totals(self) -> DataFrame:
-        survey = LiveSurvey(self.feed(STEPS), self.party_changes, "arrival_ts")
-        timely = survey.calendar.within_grace(self.readings, self.settings.grace_days)
-        return running_totals(survey.with_customer(timely, *PINNED), survey.by_person, PINNED)
+        census = LiveCensus(self.feed(STEPS), self.party_changes, "arrival_ts")
+        timely = census.calendar.within_grace(self.readings, self.settings.grace_days)
+        return running_totals(census.with_customer(timely, *PINNED), census.by_person, PINNED)

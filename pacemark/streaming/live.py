@@ -10,7 +10,7 @@ from pacemark.operators.gates import nonzero
 from pacemark.operators.messages import encode_awards, policy_payloads
 from pacemark.operators.skew import is_small
 from pacemark.operators.state import OPEN_DAYS, KeyedTable, OpenDays
-from pacemark.operators.survey import LiveSurvey, Survey
+from pacemark.operators.census import LiveCensus, Census
 from pacemark.operators.tiers import RULE, Tiers, rule_versions, usable_rules
 from pacemark.programme import LIVE_AWARD, PINNED, Programme
 from pacemark.settings import DEFAULTS, Settings
@@ -52,12 +52,12 @@ class Stretch:
         """
         steps = self._news.feed(STEPS)
         if self._metadata_first:
-            survey = Survey(steps, only_customers(self._parties), is_small(self._history))
+            census = Census(steps, only_customers(self._parties), is_small(self._history))
             tiers = Tiers(self._current_rules)
         else:
-            survey = LiveSurvey(steps, self._history, self._clock)
+            census = LiveCensus(steps, self._history, self._clock)
             tiers = Tiers(rule_versions(self._rules, self._clock), self._clock)
-        days = OpenDays(self._change, survey, self._news.settings.grace_days, pinned)
+        days = OpenDays(self._change, census, self._news.settings.grace_days, pinned)
         scored = tiers.score(days.running_totals(*pinned))
         counts = ["count(*) AS before_gate", "count_if(points != 0) AS after_gate"]
         self._change.append("gate_counts", scored.selectExpr(f"{self._change.version}L AS version", *counts))

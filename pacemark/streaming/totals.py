@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pacemark.operators.frames import union
 from pacemark.operators.skew import is_small
 from pacemark.operators.state import OPEN_DAYS, OpenDays, narrowed
-from pacemark.operators.survey import Survey
+from pacemark.operators.census import Census
 from pacemark.operators.tiers import Tiers
 from pacemark.operators.totals import DAY, complete_readings
 from pacemark.programme import DAILY_POINTS, Programme
@@ -55,12 +55,12 @@ class CountingJob(StreamJob):
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         turn = Turn(batch, STEPS, self.clock, change)
-        survey = Survey(turn.records, *self._customers_of(turn.records))
-        work = [partial(OpenDays, change, survey, self.settings.grace_days, self.carried)]
+        census = Census(turn.records, *self._customers_of(turn.records))
+        work = [partial(OpenDays, change, census, self.settings.grace_days, self.carried)]
         if not self.inbox.keeps_order:
             work.append(partial(turn.take, self.settings))
         days, *overtaken = run_together(self.spark, work)
-        change.append("quarantine", union(survey.incomplete, *overtaken))
+        change.append("quarantine", union(census.incomplete, *overtaken))
         self.count(days, change)
 
     @cached_property
