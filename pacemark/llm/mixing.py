@@ -22,7 +22,7 @@ from pacemark.sources.files import stash
 
 Weights = Mapping[str | None, float]
 
-# The driver holds a few numbers per source, and refuses more sources than this.
+# A few numbers per source are collected and broadcast, so more sources than this are refused.
 MAX_SOURCES = 100_000
 
 _WORD, _SPACE = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]*"

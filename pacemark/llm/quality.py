@@ -81,7 +81,7 @@ def train_quality_model(
     """Fit a model to ``ratings``, which give a ``doc_id`` of ``docs`` a whole ``grade``; higher is better.
 
     It is fitted to at most ``max_ratings`` ratings, chosen by hash. Spark measures how strongly each feature is tied
-    to the grades, and only the ``max_features`` strongest reach the driver. The stronger a feature, the less the
+    to the grades, and only the ``max_features`` strongest are collected. The stronger a feature, the less the
     ridge ``penalty`` holds it back, so that a few telling words can outweigh a long text.
 
     Ratings with a null, or of an unknown document, are ignored. A repeated rating counts once, and different grades of
@@ -113,7 +113,7 @@ def train_quality_model(
 
 
 def _training_matrix(entries: DataFrame, known: np.ndarray, scales: np.ndarray) -> Features:
-    """The entries of the ``known`` buckets, numbered and scaled by Spark, so that the driver holds them just once."""
+    """The entries of the ``known`` buckets, numbered and scaled by Spark, so that they are held in memory just once."""
     table = pa.table({"bucket": known, "column": np.arange(len(known), dtype=np.int32), "scale": scales})
     selected = entries.join(F.broadcast(entries.sparkSession.createDataFrame(table)), "bucket")
     matrix = selected.selectExpr("row", "column", "float(value * scale)").orderBy("row", "column").toArrow()

@@ -1,7 +1,7 @@
 """Cutting a table into ranges of keys by size-weighted samples.
 
 A sample only proposes splitters. The ranges between them are then measured over all rows, and those
-that are still too full are sampled and cut again. The driver sees a few dozen keys per range.
+that are still too full are sampled and cut again. Only a few dozen keys per range are collected.
 """
 
 from collections.abc import Callable, Iterator
