@@ -12,11 +12,11 @@ from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacemark.operators.census import Census, LiveCensus
 from pacemark.operators.customers import latest_parties, only_customers, party_changes
 from pacemark.operators.gates import apply_gate, nonzero
 from pacemark.operators.grace import DAYS, Calendar, Pacers
 from pacemark.operators.skew import BLOCK, is_small, sized
-from pacemark.operators.census import LiveCensus, Census
 from pacemark.operators.tiers import Tiers, current_rules, rule_versions
 from pacemark.operators.totals import DAY, complete_readings, daily_totals, running_totals
 from pacemark.settings import DEFAULTS, Settings

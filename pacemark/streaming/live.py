@@ -4,13 +4,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacemark.operators.census import Census, LiveCensus
 from pacemark.operators.customers import PERSON, latest_parties, only_customers
 from pacemark.operators.frames import last_per_key, union
 from pacemark.operators.gates import nonzero
 from pacemark.operators.messages import encode_awards, policy_payloads
 from pacemark.operators.skew import is_small
 from pacemark.operators.state import OPEN_DAYS, KeyedTable, OpenDays
-from pacemark.operators.census import LiveCensus, Census
 from pacemark.operators.tiers import RULE, Tiers, rule_versions, usable_rules
 from pacemark.programme import LIVE_AWARD, PINNED, Programme
 from pacemark.settings import DEFAULTS, Settings
