@@ -12,11 +12,9 @@ def row_key() -> Column:
     Keys sort by ``doc_id``, with null last.
     """
     others = F.to_json(F.struct("*").dropFields("text"))
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64("text", others).alias("content"),
-    ).alias("key")
+    key = F.struct(F.isnull("doc_id"), F.col("doc_id"), F.xxhash64("text", others))
+    # This is the type that a key has once it is stored. A join would cast any other, and so shuffle it again.
+    return key.cast("struct<unnamed: boolean, doc_id: bigint, content: bigint>").alias("key")
 
 
 def rows_by_key(docs: DataFrame) -> DataFrame:
@@ -24,7 +22,7 @@ def rows_by_key(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
 
 
-def attach(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def attach(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a ``table`` with one row per key.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, which an

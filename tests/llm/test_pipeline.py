@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import duckdb
@@ -50,6 +51,13 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert tokens == sum(map(len, ids)) // 4 > 0.99 * 2048 * len({piece.sequence_id for piece in pieces})
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_copies, corpus_pipeline.mix_sources])
+def test_a_stage_shuffles_its_texts_only_once(strained, capsys, stage):
+    stage(strained, stash(frame(strained, odd_documents())), "").explain("formatted")
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .+", capsys.readouterr().out, re.MULTILINE)
+    assert len([columns for columns in shuffled if re.search(r"\b(row|text|valueSet)#", columns)]) == 1
+
+
 def test_odd_rows_pass_all_stages_when_nothing_is_labelled(spark, tmp_path):
     frame(spark, [], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
     _, good, distinct, safe, mixed, pieces = stage_results(spark, frame(spark, odd_documents()), str(tmp_path))
