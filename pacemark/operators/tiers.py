@@ -103,21 +103,32 @@ class Tiers:
         return [r for r in rules if r.points >= 0] + [r for r in reversed(rules) if r.points < 0]
 
     def _by_constant(self, rows: DataFrame, steps: str) -> DataFrame:
-        """Find each total's place among the bounds, and look up the rules that match there.
+        """Find each total's place among the bounds and its time among the changes, and look up the outcome there.
 
         A CASE with a branch per rule soon grows too long for the JVM to compile.
         """
-        bounds = sorted({bound for rule in self._few for bound in (rule.steps_from, rule.steps_to)})
-        by_place = [[rule.asDict() for rule in self._few if rule.steps_from < top <= rule.steps_to] for top in bounds]
-        table = F.from_json(F.lit(json.dumps(by_place)), f"array<array<{self.rules.schema.simpleString()}>>")
-        starts = [f"{bound + 1}L" for bound in bounds if bound < _HIGHEST]
-        rows = binary_search(rows, "_passed", F.expr(f"array({', '.join(starts)})"), len(starts), F.expr(steps))
-        matching = F.get(table, "_passed")
-        if self._clock:
-            now = F.col("_now")
-            matching = F.filter(matching, lambda rule: _in_force(rule["valid_from"], rule["valid_to"], now))
-        verdict = {"matches": F.expr("array_size(_matching)"), "winner": F.expr("get(_matching, 0)")}
-        return rows.withColumn("_matching", matching).withColumns(verdict).drop("_matching", "_passed")
+        bounds = {bound for rule in self._few for bound in (rule.steps_from, rule.steps_to)}
+        totals = [bound + 1 for bound in sorted(bounds - {_HIGHEST})]
+        periods = [(rule.valid_from, rule.valid_to) if self._clock else (None, None) for rule in self._few]
+        times = sorted({time for period in periods for time in period} - {None})
+        outcomes = []
+        for now in [_LOWEST, *times]:
+            in_force = [
+                (number, rule.steps_from, rule.steps_to)
+                for number, (rule, (start, end)) in enumerate(zip(self._few, periods, strict=True))
+                if (start is None or start <= now) and (end is None or now < end)
+            ]
+            for total in [_LOWEST, *totals]:
+                matching = [number for number, low, high in in_force if low < total <= high]
+                outcomes.append([len(matching), *matching[:1]])
+
+        rows, cell = _count_passed(rows, "_totals", totals, steps), "_totals"
+        if times:
+            rows, cell = _count_passed(rows, "_times", times, "_now"), f"_times * {len(totals) + 1} + _totals"
+        outcome = f"from_json('{json.dumps(outcomes)}', 'array<array<int>>')[{cell}]"
+        rules = F.lit(json.dumps([rule.asDict() for rule in self._few]))
+        winner = F.get(F.from_json(rules, f"array<{self.rules.schema.simpleString()}>"), F.expr(f"get({outcome}, 1)"))
+        return rows.withColumns({"matches": F.expr(f"{outcome}[0]"), "winner": winner}).drop("_totals", "_times")
 
     def _by_join(self, rows: DataFrame, steps: str) -> DataFrame:
         rows = materialize(rows.drop("matches", "rule_key", "points", "reason"))
@@ -129,6 +140,11 @@ class Tiers:
         return lookup(spread, choose_winners(matched, asked), asked, ["_spread"], "left").drop("_spread")
 
 
+def _count_passed(rows: DataFrame, name: str, ascending: Sequence[int], value: str) -> DataFrame:
+    constant = F.expr(f"array({', '.join(f'{number}L' for number in ascending)})")
+    return binary_search(rows, name, constant, len(ascending), F.expr(value))
+
+
 def _in_force(valid_from: Column, valid_to: Column, now: Column) -> Column:
     """A missing end of the period is open."""
     return ~((now < valid_from) | (now >= valid_to)).eqNullSafe(True)
