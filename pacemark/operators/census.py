@@ -14,7 +14,7 @@ from pacemark.operators.grace import Calendar, Pacers
 from pacemark.operators.messages import incomplete_records, is_incomplete
 from pacemark.operators.skew import Split, is_small, sized, widest_sample
 from pacemark.operators.totals import COMPLETE, complete_readings
-from pacemark.sources.files import materialize, run_together
+from pacemark.sources.files import materialize, run_together, stash
 from pacemark.sources.schemas import STEPS
 
 
@@ -25,6 +25,7 @@ class Census:
     """
 
     order: Sequence[str] = ("seq",)
+    _pacer_columns: Sequence[str] = ("person_key",)
 
     def __init__(self, steps: DataFrame, customers: DataFrame, few: bool):
         self.readings = complete_readings(steps)
@@ -56,7 +57,8 @@ class Census:
 
     @cached_property
     def _pacers(self) -> Pacers:
-        return Pacers(self._customers.select("person_key"), self._few)
+        keys = self._customers.select(*self._pacer_columns)
+        return Pacers(keys if self._few else stash(keys), self._few, self.order)
 
     @cached_property
     def _findings(self) -> DataFrame:
@@ -77,6 +79,8 @@ class Census:
 class LiveCensus(Census):
     """Step records in order of ``clock``, each of which sees only the party ``changes`` that came before it."""
 
+    _pacer_columns = ("person_key", "since")
+
     def __init__(self, steps: DataFrame, changes: DataFrame, clock: str):
         super().__init__(steps, enrolments(changes, clock), is_small(changes.select("person_key", clock)))
         self.order = ("seq",) if clock == "seq" else (clock, "seq")
@@ -89,7 +93,3 @@ class LiveCensus(Census):
 
     def with_customer(self, readings: DataFrame, *columns: str) -> DataFrame:
         return attach_known_customer(readings, self._changes, columns, self.by_person)
-
-    @cached_property
-    def _pacers(self) -> Pacers:
-        return Pacers(self._customers, self._few, self.order)

@@ -10,7 +10,7 @@ from pacemark.functions.times import date_of
 from pacemark.operators.census import LiveCensus
 from pacemark.operators.frames import union
 from pacemark.operators.grace import DAYS, HOURS
-from pacemark.operators.skew import Split, earlier_max
+from pacemark.operators.skew import Split, earlier_max, lookup
 from pacemark.operators.totals import COMPLETE, DAY, running_totals
 from pacemark.programme import Programme
 from pacemark.settings import DEFAULTS, Settings
@@ -165,6 +165,7 @@ def _with_stream_time(programme: Programme) -> DataFrame:
         .selectExpr("*", f"int((newest - 24L * {DAYS}) DIV 24) AS days_behind")
         .selectExpr("*", f"days_behind > {programme.settings.grace_days} AS late")
     )
-    telling = materialize(programme.with_customer(judged.where(f"late OR newest = {HOURS}")))
-    timed = Split(telling, [], ["seq"]).scan(telling, previous_time=earlier_max("recorded_at"))
+    telling = materialize(judged.where(f"late OR newest = {HOURS}"))
+    of_customers = lookup(telling, programme.customer_keys, ["person_key"], ["seq"])
+    timed = Split(telling, [], ["seq"]).scan(of_customers, previous_time=earlier_max("recorded_at"))
     return timed.selectExpr("*", "greatest(previous_time, recorded_at) AS stream_time")

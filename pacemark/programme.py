@@ -20,6 +20,7 @@ from pacemark.operators.skew import BLOCK, is_small, sized
 from pacemark.operators.tiers import Tiers, current_rules, rule_versions
 from pacemark.operators.totals import DAY, complete_readings, daily_totals, running_totals
 from pacemark.settings import DEFAULTS, Settings
+from pacemark.sources.files import stash
 from pacemark.sources.inputs import read_table
 from pacemark.sources.schemas import ENTITIES, POLICIES, RULES, STEPS, Feed
 
@@ -59,6 +60,12 @@ class Programme:
         """Whether they may be broadcast. Their changes are no smaller, and are measured without a shuffle."""
         return is_small(self.party_changes)
 
+    @cached_property
+    def customer_keys(self) -> DataFrame:
+        """Unless they are few, the keys are needed several times, and so are written out."""
+        keys = self.customers.select("person_key")
+        return keys if self.few_customers else stash(keys)
+
     def of_customers(self, aggregates: DataFrame, *columns: str) -> DataFrame:
         """Like ``with_customer``, for rows of which no key has very many."""
         return aggregates.join(sized(self.customers.select("person_key", *columns), self.few_customers), "person_key")
@@ -86,7 +93,7 @@ class Programme:
         return self.calendar_of(DAYS)
 
     def calendar_of(self, period: str) -> Calendar:
-        return Pacers(self.customers.select("person_key"), self.few_customers, period=period).calendar(self.readings)
+        return Pacers(self.customer_keys, self.few_customers, period=period).calendar(self.readings)
 
     @cached_property
     def timely_readings(self) -> DataFrame:
