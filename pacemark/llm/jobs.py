@@ -92,7 +92,10 @@ def exported_tokens(spark: SparkSession, source: str, output: str | None = None)
 
 
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's secrets: a count per kind, a digest of those that patterns found, and all ``spans``."""
+    """Each document's secrets: a count per kind, a digest of those that patterns found, and all ``spans``.
+
+    A pattern's span is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -103,7 +106,7 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
 
     counts = {kind: F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS}
     by_token_efficiency = counts.pop("random")
-    return find_secrets(read(spark, source, "documents"), recipe.scanner()).select(
+    return find_secrets(read(spark, source, "documents"), recipe.scanner(with_names=True)).select(
         "doc_id",
         *counts.values(),
         F.sha2(listed(of_kinds(*counts)), 256).alias("base_sha256"),

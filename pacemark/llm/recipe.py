@@ -43,8 +43,8 @@ def quality_model(docs: DataFrame, source: str) -> QualityModel:
     return train_quality_model(docs, graded(read(docs.sparkSession, source, "labels")))
 
 
-def scanner() -> Scanner:
-    return Scanner.load(SCANNING_RANKS)
+def scanner(with_names: bool = False) -> Scanner:
+    return Scanner.load(SCANNING_RANKS, with_names=with_names)
 
 
 def mixture(docs: DataFrame) -> Mixture:

@@ -62,16 +62,20 @@ class Secret(NamedTuple):
 
 @dataclass(frozen=True)
 class Scanner:
-    """Calls a run of ``min_length`` key characters random if it has at most ``max_chars_per_token``."""
+    """Calls a run of ``min_length`` key characters random if it has at most ``max_chars_per_token``.
+
+    The span of an assignment is its value, or ``with_names`` the whole match from the name on.
+    """
 
     ranks: str = field(repr=False)
     min_length: int = 20
     max_chars_per_token: float = 1.9
+    with_names: bool = False
 
     @classmethod
-    def load(cls, file: str, **limits) -> "Scanner":
+    def load(cls, file: str, **options) -> "Scanner":
         """Read a ``.tiktoken`` file of ranks. It travels with the tasks, so executors needn't have it."""
-        return cls(read_vocabulary(file), **limits)
+        return cls(read_vocabulary(file), **options)
 
     @property
     def _run(self) -> str:
@@ -88,7 +92,7 @@ class Scanner:
     def scan(self, text: str) -> list[Secret]:
         """The secrets in a text, by start and then in the order of ``KINDS``. Different kinds may overlap."""
         found = [
-            Secret(kind, *match.span(1))
+            Secret(kind, *match.span(0 if self.with_names else 1))
             for kind, (pattern, shortest) in _PATTERNS.items()
             for match in pattern.finditer(text)
             if len(match[1]) >= shortest
@@ -112,7 +116,7 @@ class Scanner:
 def find_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
     """For every row, ``doc_id`` and its ``secrets``: structs of ``kind``, ``start`` and exclusive ``end``.
 
-    Positions count code points. Of an assignment, only the value is the secret. Texts are scanned whole, and a null
+    Positions count code points. The scanner says where an assignment starts. Texts are scanned whole, and a null
     or empty one has none. Repeated rows and null ids are returned as they come. An empty table gives no rows.
     """
 

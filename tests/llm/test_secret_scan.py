@@ -73,7 +73,7 @@ def test_findings_and_redaction_cover_whole_texts_and_nothing_else(spark, scanne
     docs = frame(spark, [*clean, (77_777, leak, "a")])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
-    base = "assign:9:25,hex:9:25,access:31:51"
+    base = "assign:0:25,hex:9:25,access:31:51"
     spans = f"{base},random:{len(leak) - 24}:{len(leak)}"
     expected = [(doc_id, 0, 0, 0, hashlib.sha256().hexdigest(), "", 0) for doc_id, _, _ in clean]
     expected.append((77_777, 1, 1, 1, hashlib.sha256(base.encode()).hexdigest(), spans, 1))
@@ -85,5 +85,18 @@ def test_findings_and_redaction_cover_whole_texts_and_nothing_else(spark, scanne
     assert bag(redacted.select("doc_id", "text", "source")) == bag([*clean, (77_777, safe, "a")])
 
 
+def test_the_report_lists_whole_matches_and_measures_only_the_value(spark, tmp_path):
+    spans = {
+        "é\U0001f600 API_Key' : 'hunter2hunter'": "assign:3:28",
+        "password = elevenchars": "",
+        "passwd=twelve_chars": "assign:0:19",
+        f"secret={'AKIA' + 'B' * 14}": "assign:0:25,access:7:25",
+        f"{'0' * 15}apikey=twelve_chars": "hex:0:16,assign:15:34",
+    }
+    frame(spark, [(n, text, "a") for n, text in enumerate(spans)]).write.parquet(str(tmp_path / "documents.parquet"))
+    report = secret_findings(spark, str(tmp_path)).orderBy("doc_id").select("spans", "base_sha256").collect()
+    assert report == [(base, hashlib.sha256(base.encode()).hexdigest()) for base in spans.values()]
+
+
 def test_an_empty_table_has_no_findings(spark, scanner):
     assert find_secrets(frame(spark, []), scanner).collect() == []
