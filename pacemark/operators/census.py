@@ -4,7 +4,7 @@ The pass shuffles a row per date, a thin sample and the incomplete records, and
 those follow the calendar, the cuts in hot keys and the quarantine.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pacemark.operators.customers import attach_known_customer, enrolments, timeline_split
 from pacemark.operators.grace import Calendar, Pacers
 from pacemark.operators.messages import incomplete_records, is_incomplete
-from pacemark.operators.skew import Split, is_small, sized, widest_sample
+from pacemark.operators.skew import BLOCK, Split, is_small, sized, widest_sample
 from pacemark.operators.totals import COMPLETE, complete_readings
 from pacemark.sources.files import materialize, run_together, stash
 from pacemark.sources.schemas import STEPS
@@ -55,6 +55,13 @@ class Census:
             return readings.join(sized(customers, self._few), "person_key")
         return self.by_person.join(readings, customers)
 
+    def scan_customers(self, readings: DataFrame, scan: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
+        """``with_customer`` and a ``scan`` along ``by_person`` that reads none of the customer ``columns``.
+
+        The customers are joined last, where the scan has left the readings, which saves a shuffle.
+        """
+        return self.with_customer(scan(self.by_person.mark(readings)), *columns).drop(BLOCK)
+
     @cached_property
     def _pacers(self) -> Pacers:
         keys = self._customers.select(*self._pacer_columns)
@@ -93,3 +100,7 @@ class LiveCensus(Census):
 
     def with_customer(self, readings: DataFrame, *columns: str) -> DataFrame:
         return attach_known_customer(readings, self._changes, columns, self.by_person)
+
+    def scan_customers(self, readings: DataFrame, scan: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
+        """The customers are joined first, since readings from before a key's enrolment mustn't be scanned."""
+        return scan(self.with_customer(readings, *columns))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacemark.functions.decoding import decoded_payload
@@ -13,6 +13,9 @@ from pacemark.sources.schemas import AWARDS_TOPIC, FEEDS, POLICIES, Feed
 
 MESSAGE = ("seq", "topic", "record_key", "arrival_ts", "payload")
 
+# How ``encode_awards`` ends a payload, from the value of its date on.
+_AWARD_END = r'\A[\d-]{10}","steps":-?\d{1,18},"points":-?\d{1,9},"reason":"[\w +-]*"\}\z'
+
 
 class BadMessageError(ValueError):
     """A strict load met a message that it can't use."""
@@ -108,13 +111,15 @@ def policy_payloads(policies: DataFrame) -> DataFrame:
     )
 
 
-def encode_awards(awards: DataFrame, policies: DataFrame, settings: Settings = DEFAULTS, *kept: str) -> DataFrame:
+def encode_awards(
+    awards: DataFrame, policies: DataFrame, settings: Settings = DEFAULTS, *kept: str, like: DataFrame | None = None
+) -> DataFrame:
     """One message per award, keyed by person. The whole policy is attached only here, at the end.
 
     ``awards`` carry ``policy_seq`` and their person's columns; ``policies`` are ``policy_payloads``.
-    The messages also get the ``kept`` columns.
+    The messages also get the ``kept`` columns. ``like`` may give the same awards in a form that is cheaper to read.
     """
-    whole = lookup(awards, policies, ["policy_seq"], ["seq"])
+    whole = lookup(awards, policies, ["policy_seq"], ["seq"], like=like)
     return whole.withColumn("entity_type", F.lit(settings.person_type)).select(
         "seq",
         F.lit(AWARDS_TOPIC).alias("topic"),
@@ -126,16 +131,36 @@ def encode_awards(awards: DataFrame, policies: DataFrame, settings: Settings = D
 
 
 def awards_of(messages: DataFrame, *kept: str) -> DataFrame:
-    """The ``kept`` columns and awards of a feed written by ``encode_awards``. Lists of people aren't parsed."""
-    schema = (
-        "policy struct<policyId: string>, customer struct<entityId: string>,"
-        " date string, steps bigint, points int, reason string"
+    """The ``kept`` columns and awards of a feed written by ``encode_awards``.
+
+    The date and score are read from the payload's end, so a reader that takes neither id never goes through
+    the policy, however many people it lists. A payload that ends in any other way is parsed whole.
+    """
+    end = F.col("_end")
+
+    def member(name: str, closer: str) -> Column:
+        return F.substring_index(F.substring_index(end, f'"{name}":', -1), closer, 1)
+
+    def parsed(schema: str) -> Column:
+        return F.from_json("payload", schema, {"mode": "FAILFAST"})
+
+    from_end = F.struct(
+        F.substring_index(end, '"', 1).alias("date"),
+        member("steps", ",").cast("bigint").alias("steps"),
+        member("points", ",").cast("int").alias("points"),
+        F.substr(member("reason", '"}'), F.lit(2)).alias("reason"),
     )
-    return messages.withColumn("award", F.from_json("payload", schema, {"mode": "FAILFAST"})).selectExpr(
+    from_whole = parsed("date string, steps bigint, points int, reason string")
+    parts = {
+        "ids": parsed("policy struct<policyId: string>, customer struct<entityId: string>"),
+        "award": F.when(end.rlike(_AWARD_END), from_end).otherwise(from_whole),
+    }
+    messages = messages.withColumn("_end", F.substring_index("payload", ',"date":"', -1))
+    return messages.withColumns(parts).selectExpr(
         *kept,
         "record_key AS person_key",
-        "award.customer.entityId AS entity_id",
-        "award.policy.policyId AS policy_id",
+        "ids.customer.entityId AS entity_id",
+        "ids.policy.policyId AS policy_id",
         "date(award.date) AS activity_date",
         "award.steps",
         "award.points",

@@ -82,6 +82,11 @@ def following(value: str) -> Running:
     return Running(value, lead, _FIRST, lead)
 
 
+def is_followed() -> Running:
+    """True if there is a next row, and otherwise null."""
+    return following("true")._replace(per_block="max({value})")
+
+
 def _looking_back(value: str, function: str, per_block: str, frame: str) -> Running:
     return Running(value, f"{function} {frame}", per_block, f"{function} {_BEFORE}")
 
@@ -229,12 +234,20 @@ def _windows(measures: dict, template: str, group: list[str], order: list[str])
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Broadcast ``table`` if it is small, or else spread the ``rows`` of a hot key by columns in which they differ."""
+    """Broadcast ``table`` if it is small, or else spread the ``rows`` of a hot key by columns in which they differ.
+
+    ``like`` may give a frame with the same spread of keys in which the hot ones are cheaper to find.
+    """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return Split(rows, keys, spread_by).join(rows, table, how)
+    return Split(rows if like is None else like, keys, spread_by).join(rows, table, how)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str, spread_by: str) -> DataFrame:

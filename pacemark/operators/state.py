@@ -7,13 +7,14 @@ gets all rows of a hot key in one task. Tables also commit together with the job
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacemark.operators.census import Census
 from pacemark.operators.frames import last_per_key, union
-from pacemark.operators.skew import looks_small
+from pacemark.operators.skew import is_followed, looks_small
 from pacemark.operators.totals import DAY, running_totals
 from pacemark.sources.files import materialize
 from pacemark.sources.store import STAMP, Change, Tables
@@ -75,13 +76,17 @@ class KeyedTable:
 def narrowed(table: DataFrame, matching: DataFrame | None, key: Sequence[str]) -> DataFrame:
     """At least the rows of ``table`` whose ``key`` occurs in ``matching``.
 
-    A small batch filters a large table in its scan, without shuffling it. A small table isn't worth filtering.
+    A small batch filters a large table in its scan, without shuffling it. A small table isn't worth filtering,
+    and neither is one with far fewer rows than a batch whose keys would have to be shuffled.
     """
     if matching is None or looks_small(table):
         return table
+    size = matching.count()
+    if size > _MAX_BROADCAST_HASHES and size >= 2 * table.count():
+        return table
     key_hash = f"xxhash64({', '.join(key)})"
     wanted = matching.selectExpr(f"{key_hash} AS _wanted").distinct()
-    strategy = "broadcast" if matching.count() <= _MAX_BROADCAST_HASHES else "merge"
+    strategy = "broadcast" if size <= _MAX_BROADCAST_HASHES else "merge"
     return table.join(wanted.hint(strategy), F.expr(f"{key_hash} = _wanted"), "semi")
 
 
@@ -104,7 +109,7 @@ class OpenDays:
         timely = calendar.within_grace(census.readings.drop("recorded_at"), grace_days)
         if before is not None:
             timely = timely.where(f"unix_date(activity_date) >= {before - grace_days}")
-        self._counted = census.with_customer(timely, *carried)
+        self._timely, self._carried = timely, carried
         newest = max((day for day in (before, calendar.newest) if day is not None), default=None)
         change.marks["newest_day"] = newest
         self.closes_days = before is None or newest > before
@@ -115,7 +120,8 @@ class OpenDays:
 
         The ``pinned`` columns keep the values of the day's first reading.
         """
-        added = self._counted.selectExpr("*", "bigint(steps_count) AS steps", "1L AS records")
+        counted = self._census.with_customer(self._timely, *self._carried)
+        added = counted.selectExpr("*", "bigint(steps_count) AS steps", "1L AS records")
         position = f"struct({', '.join(self._census.order)})"
         changed = materialize(
             union(added, self.recall(OPEN_DAYS, self._census.readings))
@@ -133,12 +139,20 @@ class OpenDays:
         return changed
 
     def running_totals(self, *pinned: str) -> DataFrame:
-        """Each counted reading with its day's total so far and the day's first ``pinned`` values."""
+        """Each counted reading with its day's total so far and the day's first ``pinned`` values.
+
+        They can be read until the change ends, and a pass over a few of their columns costs little.
+        """
         opening = self.recall(OPEN_DAYS, self._census.readings)
-        totals = materialize(running_totals(self._counted, self.by_person, pinned, opening))
-        days = totals.select(*DAY, *pinned, "steps", "records")
-        self.closed = self.remember(OPEN_DAYS, last_per_key(days, DAY, "records"))
-        return totals
+        add_up = partial(running_totals, split=self.by_person, pinned=pinned, opening=opening, _followed=is_followed())
+        if pinned:
+            totals = add_up(self._census.with_customer(self._timely, *self._carried))
+        else:
+            totals = self._census.scan_customers(self._timely, add_up, *self._carried)
+        totals = self._change.stash(totals)
+        days = totals.where("_followed IS NULL").select(*DAY, *pinned, "steps", "records")
+        self.closed = self.remember(OPEN_DAYS, days)
+        return totals.drop("_followed")
 
     def recall(self, table: KeyedTable, matching: DataFrame) -> DataFrame | None:
         """What earlier batches left in ``table`` for the batch's dates, narrowed to the keys in ``matching``."""

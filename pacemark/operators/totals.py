@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacemark.operators.frames import union
-from pacemark.operators.skew import Split, earliest, running_sum
+from pacemark.operators.skew import BLOCK, Running, Split, earliest, running_sum
 
 DAY = ("person_key", "activity_date")
 COMPLETE = "record_key IS NOT NULL AND recorded_at IS NOT NULL AND steps_count IS NOT NULL"
@@ -35,15 +35,18 @@ def daily_totals(readings: DataFrame) -> DataFrame:
 
 
 def running_totals(
-    readings: DataFrame, split: Split, pinned: Sequence[str] = (), opening: DataFrame | None = None
+    readings: DataFrame, split: Split, pinned: Sequence[str] = (), opening: DataFrame | None = None, **more: Running
 ) -> DataFrame:
     """Give each reading the ``steps`` and ``records`` of its day so far, itself included.
 
     The ``pinned`` columns keep the values of the day's first reading. ``opening`` holds the days'
-    ``steps``, ``records`` and pinned columns as earlier batches left them.
+    ``steps``, ``records`` and pinned columns as earlier batches left them. ``more`` measures run over each day too.
     """
+    if opening is not None and BLOCK in readings.columns:
+        before_all = {column: F.lit(None).cast(readings.schema[column].dataType) for column in split.order}
+        opening = split.mark(opening.withColumns(before_all))
     rows = union(readings.selectExpr("*", "bigint(steps_count) AS steps", "1L AS records"), opening)
-    measures = {"steps": running_sum("steps"), "records": running_sum("records")}
+    measures = {"steps": running_sum("steps"), "records": running_sum("records"), **more}
     if pinned:
         measures["_pinned"] = earliest(f"struct({', '.join(pinned)})")
     totals = split.scan(rows, ["activity_date"], **measures)

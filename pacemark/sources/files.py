@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -104,10 +105,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stash(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, of which a reader can skip columns and rows."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _written(rows, scratch_folder(rows.sparkSession), compression)
+
+
+@contextmanager
+def stashed(rows: DataFrame) -> Iterator[DataFrame]:
+    """``stash`` for the length of a block, so that a long run doesn't keep a copy of every batch."""
+    scratch = Folder(rows.sparkSession, scratch_folder(rows.sparkSession))
+    try:
+        yield _written(rows, scratch.root)
+    finally:
+        scratch.remove("")
+
+
+def _written(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:

@@ -19,14 +19,14 @@ import json
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pacemark.functions.times import EXACT_JSON_TIMES
 from pacemark.operators.frames import last_per_key
-from pacemark.sources.files import Folder, run_together, scratch_folder
+from pacemark.sources.files import Folder, run_together, scratch_folder, stashed
 
 VERSIONS = "_versions"
 
@@ -102,11 +102,16 @@ class Tables:
 class Change(Tables):
     """The next version of a store while it is being written. Its writes run side by side."""
 
-    def __init__(self, base: Tables):
+    def __init__(self, base: Tables, scratch: ExitStack):
         super().__init__(base.spark, base._folder, base.version + 1, copy.deepcopy(base._contents) | {"moves": {}})
         self.base = base
+        self._scratch = scratch
         self._writes: list[Callable[[], None]] = []
 
+    def stash(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once for several writes. The copy is gone when the change ends."""
+        return self._scratch.enter_context(stashed(rows))
+
     def append(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         self._place(name, rows, file_format, f"{name}/{BATCH}={self.version:010d}")
 
@@ -193,9 +198,10 @@ class Store(Tables):
     def change(self) -> Iterator[Change]:
         """Commit all of the block's writes and marks, or none. Until then the store is as it was."""
         self.settle()
-        change = Change(self)
-        yield change
-        change.flush()
+        with ExitStack() as scratch:
+            change = Change(self, scratch)
+            yield change
+            change.flush()
         self._folder.create(_version_file(change.version), json.dumps(change._contents).encode())
         self._made |= change._files() - self._files()
         self.version, self._contents = change.version, change._contents

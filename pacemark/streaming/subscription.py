@@ -15,7 +15,7 @@ from pacemark.operators.skew import Split, previous, running_sum
 from pacemark.operators.state import KeyedTable, OpenDays, narrowed
 from pacemark.programme import Programme
 from pacemark.settings import DEFAULTS, Settings
-from pacemark.sources.files import materialize, scratch_folder
+from pacemark.sources.files import scratch_folder, stashed
 from pacemark.sources.schemas import AWARDS_TOPIC, POLICIES
 from pacemark.sources.store import BATCH, Change, Store
 from pacemark.streaming.job import replayed_runs
@@ -44,7 +44,8 @@ class AwardFeed(CountingJob):
         numbered = Split(awards, [], ["seq"], lambda: size).scan(awards, place=running_sum("1L"))
         numbered = numbered.withColumn("feed_offset", F.col("place") + (published - 1))
         policies = narrowed(self.store.read("policies"), awards, ["policy_seq"])
-        send_awards(encode_awards(numbered, policies, self.settings, "feed_offset"), change, self.settings)
+        messages = encode_awards(numbered, policies, self.settings, "feed_offset", like=awards)
+        send_awards(messages, change, self.settings)
 
     def result(self) -> DataFrame:
         return self.store.read(AWARDS_TOPIC)
@@ -59,11 +60,16 @@ def follow_awards(spark: SparkSession, feed: str, output: str, feed_format: str
     store = Store(spark, output)
     offset, batch = store.marks.get("next_offset", 0), store.marks.get("feed_batch", 0)
     messages = spark.read.load(feed, feed_format, _FEED).where(f"{BATCH} > {batch} AND feed_offset >= {offset}")
-    awards = materialize(
-        awards_of(messages, "feed_offset", BATCH).selectExpr(
-            "feed_offset", "person_key AS record_key", "activity_date", "steps", "points", BATCH
-        )
+    news = awards_of(messages, "feed_offset", BATCH).selectExpr(
+        "feed_offset", "person_key AS record_key", "activity_date", "steps", "points", BATCH
     )
+    with stashed(news) as awards:
+        _take_awards(awards, offset, batch, store, feed)
+    return store.read("awards")
+
+
+def _take_awards(awards: DataFrame, offset: int, batch: int, store: Store, feed: str) -> None:
+    """Link and commit the ``awards`` that ``feed`` holds from ``offset`` on, in the folders after ``batch``."""
     day = F.unix_date("activity_date")
     met_again = F.collect_set(F.when(day.isin(list(store.parts(LAST_OFFSETS.name))), day))
     summary = awards.agg(F.count("*"), F.max("feed_offset"), F.max(BATCH), met_again)
@@ -80,7 +86,6 @@ def follow_awards(spark: SparkSession, feed: str, output: str, feed_format: str
             change.append("awards", linked.where(f"feed_offset >= {offset}"))
             LAST_OFFSETS.upsert(change, newest)
             change.marks.update(next_offset=offset + size, feed_batch=last_batch or batch)
-    return store.read("awards")
 
 
 def award_feed_subscription(
