@@ -20,6 +20,21 @@ def ticks(column: str, clock: str) -> Column:
     return F.expr(column) if clock == "seq" else epoch_micros(column)
 
 
+def clock_at(clock: str, tick: int) -> Column:
+    """The inverse of ``ticks``, as a constant."""
+    return F.expr(f"{tick}L" if clock == "seq" else f"{_EPOCH} + {_MICROSECOND} * {tick}L")
+
+
+def is_before(clock: str, tick: int) -> Column:
+    """Whether the ``ticks`` of the column ``clock`` are less than ``tick``, which may be any whole number.
+
+    It converts the bound, once. Converting each row's timestamp would cost more than reading the row.
+    """
+    if not -(2**63) < tick < 2**63:
+        return F.when(F.col(clock).isNotNull(), tick > 0)
+    return F.col(clock) < clock_at(clock, tick)
+
+
 def epoch_millis(time: str) -> Column:
     """Milliseconds since 1970, rounded down."""
     return _floor_div(_micros_between(_EPOCH, time), 1_000)

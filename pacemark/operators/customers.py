@@ -100,7 +100,8 @@ def attach_known_customer(readings: DataFrame, changes: DataFrame, columns: Sequ
     Changes come before readings of the same instant, and changes without a clock before all.
     ``split`` is a ``timeline_split``, which can go on to cut the result.
     """
-    known = split.scan(_timeline(readings, changes, split.order[0]), **_last_known(columns))
+    timeline = _timeline(readings, changes, split.order[0])
+    known = split.scan(timeline, valued="is_reading IS NULL", **_last_known(columns))
     return known.where("is_reading AND person IS NOT NULL AND policy IS NOT NULL").select(
         *readings.columns, "change_seq", "person.*", "policy.*"
     )

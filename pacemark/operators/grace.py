@@ -86,12 +86,16 @@ class Pacers:
         self._counts = f"_listed AND nvl(since <= {order[0]}, true)" if "since" in customers.columns else "_listed"
 
     def sight(self, readings: DataFrame, *apart: str) -> DataFrame:
-        """Per ``period`` and value of ``apart``, the first ``position`` at which a broadcast customer reported it."""
-        known = self._customers
+        """Per ``period`` and value of ``apart``, the first ``position`` at which a broadcast customer reported it.
+
+        Where that is only a bound, it is the clock alone, whose minimum is found without sorting the readings.
+        """
+        known, position = self._customers, self._position
         if not self._few:
             most = max(broadcast_threshold(known.sparkSession), 0) // _SHORT_ROW_BYTES
             known = known.where(f"octet_length(person_key) <= {_SHORT_KEY_BYTES}").limit(most)
-        first = F.min(F.when(F.expr(self._counts), self._position)).alias("position")
+            position = F.col(self._clock)
+        first = F.min(F.when(F.expr(self._counts), position)).alias("position")
         return readings.join(F.broadcast(known), "person_key", "left").groupBy(self._period, *apart).agg(first)
 
     def calendar(self, readings: DataFrame, sighted: DataFrame | None = None) -> Calendar:
@@ -102,7 +106,7 @@ class Pacers:
             early = materialize(
                 readings.select("person_key", self._clock, self._period, self._position.alias("position"))
                 .join(F.broadcast(bounds), "period", "left")
-                .where("nvl(position <= bound, true)")
+                .where(f"nvl({self._clock} <= bound, true)")
             )
             firsts = Split(early, ["person_key"], ["position"]).join(early, self._customers).where(self._counts)
         return Calendar(firsts, self._position)

@@ -143,11 +143,14 @@ class Split:
         joined = self.mark(rows).join(sized(copies, False), [*self.keys, BLOCK], how)
         return joined if BLOCK in rows.columns else joined.drop(BLOCK)
 
-    def scan(self, rows: DataFrame, within: Sequence[str] = (), **measures: Running) -> DataFrame:
+    def scan(
+        self, rows: DataFrame, within: Sequence[str] = (), valued: str | None = None, **measures: Running
+    ) -> DataFrame:
         """Add a column per measure, running in order over each group of the keys and ``within``.
 
         Rows whose order columns are null come first, so they can bring in the state of an
-        earlier batch.
+        earlier batch. If the measures look back, and are null wherever the condition ``valued``
+        doesn't hold, only the rows that meet it are read a second time to sum up the blocks.
         """
         values = {name: F.expr(measure.value) for name, measure in measures.items()}
         marked = self.mark(rows).withColumns(values)
@@ -155,8 +158,9 @@ class Split:
         if not self._hot:
             placed = marked.repartition(*self.keys) if self.keys else marked
             return placed.withColumns(_windows(measures, "per_row", group, self.order))
+        summed = marked if valued is None else self._with_every_block(marked.where(valued), group)
         scanned = (
-            union(marked, self._handovers(marked, group, measures))
+            union(marked, self._handovers(summed, group, measures))
             .repartition(*self.keys, BLOCK)
             .withColumns(
                 _windows(measures, "per_row", [*self.keys, BLOCK, *within], [f"nvl({_EDGE}, 0)", *self.order])
@@ -166,6 +170,11 @@ class Split:
         )
         return scanned if BLOCK in rows.columns else scanned.drop(BLOCK)
 
+    def _with_every_block(self, marked: DataFrame, group: list[str]) -> DataFrame:
+        """Add an empty row to each block of the hot groups, so that blocks without a value get a handover too."""
+        groups = marked.where(self._is_hot).select(*group).distinct()
+        return union(marked, groups.withColumn(BLOCK, F.explode(self._blocks)))
+
     def _handovers(self, marked: DataFrame, group: list[str], measures: dict) -> DataFrame:
         """Stand-in rows for both ends of each hot block, holding what lies outside the block."""
         position = f"struct({', '.join(self.order)})"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pacemark.functions.labels import award_reason
-from pacemark.functions.times import ticks
+from pacemark.functions.times import clock_at, ticks
 from pacemark.operators.frames import binary_search, last_per_key, union
 from pacemark.operators.ranges import range_join
 from pacemark.operators.skew import Split, lookup, previous, running_sum
@@ -124,7 +124,9 @@ class Tiers:
 
         rows, cell = _count_passed(rows, "_totals", totals, steps), "_totals"
         if times:
-            rows, cell = _count_passed(rows, "_times", times, "_now"), f"_times * {len(totals) + 1} + _totals"
+            changes = F.array(*(clock_at(self._clock, time) for time in times))
+            rows = binary_search(rows, "_times", changes, len(times), F.col(self._clock))
+            cell = f"_times * {len(totals) + 1} + _totals"
         outcome = f"from_json('{json.dumps(outcomes)}', 'array<array<int>>')[{cell}]"
         rules = F.lit(json.dumps([rule.asDict() for rule in self._few]))
         winner = F.get(F.from_json(rules, f"array<{self.rules.schema.simpleString()}>"), F.expr(f"get({outcome}, 1)"))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacemark.functions.times import epoch_micros
+from pacemark.functions.times import epoch_micros, is_before
 from pacemark.operators.frames import union
 from pacemark.operators.state import KeyedTable
 from pacemark.sources.files import materialize
@@ -40,13 +40,13 @@ class AlignedJob(StreamJob):
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         reached, released = change.marks.setdefault("reached", {}), change.marks.get("until", _DAWN)
-        arrival = epoch_micros("arrival_ts")
-        spans = {name: span for name, *span in batch.groupBy("feed").agg(F.min(arrival), F.max(arrival)).collect()}
+        ends = batch.groupBy("feed").agg(epoch_micros("min(arrival_ts)"), epoch_micros("max(arrival_ts)"))
+        spans = {name: span for name, *span in ends.collect()}
         rejects = []
         for feed in (feed for feed in self.streamed if feed.name in spans):
             (first, last), before = spans[feed.name], reached.get(feed.name, _DAWN)
             if first < min(before, released):
-                is_overtaken = (F.col("feed") == feed.name) & (arrival < min(before, released))
+                is_overtaken = (F.col("feed") == feed.name) & is_before(self.clock, min(before, released))
                 rejects.append(out_of_order(batch.where(is_overtaken), feed, self.settings))
                 batch = batch.where(~is_overtaken)
             reached[feed.name] = max(last, before)
@@ -73,7 +73,7 @@ class AlignedJob(StreamJob):
         """Process what has fallen due. Held days beyond ``until`` are neither read nor rewritten."""
         days = [day for day in change.parts(HELD.name) if day * _DAY_MICROS < until]
         waiting = union(batch, change.base.find(HELD.name, days)).drop(STAMP)
-        is_due = epoch_micros("arrival_ts") < until
+        is_due = is_before(self.clock, until)
         change.marks["until"] = until
         change.drop(HELD.name, days)
         HELD.upsert(change, waiting.where(~is_due))

@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pacemark.functions.times import ticks
+from pacemark.functions.times import is_before, ticks
 from pacemark.settings import DEFAULTS, Settings
 from pacemark.sources.files import run_together, scratch_folder
 from pacemark.sources.inputs import even_cuts, read_table
@@ -112,8 +112,8 @@ def replayed_runs(
     root = scratch_folder(spark)
     inbox = FolderInbox(spark, f"{root}/inbox")
     tables = {table: read_table(spark, source, table) for table in job_type.streamed}
-    clock = ticks(job_type.clock, job_type.clock)
-    ranges = _ranges(clock, even_cuts(tables[job_type.streamed[0]], clock, deliveries))
+    clock = job_type.clock
+    ranges = _ranges(clock, even_cuts(tables[job_type.streamed[0]], ticks(clock, clock), deliveries))
     for due in ranges:
         run_together(spark, [partial(inbox.deliver, table, rows.where(due)) for table, rows in tables.items()])
         job = job_type(spark, inbox, f"{root}/output", f"{root}/checkpoint", source, settings)
@@ -124,5 +124,6 @@ def replayed_runs(
         yield job
 
 
-def _ranges(clock: Column, cuts: list[int]) -> list[Column]:
-    return [clock.between(low + 1, high) for low, high in pairwise([-(2**63) - 1, *cuts, 2**63 - 1])]
+def _ranges(clock: str, cuts: list[int]) -> list[Column]:
+    starts = [-(2**63), *(cut + 1 for cut in cuts), 2**63]
+    return [~is_before(clock, start) & is_before(clock, end) for start, end in pairwise(starts)]
